@@ -1,0 +1,5 @@
+"""Errors that the jobs raise."""
+
+
+class CheckFailed(RuntimeError):
+    """A job checked its own work, or the platform's health, and found it wrong."""
