@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 SIZE_UNITS = ("B", "KiB", "MiB", "GiB", "TiB", "PiB", "EiB")
 
 
-def round_half_even(number: Column, decimals: int) -> Column:
-    """Round a double by scaling it, so that every IEEE 754 implementation gets the same digits."""
-    scale = 10.0**decimals
-    return F.rint(number * scale) / scale
+def round_half_even(sql: str, decimals: int) -> str:
+    """SQL that rounds a double by scaling it, which gives the same digits on every platform."""
+    return f"rint(({sql}) * 1e{decimals}) / 1e{decimals}"
 
 
 def size_in(size_bytes: Column, unit: str) -> Column:

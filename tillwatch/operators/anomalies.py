@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import instant, midnight, trailing
@@ -52,38 +52,40 @@ class Detector:
         """The condition for a window to hold enough traffic to be judged."""
         return f"txns_15m >= {max(self.min_txns, 1)} AND failed_15m >= {self.min_failed}"
 
-    def test(self, prior: Column) -> dict[str, Column]:
-        """The z test on a row's four ``COUNTS``, with ``prior`` as the rate to fall back on.
+    def test(self, prior: str = "prior") -> dict[str, str]:
+        """SQL for the z test on a row's four ``COUNTS``, falling back on the column ``prior``.
 
         An observed baseline is itself a sample, so its error is pooled with the window's. Taking
         it as exact would inflate z just when the baseline is weakest.
         """
-        n, f, m, g = map(F.col, COUNTS)
-        observed = m >= max(self.min_baseline, 1)
-        baseline = F.when(observed, g / m).otherwise(prior)
-        pooled = observed & F.lit(self.pooled_error)
-        rate = F.when(pooled, (f + g) / (n + m)).otherwise(baseline)
-        weight = F.when(pooled, 1 / n + 1 / m).otherwise(1 / n)
-        error = F.sqrt(F.greatest(rate * (1 - rate), F.lit(VARIANCE_FLOOR)) * weight)
-        source = F.when(observed, f"observed {self.baseline_days}d").otherwise("configured prior")
+        n, f, m, g = COUNTS
+        observed = f"{m} >= {max(self.min_baseline, 1)}"
+        baseline = f"if({observed}, {g} / {m}, {prior})"
+        rate, weight = baseline, f"1 / {n}"
+        if self.pooled_error:
+            rate = f"if({observed}, ({f} + {g}) / ({n} + {m}), {prior})"
+            weight += f" + if({observed}, 1 / {m}, 0)"
+        variance = f"greatest({rate} * (1 - {rate}), {VARIANCE_FLOOR}D) * ({weight})"
+        source = f"if({observed}, 'observed {self.baseline_days}d', 'configured prior')"
         return {
-            "failure_rate_15m": f / n,
+            "failure_rate_15m": f"{f} / {n}",
             "baseline_rate": baseline,
             "baseline_source": source,
-            "z_score": (f / n - baseline) / error,
+            "z_score": f"({f} / {n} - {baseline}) / sqrt({variance})",
         }
 
-    def shown(self, prior: Column) -> dict[str, Column]:
-        """The result of ``test``, rounded as on the watchlist."""
+    def shown(self, prior: str = "prior") -> dict[str, str]:
+        """SQL for the result of ``test``, rounded as on the watchlist."""
         result = self.test(prior)
         return result | {
             name: round_half_even(result[name], places) for name, places in SHOWN_DECIMALS.items()
         }
 
-    def lists(self) -> Column:
-        """Whether the ``shown`` columns alert: significant, and large enough to be worth a page."""
-        lift = F.col("failure_rate_15m") >= F.col("baseline_rate") + self.min_lift
-        return (F.col("z_score") >= self.min_z) & lift
+    def lists(self, prior: str = "prior") -> str:
+        """The condition for a row to alert: significant, and large enough to be worth a page."""
+        shown = self.shown(prior)
+        lift = f"{shown['failure_rate_15m']} >= {shown['baseline_rate']} + {self.min_lift}D"
+        return f"{shown['z_score']} >= {self.min_z}D AND {lift}"
 
 
 @dataclass(frozen=True)
@@ -158,8 +160,15 @@ def trailing_baseline(
 
 def with_profile(counts: DataFrame, merchants: DataFrame) -> DataFrame:
     """Add ``industry`` and the configured rate, ``prior``; an unknown merchant gets '' and 0."""
-    profile = merchants.selectExpr("merchant_id", "industry", "double(decline_rate) AS prior")
-    return counts.join(profile, "merchant_id", "left").fillna({"industry": "", "prior": 0.0})
+    return counts.join(merchants, "merchant_id", "left").selectExpr(
+        *counts.columns,
+        "coalesce(industry, '') AS industry",
+        "coalesce(double(decline_rate), 0) AS prior",
+    )
+
+
+def _with_sql(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
+    return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in columns.items()))
 
 
 def anomaly_scores(
@@ -171,14 +180,14 @@ def anomaly_scores(
 ) -> DataFrame:
     """Score every merchant with enough recent traffic, unrounded, whether it alerts or not."""
     counts = window_and_baseline(events, daily, as_of, detector).where(detector.eligible())
-    scored = with_profile(counts, merchants).withColumns(detector.test(F.col("prior")))
+    scored = _with_sql(with_profile(counts, merchants), detector.test())
     return scored.select("merchant_id", "industry", *VERDICT[:3], *COUNTS[2:], *VERDICT[3:])
 
 
 def alerts(counts: DataFrame, merchants: DataFrame, detector: Detector) -> DataFrame:
     """Keep the rows of ``COUNTS`` that alert, adding the merchant's profile and the ``VERDICT``."""
     judged = with_profile(counts.where(detector.eligible()), merchants)
-    return judged.withColumns(detector.shown(F.col("prior"))).where(detector.lists())
+    return _with_sql(judged.where(detector.lists()), detector.shown())
 
 
 def merchant_anomalies(

@@ -14,7 +14,7 @@ from tillwatch.functions.clock import instant
 from tillwatch.functions.measures import ratio, row_count, total
 from tillwatch.operators.anomalies import VERDICT, BurstRule, Detector, alerts, with_profile
 from tillwatch.operators.frames import stacked
-from tillwatch.operators.ticks import sliding_counts, tick_counts, with_run
+from tillwatch.operators.ticks import sliding_counts, with_run, without_quiet_merchants
 
 Z_THRESHOLDS = (2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0, 5.5, 6.0)
 
@@ -42,8 +42,9 @@ def _window_rules(detector: Detector) -> tuple[int, int, int, int]:
     return detector.window_minutes, detector.min_txns, detector.min_failed, detector.baseline_days
 
 
-def _eligible_ticks(counts: DataFrame, detector: Detector) -> DataFrame:
-    windows = sliding_counts(counts, *_window_rules(detector))
+def _eligible_ticks(events: DataFrame, detector: Detector) -> DataFrame:
+    candidates = without_quiet_merchants(events, detector.window_minutes, detector.min_failed)
+    windows = sliding_counts(candidates, *_window_rules(detector))
     return windows.withColumnsRenamed({"txns": "txns_15m", "failed": "failed_15m"})
 
 
@@ -51,14 +52,15 @@ def watchlist_backtest(
     events: DataFrame, merchants: DataFrame, detector: Detector = Detector()
 ) -> DataFrame:
     """List every tick and merchant at which the watchlist would have alerted."""
-    listed = alerts(_eligible_ticks(tick_counts(events), detector), merchants, detector)
+    listed = alerts(_eligible_ticks(events, detector), merchants, detector)
     return listed.select("tick", "merchant_id", *VERDICT)
 
 
 def burst_ticks(events: DataFrame, rule: BurstRule = BurstRule()) -> DataFrame:
     """List every tick at which a merchant was in a failure burst."""
     fewest_failed = int(rule.min_txns * rule.above_rate)
-    windows = sliding_counts(tick_counts(events), rule.window_minutes, rule.min_txns, fewest_failed)
+    candidates = without_quiet_merchants(events, rule.window_minutes, fewest_failed)
+    windows = sliding_counts(candidates, rule.window_minutes, rule.min_txns, fewest_failed)
     return rule.select(windows.select("tick", "merchant_id", "txns", "failed"))
 
 
@@ -108,21 +110,20 @@ def detector_variants(
     detector = next(iter(variants.values())).detector
 
     # The platform is replayed as one merchant. It is eligible whenever any merchant is.
-    everyone = _eligible_ticks(tick_counts(events.withColumn("merchant_id", F.lit(""))), detector)
+    everyone = sliding_counts(events.withColumn("merchant_id", F.lit("")), *_window_rules(detector))
     platform_rate = F.coalesce(ratio("baseline_failed", "baseline_txns"), F.lit(0.0))
-    ticks = with_profile(_eligible_ticks(tick_counts(events), detector), merchants).join(
+    ticks = with_profile(_eligible_ticks(events, detector), merchants).join(
         everyone.select("tick", platform_rate.alias("platform_rate")), "tick"
     )
-    for index, (rules, platform_prior) in enumerate(variants.values()):
-        shown = rules.shown(F.col("platform_rate" if platform_prior else "prior"))
-        ticks = ticks.withColumns(shown).withColumn(f"listed_{index}", rules.lists())
-
-    flags = [f"listed_{index}" for index in range(len(variants))]
-    per_merchant = ticks.groupBy("merchant_id").agg(
+    flags = {
+        f"listed_{index}": F.expr(rules.lists("platform_rate" if platform_prior else "prior"))
+        for index, (rules, platform_prior) in enumerate(variants.values())
+    }
+    per_merchant = ticks.withColumns(flags).groupBy("merchant_id").agg(
         *(
             F.expr(
-                f"struct(count_if({flag}) AS alerts, count_if({flag} AND NOT {flags[0]}) AS extra,"
-                f" count_if({flags[0]} AND NOT {flag}) AS lost) AS {flag}"
+                f"struct(count_if({flag}) AS alerts, count_if({flag} AND NOT listed_0) AS extra,"
+                f" count_if(listed_0 AND NOT {flag}) AS lost) AS {flag}"
             )
             for flag in flags
         )

@@ -32,7 +32,7 @@ def rfm_clusters(
     The search ends when at most the share ``tolerance`` of merchants is nearer to another group's
     mean than to its own. There are fewer groups only if there are fewer different merchants.
     """
-    points = _standardised(pinned(segments.select("merchant_id", *MEASURES, "segment")))
+    points = _standardised(segments.select("merchant_id", *MEASURES, "segment"))
     largest = sorted(_groups(points, F.col("segment")), key=lambda group: -group.size)[:clusters]
     centres = [group.centre for group in largest]
     cluster_id = F.lit(None)
@@ -45,12 +45,13 @@ def rfm_clusters(
 
 def _standardised(book: DataFrame) -> DataFrame:
     """Add the measures on a log scale, each with mean 0 and deviation 1, or 0 if constant."""
-    logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
-    scales = book.agg(*(F.array(F.avg(value), F.stddev_pop(value)) for value in logs)).first()
-    return book.withColumns(
+    logs = (f"log1p(greatest(double({name}), 0)) AS {axis}" for name, axis in zip(MEASURES, AXES))
+    points = pinned(book.selectExpr("*", *logs))
+    scales = points.selectExpr(*(f"array(avg({axis}), stddev_pop({axis}))" for axis in AXES)).first()
+    return points.withColumns(
         {
-            axis: (value - mean) / deviation if deviation else F.lit(0.0)
-            for axis, value, (mean, deviation) in zip(AXES, logs, scales)
+            axis: (F.col(axis) - mean) / deviation if deviation else F.lit(0.0)
+            for axis, (mean, deviation) in zip(AXES, scales)
         }
     )
 
@@ -74,21 +75,20 @@ def _settle(
     raise RuntimeError(f"the groups did not settle within {max_steps} steps")
 
 
-def _distances(centres: list[Point]) -> list[str]:
-    return [
-        " + ".join(f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(AXES, centre))
-        for centre in centres
-    ]
+def _distances(centres: list[Point]) -> str:
+    """SQL for the array of a point's squared distances to the centres."""
+    squares = ((f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(AXES, c)) for c in centres)
+    return f"array({', '.join(map(' + '.join, squares))})"
 
 
 def _nearest(centres: list[Point]) -> Column:
-    options = (f"struct({d} AS d, {label} AS label)" for label, d in enumerate(_distances(centres)))
-    return F.expr(f"array_min(array({', '.join(options)})).label")
+    distances = _distances(centres)
+    return F.expr(f"array_position({distances}, array_min({distances}))")
 
 
 def _farthest_point(points: DataFrame, centres: list[Point]) -> list[Point]:
     """The point that the centres serve worst, to seed an empty group; none if all are centres."""
-    distance = F.expr(f"array_min(array({', '.join(_distances(centres))}))")
+    distance = F.expr(f"array_min({_distances(centres)})")
     return points.where(distance > SAME_POINT).orderBy(distance.desc(), *AXES).select(*AXES).take(1)
 
 

@@ -1,10 +1,10 @@
-"""Putting DataFrames together without joins."""
+"""Putting DataFrames together without joins, and putting small results in order."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,3 +17,12 @@ def side_by_side(*frames: DataFrame) -> DataFrame:
     """Combine frames of one row each, with different columns, into one row."""
     rows = stacked(*frames)
     return rows.agg(*(F.max(name).alias(name) for name in rows.columns))
+
+
+def in_order(report: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort an aggregate that has one row per time bucket or segment, however large its input.
+
+    ``orderBy`` would first run the last stage an extra time, to sample range boundaries that so
+    few rows do not need. The aggregation itself stays parallel.
+    """
+    return report.repartition(1).sortWithinPartitions(*order)

@@ -19,13 +19,14 @@ from tillwatch.functions.measures import (
     row_count,
     success_amount,
 )
+from tillwatch.operators.frames import in_order
 
 LIVE_HOURS = 3
 
 
 def _per_minute(minutes: DataFrame, as_of: datetime, span: timedelta, *metrics: str) -> DataFrame:
     recent = minutes.where(trailing("minute_start", as_of, span))
-    return recent.groupBy("minute_start").agg(*map(F.expr, metrics)).orderBy("minute_start")
+    return in_order(recent.groupBy("minute_start").agg(*map(F.expr, metrics)), "minute_start")
 
 
 def minute_counts_from_rollup(minutes: DataFrame, as_of: datetime, hours: float = LIVE_HOURS) -> DataFrame:
@@ -68,7 +69,7 @@ def minute_counts_from_events(events: DataFrame, as_of: datetime, hours: float =
         events.where(trailing("event_time", as_of, timedelta(hours=hours)))
         .groupBy(floor_time("event_time", MINUTE).alias("minute_start"))
         .agg(row_count().alias("txns"), failure_count().alias("failed"))
-        .orderBy("minute_start")
+        .transform(in_order, "minute_start")
     )
 
 
@@ -114,5 +115,5 @@ def merchant_hourly_history(events: DataFrame, merchant_id: str) -> DataFrame:
         merchant_events(events, merchant_id)
         .groupBy(floor_time("event_time", HOUR).alias("hour_start"))
         .agg(row_count().alias("txns"), money_total("amount").alias("amount"))
-        .orderBy("hour_start")
+        .transform(in_order, "hour_start")
     )

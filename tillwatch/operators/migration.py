@@ -1,4 +1,7 @@
-"""How merchants move between segments from month to month."""
+"""How merchants move between segments from month to month.
+
+All months are segmented together. What is broadcast has one row per calendar month.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,14 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import row_count
 from tillwatch.operators.frames import stacked
-from tillwatch.operators.segments import merchant_lifetime, rfm_measures, rfm_scores, with_segment
+from tillwatch.operators.ordering import tile_boundaries, tiles_from_boundaries
+from tillwatch.operators.segments import (
+    SCORE_LEVELS,
+    SCORE_ORDERS,
+    merchant_lifetime,
+    rfm_measures,
+    with_segment,
+)
 from tillwatch.session import pinned
 
 NO_SEGMENT = "None"
@@ -32,15 +42,17 @@ def monthly_rfm_base(merchants: DataFrame, daily: DataFrame) -> DataFrame:
             "monetary": F.sum("monetary").over(so_far),
         }
     )
-    book = lifetimes.where("signup_date IS NOT NULL").join(calendar, "month_start")
-    return book.select("month_start", "merchant_id", *rfm_measures(F.col("latest_day")))
+    book = lifetimes.where("signup_date IS NOT NULL").join(F.broadcast(calendar), "month_start")
+    return rfm_measures(book, "month_start", "merchant_id")
 
 
 def segment_migration(merchants: DataFrame, daily: DataFrame) -> DataFrame:
     """Count the merchants per month by their segment in the month before and in this one."""
     base = pinned(monthly_rfm_base(merchants, daily))
+    boundaries = pinned(tile_boundaries(base, SCORE_ORDERS, SCORE_LEVELS, by=["month_start"]))
+    bounded = base.join(F.broadcast(boundaries), "month_start")
     history = Window.partitionBy("merchant_id").orderBy("month_start")
-    moves = with_segment(rfm_scores(base, by="month_start")).select(
+    moves = with_segment(tiles_from_boundaries(bounded, SCORE_ORDERS, SCORE_LEVELS)).select(
         "month_start",
         F.lag("segment", default=NO_SEGMENT).over(history).alias("from_segment"),
         F.col("segment").alias("to_segment"),

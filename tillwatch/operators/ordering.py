@@ -17,6 +17,10 @@ from tillwatch.session import pinned
 
 BLOCK_ROWS = 250_000
 
+# Named sort keys, as SQL. All are structs of one type that no two rows share. Their first field,
+# ``cell``, is a coarse form of the key that takes at most a few thousand values.
+Orders = Mapping[str, str]
+
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows from 0 in ``order``, which must have no ties.
@@ -33,35 +37,67 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
         return rows.orderBy(*order).pandas_api().to_spark(index_col=name)
 
 
-def tile_of(position: str, size: str, tiles: int) -> Column:
-    """What ``ntile`` gives the row at ``position`` (from 0) of ``size``: larger tiles first."""
-    small, spare = f"({size} div {tiles})", f"({size} % {tiles})"
-    among_large = f"{position} div ({small} + 1)"
-    among_small = f"({position} - {spare}) div {small}"
-    return F.expr(f"1 + if({among_large} < {spare}, {among_large}, {among_small})")
+def _tile(place: str, tiles: int) -> str:
+    """SQL for what ``ntile`` gives the row at ``place``, from 0, of ``_size``: larger tiles first."""
+    small, spare = f"(_size div {tiles})", f"(_size % {tiles})"
+    among_large = f"({place}) div ({small} + 1)"
+    among_small = f"({place} - {spare}) div {small}"
+    return f"(1 + if({among_large} < {spare}, {among_large}, {among_small}))"
 
 
-def with_tiles(
-    rows: DataFrame, orders: Mapping[str, Column], tiles: int, by: str | None = None
-) -> DataFrame:
-    """Add one exact ``ntile`` column for each of ``orders``, within each value of ``by`` if given.
+def _each_order(orders: Orders) -> str:
+    return f"posexplode(array({', '.join(orders.values())})) AS (_order, _key)"
+
+
+def with_tiles(rows: DataFrame, orders: Orders, tiles: int) -> DataFrame:
+    """Add one exact ``ntile`` column for each of ``orders``, from a single distributed sort."""
+    ranked = with_position(rows.selectExpr("*", _each_order(orders)), ["_order", "_key"], "_position")
+    sizes = rows.selectExpr("count(*) AS _size").selectExpr(
+        "_size", f"explode(sequence(0, {len(orders) - 1})) AS _order"
+    )
+    tile = _tile("_position % _size", tiles)
+    picks = (f"max(if(_order = {index}, {tile}, 0)) AS {name}" for index, name in enumerate(orders))
+    return ranked.join(sizes, "_order").groupBy(*rows.columns).agg(*map(F.expr, picks))
+
 
-    Each order is a struct that no two rows of a group share, and all are of one type, so that a
-    single distributed sort serves them all. ``by`` is for few groups of any size, such as months.
+def tile_boundaries(rows: DataFrame, orders: Orders, tiles: int, by: Sequence[str] = ()) -> DataFrame:
+    """Find the exact first key of every tile but the first, as one array per order and group.
+
+    This sorts far less than ``with_tiles``, in more steps. A histogram of the keys' cells shows
+    which few cells hold a boundary, and only their rows are sorted, again across the cluster, since
+    one cell may be a large tie. ``by`` is for few groups of any size, such as months.
     """
-    group = [by] if by else []
-    keyed = rows.select("*", F.posexplode(F.array(*orders.values())).alias("_order", "_key"))
-    ranked = with_position(keyed, [*group, "_order", "_key"], "_position")
-    if by:
-        sizes = rows.groupBy(by).agg(row_count().alias("_size"))
-        rows_before = F.sum("_size").over(Window.orderBy(by)) - F.col("_size")
-        ranked = ranked.join(sizes.withColumn("_start", rows_before * len(orders)), by)
-    else:
-        ranked = ranked.withColumns({"_size": rows.agg(row_count()).scalar(), "_start": F.lit(0)})
-    placed = ranked.withColumn("_place", F.expr("(_position - _start) % _size"))
-    tiled = placed.withColumn("_tile", tile_of("_place", "_size", tiles))
-    picks = (f"max(if(_order = {index}, _tile, 0)) AS {name}" for index, name in enumerate(orders))
-    return tiled.groupBy(*rows.columns).agg(*map(F.expr, picks))
+    keys = rows.selectExpr(*by, _each_order(orders)).selectExpr("*", "_key.cell AS _cell")
+    cell = [*by, "_order", "_cell"]
+    ranking = f"PARTITION BY {', '.join(cell[:-1])}"
+    histogram = keys.groupBy(*cell).agg(row_count().alias("_rows"))
+    placed = histogram.selectExpr(
+        "*",
+        f"sum(_rows) OVER ({ranking}) AS _size",
+        f"sum(_rows) OVER ({ranking} ORDER BY _cell) - _rows AS _first",
+    )
+
+    def starts_a_tile(first: str, last: str) -> str:
+        return f"{_tile(f'greatest({first} - 1, 0)', tiles)} < {_tile(last, tiles)}"
+
+    # At most ``tiles - 1`` cells for each order and group.
+    cut = placed.where(starts_a_tile("_first", "_first + _rows - 1")).selectExpr(
+        *cell, "_size", f"_first + _rows - sum(_rows) OVER (ORDER BY {', '.join(cell)}) AS _shift"
+    )
+    ranked = with_position(keys.join(F.broadcast(cut), cell), [*by, "_order", "_key"], "_position")
+    firsts = ranked.where(starts_a_tile("_position + _shift", "_position + _shift"))
+    arrays = (f"collect_list(_key) FILTER (WHERE _order = {i}) AS {name}" for i, name in enumerate(orders))
+    return firsts.groupBy(*by).agg(F.struct(*map(F.expr, arrays)).alias("boundaries"))
+
+
+def tiles_from_boundaries(rows: DataFrame, orders: Orders, tiles: int) -> DataFrame:
+    """Replace the column ``boundaries``, from ``tile_boundaries``, by each row's tile per order."""
+
+    def tile(name: str) -> str:
+        passed = (f"if({orders[name]} >= get(boundaries.{name}, {i}), 1, 0)" for i in range(tiles - 1))
+        return f"{' + '.join(['1L', *passed])} AS {name}"
+
+    return rows.selectExpr("* EXCEPT (boundaries)", *map(tile, orders))
 
 
 def with_running_total(

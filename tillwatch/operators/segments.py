@@ -11,7 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import ratio, row_count
-from tillwatch.operators.ordering import with_running_total, with_tiles
+from tillwatch.operators.frames import in_order
+from tillwatch.operators.ordering import (
+    tile_boundaries,
+    tiles_from_boundaries,
+    with_running_total,
+    with_tiles,
+)
 from tillwatch.session import pinned
 
 SCORE_LEVELS = 5
@@ -30,6 +36,23 @@ OTHER_SEGMENT = "Needs Attention"
 BOUNDARY_SAMPLE = 100_000
 
 
+def _magnitude(value: str) -> str:
+    return f"floor(signum({value}) * log1p(abs({value})) * 50)"
+
+
+def _order(cell: str, first: str) -> str:
+    return f"struct({cell} AS cell, {first} AS first, monetary, frequency, merchant_id)"
+
+
+# The order behind each score, worst first. Most active merchants traded yesterday, so ties are the
+# rule: the busier merchant wins them, and the id makes every order total.
+SCORE_ORDERS = {
+    "r_score": _order("-recency_days", "frequency"),
+    "f_score": _order(_magnitude("frequency"), "frequency"),
+    "m_score": _order(_magnitude("monetary"), "0L"),
+}
+
+
 def merchant_lifetime(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Total each merchant's successful payments and find the last day that had one."""
     return daily.groupBy("merchant_id", *by).agg(
@@ -39,46 +62,36 @@ def merchant_lifetime(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def rfm_measures(latest_day: Column) -> list[Column]:
-    """The three measures from lifetime totals, seen from the day after ``latest_day``.
+def rfm_measures(book: DataFrame, *keep: str) -> DataFrame:
+    """Turn lifetime totals into the three measures, seen from the day after ``latest_day``.
 
     A merchant that never succeeded has been waiting since it signed up.
     """
-    last_active = F.coalesce("last_success_day", "signup_date")
-    return [
-        (F.datediff(latest_day, last_active) + 1).cast("long").alias("recency_days"),
-        F.expr("coalesce(frequency, 0) AS frequency"),
-        F.expr("CAST(coalesce(monetary, 0) AS decimal(38,2)) AS monetary"),
-    ]
+    return book.selectExpr(
+        *keep,
+        "datediff(latest_day, coalesce(last_success_day, signup_date)) + 1L AS recency_days",
+        "coalesce(frequency, 0) AS frequency",
+        "CAST(coalesce(monetary, 0) AS decimal(38,2)) AS monetary",
+    )
 
 
-def rfm_base(merchants: DataFrame, daily: DataFrame) -> DataFrame:
-    """Measure every merchant of the dimension, as of the rollup's latest day, not the clock."""
-    measures = rfm_measures(daily.agg(F.max("txn_day")).scalar())
+def _latest_day(daily: DataFrame) -> Column:
+    return daily.selectExpr("max(txn_day)").scalar()
+
+
+def _measured(merchants: DataFrame, daily: DataFrame, latest_day: Column) -> DataFrame:
     book = merchants.join(merchant_lifetime(daily), "merchant_id", "left")
-    return book.select("merchant_id", "industry", *measures)
+    return rfm_measures(book.withColumn("latest_day", latest_day), "merchant_id", "industry")
+
 
+def rfm_base(merchants: DataFrame, daily: DataFrame) -> DataFrame:
+    """Measure every merchant of the dimension, as of the rollup's latest day, not the clock."""
+    return _measured(merchants, daily, _latest_day(daily))
 
-def score_orders() -> dict[str, Column]:
-    """The order behind each score, worst first.
 
-    Most active merchants traded yesterday, so ties are the rule. The busier merchant wins them,
-    and the id makes every order total. Constants pad the three keys to one type.
-    """
-    leading = {
-        "r_score": ("-recency_days", "frequency"),
-        "f_score": ("0L", "frequency"),
-        "m_score": ("0L", "0L"),
-    }
-    return {
-        score: F.expr(f"struct({first} AS a, {second} AS b, monetary, frequency, merchant_id)")
-        for score, (first, second) in leading.items()
-    }
-
-
-def rfm_scores(base: DataFrame, buckets: int = SCORE_LEVELS, by: str | None = None) -> DataFrame:
+def rfm_scores(base: DataFrame, buckets: int = SCORE_LEVELS) -> DataFrame:
     """Score each measure from 1 to ``buckets``, the best, in groups of equal size."""
-    return with_tiles(base, score_orders(), buckets, by)
+    return with_tiles(base, SCORE_ORDERS, buckets)
 
 
 def with_segment(scores: DataFrame) -> DataFrame:
@@ -90,7 +103,11 @@ def with_segment(scores: DataFrame) -> DataFrame:
 
 def merchant_segments(merchants: DataFrame, daily: DataFrame) -> DataFrame:
     """Give every merchant of the dimension its measures, its exact scores and its segment."""
-    return with_segment(rfm_scores(rfm_base(merchants, daily)))
+    # Ranks do not depend on the day that recency is counted to, so that is added afterwards, and
+    # a report that needs only the segments is spared a scan of the rollup.
+    scores = rfm_scores(_measured(merchants, daily, F.expr("date_from_unix_date(0)")))
+    recency = F.col("recency_days") + F.unix_date(_latest_day(daily))
+    return with_segment(scores.withColumn("recency_days", recency))
 
 
 def approx_merchant_segments(
@@ -101,26 +118,11 @@ def approx_merchant_segments(
     Boundaries are whole sort keys, so they also cut through large ties. The sample is chosen by a
     hash of the id, which makes the result repeatable, and exact for a book within ``sample_size``.
     """
-    base, orders = pinned(rfm_base(merchants, daily)), score_orders()
-    share = sample_size / max(merchants.count(), 1)
-    sample = rfm_scores(base.where(F.xxhash64("merchant_id") / 2.0**64 + 0.5 <= share))
-    upper_levels = range(2, SCORE_LEVELS + 1)
-    lowest_keys = sample.agg(
-        *(
-            F.min(F.when(F.col(score) == level, key)).alias(f"{score}_{level}")
-            for score, key in orders.items()
-            for level in upper_levels
-        )
-    )
-    bounded = base.withColumn("lowest", lowest_keys.select(F.struct("*")).scalar())
-    scores = {
-        score: sum(
-            (F.when(key >= F.col(f"lowest.{score}_{level}"), 1).otherwise(0) for level in upper_levels),
-            F.lit(1).cast("long"),
-        )
-        for score, key in orders.items()
-    }
-    return with_segment(bounded.withColumns(scores).drop("lowest"))
+    base, share = pinned(rfm_base(merchants, daily)), sample_size / max(merchants.count(), 1)
+    sample = base.where(F.xxhash64("merchant_id") / 2.0**64 + 0.5 <= share)
+    boundaries = tile_boundaries(sample, SCORE_ORDERS, SCORE_LEVELS)
+    bounded = base.withColumn("boundaries", pinned(boundaries).scalar())
+    return with_segment(tiles_from_boundaries(bounded, SCORE_ORDERS, SCORE_LEVELS))
 
 
 def rollup_with_segments(daily: DataFrame, segments: DataFrame) -> DataFrame:
@@ -139,14 +141,14 @@ def failure_rate_by_segment(daily: DataFrame, segments: DataFrame) -> DataFrame:
         .groupBy("segment")
         .agg(F.sum("txns").alias("txns"), F.sum("failed").alias("failed"))
         .withColumn("failure_rate", ratio("failed", "txns"))
-        .orderBy(F.desc("failure_rate"), "segment")
+        .transform(in_order, F.desc("failure_rate"), "segment")
     )
 
 
 def merchants_per_segment(segments: DataFrame) -> DataFrame:
     """Count the merchants of each segment, largest first."""
     sizes = segments.groupBy("segment").agg(row_count().alias("merchants"))
-    return sizes.orderBy(F.desc("merchants"), "segment")
+    return in_order(sizes, F.desc("merchants"), "segment")
 
 
 def active_merchant_book(merchants: DataFrame, daily: DataFrame, days: int = 90) -> DataFrame:
@@ -155,9 +157,8 @@ def active_merchant_book(merchants: DataFrame, daily: DataFrame, days: int = 90)
     ``recent_txns`` is a merchant's weight in the current traffic. Its running total in id order
     turns a uniform draw into a weighted one.
     """
-    first_day = daily.agg(F.date_sub(F.max("txn_day"), days)).scalar()
     weights = (
-        daily.where(F.col("txn_day") >= first_day)
+        daily.where(F.col("txn_day") >= F.date_sub(_latest_day(daily), days))
         .groupBy("merchant_id")
         .agg(F.sum("txn_count").alias("recent_txns"))
         .where("recent_txns > 0")

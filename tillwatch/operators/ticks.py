@@ -14,11 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import DAY, MINUTE
-from tillwatch.functions.measures import failure_count, row_count
+from tillwatch.functions.measures import failure_count, is_failed, row_count
+from tillwatch.session import pinned
 
 TICK_SECONDS = 30
 TICKS_PER_DAY = DAY // TICK_SECONDS
 
+MAX_BROADCAST_IDS = 2_000_000
+
 
 def ticks_in(minutes: int) -> int:
     """How many ticks see an event through a window of this length."""
@@ -35,7 +38,27 @@ def tick_time(number: Column) -> Column:
     return F.timestamp_seconds(number * TICK_SECONDS)
 
 
-def tick_counts(events: DataFrame) -> DataFrame:
+def without_quiet_merchants(
+    events: DataFrame, window_minutes: int, min_failed: int, max_broadcast: int = MAX_BROADCAST_IDS
+) -> DataFrame:
+    """Save work by dropping merchants that have ``min_failed`` failures in no window at all.
+
+    They are most of the book, and the failures alone, a small share of the rows, show who they
+    are. The others' ids are broadcast as 8-byte hashes, so the filter runs in the scan. If there
+    are more than ``max_broadcast``, all events are returned; the result downstream is the same.
+    """
+    if min_failed < 1:
+        return events
+    hashed = F.xxhash64("merchant_id")
+    two_windows = F.window("event_time", f"{2 * window_minutes} minutes", f"{window_minutes} minutes")
+    failures = events.where(is_failed()).groupBy(hashed.alias("id_hash"), two_windows).count()
+    candidates = pinned(failures.where(F.col("count") >= min_failed).select("id_hash").distinct())
+    if candidates.count() > max_broadcast:
+        return events
+    return events.join(F.broadcast(candidates), hashed == F.col("id_hash"), "left_semi")
+
+
+def _tick_counts(events: DataFrame) -> DataFrame:
     """Count events per merchant, UTC day and the first tick that sees them."""
     event_day = F.floor(F.unix_seconds("event_time") / DAY).alias("event_day")
     return events.groupBy("merchant_id", event_day, first_tick().alias("first_tick")).agg(
@@ -44,9 +67,9 @@ def tick_counts(events: DataFrame) -> DataFrame:
 
 
 def sliding_counts(
-    counts: DataFrame, window_minutes: int, min_txns: int, min_failed: int, baseline_days: int = 0
+    events: DataFrame, window_minutes: int, min_txns: int, min_failed: int, baseline_days: int = 0
 ) -> DataFrame:
-    """Turn ``tick_counts`` into one row per merchant and ``tick`` that reaches both minimums.
+    """Return one row per merchant and ``tick`` whose window reaches both minimums.
 
     ``txns`` and ``failed`` cover the window that ends at the tick. ``baseline_txns`` and
     ``baseline_failed`` cover ``baseline_days`` whole days and the tick's day up to the window.
@@ -54,6 +77,7 @@ def sliding_counts(
     width = ticks_in(window_minutes)
     enough = f"txns >= {max(min_txns, 1)} AND failed >= {min_failed}"
     last_day = f"floor((first_tick + {width - 1}) / {TICKS_PER_DAY})"
+    counts = _tick_counts(events)
     visible = counts.selectExpr("*", f"explode(sequence(event_day, {last_day})) AS day")
     days = _day_totals(visible, baseline_days).where(enough).drop("txns", "failed")
 

@@ -16,7 +16,7 @@ from tillwatch.operators.rollups import history_rollup
 from tillwatch.plans.errors import CheckFailed
 from tillwatch.session import together
 from tillwatch.sources.csv_files import read_csv
-from tillwatch.sources.store import Change, Store
+from tillwatch.sources.store import Change, Edit, Store
 from tillwatch.sources.tables import DAILY_STATS, MERCHANTS, REJECTED_HISTORY, REJECTED_MERCHANTS
 
 # The 24 months before the live stream began.
@@ -31,7 +31,7 @@ def _load_merchants(change: Change, export: DataFrame) -> None:
     )
 
 
-def _load_months(change: Change, daily: DataFrame, months: Collection[date]) -> DataFrame:
+def _load_months(change: Change, daily: DataFrame, months: Collection[date]) -> Edit:
     return change.replace(DAILY_STATS, daily, change.base.folders(DAILY_STATS, months=months))
 
 
@@ -71,7 +71,7 @@ def backfill_history(
 
         def load_and_count() -> int:
             written = _load_months(change, history_rollup(history, months), months)
-            return written.agg(total("txn_count")).first()[0]
+            return change.read_back(written).agg(total("txn_count")).first()[0]
 
         stored, usable, *_ = together(
             store.spark,

@@ -57,6 +57,6 @@ def _copy_table(source: Version, name: str, change: Change, new_name: str) -> No
     """Copy without a shuffle: the files that are read are partitioned and sized already."""
     rows = source.read(name)
     copy = change.replace(replace(source.table(name), name=new_name), rows, rebalance=False)
-    expected, found = together(source.spark, rows.count, copy.count)
+    expected, found = together(source.spark, rows.count, change.read_back(copy).count)
     if found != expected:
         raise CheckFailed(f"the copy of {name} has {found} rows instead of {expected}")

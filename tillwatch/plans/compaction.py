@@ -97,7 +97,7 @@ def relayout_table(
         new = replace(old, grain=grain, sort_by=old.sort_by if sort_by is None else tuple(sort_by))
         rows = change.base.read(old)
         arranged = _arrange(rows, old, new, _measure(store, change.base.folders(old)), file_bytes)
-        rebuilt = change.replace(old, arranged, layout=new, rebalance=False)
+        rebuilt = change.read_back(change.replace(old, arranged, layout=new, rebalance=False))
         before, after = together(store.spark, rows.count, rebuilt.count)
         if before != after:
             raise CheckFailed(f"the rebuilt {old.name} has {after} rows instead of {before}")

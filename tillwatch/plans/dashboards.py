@@ -24,7 +24,8 @@ def publish(store: Store, name: str, rows: DataFrame) -> DataFrame:
     """Replace the table ``name`` by ``rows`` in one step, and return it as its readers see it."""
     table = Table(name, rows.schema.toNullable())
     with store.change("publish") as change:
-        return change.replace(table, rows, layout=table)
+        change.replace(table, rows, layout=table)
+    return store.read(table)
 
 
 def refresh_operations(store: Store, as_of: datetime | None = None) -> DataFrame:

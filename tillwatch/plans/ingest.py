@@ -20,13 +20,13 @@ from tillwatch.sources.store import Batch, Change, Store
 from tillwatch.sources.tables import DAILY_STATS, EVENTS, MINUTE_STATS, REJECTED_EVENTS
 
 
-def add_events(change: Change, events: DataFrame) -> None:
+def add_events(change: Change, events: DataFrame, rebalance: bool = True) -> None:
     """Write events, then their subtotals for both rollups.
 
     The subtotals come from the files just written, so they count exactly the stored rows, the
     source is read once, and nothing has to be cached.
     """
-    stored = change.append(EVENTS, events)
+    stored = change.read_back(change.append(EVENTS, events, rebalance=rebalance))
     together(
         stored.sparkSession,
         lambda: change.append(MINUTE_STATS, minute_rollup(stored)),
@@ -43,14 +43,17 @@ def add_feed(change: Change, feed: DataFrame, strict: bool = False) -> None:
     )
 
 
-def append_events(store: Store, events: DataFrame, batch: Batch | None = None) -> None:
+def append_events(
+    store: Store, events: DataFrame, batch: Batch | None = None, rebalance: bool = True
+) -> None:
     """Store checked events and feed both rollups. A ``batch`` stored before adds nothing.
 
     Nothing is deduplicated, and a late event of any age joins the partition of its own time.
+    A bulk load from large files can turn ``rebalance`` off, and then shuffles no raw row.
     """
     if not store.version().holds(batch):
         with store.change("append", batch) as change:
-            add_events(change, events)
+            add_events(change, events, rebalance)
 
 
 def ingest_feed(

@@ -30,9 +30,9 @@ def run_platform(
     rollup, history, events = (Batch(SETUP, stage) for stage in range(3))
     if not store.version().holds(rollup):
         with store.change("load", rollup) as change:
-            change.append(DAILY_STATS, inputs.daily)
+            change.append(DAILY_STATS, inputs.daily, rebalance=False)
     if not store.version().holds(history):
         backfill_history(store, inputs.history, inputs.merchant_export, months)
-    append_events(store, inputs.events, events)
+    append_events(store, inputs.events, events, rebalance=False)
     stream_ingest(inputs.stream("event_feed"), store, checkpoint, every=None).awaitTermination()
     return stored_segments(store.version())

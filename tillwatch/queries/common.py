@@ -32,7 +32,7 @@ def scratch_store(spark: SparkSession, *, with_rollups: bool = False, **tables:
         loads = {name: partial(change.append, name, rows) for name, rows in tables.items()}
         if with_rollups:
             loads[EVENTS.name] = partial(add_events, change, tables[EVENTS.name])
-        together(spark, *loads.values())
+        together(spark, *(partial(load, rebalance=False) for load in loads.values()))
     return store
 
 

@@ -21,6 +21,10 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Sketch aggregates start sorting their input at 128 groups; a day has 1,440 minutes.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # One refresh of the dashboards generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A few years of monthly folders are listed faster directly than by a job of their own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording a Python call site for every column costs more than a dashboard query's scan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -71,6 +71,8 @@ class Version:
     tables: Mapping[str, Table] = field(default_factory=dict)
     data: Mapping[str, list[str]] = field(default_factory=dict)
     batches: Mapping[str, int] = field(default_factory=dict)
+    # A version's files never change, so they are listed only once. No rows are cached.
+    _opened: dict[tuple, DataFrame] = field(default_factory=dict, init=False, compare=False)
 
     def table(self, table: Table | str) -> Table:
         """Return a table as it is laid out here; one that was never written keeps its defaults."""
@@ -124,17 +126,10 @@ class Version:
         """
         table = self.table(table)
         folders = self.folders(table, since=since) if folders is None else folders
-        schema, output = table.schema, list(table.schema.names)
-        if partition_as:
-            schema = schemas.extended(schema, **{table.grain: schemas.DATE})
-            output.append(f"{table.grain} AS {partition_as}")
-        if not folders:
-            return self._empty(schema).selectExpr(*output)
-        reader = self.spark.read.schema(schema)
-        if not partition_as:
-            return reader.parquet(*self._paths(folders))
-        reader = reader.option("basePath", f"{self.root}/{table.name}")
-        return reader.parquet(*self._paths(folders)).selectExpr(*output)
+        key = (table.name, partition_as, *folders)
+        if key not in self._opened:
+            self._opened[key] = self._open(table, folders, partition_as)
+        return self._opened[key]
 
     def files(self, table: Table | str) -> DataFrame:
         """List a table's data files as ``partition, path, size_bytes`` without opening them."""
@@ -157,6 +152,14 @@ class Version:
         progress = {**self.batches, **dict(batches)}
         return replace(self, number=self.number + 1, tables=tables, data=data, batches=progress)
 
+    def _open(self, table: Table, folders: Collection[str], partition_as: str | None) -> DataFrame:
+        schema, reader = table.schema, self.spark.read
+        if partition_as:
+            schema = schemas.extended(schema, **{table.grain: schemas.DATE})
+            reader = reader.option("basePath", f"{self.root}/{table.name}")
+        rows = reader.schema(schema).parquet(*self._paths(folders)) if folders else self._empty(schema)
+        return rows.select(*schema.names).toDF(*table.schema.names, partition_as) if partition_as else rows
+
     def _paths(self, folders: Iterable[str]) -> list[str]:
         return [f"{self.root}/{folder}" for folder in folders]
 
@@ -179,9 +182,9 @@ class Change:
         """The tables as they will be, to check or build on before anything is published."""
         return self.base.after(list(self.edits))
 
-    def append(self, table: Table | str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table and return them as read back from their files."""
-        return self.replace(table, rows, folders=())
+    def append(self, table: Table | str, rows: DataFrame, *, rebalance: bool = True) -> Edit:
+        """Add rows to a table."""
+        return self.replace(table, rows, folders=(), rebalance=rebalance)
 
     def replace(
         self,
@@ -191,17 +194,22 @@ class Change:
         *,
         layout: Table | None = None,
         rebalance: bool = True,
-    ) -> DataFrame:
-        """Put rows in the place of a table, or of some of its ``folders``, and read them back.
+    ) -> Edit:
+        """Put rows in the place of a table, or of some of its ``folders``.
 
-        ``layout`` changes the partitioning or order of a table that is replaced whole. Turn
-        ``rebalance`` off if each task of ``rows`` already holds what should become a file.
+        ``layout`` changes the partitioning or order of a table that is replaced whole.
+        ``rebalance`` shuffles the rows into files of a good size; turn it off if each task
+        already holds such a share, as when large files are copied.
         """
         removed = self.base.folders(table) if folders is None else folders
         layout = layout or self.base.table(table)
-        added = self._write(layout, rows, rebalance)
-        self.edits.append(Edit(layout, added, removed))
-        return self.outcome().read(layout, added)
+        edit = Edit(layout, self._write(layout, rows, rebalance), removed)
+        self.edits.append(edit)
+        return edit
+
+    def read_back(self, edit: Edit) -> DataFrame:
+        """Read the rows of one write from their files."""
+        return self.outcome().read(edit.table, edit.added)
 
     def drop(self, table: Table | str, folders: Collection[str]) -> None:
         """Take whole data folders out of a table, rewriting nothing."""

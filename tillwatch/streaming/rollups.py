@@ -93,7 +93,7 @@ def stream_top_merchants(
     """
 
     def write(change: Change, batch: DataFrame) -> None:
-        added = change.append(DAILY_STATS, daily_rollup(batch))
+        added = change.read_back(change.append(DAILY_STATS, daily_rollup(batch)))
         days = [day for (day,) in added.select("txn_day").distinct().collect()]
         version, touched = change.outcome(), F.col("txn_day").isin(days)
         totals = version.read(DAILY_STATS, version.folders(DAILY_STATS, days=days)).where(touched)

@@ -41,7 +41,7 @@ REFRESHES = Table("watchlist_refreshes", columns(as_of=INSTANT, listed=COUNT), "
 def _write_watchlist(change: Change, as_of: datetime, detector: Detector) -> None:
     stamp = F.lit(as_of).alias("as_of")
     anomalies = stored_anomalies(change.outcome(), as_of, detector)
-    listed = change.replace(WATCHLIST, anomalies.select("*", stamp))
+    listed = change.read_back(change.replace(WATCHLIST, anomalies.select("*", stamp)))
     change.append(REFRESHES, listed.agg(stamp, row_count().alias("listed")))
 
 
