@@ -98,6 +98,7 @@ def _events(dice):
         rows += _spread(dice, name, NOW, 9 * 86400, 40, 0.1)
     rows += _spread(dice, HOT, NOW, 2 * 86400, 900, 0.05) + _spread(dice, HOT, NOW, 500, 130, 0.6)
     rows += _spread(dice, "M00", NOW, 900, 30, 0.5) + _spread(dice, "unknown", NOW, 900, 25, 0.4)
+    rows += traffic("M01", at("2027-11-13"), 300, 9)
     rows += _spread(dice, "M01", at("2027-11-20T00:06:00"), 900, 220, 0.55)
     rows += traffic("M01", at("2027-11-20"), 9, 6) + traffic("M02", at("2027-10-31T23:59:45"), 21, 9)
     rows += traffic("M03", ago(minutes=1), 100, 40) + traffic(KNOWN[-4], ago(minutes=1), 100, 100)

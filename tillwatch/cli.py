@@ -222,7 +222,7 @@ def _parser() -> ArgumentParser:
     add("--table", help="restore only this table, beside the live ones")
     add("--name", help="its new name (default TABLE_restored)")
     add = command("leftovers", leftovers)
-    add("--hours", type=float, default=24, help="only those unused for this long (default 24)")
+    add("--hours", type=float, default=24, help="only those at least this old (default 24)")
     return parser
 
 

@@ -7,14 +7,20 @@ from dataclasses import replace
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import instant
 from tillwatch.functions.measures import ratio, row_count, total
 from tillwatch.operators.anomalies import VERDICT, BurstRule, Detector, alerts, with_profile
 from tillwatch.operators.frames import stacked
-from tillwatch.operators.ticks import sliding_counts, with_run, without_quiet_merchants
+from tillwatch.operators.ticks import (
+    TICK_SECONDS,
+    first_tick,
+    sliding_counts,
+    with_run,
+    without_quiet_merchants,
+)
 
 Z_THRESHOLDS = (2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0, 5.5, 6.0)
 
@@ -155,21 +161,21 @@ def tune_watchlist_threshold(
     caught. The threshold with the best ``train`` score is ``chosen``, the higher one on a tie.
     """
     backtest = watchlist_backtest(events, merchants, replace(detector, min_z=min(thresholds)))
-    matches = _matches(backtest, incidents, thresholds, timedelta(minutes=detector.window_minutes))
-    phase = F.when(F.col("time") < instant(test_from), "train").otherwise("test")
+    grace = timedelta(minutes=detector.window_minutes)
+    matches = _matches(_timeline(backtest, incidents, grace, instant(test_from)), thresholds)
     every_cell = (
         events.sparkSession.range(0, 1, numPartitions=1)
         .select(F.explode(F.lit([float(z) for z in thresholds])).alias("threshold"))
         .withColumn("phase", F.explode(F.lit(["train", "test"])))
     )
     counts = (
-        stacked(matches.withColumn("phase", phase), every_cell)
+        stacked(matches, every_cell)
         .groupBy(F.col("threshold").cast("decimal(2,1)").alias("threshold"), "phase")
         .agg(
             F.expr("count_if(is_alert) AS alerts"),
             F.expr("count_if(is_alert AND matched) AS true_alerts"),
-            F.expr("count_if(NOT is_alert) AS reports"),
-            F.expr("count_if(NOT is_alert AND matched) AS caught_reports"),
+            total("reports").alias("reports"),
+            total(F.expr("if(matched, reports, 0)")).alias("caught_reports"),
         )
     )
     # A single division of whole numbers, so that equal scores are equal doubles and really tie.
@@ -182,25 +188,31 @@ def tune_watchlist_threshold(
     return scored.withColumn("chosen", F.col("threshold") == best)
 
 
-def _matches(
-    backtest: DataFrame, incidents: DataFrame, thresholds: Sequence[float], grace: timedelta
+def _timeline(
+    backtest: DataFrame, incidents: DataFrame, grace: timedelta, test_from: datetime
 ) -> DataFrame:
-    """Say for each threshold whether each alert lies in a report, and each report holds an alert.
+    """Put alerts and reports on one axis of tick numbers; reports of equal span become one row."""
 
-    A range join would pair all of a merchant's alerts with all of its reports. Instead both go on
-    one timeline: an alert needs only the latest end of the reports begun so far, and a report
-    only the first alert after its start.
-    """
-    end = F.coalesce("ended_at", F.timestamp_add("second", F.lit(OPEN_INCIDENT.seconds), "started_at"))
+    def placed(time: str) -> list[Column | str]:
+        phase = F.when(F.col(time) < test_from, "train").otherwise("test")
+        return ["merchant_id", first_tick(time).alias("time"), phase.alias("phase")]
+
+    assumed_end = F.unix_seconds("started_at") + int(OPEN_INCIDENT.total_seconds())
+    end = F.coalesce(F.unix_seconds("ended_at"), assumed_end) + int(grace.total_seconds())
+    spans = incidents.groupBy(*placed("started_at"), F.floor(end / TICK_SECONDS).alias("until"))
     timeline = stacked(
-        backtest.selectExpr("merchant_id", "tick AS time", "true AS is_alert", "z_score"),
-        incidents.select(
-            "merchant_id",
-            F.col("started_at").alias("time"),
-            F.lit(False).alias("is_alert"),
-            F.timestamp_add("second", F.lit(int(grace.total_seconds())), end).alias("until"),
-        ),
+        backtest.select(*placed("tick"), "z_score"), spans.agg(row_count().alias("reports"))
     )
+    return timeline.withColumn("is_alert", F.isnotnull("z_score"))
+
+
+def _matches(timeline: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+    """Say for each threshold whether each alert lies in a report, and each report holds an alert.
+
+    A range join would pair all of a merchant's alerts with all of its reports. On the timeline an
+    alert needs only the latest end of the reports begun so far, and a report only the first alert
+    after its start.
+    """
     merchant = Window.partitionBy("merchant_id").rowsBetween(Window.unboundedPreceding, 0)
     forwards = merchant.orderBy("time", "is_alert")
     backwards = merchant.orderBy(F.desc("time"), F.desc("is_alert"))
@@ -218,8 +230,9 @@ def _matches(
         .where("NOT is_alert OR z_score >= threshold")
         .selectExpr(
             "threshold",
-            "time",
+            "phase",
             "is_alert",
+            "reports",
             "if(is_alert, time <= covered_until, next_alert <= until) AS matched",
         )
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import row_count
 from tillwatch.operators.frames import stacked
-from tillwatch.operators.ordering import tile_boundaries, tiles_from_boundaries
+from tillwatch.operators.ordering import tiles_from_boundaries
 from tillwatch.operators.segments import (
     SCORE_LEVELS,
     SCORE_ORDERS,
@@ -49,10 +49,9 @@ def monthly_rfm_base(merchants: DataFrame, daily: DataFrame) -> DataFrame:
 def segment_migration(merchants: DataFrame, daily: DataFrame) -> DataFrame:
     """Count the merchants per month by their segment in the month before and in this one."""
     base = pinned(monthly_rfm_base(merchants, daily))
-    boundaries = pinned(tile_boundaries(base, SCORE_ORDERS, SCORE_LEVELS, by=["month_start"]))
-    bounded = base.join(F.broadcast(boundaries), "month_start")
+    scores = tiles_from_boundaries(base, base, SCORE_ORDERS, SCORE_LEVELS, by=["month_start"])
     history = Window.partitionBy("merchant_id").orderBy("month_start")
-    moves = with_segment(tiles_from_boundaries(bounded, SCORE_ORDERS, SCORE_LEVELS)).select(
+    moves = with_segment(scores).select(
         "month_start",
         F.lag("segment", default=NO_SEGMENT).over(history).alias("from_segment"),
         F.col("segment").alias("to_segment"),

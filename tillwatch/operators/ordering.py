@@ -57,10 +57,11 @@ def with_tiles(rows: DataFrame, orders: Orders, tiles: int) -> DataFrame:
     )
     tile = _tile("_position % _size", tiles)
     picks = (f"max(if(_order = {index}, {tile}, 0)) AS {name}" for index, name in enumerate(orders))
-    return ranked.join(sizes, "_order").groupBy(*rows.columns).agg(*map(F.expr, picks))
+    sized = ranked.join(F.broadcast(sizes), "_order")
+    return sized.groupBy(*rows.columns).agg(*map(F.expr, picks))
 
 
-def tile_boundaries(rows: DataFrame, orders: Orders, tiles: int, by: Sequence[str] = ()) -> DataFrame:
+def _tile_boundaries(rows: DataFrame, orders: Orders, tiles: int, by: Sequence[str] = ()) -> DataFrame:
     """Find the exact first key of every tile but the first, as one array per order and group.
 
     This sorts far less than ``with_tiles``, in more steps. A histogram of the keys' cells shows
@@ -90,14 +91,24 @@ def tile_boundaries(rows: DataFrame, orders: Orders, tiles: int, by: Sequence[st
     return firsts.groupBy(*by).agg(F.struct(*map(F.expr, arrays)).alias("boundaries"))
 
 
-def tiles_from_boundaries(rows: DataFrame, orders: Orders, tiles: int) -> DataFrame:
-    """Replace the column ``boundaries``, from ``tile_boundaries``, by each row's tile per order."""
+def tiles_from_boundaries(
+    rows: DataFrame, yardstick: DataFrame, orders: Orders, tiles: int, by: Sequence[str] = ()
+) -> DataFrame:
+    """Place ``rows``, without shuffling them, in the exact tiles of ``yardstick``.
+
+    That is either ``rows`` itself or a sample of it. What is broadcast is one row per group.
+    """
+    boundaries = pinned(_tile_boundaries(yardstick, orders, tiles, by))
+    if by:
+        bounded = rows.join(F.broadcast(boundaries), list(by), "left")
+    else:
+        bounded = rows.withColumn("boundaries", boundaries.scalar())
 
     def tile(name: str) -> str:
         passed = (f"if({orders[name]} >= get(boundaries.{name}, {i}), 1, 0)" for i in range(tiles - 1))
         return f"{' + '.join(['1L', *passed])} AS {name}"
 
-    return rows.selectExpr("* EXCEPT (boundaries)", *map(tile, orders))
+    return bounded.selectExpr(*rows.columns, *map(tile, orders))
 
 
 def with_running_total(

@@ -12,12 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import ratio, row_count
 from tillwatch.operators.frames import in_order
-from tillwatch.operators.ordering import (
-    tile_boundaries,
-    tiles_from_boundaries,
-    with_running_total,
-    with_tiles,
-)
+from tillwatch.operators.ordering import tiles_from_boundaries, with_running_total, with_tiles
 from tillwatch.session import pinned
 
 SCORE_LEVELS = 5
@@ -120,9 +115,7 @@ def approx_merchant_segments(
     """
     base, share = pinned(rfm_base(merchants, daily)), sample_size / max(merchants.count(), 1)
     sample = base.where(F.xxhash64("merchant_id") / 2.0**64 + 0.5 <= share)
-    boundaries = tile_boundaries(sample, SCORE_ORDERS, SCORE_LEVELS)
-    bounded = base.withColumn("boundaries", pinned(boundaries).scalar())
-    return with_segment(tiles_from_boundaries(bounded, SCORE_ORDERS, SCORE_LEVELS))
+    return with_segment(tiles_from_boundaries(base, sample, SCORE_ORDERS, SCORE_LEVELS))
 
 
 def rollup_with_segments(daily: DataFrame, segments: DataFrame) -> DataFrame:

@@ -28,9 +28,9 @@ def ticks_in(minutes: int) -> int:
     return minutes * MINUTE // TICK_SECONDS
 
 
-def first_tick() -> Column:
-    """The number of the first tick at or after an event."""
-    return F.floor((F.unix_micros("event_time") - 1) / (TICK_SECONDS * 10**6)) + 1
+def first_tick(timestamp: str = "event_time") -> Column:
+    """The number of the first tick at or after a timestamp."""
+    return F.floor((F.unix_micros(timestamp) - 1) / (TICK_SECONDS * 10**6)) + 1
 
 
 def tick_time(number: Column) -> Column:

@@ -120,16 +120,19 @@ def _fold(change: Change, table: Table | str, due: Partitions, file_bytes: int =
     change.replace(table, _arrange(merged, table, table, due, file_bytes), folders, rebalance=False)
 
 
-def _arrange(rows: DataFrame, old: Table, new: Table, source: Partitions, file_bytes: int) -> DataFrame:
+def _arrange(
+    rows: DataFrame, old: Table, new: Table, source: Partitions, file_bytes: int
+) -> DataFrame:
     """Distribute rows so that each task writes about ``file_bytes``.
 
-    A small partition stays in one piece. A large one is cut by day and then along the sort order,
-    which splits even the largest merchant, and lets a time filter skip whole files.
+    A small partition stays in one piece. A large one is cut by day, so that a time filter skips
+    whole files, then along the sort order, and last by input task, which splits even equal rows.
     """
     sizes = {start: sum(part.size for part in parts) for start, parts in source.items()}
-    tasks = max(sum(math.ceil(size / file_bytes) for size in sizes.values()), 1)
+    tasks = sum(math.ceil(size / file_bytes) for size in sizes.values())
     large = [start for start, size in sizes.items() if size > file_bytes]
     if not large:
-        return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), new.partition())
-    within = F.when(old.partition().isin(large), F.struct(new.day(), *new.sort_by))
-    return rows.repartitionByRange(tasks, new.partition(), within)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(max(tasks, cores), new.partition())
+    cut = F.struct(new.day(), *new.sort_by, F.spark_partition_id())
+    return rows.repartitionByRange(tasks, new.partition(), F.when(old.partition().isin(large), cut))

@@ -15,7 +15,8 @@ from tillwatch.sources.store import Batch, create_store
 from tillwatch.sources.tables import DAILY_STATS
 from tillwatch.streaming.ingest import stream_ingest
 
-SETUP = "platform-setup"
+ROLLUP_LOAD = Batch("initial-load", 0)
+EVENT_LOAD = Batch("initial-load", 1)
 
 
 def run_platform(
@@ -23,16 +24,15 @@ def run_platform(
 ) -> DataFrame:
     """Create the store, load dimension, history, events and feed, and segment what was written.
 
-    Every stage is recorded in the store when it is done, so after a stop the same call carries on
-    with the stage that was interrupted.
+    After a stop the same call carries on: the two bulk loads and the stream are recorded in the
+    store and not repeated, and the backfill runs again only while no event has been added.
     """
     store = create_store(inputs.spark, root)
-    rollup, history, events = (Batch(SETUP, stage) for stage in range(3))
-    if not store.version().holds(rollup):
-        with store.change("load", rollup) as change:
+    if not store.version().holds(ROLLUP_LOAD):
+        with store.change("load", ROLLUP_LOAD) as change:
             change.append(DAILY_STATS, inputs.daily, rebalance=False)
-    if not store.version().holds(history):
+    if not store.version().holds(EVENT_LOAD):
         backfill_history(store, inputs.history, inputs.merchant_export, months)
-    append_events(store, inputs.events, events, rebalance=False)
+        append_events(store, inputs.events, EVENT_LOAD, rebalance=False)
     stream_ingest(inputs.stream("event_feed"), store, checkpoint, every=None).awaitTermination()
     return stored_segments(store.version())

@@ -46,7 +46,6 @@ def baseline_subtotals(events: DataFrame, as_of: datetime) -> DataFrame:
     return event_subtotals(events.where(F.col("event_time") >= Detector().baseline_start(as_of)))
 
 
-def anomalies_of(data: Dataset, as_of: datetime) -> DataFrame:
-    """The watchlist of the delivered events, whose baseline comes from those events alone."""
-    events = data.events
-    return merchant_anomalies(events, baseline_subtotals(events, as_of), data.merchants, as_of)
+def anomalies_of(events: DataFrame, merchants: DataFrame, as_of: datetime) -> DataFrame:
+    """The watchlist with a baseline from ``events`` alone, in place of a stored daily rollup."""
+    return merchant_anomalies(events, baseline_subtotals(events, as_of), merchants, as_of)

@@ -34,7 +34,8 @@ def anomaly_scores(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 
 def merchant_anomalies(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The merchants whose last 15 minutes failed significantly more than is normal for them."""
-    return anomalies_of(Dataset(spark, data_dir), as_of)
+    data = Dataset(spark, data_dir)
+    return anomalies_of(data.events, data.merchants, as_of)
 
 
 def anomaly_watchlist(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -50,7 +51,8 @@ def failure_bursts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 def incident_drilldown(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The listed merchants' recent failures by payment method and reason."""
     data = Dataset(spark, data_dir)
-    return anomalies.incident_drilldown(data.events, anomalies_of(data, as_of), as_of)
+    listed = anomalies_of(data.events, data.merchants, as_of)
+    return anomalies.incident_drilldown(data.events, listed, as_of)
 
 
 def watchlist_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tillwatch.plans import verification
 from tillwatch.plans.backfill import HISTORY_MONTHS
 from tillwatch.queries.common import AS_OF, anomalies_of, scratch_store
 from tillwatch.sources.dataset import Dataset
-from tillwatch.sources.tables import EVENTS
+from tillwatch.sources.tables import EVENTS, MERCHANTS
 
 
 def check_flow(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -45,12 +45,14 @@ def check_file_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_detection(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The current failure bursts, and whether the watchlist caught each."""
     data = Dataset(spark, data_dir)
-    return health.check_detection(failure_bursts(data.events, as_of), anomalies_of(data, as_of))
+    watchlist = anomalies_of(data.events, data.merchants, as_of)
+    return health.check_detection(failure_bursts(data.events, as_of), watchlist)
 
 
 def check_watchlist_size(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Whether at most three merchants are listed."""
-    return health.check_watchlist_size(anomalies_of(Dataset(spark, data_dir), as_of))
+    data = Dataset(spark, data_dir)
+    return health.check_watchlist_size(anomalies_of(data.events, data.merchants, as_of))
 
 
 def check_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +64,10 @@ def check_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def verify_platform(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Store the events on top of the daily rollup, and run all health checks on those tables."""
     data = Dataset(spark, data_dir)
-    store = scratch_store(spark, events=data.events, daily_stats=data.daily, with_rollups=True)
-    return verification.verify_platform(store, as_of, anomalies_of(data, as_of))
+    tables = {"merchants": data.merchants, "events": data.events, "daily_stats": data.daily}
+    store = scratch_store(spark, **tables, with_rollups=True)
+    watchlist = anomalies_of(store.read(EVENTS), store.read(MERCHANTS), as_of)
+    return verification.verify_platform(store, as_of, watchlist)
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -174,8 +174,8 @@ def metric_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def operations_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Publish and return the live dashboard: recent minutes, top merchants and the watchlist."""
     data = Dataset(spark, data_dir)
-    minutes, anomalies = _minutes(spark, data_dir, as_of), anomalies_of(data, as_of)
-    rows = panels.operations_panels(data.events, minutes, anomalies, as_of)
+    anomalies = anomalies_of(data.events, data.merchants, as_of)
+    rows = panels.operations_panels(data.events, _minutes(spark, data_dir, as_of), anomalies, as_of)
     return dashboards.publish(scratch_store(spark), dashboards.OPERATIONS, rows)
 
 
@@ -196,5 +196,6 @@ def register_views(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     """Register the tables and views, and ask them in SQL how each industry's segments are doing."""
     data = Dataset(spark, data_dir)
     minutes = with_active_merchants(minute_rollup(data.events))
-    views.register_views(data.merchants, data.events, minutes, data.daily, anomalies_of(data, as_of))
+    anomalies = anomalies_of(data.events, data.merchants, as_of)
+    views.register_views(data.merchants, data.events, minutes, data.daily, anomalies)
     return spark.sql(INDUSTRY_OVERVIEW)

@@ -9,6 +9,8 @@ DIALECT = {
     "header": "true",
     "quote": '"',
     "escape": '"',
+    # Left at its default, this makes the reader drop a NUL character that stands beside a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "encoding": "UTF-8",
     "dateFormat": "yyyy-MM-dd",

@@ -32,7 +32,7 @@ from tillwatch.sources.tables import CORE_TABLES, Table
 VERSIONS = "_versions"
 
 # How long replaced files stay on disk for queries that started before the change.
-READER_GRACE = timedelta(minutes=30)
+READER_GRACE = timedelta(minutes=15)
 
 FILE_LIST = schemas.columns(partition=schemas.DATE, path=schemas.TEXT, size_bytes=schemas.COUNT)
 
@@ -58,7 +58,10 @@ class Edit(NamedTuple):
 
 def partition_start(folder: str) -> date:
     """The first day of the partition that a data folder belongs to."""
-    return date.fromisoformat(folder.rpartition("=")[2])
+    table, _, *partition = folder.split("/")
+    if not partition:
+        raise ValueError(f"{table} is not partitioned")
+    return date.fromisoformat(partition[0].partition("=")[2])
 
 
 @dataclass(frozen=True)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,6 +16,21 @@ from tillwatch.streaming.sink import DEFAULT_INTERVAL, compacting, write_batches
 UNIQUE_EVENTS = replace(EVENTS, name="unique_events")
 
 
+def _without_nearby_copies(events: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch, before any shuffle.
+
+    On a stream ``dropDuplicates`` does not combine on the map side, so a storm of retries of one
+    row would otherwise all land in one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grouped = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from grouped.aggregate([]).to_batches()
+
+    return events.mapInArrow(distinct, events.schema)
+
+
 def stream_drop_resends(
     events: DataFrame,
     store: Store,
@@ -26,12 +43,12 @@ def stream_drop_resends(
     The rows seen are checkpointed state, so copies are recognised across batches and restarts. By
     default that is however late they come; ``lateness`` bounds the state and drops older events.
     """
+    events = _without_nearby_copies(events.select(*EVENTS.schema.names))
     if lateness:
         events = events.withWatermark("event_time", lateness)
 
     def write(change: Change, batch: DataFrame) -> None:
         change.append(UNIQUE_EVENTS, batch)
 
-    first_seen = events.dropDuplicates(EVENTS.schema.names)
     upkeep = [compacting(store, UNIQUE_EVENTS)]
-    return write_batches(first_seen, store, checkpoint, write, every, upkeep)
+    return write_batches(events.dropDuplicates(), store, checkpoint, write, every, upkeep)
