@@ -6,9 +6,9 @@ import pytest
 
 from tests.support import NOW, TODAY, ago, at, data_files, event, frame, rows_of, subtotal, traffic
 from tillwatch import schemas
+from tillwatch.errors import CheckFailed
 from tillwatch.operators import health
 from tillwatch.operators.rollups import daily_rollup, minute_rollup
-from tillwatch.plans.errors import CheckFailed
 from tillwatch.plans.ingest import append_events
 from tillwatch.plans.verification import require_consistent, require_healthy, verify_platform
 from tillwatch.sources.tables import DAILY_STATS, EVENTS, MINUTE_STATS

@@ -4,16 +4,27 @@ from datetime import date
 
 import pytest
 
-from tests.support import NOW, TODAY, bag, event, export_row, feed_row, frame, history_row, rows_of, subtotal
+from tests.support import (
+    NOW,
+    TODAY,
+    bag,
+    event,
+    export_row,
+    feed_row,
+    frame,
+    history_row,
+    rows_of,
+    subtotal,
+)
 from tillwatch import schemas
+from tillwatch.errors import CheckFailed
 from tillwatch.plans import backfill, ingest, platform
-from tillwatch.plans.errors import CheckFailed
 from tillwatch.plans.verification import stored_consistency
 from tillwatch.sources import tables
 from tillwatch.sources.csv_files import export_csv
 from tillwatch.sources.dataset import Dataset
-from tillwatch.sources.store import Batch
 from tillwatch.sources.tables import DAILY_STATS
+from tillwatch.sources.versions import Batch
 
 MARCH, APRIL, MAY = (date(2025, month, 1) for month in (3, 4, 5))
 

@@ -44,12 +44,13 @@ def test_sql_sees_the_store_as_it_is_now(spark, store):
         change.append(MERCHANTS, frame(spark, schemas.MERCHANTS, [merchant("A")]))
     statement = """
         SELECT frequency, (SELECT max(txn_count) FROM minute_rollup),
-               (SELECT max(row_count) FROM storage_report WHERE table_name = 'events')
+               (SELECT max(row_count) FROM storage_report WHERE table_name = 'events'),
+               (SELECT count(*) FROM events WHERE partition_start = '2027-11-01')
         FROM merchant_segments
     """
     for payments in (1, 2):
         add(store, [event("A")])
-        assert rows_of(views.run_sql(store, statement, NOW)) == [(payments,) * 3]
+        assert rows_of(views.run_sql(store, statement, NOW)) == [(payments,) * 4]
 
 
 def test_views_compute_nothing_until_read_and_then_reflect_their_tables(spark, tmp_path):

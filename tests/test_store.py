@@ -8,9 +8,11 @@ import pytest
 
 from tests.support import NOW, TODAY, ago, data_files, event, frame, merchant, rows_of
 from tillwatch import schemas
+from tillwatch.errors import ConflictError
 from tillwatch.sources.files import Folder
-from tillwatch.sources.store import Batch, ConflictError, Store, create_store, scan_table
+from tillwatch.sources.store import Store, create_store, drop_table, scan_table
 from tillwatch.sources.tables import CORE_TABLES, EVENTS, MERCHANTS, Table
+from tillwatch.sources.versions import Batch
 
 
 def merchants(spark, *names):
@@ -134,6 +136,27 @@ def test_a_folder_refuses_to_delete_what_it_did_not_make(spark, tmp_path, path):
     assert kept.exists()
 
 
+def test_a_path_cannot_climb_out_of_an_own_folder(spark, tmp_path):
+    folder = Folder(spark, tmp_path)
+    assert not folder.remove_own(f"{folder.fresh_name('own-')}/..")
+    assert tmp_path.exists()
+
+
+def test_an_empty_batch_leaves_no_folder_behind(spark, store):
+    with store.change("test") as change:
+        change.append(EVENTS, frame(spark, schemas.EVENTS, []))
+    assert store.folder.names(EVENTS.name) == []
+
+
+def test_only_tables_beyond_the_core_can_be_dropped(spark, store):
+    with store.change("test") as change:
+        change.append(replace(MERCHANTS, name="copy"), merchants(spark, "A"))
+    drop_table(store, "copy")
+    assert set(reopened(store).version().tables.values()) == set(CORE_TABLES)
+    with pytest.raises(ValueError, match="core table"):
+        drop_table(store, "daily_stats")
+
+
 def test_a_published_file_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, tmp_path)
     assert folder.create_text("notes/one", "première")

@@ -1,24 +1,40 @@
 """Streams give the batch answer whatever the batches, the arrival order and the restarts."""
 
 import random
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import NOW, Inbox, ago, assert_matches_sql, at, event, feed_row, frame, rows_of, traffic
+from tests.support import (
+    NOW,
+    Inbox,
+    ago,
+    assert_matches_sql,
+    at,
+    event,
+    feed_row,
+    frame,
+    rows_of,
+    traffic,
+)
 from tillwatch import schemas
-from tillwatch.operators.rollups import merge_daily_partials, merge_minute_partials, with_active_merchants
+from tillwatch.operators.rollups import (
+    merge_daily_partials,
+    merge_minute_partials,
+    with_active_merchants,
+)
 from tillwatch.operators.segments import merchant_segments
-from tillwatch.plans import ingest
+from tillwatch.plans import dashboards, ingest
 from tillwatch.plans.backup import restore_store, snapshot_tables
 from tillwatch.plans.verification import stored_consistency
 from tillwatch.queries import intake_sql, streams_sql
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.tables import DAILY_STATS, EVENTS, MERCHANTS, MINUTE_STATS, REJECTED_EVENTS
 from tillwatch.streaming import bursts, resends, rollups, watchlist
-from tillwatch.streaming.ingest import stream_ingest
+from tillwatch.streaming.ingest import expiring, refreshing_dashboards, stream_ingest
+from tillwatch.streaming.sink import periodically
 
 # Each stream, how its result is read from the store, and what that must be.
 STREAMS = [
@@ -147,10 +163,10 @@ def test_a_checkpoint_ahead_of_a_restored_store_is_refused(store, feed, tmp_path
         feed.run(stream_ingest, restore_store(saved, tmp_path / "restored"))
 
 
-def test_the_ingest_keeps_running_and_expires_old_months(store, feed):
-    options = {"every": "100 milliseconds", "retention_days": 90, "clock": lambda: NOW}
+def test_the_ingest_keeps_running_and_does_its_upkeep(store, feed):
+    upkeep = [step(store, clock=lambda: NOW) for step in (expiring, refreshing_dashboards)]
     feed.deliver([feed_row(), feed_row(event_time=ago(days=200))])
-    query = stream_ingest(feed.stream(), store, feed.checkpoint, **options)
+    query = stream_ingest(feed.stream(), store, feed.checkpoint, "100 milliseconds", upkeep=upkeep)
     try:
         query.processAllAvailable()
         assert query.isActive
@@ -158,6 +174,16 @@ def test_the_ingest_keeps_running_and_expires_old_months(store, feed):
         query.stop()
     assert store.version().months(EVENTS) == [date(2027, 11, 1)]
     assert len(store.version().months(DAILY_STATS)) == 2
+    assert ("top_merchants", "A") in rows_of(store.read(dashboards.OPERATIONS), "panel", "item")
+    assert ("seconds", 0) in rows_of(store.read(dashboards.MONITORING), "item", "reading")
+
+
+def test_a_periodic_step_waits_for_its_interval():
+    times, runs = [NOW + timedelta(seconds=passed) for passed in (0, 29, 30, 59, 90)], []
+    step = periodically(runs.append, timedelta(seconds=30), iter(times).__next__)
+    for number in range(len(times)):
+        step(number)
+    assert runs == times[::2]
 
 
 def test_a_closed_minute_is_written_once_and_drops_what_comes_later(store, events):

@@ -12,8 +12,9 @@ from tillwatch.plans import backup, compaction, inventory
 from tillwatch.plans.ingest import append_events
 from tillwatch.plans.repair import repair_rollup_drift
 from tillwatch.plans.retention import apply_retention
-from tillwatch.sources.store import Batch, Store
+from tillwatch.sources.store import Store
 from tillwatch.sources.tables import CORE_TABLES, DAILY_STATS, EVENTS, MINUTE_STATS
+from tillwatch.sources.versions import Batch
 
 JULY, AUGUST, NOVEMBER = (date(2027, month, 1) for month in (7, 8, 11))
 TIMES = (at("2027-07-31T23:59:59"), at("2027-08-01"), ago(days=90) + timedelta(seconds=1), NOW)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -11,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillwatch import schemas
+from tillwatch.errors import CheckFailed
 from tillwatch.functions.clock import instant, month_range
 from tillwatch.operators.health import RETENTION_DAYS
 from tillwatch.plans import backfill, backup, compaction, dashboards, verification
-from tillwatch.plans.errors import CheckFailed
 from tillwatch.plans.inventory import partition_inventory
 from tillwatch.plans.repair import repair_rollup_drift
 from tillwatch.plans.retention import apply_retention
@@ -22,9 +23,9 @@ from tillwatch.plans.views import run_sql
 from tillwatch.session import build_session
 from tillwatch.sources.csv_files import export_csv, read_csv
 from tillwatch.sources.dataset import stream_files
-from tillwatch.sources.store import Store, create_store
+from tillwatch.sources.store import Store, create_store, drop_table
 from tillwatch.sources.tables import PARTITION_GRAINS
-from tillwatch.streaming.ingest import stream_ingest
+from tillwatch.streaming.ingest import expiring, refreshing_dashboards, stream_ingest
 from tillwatch.streaming.sink import DEFAULT_INTERVAL
 from tillwatch.streaming.watchlist import WATCHLIST, refresh_watchlist
 
@@ -51,14 +52,13 @@ def load_merchants(store: Store, args: Namespace) -> None:
 
 def ingest(store: Store, args: Namespace) -> None:
     """Stream feed files into the store until stopped."""
-    stream_ingest(
-        stream_files(store.spark, args.feed, schemas.EVENT_FEED, args.format),
-        store,
-        args.checkpoint,
-        every=None if args.once else args.every,
-        retention_days=args.retention_days,
-        strict=args.strict,
-    ).awaitTermination()
+    upkeep = [refreshing_dashboards(store)] if args.dashboards else []
+    if args.retention_days is not None:
+        upkeep.append(expiring(store, args.retention_days))
+    feed = stream_files(store.spark, args.feed, schemas.EVENT_FEED, args.format)
+    every = None if args.once else args.every
+    query = stream_ingest(feed, store, args.checkpoint, every, args.strict, upkeep=upkeep)
+    query.awaitTermination()
 
 
 def watchlist(store: Store, args: Namespace) -> None:
@@ -134,6 +134,11 @@ def restore(store: Store, args: Namespace) -> None:
         backup.restore_store(saved, store.folder.path)
 
 
+def drop(store: Store, args: Namespace) -> None:
+    """Take a table out of the store, such as a restored copy. The four core tables stay."""
+    drop_table(store, args.table)
+
+
 def leftovers(store: Store, args: Namespace) -> None:
     """Print the folders that no table uses any more and that may be deleted."""
     for path in store.leftovers(timedelta(hours=args.hours)):
@@ -192,7 +197,8 @@ def _parser() -> ArgumentParser:
     add("--every", default=DEFAULT_INTERVAL, help="time between batches (default %(default)s)")
     add("--once", action="store_true", help="take the files that are there, then stop")
     add("--strict", action="store_true", help="stop at a bad row instead of quarantining it")
-    add("--retention-days", type=int, help="also expire old months, once a day")
+    add("--retention-days", type=int, help="also expire months older than this")
+    add("--dashboards", action="store_true", help="also refresh the live dashboards")
 
     command("watchlist", watchlist, as_of=True)
     add = command("dashboard", dashboard, as_of=True)
@@ -221,6 +227,8 @@ def _parser() -> ArgumentParser:
     add("backup", help="folder of one backup")
     add("--table", help="restore only this table, beside the live ones")
     add("--name", help="its new name (default TABLE_restored)")
+    add = command("drop", drop)
+    add("table")
     add = command("leftovers", leftovers)
     add("--hours", type=float, default=24, help="only those at least this old (default 24)")
     return parser
@@ -229,6 +237,8 @@ def _parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit code."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillwatch").setLevel(logging.INFO)
     store = Store(spark or build_session(args.master), args.store)
     try:
         if args.run not in (init, restore) and not store.version().tables:

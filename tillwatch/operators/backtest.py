@@ -49,25 +49,21 @@ def _window_rules(detector: Detector) -> tuple[int, int, int, int]:
 
 
 def _eligible_ticks(events: DataFrame, detector: Detector) -> DataFrame:
-    candidates = without_quiet_merchants(events, detector.window_minutes, detector.min_failed)
-    windows = sliding_counts(candidates, *_window_rules(detector))
+    windows = sliding_counts(events, *_window_rules(detector))
     return windows.withColumnsRenamed({"txns": "txns_15m", "failed": "failed_15m"})
 
 
-def watchlist_backtest(
-    events: DataFrame, merchants: DataFrame, detector: Detector = Detector()
-) -> DataFrame:
-    """List every tick and merchant at which the watchlist would have alerted."""
+def _listed_ticks(events: DataFrame, merchants: DataFrame, detector: Detector) -> DataFrame:
     listed = alerts(_eligible_ticks(events, detector), merchants, detector)
     return listed.select("tick", "merchant_id", *VERDICT)
 
 
-def burst_ticks(events: DataFrame, rule: BurstRule = BurstRule()) -> DataFrame:
-    """List every tick at which a merchant was in a failure burst."""
-    fewest_failed = int(rule.min_txns * rule.above_rate)
-    candidates = without_quiet_merchants(events, rule.window_minutes, fewest_failed)
-    windows = sliding_counts(candidates, rule.window_minutes, rule.min_txns, fewest_failed)
-    return rule.select(windows.select("tick", "merchant_id", "txns", "failed"))
+def watchlist_backtest(
+    events: DataFrame, merchants: DataFrame, detector: Detector = Detector()
+) -> DataFrame:
+    """List every tick and merchant at which the watchlist would have alerted."""
+    candidates = without_quiet_merchants(events, detector.window_minutes, detector.min_failed)
+    return _listed_ticks(candidates, merchants, detector)
 
 
 def alert_episodes(backtest: DataFrame) -> DataFrame:
@@ -86,9 +82,19 @@ def alert_episodes(backtest: DataFrame) -> DataFrame:
     )
 
 
-def burst_detection_audit(bursts: DataFrame, backtest: DataFrame) -> DataFrame:
-    """For each unbroken run of ``burst_ticks``, say how often and how soon it was listed."""
-    listed = backtest.select("merchant_id", "tick", F.col("tick").alias("listed_at"))
+def burst_detection_audit(
+    events: DataFrame,
+    merchants: DataFrame,
+    rule: BurstRule = BurstRule(),
+    detector: Detector = Detector(),
+) -> DataFrame:
+    """Find every past failure burst, and say for how many ticks and how soon it was listed."""
+    min_failed = int(rule.min_txns * rule.above_rate)
+    candidates = without_quiet_merchants(events, rule.window_minutes, min_failed)
+    bursts = rule.select(sliding_counts(candidates, rule.window_minutes, rule.min_txns, min_failed))
+    listed = _listed_ticks(candidates, merchants, detector).selectExpr(
+        "merchant_id", "tick", "tick AS listed_at"
+    )
     delay = F.unix_seconds(F.min("listed_at")) - F.unix_seconds(F.min("tick"))
     return (
         with_run(bursts.join(listed, ["merchant_id", "tick"], "left"))
@@ -118,7 +124,8 @@ def detector_variants(
     # The platform is replayed as one merchant. It is eligible whenever any merchant is.
     everyone = sliding_counts(events.withColumn("merchant_id", F.lit("")), *_window_rules(detector))
     platform_rate = F.coalesce(ratio("baseline_failed", "baseline_txns"), F.lit(0.0))
-    ticks = with_profile(_eligible_ticks(events, detector), merchants).join(
+    candidates = without_quiet_merchants(events, detector.window_minutes, detector.min_failed)
+    ticks = with_profile(_eligible_ticks(candidates, detector), merchants).join(
         everyone.select("tick", platform_rate.alias("platform_rate")), "tick"
     )
     flags = {

@@ -21,6 +21,9 @@ LAG_LIMIT_SECONDS = 30
 FILE_LIMIT = 50
 MAX_WATCHLIST = 3
 
+# Rows this long after the expiry cutoff lie in later months, and need not be read to judge it.
+LONGEST_MONTH = timedelta(days=31)
+
 
 def expiry_cutoff(as_of: datetime, days: int = RETENTION_DAYS) -> datetime:
     """Rows at or before this instant have expired."""
@@ -34,7 +37,7 @@ def check_retention(
 ) -> DataFrame:
     """No month is left in which even the newest row has expired."""
     cutoff = expiry_cutoff(as_of, days)
-    candidates = rows.where(F.col(time_column) < cutoff + timedelta(days=31))
+    candidates = rows.where(F.col(time_column) < cutoff + LONGEST_MONTH)
     months = candidates.groupBy(utc_month(time_column)).agg(F.max(time_column).alias("newest"))
     expired = months.agg(F.count_if(F.col("newest") <= cutoff).alias("expired_months"))
     return expired.selectExpr("*", "expired_months = 0 AS passed")

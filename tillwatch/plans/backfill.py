@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
+from tillwatch.errors import CheckFailed
 from tillwatch.functions.clock import month_range
 from tillwatch.functions.measures import total
 from tillwatch.operators import conform
 from tillwatch.operators.rollups import history_rollup
-from tillwatch.plans.errors import CheckFailed
 from tillwatch.session import together
 from tillwatch.sources.csv_files import read_csv
-from tillwatch.sources.store import Change, Edit, Store
+from tillwatch.sources.store import Change, Store
 from tillwatch.sources.tables import DAILY_STATS, MERCHANTS, REJECTED_HISTORY, REJECTED_MERCHANTS
+from tillwatch.sources.versions import Edit
 
 # The 24 months before the live stream began.
 HISTORY_MONTHS = tuple(month_range(date(2024, 7, 1), date(2026, 6, 1)))

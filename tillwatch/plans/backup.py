@@ -5,10 +5,11 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import partial
 
-from tillwatch.plans.errors import CheckFailed
+from tillwatch.errors import CheckFailed, ConflictError
 from tillwatch.session import together
-from tillwatch.sources.store import Batch, Change, ConflictError, Store, Version
+from tillwatch.sources.store import Change, Store
 from tillwatch.sources.tables import Table
+from tillwatch.sources.versions import Batch, Version
 
 
 def snapshot_tables(store: Store, backups: str, name: str) -> Store:

@@ -13,11 +13,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.errors import CheckFailed
 from tillwatch.operators.rollups import merge_daily_partials, merge_minute_partials
-from tillwatch.plans.errors import CheckFailed
 from tillwatch.session import together
-from tillwatch.sources.store import Change, Store, partition_start
+from tillwatch.sources.store import Change, Store
 from tillwatch.sources.tables import DAILY_STATS, MINUTE_STATS, Table
+from tillwatch.sources.versions import partition_start
 
 FILE_BYTES = 256 * 2**20
 SMALL_FILE_BYTES = 16 * 2**20
@@ -106,7 +107,7 @@ def relayout_table(
 def _measure(store: Store, folders: Sequence[str]) -> Partitions:
     partitions = defaultdict(list)
     for folder in folders:
-        partitions[partition_start(folder)].append(Part(folder, *store.folder.usage(folder)))
+        partitions[partition_start(folder)].append(Part(folder, *store.usage(folder)))
     return dict(partitions)
 
 

@@ -16,8 +16,9 @@ from tillwatch.operators.rollups import (
     minute_rollup,
 )
 from tillwatch.session import together
-from tillwatch.sources.store import Batch, Change, Store
+from tillwatch.sources.store import Change, Store
 from tillwatch.sources.tables import DAILY_STATS, EVENTS, MINUTE_STATS, REJECTED_EVENTS
+from tillwatch.sources.versions import Batch
 
 
 def add_events(change: Change, events: DataFrame, rebalance: bool = True) -> None:

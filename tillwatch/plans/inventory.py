@@ -13,8 +13,8 @@ from tillwatch.functions.formatting import readable_size, size_in
 from tillwatch.functions.measures import row_count, total
 from tillwatch.operators.frames import stacked
 from tillwatch.operators.health import FILE_LIMIT, RETENTION_DAYS, expiry_cutoff
-from tillwatch.sources.store import Version
 from tillwatch.sources.tables import CORE_TABLES, EVENTS, Table
+from tillwatch.sources.versions import Version
 
 
 def storage_report(version: Version, tables: Sequence[Table | str] = CORE_TABLES) -> DataFrame:

@@ -11,8 +11,9 @@ from tillwatch.plans.backfill import HISTORY_MONTHS, backfill_history
 from tillwatch.plans.ingest import append_events
 from tillwatch.plans.serving import stored_segments
 from tillwatch.sources.dataset import Dataset
-from tillwatch.sources.store import Batch, create_store
+from tillwatch.sources.store import create_store
 from tillwatch.sources.tables import DAILY_STATS
+from tillwatch.sources.versions import Batch
 from tillwatch.streaming.ingest import stream_ingest
 
 ROLLUP_LOAD = Batch("initial-load", 0)

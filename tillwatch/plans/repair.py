@@ -7,11 +7,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tillwatch.errors import CheckFailed
 from tillwatch.operators.health import rollup_drift
 from tillwatch.operators.rollups import daily_rollup
-from tillwatch.plans.errors import CheckFailed
-from tillwatch.sources.store import Store, Version
+from tillwatch.sources.store import Store
 from tillwatch.sources.tables import DAILY_STATS, EVENTS, Table
+from tillwatch.sources.versions import Version
 
 
 def repair_rollup_drift(store: Store, complete_from: date) -> list[date]:

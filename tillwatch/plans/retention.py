@@ -7,8 +7,8 @@ from functools import partial
 
 from pyspark.sql import functions as F
 
-from tillwatch.operators.health import RETENTION_DAYS, check_retention, expiry_cutoff
-from tillwatch.plans.errors import CheckFailed
+from tillwatch.errors import CheckFailed
+from tillwatch.operators.health import LONGEST_MONTH, RETENTION_DAYS, check_retention, expiry_cutoff
 from tillwatch.session import together
 from tillwatch.sources.store import Change, Store
 from tillwatch.sources.tables import EVENTS, MINUTE_STATS, Table
@@ -44,7 +44,8 @@ def _expire(change: Change, table: Table, as_of: datetime, days: int) -> list[da
 
     if expired:
         change.drop(table, version.folders(table, months=expired))
-    verdict = check_retention(change.outcome().read(table), table.time_column, as_of, days).first()
+    oldest = change.outcome().read(table, until=cutoff.date() + LONGEST_MONTH)
+    verdict = check_retention(oldest, table.time_column, as_of, days).first()
     if not verdict.passed:
         raise CheckFailed(f"{table.name} still holds {verdict.expired_months} expired months")
     return expired

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from tillwatch.functions.clock import instant
 from tillwatch.operators.anomalies import Detector, merchant_anomalies
 from tillwatch.operators.segments import merchant_segments
-from tillwatch.sources.store import Version, partition_start
 from tillwatch.sources.tables import DAILY_STATS, EVENTS, MERCHANTS
+from tillwatch.sources.versions import Version, partition_start
 
 
 def stored_segments(version: Version) -> DataFrame:

@@ -7,15 +7,16 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillwatch.errors import CheckFailed
 from tillwatch.functions.clock import MINUTE, instant
 from tillwatch.operators import health
 from tillwatch.operators.anomalies import failure_bursts
 from tillwatch.operators.frames import side_by_side, stacked
-from tillwatch.plans.errors import CheckFailed
 from tillwatch.plans.serving import latest_events, stored_anomalies
 from tillwatch.session import pinned
-from tillwatch.sources.store import Store, Version
+from tillwatch.sources.store import Store
 from tillwatch.sources.tables import DAILY_STATS, EVENTS, MINUTE_STATS
+from tillwatch.sources.versions import Version
 
 VERDICT_SUFFIX = "_ok"
 
@@ -34,9 +35,13 @@ def require_consistent(store: Store) -> None:
 
 def _stored_retention(version: Version, as_of: datetime) -> DataFrame:
     """Check both expiring tables. A minute is as young as the last event that it could hold."""
+    until = health.expiry_cutoff(as_of).date() + health.LONGEST_MONTH
+    events, minutes = (version.read(table, until=until) for table in (EVENTS, MINUTE_STATS))
     last_second = F.timestamp_seconds(F.unix_seconds("minute_start") + (MINUTE - 1))
-    minutes = version.read(MINUTE_STATS).select(last_second.alias("event_time"))
-    checks = (health.check_retention(t, "event_time", as_of) for t in (version.read(EVENTS), minutes))
+    checks = (
+        health.check_retention(events, "event_time", as_of),
+        health.check_retention(minutes.withColumn("end", last_second), "end", as_of),
+    )
     return stacked(*checks).selectExpr(
         "max(expired_months) AS expired_months", "every(passed) AS passed"
     )

@@ -44,12 +44,14 @@ def register_views(
 def run_sql(store: Store, statement: str, as_of: datetime | None = None) -> DataFrame:
     """Answer a statement from the store as it is now.
 
-    Beside the names of ``register_views`` it may use every stored table and ``storage_report``.
+    Beside the names of ``register_views`` it may use ``storage_report`` and every stored table.
+    A partitioned one has the extra column ``partition_start``; a filter on it skips whole folders.
     """
     version = store.version()
-    tables = {name: version.read(name) for name in version.tables}
-    for name, rows in {**tables, "storage_report": storage_report(version)}.items():
-        rows.createOrReplaceTempView(name)
+    for table in version.tables.values():
+        rows = version.read(table, partition_as="partition_start" if table.time_column else None)
+        rows.createOrReplaceTempView(table.name)
+    storage_report(version, list(version.tables)).createOrReplaceTempView("storage_report")
     register_views(
         version.read(MERCHANTS),
         version.read(EVENTS),

@@ -13,7 +13,6 @@ from tillwatch.operators.anomalies import Detector, merchant_anomalies
 from tillwatch.operators.rollups import event_subtotals, minute_rollup
 from tillwatch.plans.ingest import add_events
 from tillwatch.session import together
-from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.scratch import scratch_folder
 from tillwatch.sources.store import Store, create_store
 from tillwatch.sources.tables import EVENTS

@@ -1,6 +1,6 @@
 """Building blocks of the DuckDB statements that the tests hold the queries to.
 
-The statements favour the obvious over the fast and share no code with the Spark jobs. Times are
+The statements favour the obvious over the fast and share no logic with the Spark jobs. Times are
 read as naive UTC timestamps, so no answer depends on the connection's time zone.
 """
 

@@ -68,8 +68,8 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def burst_detection_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every past failure burst, and whether and how soon the watchlist caught it."""
-    bursts = backtest.burst_ticks(Dataset(spark, data_dir).events)
-    return backtest.burst_detection_audit(bursts, watchlist_backtest(spark, data_dir))
+    data = Dataset(spark, data_dir)
+    return backtest.burst_detection_audit(data.events, data.merchants)
 
 
 def detector_variants(spark: SparkSession, data_dir: str) -> DataFrame:

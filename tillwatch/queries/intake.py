@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch import schemas
+from tillwatch.errors import CheckFailed
 from tillwatch.operators import conform, rollups
-from tillwatch.plans.errors import CheckFailed
 from tillwatch.queries.common import scratch_store
 from tillwatch.session import together
 from tillwatch.sources import csv_files

@@ -1,5 +1,7 @@
 """What the queries of ``merchants`` return, in DuckDB SQL."""
 
+from tillwatch.operators.segments import OTHER_SEGMENT, SEGMENT_RULES
+
 
 def lifetime(daily: str) -> str:
     """Each merchant's successes over the rollup ``daily``."""
@@ -33,13 +35,10 @@ def scores(base: str, partition: str = "") -> str:
 
 
 def segments(scored: str) -> str:
-    """The rows of ``scored`` with their segment, looked up by value band and then by recency."""
+    """The rows of ``scored`` with the first segment whose rule they meet."""
+    cases = " ".join(f"WHEN {rule} THEN '{name}'" for name, rule in SEGMENT_RULES)
     return f"""
-SELECT *, (f_score + m_score) / 2 AS fm_score,
-       CASE WHEN fm_score >= 4 THEN ['At Risk', 'At Risk', 'Loyal', 'Champions', 'Champions'][r_score]
-            WHEN fm_score = 3.5 THEN ['At Risk', 'At Risk', 'Loyal', 'Loyal', 'Loyal'][r_score]
-            WHEN fm_score = 3 THEN 'Needs Attention'
-            ELSE ['Dormant', 'Dormant', 'Needs Attention', 'New', 'New'][r_score] END AS segment
+SELECT *, (f_score + m_score) / 2 AS fm_score, CASE {cases} ELSE '{OTHER_SEGMENT}' END AS segment
 FROM ({scored})
 """
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import floor_date, utc_day
 from tillwatch.functions.measures import row_count
 from tillwatch.operators.frames import stacked
-from tillwatch.sources.store import Version
 from tillwatch.sources.tables import DAILY_STATS, EVENTS, MINUTE_STATS
+from tillwatch.sources.versions import Version
 
 
 def summed(key: Sequence[str], *subtotals: DataFrame) -> DataFrame:

@@ -24,8 +24,15 @@ from tillwatch.session import pinned
 from tillwatch.sources import store as stores
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.scratch import scratch_folder
-from tillwatch.sources.store import Batch, Version
-from tillwatch.sources.tables import CORE_TABLES, DAILY_STATS, EVENTS, MERCHANTS, MINUTE_STATS, Table
+from tillwatch.sources.tables import (
+    CORE_TABLES,
+    DAILY_STATS,
+    EVENTS,
+    MERCHANTS,
+    MINUTE_STATS,
+    Table,
+)
+from tillwatch.sources.versions import Batch, Version
 
 # For each core table: how many payments a row stands for, and its column of money.
 PAYMENTS = {"merchants": "0", "events": "1", "minute_stats": "txn_count", "daily_stats": "txn_count"}

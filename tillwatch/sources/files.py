@@ -80,7 +80,8 @@ class Folder:
         This is the library's only deletion, so no argument, setting or data can aim it at files
         that were there before.
         """
-        if relative not in self._made and relative.rpartition("/")[0] not in self._made:
+        parent, _, name = relative.rpartition("/")
+        if name == ".." or self._made.isdisjoint((relative, parent)):
             return False
         self._made.discard(relative)
         return self._system.delete(self._at(relative), True)

@@ -12,179 +12,48 @@ A job that stops before its version file appears has changed nothing.
 
 from __future__ import annotations
 
-import json
+import logging
 import threading
 import time
-from collections.abc import Collection, Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timedelta, timezone
-from typing import NamedTuple
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillwatch import schemas
+from tillwatch.errors import ConflictError
 from tillwatch.sources.files import Folder
 from tillwatch.sources.tables import CORE_TABLES, Table
+from tillwatch.sources.versions import Batch, Edit, Version
+
+logger = logging.getLogger(__name__)
 
 VERSIONS = "_versions"
 
 # How long replaced files stay on disk for queries that started before the change.
 READER_GRACE = timedelta(minutes=15)
 
-FILE_LIST = schemas.columns(partition=schemas.DATE, path=schemas.TEXT, size_bytes=schemas.COUNT)
-
-
-class ConflictError(RuntimeError):
-    """Another job rewrote the same data first. Nothing was published; run the job again."""
-
-
-class Batch(NamedTuple):
-    """Identifies a delivery, so that a retry is recognised. A writer's numbers only increase."""
-
-    writer: str
-    number: int
-
-
-class Edit(NamedTuple):
-    """The folders that one write adds to a table and those that it supersedes."""
-
-    table: Table
-    added: Collection[str] = ()
-    removed: Collection[str] = ()
-
-
-def partition_start(folder: str) -> date:
-    """The first day of the partition that a data folder belongs to."""
-    table, _, *partition = folder.split("/")
-    if not partition:
-        raise ValueError(f"{table} is not partitioned")
-    return date.fromisoformat(partition[0].partition("=")[2])
-
-
-@dataclass(frozen=True)
-class Version:
-    """The tables of a store at one moment. Reads from one version agree with each other."""
-
-    spark: SparkSession
-    root: str
-    number: int = 0
-    tables: Mapping[str, Table] = field(default_factory=dict)
-    data: Mapping[str, list[str]] = field(default_factory=dict)
-    batches: Mapping[str, int] = field(default_factory=dict)
-    # A version's files never change, so they are listed only once. No rows are cached.
-    _opened: dict[tuple, DataFrame] = field(default_factory=dict, init=False, compare=False)
-
-    def table(self, table: Table | str) -> Table:
-        """Return a table as it is laid out here; one that was never written keeps its defaults."""
-        if isinstance(table, Table):
-            return self.tables.get(table.name, table)
-        if table not in self.tables:
-            raise LookupError(f"there is no table {table!r} in {self.root}")
-        return self.tables[table]
-
-    def holds(self, batch: Batch | None) -> bool:
-        """Whether ``batch`` has been written already."""
-        return batch is not None and self.batches.get(batch.writer, -1) >= batch.number
-
-    def folders(
-        self,
-        table: Table | str,
-        *,
-        since: date | None = None,
-        days: Iterable[date] | None = None,
-        months: Iterable[date] | None = None,
-    ) -> list[str]:
-        """List a table's data folders, or only those that can hold the given dates."""
-        table = self.table(table)
-        folders = list(self.data.get(table.name, ()))
-        if since is not None:
-            folders = [f for f in folders if partition_start(f) >= table.partition_of(since)]
-        if days is not None:
-            wanted = {table.partition_of(day) for day in days}
-            folders = [f for f in folders if partition_start(f) in wanted]
-        if months is not None:
-            wanted = {month.replace(day=1) for month in months}
-            folders = [f for f in folders if partition_start(f).replace(day=1) in wanted]
-        return folders
-
-    def months(self, table: Table | str) -> list[date]:
-        """List the first days of the months in which a partitioned table has rows."""
-        return sorted({partition_start(folder).replace(day=1) for folder in self.folders(table)})
-
-    def read(
-        self,
-        table: Table | str,
-        folders: Collection[str] | None = None,
-        *,
-        since: date | None = None,
-        partition_as: str | None = None,
-    ) -> DataFrame:
-        """Read a table, or some of its ``folders``, with its declared schema.
-
-        ``since`` leaves out older partitions without listing them; it does not filter rows.
-        ``partition_as`` names an added column with the first day of the row's partition.
-        """
-        table = self.table(table)
-        folders = self.folders(table, since=since) if folders is None else folders
-        key = (table.name, partition_as, *folders)
-        if key not in self._opened:
-            self._opened[key] = self._open(table, folders, partition_as)
-        return self._opened[key]
-
-    def files(self, table: Table | str) -> DataFrame:
-        """List a table's data files as ``partition, path, size_bytes`` without opening them."""
-        folders = self.folders(table)
-        if not folders:
-            return self._empty(FILE_LIST)
-        listing = self.spark.read.format("binaryFile").load(self._paths(folders))
-        partition = F.regexp_extract("path", r"=(\d{4}-\d\d-\d\d)/[^/]+$", 1).try_cast("date")
-        return listing.select(partition, "path", "length").toDF(*FILE_LIST.names)
-
-    def after(self, edits: Iterable[Edit], batches: Iterable[Batch] = ()) -> Version:
-        """Return the version that follows from this one by ``edits``."""
-        tables, data = dict(self.tables), dict(self.data)
-        for table, added, removed in edits:
-            live = set(data.get(table.name, ()))
-            kept = live.difference(removed)
-            if not live.issuperset(removed) or (kept and tables[table.name] != table):
-                raise ConflictError(f"{table.name} was rewritten by another job")
-            tables[table.name], data[table.name] = table, sorted(kept.union(added))
-        progress = {**self.batches, **dict(batches)}
-        return replace(self, number=self.number + 1, tables=tables, data=data, batches=progress)
-
-    def _open(self, table: Table, folders: Collection[str], partition_as: str | None) -> DataFrame:
-        schema, reader = table.schema, self.spark.read
-        if partition_as:
-            schema = schemas.extended(schema, **{table.grain: schemas.DATE})
-            reader = reader.option("basePath", f"{self.root}/{table.name}")
-        rows = reader.schema(schema).parquet(*self._paths(folders)) if folders else self._empty(schema)
-        return rows.select(*schema.names).toDF(*table.schema.names, partition_as) if partition_as else rows
-
-    def _paths(self, folders: Iterable[str]) -> list[str]:
-        return [f"{self.root}/{folder}" for folder in folders]
-
-    def _empty(self, schema: StructType) -> DataFrame:
-        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
-        return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-
 
 class Change:
     """Writes that become visible together. Its methods may be called from several threads."""
 
     def __init__(self, folder: Folder, base: Version, label: str):
         self.base = base
+        self.label = label
         self.edits: list[Edit] = []
-        self.written: list[str] = []
         self._folder = folder
-        self._label = label
+        self._written: list[str] = []
 
     def outcome(self) -> Version:
         """The tables as they will be, to check or build on before anything is published."""
         return self.base.after(list(self.edits))
 
+    def declare(self, table: Table) -> None:
+        """Create a table without rows, unless it exists."""
+        if table.name not in self.base.tables:
+            self.edits.append(Edit(table))
+
     def append(self, table: Table | str, rows: DataFrame, *, rebalance: bool = True) -> Edit:
         """Add rows to a table."""
         return self.replace(table, rows, folders=(), rebalance=rebalance)
@@ -210,13 +79,19 @@ class Change:
         self.edits.append(edit)
         return edit
 
+    def drop(self, table: Table | str, folders: Collection[str] | None = None) -> None:
+        """Take a table, or some of its ``folders``, out of the store, rewriting nothing."""
+        removed = self.base.folders(table) if folders is None else folders
+        self.edits.append(Edit(self.base.table(table), (), removed, drops_table=folders is None))
+
     def read_back(self, edit: Edit) -> DataFrame:
         """Read the rows of one write from their files."""
         return self.outcome().read(edit.table, edit.added)
 
-    def drop(self, table: Table | str, folders: Collection[str]) -> None:
-        """Take whole data folders out of a table, rewriting nothing."""
-        self.edits.append(Edit(self.base.table(table), removed=folders))
+    def discard(self) -> None:
+        """Delete what this change wrote."""
+        for path in self._written:
+            self._folder.remove_own(path)
 
     def _write(self, table: Table, rows: DataFrame, rebalance: bool) -> list[str]:
         rows = rows.select(*table.schema.names).to(table.schema)
@@ -227,47 +102,56 @@ class Change:
         # the hint would send a whole month to one task.
         if rebalance and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             rows = rows.hint("rebalance", *partition_by)
-        target = self._folder.fresh_name(f"{table.name}/write={self._label}-")
-        self.written.append(target)
         if order := [*partition_by, *table.sort_by]:
             rows = rows.sortWithinPartitions(*order)
+
+        target = self._folder.fresh_name(f"{table.name}/write={self.label}-")
+        self._written.append(target)
         rows.write.partitionBy(*partition_by).parquet(f"{self._folder.path}/{target}")
         if not partition_by:
             return [target]
-        return [f"{target}/{partition}" for partition in self._folder.names(target)]
+        partitions = self._folder.names(target)
+        if not partitions:
+            self._folder.remove_own(target)
+        return [f"{target}/{partition}" for partition in partitions]
 
 
 class Store:
     """The tables under ``root``.
 
-    Any number of processes may read. Several may write where a rename refuses an existing name,
-    as on HDFS; on an object store or a local disk, let one process write at a time.
+    Any number of processes may read, each query for up to ``grace``. Different jobs may write at
+    once where a rename refuses an existing name, as on HDFS. On an object store or a local disk,
+    let one process write at a time.
     """
 
     _publishing = threading.RLock()
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, grace: timedelta = READER_GRACE):
         # Spark's default timestamp encoding has no min/max statistics for time filters to use.
         spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         self.spark = spark
         self.folder = Folder(spark, root)
+        self.grace = grace
         self._latest = Version(spark, self.folder.path)
-        self._retired: dict[str, float] = {}
+        self._usage = lru_cache(maxsize=100_000)(self.folder.usage)
+        self._superseded_at: dict[str, float] = {}
 
     def version(self) -> Version:
         """Return the newest version."""
         names = self.folder.names(VERSIONS)
-        number = int(names[-1].removesuffix(".json")) if names else 0
-        if number > self._latest.number:
-            saved = json.loads(self.folder.read_text(self._version_file(number)))
-            tables = {table["name"]: Table.from_json(table) for table in saved.pop("tables")}
-            self._latest = Version(self.spark, self.folder.path, number, tables, **saved)
+        if names and f"{VERSIONS}/{names[-1]}" > _file_of(self._latest):
+            text = self.folder.read_text(f"{VERSIONS}/{names[-1]}")
+            self._latest = Version.from_json(self.spark, self.folder.path, text)
         return self._latest
 
     def read(self, table: Table | str, *, since: date | None = None) -> DataFrame:
         """Read a table of the newest version. A table without data is empty, not an error."""
         return self.version().read(table, since=since)
 
+    def usage(self, folder: str) -> tuple[int, int]:
+        """Return the number of files in a data folder and their bytes, which never change."""
+        return self._usage(folder)
+
     @contextmanager
     def change(self, label: str, *batches: Batch | None) -> Iterator[Change]:
         """Collect writes and publish them at the end of the block, unless it raises.
@@ -279,10 +163,11 @@ class Store:
         try:
             yield change
         except BaseException:
-            self._discard(change.written)
+            change.discard()
             raise
-        self._publish(change, [batch for batch in batches if batch])
-        self.sweep(READER_GRACE)
+        with self._publishing:
+            self._publish(change, [batch for batch in batches if batch])
+            self.sweep(self.grace)
 
     def sweep(self, grace: timedelta = timedelta(0)) -> None:
         """Delete the files that this object both wrote and, at least ``grace`` ago, superseded.
@@ -291,8 +176,8 @@ class Store:
         """
         with self._publishing:
             deadline = time.monotonic() - grace.total_seconds()
-            for path in [path for path, since in self._retired.items() if since <= deadline]:
-                del self._retired[path]
+            for path in [path for path, since in self._superseded_at.items() if since <= deadline]:
+                del self._superseded_at[path]
                 parent = path.rpartition("/")[0]
                 if self.folder.remove_own(path) and not self.folder.names(parent):
                     self.folder.remove_own(parent)
@@ -302,55 +187,61 @@ class Store:
 
         Folders younger than ``min_age`` are left out, as a running job may yet publish them.
         """
-        version, unused = self.version(), []
-        for name in self.folder.names():
-            live = set(version.data.get(name, ()))
-            partly_live = {folder.rpartition("/")[0] for folder in live}
-            for write in (f"{name}/{w}" for w in self.folder.names(name) if w.startswith("write=")):
-                parts = self.folder.names(write) if write in partly_live else []
-                unused += {*(f"{write}/{part}" for part in parts)} - live if parts else {write} - live
+        live = {folder for folders in self.version().data.values() for folder in folders}
+        partly_live = {folder.rpartition("/")[0] for folder in live}
+        on_disk = set()
+        for table in self.folder.names():
+            writes = (name for name in self.folder.names(table) if name.startswith("write="))
+            for write in (f"{table}/{name}" for name in writes):
+                if write in partly_live:
+                    on_disk.update(f"{write}/{partition}" for partition in self.folder.names(write))
+                else:
+                    on_disk.add(write)
         cutoff = datetime.now(timezone.utc) - min_age
-        return sorted(f"{version.root}/{f}" for f in unused if self.folder.modified(f) <= cutoff)
+        unused = (folder for folder in on_disk - live if self.folder.modified(folder) <= cutoff)
+        return sorted(f"{self.folder.path}/{folder}" for folder in unused)
 
     def _publish(self, change: Change, batches: list[Batch]) -> None:
-        with self._publishing:
-            while change.edits or batches:
-                current = self.version()
-                if any(current.holds(batch) for batch in batches):
-                    return self._discard(change.written)
-                try:
-                    following = current.after(change.edits, batches)
-                except ConflictError:
-                    self._discard(change.written)
-                    raise
-                if self._save(following):
-                    superseded = [folder for edit in change.edits for folder in edit.removed]
-                    for path in (*superseded, self._version_file(current.number)):
-                        self._retired[path] = time.monotonic()
-                    return None
-
-    def _save(self, version: Version) -> bool:
-        tables = [table.to_json() for table in version.tables.values()]
-        text = json.dumps({"tables": tables, "data": version.data, "batches": version.batches})
-        return self.folder.create_text(self._version_file(version.number), text)
-
-    def _discard(self, paths: Iterable[str]) -> None:
-        for path in paths:
-            self.folder.remove_own(path)
-
-    @staticmethod
-    def _version_file(number: int) -> str:
-        return f"{VERSIONS}/{number:012d}.json"
+        """Apply a change to the newest version, again if another job takes that number first."""
+        while change.edits or batches:
+            current = self.version()
+            if any(map(current.holds, batches)):
+                change.discard()
+                return
+            try:
+                following = current.after(change.edits, batches)
+            except ConflictError:
+                change.discard()
+                raise
+            if self.folder.create_text(_file_of(following), following.to_json()):
+                superseded = [_file_of(current), *(f for e in change.edits for f in e.removed)]
+                self._superseded_at |= dict.fromkeys(superseded, time.monotonic())
+                tables = ", ".join(sorted({edit.table.name for edit in change.edits}))
+                logger.info("version %d (%s): %s", following.number, change.label, tables)
+                return
+
+
+def _file_of(version: Version) -> str:
+    return f"{VERSIONS}/{version.number:012d}.json"
 
 
 def create_store(spark: SparkSession, root: str) -> Store:
     """Open the store at ``root``, declaring whichever of the four core tables it lacks."""
     store = Store(spark, root)
     with store.change("create") as change:
-        change.edits += [Edit(t) for t in CORE_TABLES if t.name not in change.base.tables]
+        for table in CORE_TABLES:
+            change.declare(table)
     return store
 
 
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table of the store at ``root`` by name."""
     return Store(spark, root).read(name)
+
+
+def drop_table(store: Store, name: str) -> None:
+    """Take a table out of the store, such as a restored copy. The core tables are refused."""
+    if any(table.name == name for table in CORE_TABLES):
+        raise ValueError(f"{name} is a core table and cannot be dropped")
+    with store.change("drop") as change:
+        change.drop(name)

@@ -1,0 +1,175 @@
+"""Reading a store: a version names the Parquet folders that make up each table at one moment."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass, field, replace
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillwatch import schemas
+from tillwatch.errors import ConflictError
+from tillwatch.sources.tables import Table
+
+FILE_LIST = schemas.columns(partition=schemas.DATE, path=schemas.TEXT, size_bytes=schemas.COUNT)
+
+
+class Batch(NamedTuple):
+    """Identifies a delivery, so that a retry is recognised. A writer's numbers only increase."""
+
+    writer: str
+    number: int
+
+
+class Edit(NamedTuple):
+    """The folders that one write adds to a table, and those that it supersedes."""
+
+    table: Table
+    added: Collection[str] = ()
+    removed: Collection[str] = ()
+    drops_table: bool = False
+
+
+def partition_start(folder: str) -> date:
+    """The first day of the partition that a data folder belongs to."""
+    table, _, *partition = folder.split("/")
+    if not partition:
+        raise ValueError(f"{table} is not partitioned")
+    return date.fromisoformat(partition[0].partition("=")[2])
+
+
+@dataclass(frozen=True)
+class Version:
+    """The tables of a store at one moment. Reads from one version agree with each other."""
+
+    spark: SparkSession
+    root: str
+    number: int = 0
+    tables: Mapping[str, Table] = field(default_factory=dict)
+    data: Mapping[str, list[str]] = field(default_factory=dict)
+    batches: Mapping[str, int] = field(default_factory=dict)
+    # A version's files never change, so they are listed only once. No rows are cached.
+    _opened: dict[tuple, DataFrame] = field(default_factory=dict, init=False, compare=False)
+
+    def table(self, table: Table | str) -> Table:
+        """Return a table as it is laid out here; one that was never written keeps its defaults."""
+        if isinstance(table, Table):
+            return self.tables.get(table.name, table)
+        if table not in self.tables:
+            raise LookupError(f"there is no table {table!r} in {self.root}")
+        return self.tables[table]
+
+    def holds(self, batch: Batch | None) -> bool:
+        """Whether ``batch`` has been written already."""
+        return batch is not None and self.batches.get(batch.writer, -1) >= batch.number
+
+    def folders(
+        self,
+        table: Table | str,
+        *,
+        since: date | None = None,
+        until: date | None = None,
+        days: Iterable[date] | None = None,
+        months: Iterable[date] | None = None,
+    ) -> list[str]:
+        """List a table's data folders, or only those that can hold the given dates."""
+        table = self.table(table)
+        folders = list(self.data.get(table.name, ()))
+        if since is not None:
+            folders = [f for f in folders if partition_start(f) >= table.partition_of(since)]
+        if until is not None:
+            folders = [f for f in folders if partition_start(f) <= until]
+        if days is not None:
+            wanted = {table.partition_of(day) for day in days}
+            folders = [f for f in folders if partition_start(f) in wanted]
+        if months is not None:
+            wanted = {month.replace(day=1) for month in months}
+            folders = [f for f in folders if partition_start(f).replace(day=1) in wanted]
+        return folders
+
+    def months(self, table: Table | str) -> list[date]:
+        """List the first days of the months in which a partitioned table has rows."""
+        return sorted({partition_start(folder).replace(day=1) for folder in self.folders(table)})
+
+    def read(
+        self,
+        table: Table | str,
+        folders: Collection[str] | None = None,
+        *,
+        since: date | None = None,
+        until: date | None = None,
+        partition_as: str | None = None,
+    ) -> DataFrame:
+        """Read a table, or some of its ``folders``, with its declared schema.
+
+        ``since`` and ``until`` leave out whole partitions without listing them; they filter no
+        rows. ``partition_as`` names an added column with the first day of each row's partition.
+        """
+        table = self.table(table)
+        folders = self.folders(table, since=since, until=until) if folders is None else folders
+        key = (table.name, partition_as, *folders)
+        if key not in self._opened:
+            self._opened[key] = self._open(table, folders, partition_as)
+        return self._opened[key]
+
+    def files(self, table: Table | str) -> DataFrame:
+        """List a table's data files as ``partition, path, size_bytes`` without opening them."""
+        folders = self.folders(table)
+        if not folders:
+            return self._empty(FILE_LIST)
+        listing = self.spark.read.format("binaryFile").load(self._paths(folders))
+        partition = F.regexp_extract("path", r"=(\d{4}-\d\d-\d\d)/[^/]+$", 1).try_cast("date")
+        return listing.select(partition, "path", "length").toDF(*FILE_LIST.names)
+
+    def after(self, edits: Iterable[Edit], batches: Iterable[Batch] = ()) -> Version:
+        """Return the version that follows from this one by ``edits``.
+
+        An edit conflicts if what it supersedes is already gone, or if its layout is out of date.
+        """
+        tables, data = dict(self.tables), dict(self.data)
+        for table, added, removed, drops_table in edits:
+            layout, live = tables.pop(table.name, table), set(data.pop(table.name, ()))
+            kept = live.difference(removed)
+            if not live.issuperset(removed) or (kept and layout != table):
+                raise ConflictError(f"{table.name} was rewritten by another job")
+            if not drops_table:
+                tables[table.name], data[table.name] = table, sorted(kept.union(added))
+        progress = {**self.batches, **dict(batches)}
+        return replace(self, number=self.number + 1, tables=tables, data=data, batches=progress)
+
+    def to_json(self) -> str:
+        """Write down everything but the location, so that a store can be moved as a folder."""
+        tables = [table.to_json() for table in self.tables.values()]
+        saved = {"number": self.number, "tables": tables, "data": self.data}
+        return json.dumps({**saved, "batches": self.batches})
+
+    @classmethod
+    def from_json(cls, spark: SparkSession, root: str, text: str) -> Version:
+        """The inverse of ``to_json``."""
+        saved = json.loads(text)
+        saved["tables"] = {table["name"]: Table.from_json(table) for table in saved["tables"]}
+        return cls(spark, root, **saved)
+
+    def _open(self, table: Table, folders: Collection[str], partition_as: str | None) -> DataFrame:
+        if partition_as is None:
+            return self._scan(table.schema, folders)
+        schema = schemas.extended(table.schema, **{table.grain: schemas.DATE})
+        rows = self._scan(schema, folders, basePath=f"{self.root}/{table.name}")
+        return rows.select(*table.schema.names, F.col(table.grain).alias(partition_as))
+
+    def _scan(self, schema: StructType, folders: Collection[str], **options: str) -> DataFrame:
+        if not folders:
+            return self._empty(schema)
+        return self.spark.read.load(self._paths(folders), "parquet", schema, **options)
+
+    def _paths(self, folders: Iterable[str]) -> list[str]:
+        return [f"{self.root}/{folder}" for folder in folders]
+
+    def _empty(self, schema: StructType) -> DataFrame:
+        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
+        return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")

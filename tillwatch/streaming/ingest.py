@@ -2,58 +2,67 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import date, datetime
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.clock import instant
+from tillwatch.operators.health import RETENTION_DAYS
+from tillwatch.plans.dashboards import refresh_monitoring, refresh_operations
 from tillwatch.plans.ingest import add_feed
 from tillwatch.plans.retention import apply_retention
-from tillwatch.sources.store import READER_GRACE, Store
+from tillwatch.session import together
+from tillwatch.sources.store import Store
 from tillwatch.sources.tables import DAILY_STATS, EVENTS, MINUTE_STATS, REJECTED_EVENTS
 from tillwatch.streaming.sink import (
     COMPACT_EVERY,
     DEFAULT_INTERVAL,
     Upkeep,
     compacting,
+    periodically,
     write_batches,
 )
 
+EXPIRY_INTERVAL = timedelta(hours=4)
+DASHBOARD_INTERVAL = timedelta(seconds=30)
+
 
 def stream_ingest(
     feed: DataFrame,
     store: Store,
     checkpoint: str,
     every: str | None = DEFAULT_INTERVAL,
-    compact_every: int | None = COMPACT_EVERY,
-    retention_days: int | None = None,
     strict: bool = False,
-    clock: Callable[[], datetime] = instant,
+    compact_every: int | None = COMPACT_EVERY,
+    upkeep: Sequence[Upkeep] = (),
 ) -> StreamingQuery:
     """Check each batch of the feed, store its events, and add their subtotals to both rollups.
 
     The stream holds no state and has no watermark: an event of any age adds a subtotal to its own
     minute and day. Refused rows go to the quarantine, or with ``strict`` stop the stream. Between
-    batches it folds small files together and, given ``retention_days``, expires old months.
+    batches it folds small files together and runs any further ``upkeep``.
     """
     tables = (EVENTS, MINUTE_STATS, DAILY_STATS, REJECTED_EVENTS)
-    upkeep = [compacting(store, *tables, every=compact_every)]
-    if retention_days is not None:
-        upkeep.append(_expiring_daily(store, retention_days, clock))
-    return write_batches(feed, store, checkpoint, partial(add_feed, strict=strict), every, upkeep)
+    steps = [compacting(store, *tables, every=compact_every), *upkeep]
+    return write_batches(feed, store, checkpoint, partial(add_feed, strict=strict), every, steps)
+
+
+def expiring(
+    store: Store, days: int = RETENTION_DAYS, clock: Callable[[], datetime] = instant
+) -> Upkeep:
+    """An upkeep step that applies the retention every four hours."""
+    expire = partial(apply_retention, store, days=days, grace=store.grace)
+    return periodically(expire, EXPIRY_INTERVAL, clock)
 
 
-def _expiring_daily(store: Store, days: int, clock: Callable[[], datetime]) -> Upkeep:
-    last_run: date | None = None
+def refreshing_dashboards(store: Store, clock: Callable[[], datetime] = instant) -> Upkeep:
+    """An upkeep step that publishes the two live dashboards every 30 seconds."""
 
-    def expire(_: int) -> None:
-        nonlocal last_run
-        now = instant(clock())
-        if now.date() != last_run:
-            apply_retention(store, now, days, READER_GRACE)
-            last_run = now.date()
+    def refresh(now: datetime) -> None:
+        jobs = (partial(job, store, now) for job in (refresh_operations, refresh_monitoring))
+        together(store.spark, *jobs)
 
-    return expire
+    return periodically(refresh, DASHBOARD_INTERVAL, clock)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.functions.clock import instant
 from tillwatch.plans.compaction import compact_small_files
-from tillwatch.sources.store import Batch, Change, Store
+from tillwatch.sources.store import Change, Store
 from tillwatch.sources.tables import Table
+from tillwatch.sources.versions import Batch
 
 # Where Spark tells a batch the id that its stream keeps in the checkpoint.
 QUERY_ID = "sql.streaming.queryId"
@@ -67,3 +70,19 @@ def compacting(store: Store, *tables: Table, every: int | None = COMPACT_EVERY)
             compact_small_files(store, tables)
 
     return compact
+
+
+def periodically(
+    job: Callable[[datetime], object], interval: timedelta, clock: Callable[[], datetime] = instant
+) -> Upkeep:
+    """An upkeep step that calls ``job`` with the time, at most once in each ``interval``."""
+    due: datetime | None = None
+
+    def run_if_due(_: int) -> None:
+        nonlocal due
+        now = clock()
+        if due is None or now >= due:
+            job(now)
+            due = now + interval
+
+    return run_if_due
