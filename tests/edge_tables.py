@@ -100,7 +100,8 @@ def _events(dice):
     rows += _spread(dice, "M00", NOW, 900, 30, 0.5) + _spread(dice, "unknown", NOW, 900, 25, 0.4)
     rows += traffic("M01", at("2027-11-13"), 300, 9)
     rows += _spread(dice, "M01", at("2027-11-20T00:06:00"), 900, 220, 0.55)
-    rows += traffic("M01", at("2027-11-20"), 9, 6) + traffic("M02", at("2027-10-31T23:59:45"), 21, 9)
+    rows += traffic("M01", at("2027-11-20"), 9, 6)
+    rows += traffic("M02", at("2027-10-31T23:59:45"), 21, 9)
     rows += traffic("M03", ago(minutes=1), 100, 40) + traffic(KNOWN[-4], ago(minutes=1), 100, 100)
     rows += [event(KNOWN[-1]), *(event("M04", ago(hours=1), LARGEST_AMOUNT) for _ in range(12))]
     rows += [event(name, ago(hours=2), "77777.00") for name in ODD_IDS] + [event("M05", NOW, "-5")]
@@ -116,7 +117,9 @@ def _feed(dice):
     rows += [feed_row(merchant_id=name, transaction_id=name) for name in [None, *ODD_IDS]]
     rows += [feed_row(event_time=None, payment_method=None, sender_id="once")]
     rows += [feed_row(received_at=time) for time in _around(at("2027-11-26T20:00:00"))]
-    rows += [feed_row(event_time=time) for time in _around(at("2027-11-26T14:30:00"), ago(seconds=30))]
+    rows += [
+        feed_row(event_time=time) for time in _around(at("2027-11-26T14:30:00"), ago(seconds=30))
+    ]
     for flush in range(40):
         arrival = NOW + timedelta(seconds=dice.uniform(0, 12 * 3600))
         rows += [
@@ -163,18 +166,34 @@ def _daily(dice):
             rows.append(subtotal(name, day, 3, dice.randrange(4), dice.randrange(3)))
     rows += [subtotal(name, days[3]) for name in ODD_IDS]
     rows += [subtotal(KNOWN[-1], date(2026, 1, 1), 2, 2, "0"), subtotal(KNOWN[-3], days[1])]
-    return [*rows, subtotal("M00", latest, 3_000_000_000, 1, "1e25"), subtotal("M01", latest, amount="-9")]
+    return [
+        *rows,
+        subtotal("M00", latest, 3_000_000_000, 1, "1e25"),
+        subtotal("M01", latest, amount="-9"),
+    ]
 
 
 def _query_log(dice):
     sizes = [0, 1023, 1024, 1152, 2**20 - 1, 2**30, 2**53 + 1, 2**63 - 1]
     rows = [
-        (time, "QueryFinish", f"SELECT 1 -- bench:{tag:032x}", dice.randrange(3), dice.randrange(2), size)
+        (
+            time,
+            "QueryFinish",
+            f"SELECT 1 -- bench:{tag:032x}",
+            dice.randrange(3),
+            dice.randrange(2),
+            size,
+        )
         for tag, size in enumerate(sizes)
         for time in _around(NOW, ago(hours=1))[: tag + 1]
     ]
     tag = "ab" * 16
-    texts = [f"bench:{tag}0", f"bench:{tag.upper()}", f"bench:1 bench:{tag}", f"query_log bench:{tag}"]
+    texts = [
+        f"bench:{tag}0",
+        f"bench:{tag.upper()}",
+        f"bench:1 bench:{tag}",
+        f"query_log bench:{tag}",
+    ]
     texts += [f"queryXlog bench:{tag}", "\U0001f600\n" * 60, "\U0001f600\n" * 60]
     kinds = ("QueryFinish", "QueryStart")
     return rows + [(NOW, kind, text, 9, 1, 1) for text in texts for kind in kinds]

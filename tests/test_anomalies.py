@@ -33,7 +33,9 @@ def tables(spark):
         events += traffic(name, ago(minutes=1), txns, failed)
         daily += [subtotal(name, TODAY - timedelta(days=1), earlier, earlier_failed)]
         merchants += [] if rate is None else [merchant(name, rate)]
-    return frame(spark, EVENTS, events), frame(spark, DAILY_STATS, daily), frame(spark, MERCHANTS, merchants)
+    return frame(spark, EVENTS, events), frame(spark, DAILY_STATS, daily), frame(
+        spark, MERCHANTS, merchants
+    )
 
 
 def test_scores(tables):
@@ -51,7 +53,8 @@ def test_the_watchlist_holds_what_is_significant_and_large(tables):
         ("baseline of 49", "Books", "configured prior", 6.78),
         ("just short of 3.5", "Books", "configured prior", 3.5),
     ]
-    assert rows_of(anomalies.anomaly_watchlist(listed, k=1), "merchant_id") == [("unknown merchant",)]
+    first = anomalies.anomaly_watchlist(listed, k=1)
+    assert rows_of(first, "merchant_id") == [("unknown merchant",)]
 
 
 @pytest.mark.parametrize(
@@ -65,7 +68,9 @@ def test_the_watchlist_holds_what_is_significant_and_large(tables):
 )
 def test_each_rule_keeps_one_case_off_the_list(tables, detector, gained):
     def listed(rules):
-        return {row.merchant_id for row in anomalies.merchant_anomalies(*tables, NOW, rules).collect()}
+        return {
+            row.merchant_id for row in anomalies.merchant_anomalies(*tables, NOW, rules).collect()
+        }
 
     assert listed(detector) - listed(Detector()) == {gained}
 
@@ -88,7 +93,9 @@ def test_each_rule_keeps_one_case_off_the_list(tables, detector, gained):
         ("2027-01-30T00:05:00", {"2027-01-29T23:55:00": (1, 1), "2027-01-30T00:00:00": (1, 0)}),
     ],
 )
-def test_an_event_counts_in_the_window_or_the_baseline_or_after_midnight_in_both(spark, as_of, places):
+def test_an_event_counts_in_the_window_or_the_baseline_or_after_midnight_in_both(
+    spark, as_of, places
+):
     events = frame(spark, EVENTS, [event(time, at(time)) for time in places])
     counts = anomalies.window_and_baseline(events, daily_rollup(events), at(as_of)).collect()
     found = {row.merchant_id: (row.txns_15m, row.baseline_txns) for row in counts}
@@ -96,6 +103,8 @@ def test_an_event_counts_in_the_window_or_the_baseline_or_after_midnight_in_both
 
 
 def test_a_burst_is_100_events_and_strictly_over_40_percent(spark):
-    rows = traffic("burst", NOW, 100, 41) + traffic("at 40%", NOW, 100, 40) + traffic("few", NOW, 99, 99)
+    rows = traffic("burst", NOW, 100, 41) + traffic("at 40%", NOW, 100, 40)
+    rows += traffic("few", NOW, 99, 99)
     rows += traffic("over", ago(minutes=10), 100, 100)
-    assert rows_of(anomalies.failure_bursts(frame(spark, EVENTS, rows), NOW)) == [("burst", 100, 41, 0.41)]
+    bursts = anomalies.failure_bursts(frame(spark, EVENTS, rows), NOW)
+    assert rows_of(bursts) == [("burst", 100, 41, 0.41)]

@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from itertools import product
 
 import pytest
 
@@ -29,7 +30,8 @@ def test_sliding_counts_equal_counting_at_each_tick(spark):
         return len(chosen), sum(row[5] == "Failed" for row in chosen)
 
     expected = []
-    for tick in (start + timedelta(days=d, seconds=30 * s) for d in range(4) for s in range(-12, 20)):
+    for day, step in product(range(4), range(-12, 20)):
+        tick = start + timedelta(days=day, seconds=30 * step)
         today = midnight(tick.date())
         for name in "AB":
             own = [row for row in rows if row[1] == name and row[2] >= today - timedelta(days=2)]
@@ -42,25 +44,34 @@ def test_sliding_counts_equal_counting_at_each_tick(spark):
         assert sorted(rows_of(found)) == expected
 
 
-@pytest.mark.parametrize("tick", ["2027-11-26T14:30:00", "2027-11-20T00:00:00", "2027-11-01T00:14:30"])
+@pytest.mark.parametrize(
+    "tick", ["2027-11-26T14:30:00", "2027-11-20T00:00:00", "2027-11-01T00:14:30"]
+)
 def test_a_replayed_tick_is_the_live_watchlist_of_that_moment(spark, edge_dir, tick):
     data = Dataset(spark, edge_dir)
     live = merchant_anomalies(data.events, daily_rollup(data.events), data.merchants, at(tick))
     replayed = backtest.watchlist_backtest(data.events, data.merchants)
-    assert bag(replayed.where(replayed.tick == at(tick)).drop("tick")) == bag(live.drop("industry")) != {}
+    expected = bag(live.drop("industry"))
+    assert expected and bag(replayed.where(replayed.tick == at(tick)).drop("tick")) == expected
 
 
 def test_quiet_merchants_are_dropped_only_while_the_others_fit_in_a_broadcast(spark):
-    straddling = traffic("loud", at("2027-01-01T00:14:59"), 3, 3) + traffic("loud", at("2027-01-01T00:15:00"), 2, 2)
+    straddling = traffic("loud", at("2027-01-01T00:14:59"), 3, 3)
+    straddling += traffic("loud", at("2027-01-01T00:15:00"), 2, 2)
     events = frame(spark, EVENTS, [*straddling, event("loud", NOW), *traffic("quiet", NOW, 50, 4)])
     assert bag(ticks.without_quiet_merchants(events, 15, 5), "merchant_id") == {("loud",): 6}
     assert ticks.without_quiet_merchants(events, 15, 5, max_broadcast=0) is events
 
 
 def test_one_unlisted_tick_ends_an_episode_but_midnight_does_not(spark):
-    rows = traffic("A", at("2027-01-01T23:55:00"), 20, 20) + traffic("A", at("2027-01-02T00:10:30"), 20, 20)
-    replayed = backtest.watchlist_backtest(frame(spark, EVENTS, rows), frame(spark, MERCHANTS, [merchant("A")]))
-    episodes = rows_of(backtest.alert_episodes(replayed), "first_tick", "last_tick", "ticks", "peak_tick")
+    rows = traffic("A", at("2027-01-01T23:55:00"), 20, 20)
+    rows += traffic("A", at("2027-01-02T00:10:30"), 20, 20)
+    replayed = backtest.watchlist_backtest(
+        frame(spark, EVENTS, rows), frame(spark, MERCHANTS, [merchant("A")])
+    )
+    episodes = rows_of(
+        backtest.alert_episodes(replayed), "first_tick", "last_tick", "ticks", "peak_tick"
+    )
     assert sorted(episodes) == [
         (at("2027-01-01T23:55:00"), at("2027-01-02T00:09:30"), 30, at("2027-01-01T23:55:00")),
         (at("2027-01-02T00:10:30"), at("2027-01-02T00:25:00"), 30, at("2027-01-02T00:10:30")),

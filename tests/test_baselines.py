@@ -15,7 +15,9 @@ from tillwatch.sources.dataset import Dataset
 
 def test_each_peeled_burst_can_expose_another(spark):
     windows = [(400, 8), (200, 190), (100, 45), (100, 20), (19, 19)]
-    rows = [row for age, counts in enumerate(windows) for row in traffic("A", ago(hours=age), *counts)]
+    rows = [
+        row for age, counts in enumerate(windows) for row in traffic("A", ago(hours=age), *counts)
+    ]
     rows += traffic("always", ago(hours=1), 30, 30)
     assert sorted(rows_of(burst_free_baselines(frame(spark, EVENTS, rows)))) == [
         ("A", 282 / 819, 27 / 419, 3, 400, 3),
@@ -47,7 +49,9 @@ def test_no_point_of_a_fine_grid_beats_the_fit(spark, data_dir):
         assert row.fitted_rate == (row.failed + alpha) / (row.txns + row.prior_strength)
     assert len(industries) == len({row.industry for row in rows})
 
-    grid = [(m, s) for m in np.geomspace(*MEAN_RANGE, 80) for s in np.geomspace(*STRENGTH_RANGE, 25)]
+    grid = [
+        (m, s) for m in np.geomspace(*MEAN_RANGE, 80) for s in np.geomspace(*STRENGTH_RANGE, 25)
+    ]
     for (_, mean, strength), outcomes in industries.items():
         assert MEAN_RANGE[0] <= mean <= MEAN_RANGE[1]
         assert STRENGTH_RANGE[0] <= strength <= STRENGTH_RANGE[1]
@@ -60,7 +64,8 @@ def test_fitted_rates_predict_better_than_raw_ones(spark):
     true_rates = dice.beta(0.1 * 60, 0.9 * 60, 3000)
     txns = dice.choice([3, 10, 40, 50_000], 3000) + dice.integers(0, 3, 3000)
     failed = dice.binomial(txns, true_rates)
-    merchants = [merchant(f"{n:04d}") for n in range(3000)] + [merchant("new", 0.25, industry="Kites")]
+    merchants = [merchant(f"{n:04d}") for n in range(3000)]
+    merchants.append(merchant("new", 0.25, industry="Kites"))
     daily = [subtotal(f"{n:04d}", TODAY, int(txns[n]), int(failed[n])) for n in range(3000)]
 
     fit = fit_decline_priors(frame(spark, MERCHANTS, merchants), frame(spark, DAILY_STATS, daily))

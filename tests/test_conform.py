@@ -19,7 +19,11 @@ def test_every_row_is_either_accepted_or_rejected(spark, edge_dir, ansi):
         for rows, accept, reject in [
             (data.feed, conform.conform_events, conform.validate_events),
             (data.history, conform.prepare_history, conform.validate_history),
-            (data.merchant_export.distinct(), conform.conform_merchants, conform.validate_merchants),
+            (
+                data.merchant_export.distinct(),
+                conform.conform_merchants,
+                conform.validate_merchants,
+            ),
         ]:
             assert 0 < reject(rows).count() == rows.count() - accept(rows).count()
 
@@ -46,7 +50,11 @@ def test_strict_mode_refuses_a_batch_even_if_it_is_only_counted(spark):
 
 
 def test_repeated_merchants_load_once(spark):
-    rows = [export_row("A", industry=""), export_row("A", industry=""), export_row("B", industry=None)]
+    rows = [
+        export_row("A", industry=""),
+        export_row("A", industry=""),
+        export_row("B", industry=None),
+    ]
     merchants = conform.conform_merchants(frame(spark, MERCHANT_EXPORT, rows))
     assert merchants.schema.toNullable() == MERCHANTS
     assert rows_of(merchants, "merchant_id", "industry") == [("A", "")]

@@ -39,7 +39,8 @@ def test_any_text_survives_here_and_in_another_reader(spark, tmp_path_factory, r
 
 def test_typed_columns_survive(spark, edge_dir, tmp_path):
     data = Dataset(spark, edge_dir)
-    for name, rows in {"merchants": data.merchants, "events": data.events.drop("failure_reason")}.items():
+    tables = {"merchants": data.merchants, "events": data.events}
+    for name, rows in tables.items():
         export_csv(rows, tmp_path / name)
         assert bag(read_csv(spark, tmp_path / name, rows.schema).fillna("")) == bag(rows)
 

@@ -27,7 +27,9 @@ def evaluate(spark, kind, values, expression):
 @given(st.lists(st.floats() | st.integers(-(10**9), 10**9).map(lambda n: n / 1000), min_size=50))
 def test_cents_round_from_the_shortest_decimal_form(spark, amounts):
     expected = [
-        Decimal(repr(amount)).quantize(Decimal("0.01"), ROUND_HALF_UP) if abs(amount) < 1e16 else None
+        Decimal(repr(amount)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        if abs(amount) < 1e16
+        else None
         for amount in amounts
     ]
     assert evaluate(spark, REAL, amounts, cents) == expected
@@ -54,14 +56,17 @@ def test_sizes_take_the_largest_unit_and_round_half_up(spark):
 
 
 def test_scaled_rounding_sends_halves_to_even(spark):
-    rounded = evaluate(spark, REAL, [0.125, 0.375, -0.125], lambda _: F.expr(round_half_even("value", 2)))
+    rounded = evaluate(
+        spark, REAL, [0.125, 0.375, -0.125], lambda _: F.expr(round_half_even("value", 2))
+    )
     assert rounded == [0.12, 0.38, -0.12]
 
 
 def test_buckets_round_down_also_before_1970(spark):
     times = [at("1969-12-31T23:59:59.500"), at("2027-03-01T00:00:00")]
     assert evaluate(spark, INSTANT, times, clock.utc_day) == [date(1969, 12, 31), date(2027, 3, 1)]
-    assert evaluate(spark, INSTANT, times, clock.minute_label) == ["1969-12-31 23:59", "2027-03-01 00:00"]
+    labels = evaluate(spark, INSTANT, times, clock.minute_label)
+    assert labels == ["1969-12-31 23:59", "2027-03-01 00:00"]
     hours = evaluate(spark, INSTANT, times, lambda time: clock.floor_time(time, clock.HOUR))
     assert hours == [at("1969-12-31T23:00:00"), times[1]]
 

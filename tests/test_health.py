@@ -49,7 +49,8 @@ def test_history_before_the_first_event_is_no_inconsistency(spark):
 
 
 def test_the_watchlist_may_hold_three(spark):
-    assert [health.check_watchlist_size(spark.range(n)).first().passed for n in (3, 4)] == [True, False]
+    assert health.check_watchlist_size(spark.range(3)).first().passed
+    assert not health.check_watchlist_size(spark.range(4)).first().passed
 
 
 def test_real_files_are_counted(spark, store):

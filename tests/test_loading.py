@@ -82,7 +82,8 @@ def test_a_backfill_replaces_its_months_and_no_others_however_often_it_runs(fill
         assert version.folders(DAILY_STATS, since=MAY) == live
         assert rows_of(version.read(tables.MERCHANTS), "merchant_id") == [("A",)]
         assert rows_of(version.read(tables.REJECTED_MERCHANTS), "bad_columns") == [("signup_date",)]
-        assert bag(version.read(tables.REJECTED_HISTORY), "bad_columns") == {("transaction_date",): 2}
+        skipped = version.read(tables.REJECTED_HISTORY)
+        assert bag(skipped, "bad_columns") == {("transaction_date",): 2}
 
 
 def test_a_backfill_that_loses_rows_publishes_nothing(filled, exports, monkeypatch):
@@ -110,7 +111,9 @@ def test_history_from_csv_quarantines_what_it_skips(store, exports, tmp_path):
 def test_the_platform_carries_on_after_a_stop(spark, edge_dir, tmp_path, monkeypatch):
     def run(name):
         folder = tmp_path / name
-        return bag(platform.run_platform(Dataset(spark, edge_dir), folder / "store", folder / "progress"))
+        return bag(
+            platform.run_platform(Dataset(spark, edge_dir), folder / "store", folder / "progress")
+        )
 
     def stop(*_, **__):
         raise KeyboardInterrupt

@@ -28,7 +28,9 @@ def many_partitions(spark):
 
 def half_tied(size):
     dice = random.Random(size)
-    return [(size, key, dice.choice([0, dice.randrange(100)])) for key in dice.sample(range(size), size)]
+    return [
+        (size, key, dice.choice([0, dice.randrange(100)])) for key in dice.sample(range(size), size)
+    ]
 
 
 def expected_tiles(rows, tiles=5):
@@ -61,8 +63,11 @@ def test_a_large_tie_is_spread_over_the_tasks(spark):
 
 def test_running_totals_carry_across_blocks(spark):
     rows = half_tied(200)
-    totals = ordering.with_running_total(frame(spark, ROWS, rows), ["id"], "value", "total", block_rows=7)
-    assert [row[3] for row in sorted(rows_of(totals))] == list(accumulate(row[2] for row in sorted(rows)))
+    totals = ordering.with_running_total(
+        frame(spark, ROWS, rows), ["id"], "value", "total", block_rows=7
+    )
+    expected = accumulate(value for *_, value in sorted(rows))
+    assert [total for *_, total in sorted(rows_of(totals))] == list(expected)
 
 
 def test_neighbours_are_found_across_empty_blocks(spark):
@@ -75,7 +80,9 @@ def test_neighbours_are_found_across_empty_blocks(spark):
 def test_medians_are_exact_for_odd_and_even_counts(spark):
     groups = {size: half_tied(size) for size in range(1, 30)}
     rows = frame(spark, ROWS, [row for group in groups.values() for row in group])
-    medians = ordering.with_median(rows.groupBy("size", "value").count(), "size", "value", "count", "median")
+    medians = ordering.with_median(
+        rows.groupBy("size", "value").count(), "size", "value", "count", "median"
+    )
     assert dict(rows_of(medians, "size", "median")) == {
         size: statistics.median(row[2] for row in group) for size, group in groups.items()
     }

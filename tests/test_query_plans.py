@@ -59,10 +59,13 @@ def test_every_scan_of_a_recent_span_has_its_time_filter(spark, edge_dir, query)
 def test_one_merchants_history_reads_three_columns_of_that_merchant(spark, edge_dir):
     result = reports.merchant_hourly_history(spark, edge_dir)
     assert "EqualTo(merchant_id,MR00000001)" in scans(result, "PushedFilters")[0]
-    assert re.findall(r"(\w+):", scans(result, "ReadSchema")[0]) == ["merchant_id", "event_time", "amount"]
+    (schema,) = scans(result, "ReadSchema")
+    assert re.findall(r"(\w+):", schema) == ["merchant_id", "event_time", "amount"]
 
 
-@pytest.mark.parametrize("query", [intake.daily_rollup, intake.minute_rollup, detection.trailing_baseline])
+@pytest.mark.parametrize(
+    "query", [intake.daily_rollup, intake.minute_rollup, detection.trailing_baseline]
+)
 def test_rollups_aggregate_before_their_only_shuffle(spark, edge_dir, query):
     _, below = plan_of(query(spark, edge_dir)).split("Exchange")
     assert "partial_" in below
@@ -77,7 +80,8 @@ def test_segments_come_from_one_range_sort_and_one_pass_over_the_rollup(spark, e
 
 def test_rankings_are_cut_before_they_are_shuffled(spark, edge_dir):
     assert "TakeOrderedAndProject" in plan_of(reports.top_merchants_lifetime(spark, edge_dir))
-    assert re.search("WindowGroupLimit.*Partial", plan_of(reports.top_merchants_per_quarter(spark, edge_dir)))
+    per_quarter = reports.top_merchants_per_quarter(spark, edge_dir)
+    assert re.search("WindowGroupLimit.*Partial", plan_of(per_quarter))
 
 
 def test_the_rows_of_a_hot_merchant_are_labelled_by_several_tasks(spark):

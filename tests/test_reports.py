@@ -42,7 +42,10 @@ def events(spark):
             [(date(2027, 4, 1), 2), (date(2027, 1, 1), 1)],
         ),
         (Chart(COUNT, group_by=["merchant_id"], order_by=["-txns"], limit=2), [("A", 1), ("B", 1)]),
-        (Chart({"No. of rows": "count(*)"}, group_by=["amount > 6 AS large"]), [(False, 1), (True, 2)]),
+        (
+            Chart({"No. of rows": "count(*)"}, group_by=["amount > 6 AS large"]),
+            [(False, 1), (True, 2)],
+        ),
         (Chart(columns=["amount"], order_by=["-amount"], limit=None), [(900,), (7,), (5,)]),
     ],
 )
@@ -89,7 +92,9 @@ def test_delay_percentiles_lie_within_half_a_percent_of_their_rank(spark, data_d
 
 def test_delay_percentiles_hold_for_a_large_group(spark):
     feed = spark.range(200_000).selectExpr(
-        "'gateway' AS sender_id", "timestamp_seconds(0) AS received_at", "timestamp_millis(-id) AS event_time"
+        "'gateway' AS sender_id",
+        "timestamp_seconds(0) AS received_at",
+        "timestamp_millis(-id) AS event_time",
     )
     with as_on_a_cluster(spark):
         (row,) = arrival_delay_percentiles(feed).collect()

@@ -14,7 +14,9 @@ from tillwatch.sources.dataset import Dataset
 
 
 def test_a_merchant_in_two_batches_counts_once(spark):
-    first = frame(spark, EVENTS, [event("A", amount="10.00"), event("B", amount="5.00", failed=True)])
+    first = frame(
+        spark, EVENTS, [event("A", amount="10.00"), event("B", amount="5.00", failed=True)]
+    )
     late = frame(spark, EVENTS, [event("A", amount="2.50", failed=True)])
 
     minutes = rollups.merge_minute_partials(stacked(*map(rollups.minute_rollup, (first, late))))
@@ -35,7 +37,8 @@ def test_merged_subtotals_equal_one_pass(spark, edge_dir):
 
     minutes = rollups.merge_minute_partials(stacked(*map(rollups.minute_rollup, batches)))
     one_pass = rollups.minute_rollup(events)
-    assert bag(rollups.with_active_merchants(minutes)) == bag(rollups.with_active_merchants(one_pass))
+    merged, direct = map(rollups.with_active_merchants, (minutes, one_pass))
+    assert bag(merged) == bag(direct)
 
 
 def test_an_empty_id_is_a_merchant(spark):
@@ -51,6 +54,7 @@ def test_estimates_hold_for_many_merchants(spark):
         "'Success' AS status",
     )
     grains = rollups.totals_by_grain(rollups.minute_rollup(events))
-    assert [row.active_merchants for row in grains.collect()] == pytest.approx([50_000] * 18, rel=0.05)
+    estimates = [row.active_merchants for row in grains.collect()]
+    assert estimates == pytest.approx([50_000] * 18, rel=0.05)
     weeks = rolling_active_merchants(rollups.daily_rollup(events)).orderBy("txn_day").collect()
     assert [row.active_week for row in weeks] == pytest.approx([50_000] + [100_000] * 5, rel=0.05)

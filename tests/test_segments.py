@@ -38,7 +38,9 @@ def test_every_combination_of_scores_has_its_segment(spark):
 
 def test_measures_count_successes_only(spark):
     signups = {"busy": date(2027, 1, 1), "failing": date(2027, 1, 2), "future": date(2027, 2, 1)}
-    merchants = frame(spark, MERCHANTS, [merchant(name, signup=day) for name, day in signups.items()])
+    merchants = frame(
+        spark, MERCHANTS, [merchant(name, signup=day) for name, day in signups.items()]
+    )
     daily = [
         *[subtotal("busy", date(2027, 1, 5), 3, 1, "7.50")] * 2,
         subtotal("busy", date(2027, 1, 8), 2, 2, "0"),
@@ -55,7 +57,9 @@ def test_neither_row_order_nor_partitioning_matters(spark, edge_dir):
     data = Dataset(spark, edge_dir)
     expected = bag(segments.merchant_segments(data.merchants, data.daily))
     with as_on_a_cluster(spark):
-        shuffled = segments.merchant_segments(data.merchants.repartition(5), data.daily.repartition(7))
+        shuffled = segments.merchant_segments(
+            data.merchants.repartition(5), data.daily.repartition(7)
+        )
         assert bag(shuffled) == expected
 
 
@@ -83,7 +87,8 @@ def test_sampled_boundaries_are_within_a_hundredth_of_the_book_even_inside_a_tie
     assert size == len(rows) > segments.BOUNDARY_SAMPLE
     for score, order in ORDERS.items():
         for place, row in enumerate(sorted(rows, key=order)):
-            assert (place - slack) * 5 // size < getattr(row, score) <= (place + slack) * 5 // size + 1
+            lowest, highest = ((place + shift) * 5 // size + 1 for shift in (-slack, slack))
+            assert lowest <= getattr(row, score) <= highest
 
 
 def assert_sound_clusters(result):

@@ -27,7 +27,9 @@ def test_a_refresh_replaces_the_previous_one(store):
 
 
 def test_the_watchlist_reaches_into_the_previous_month_and_no_further(store):
-    add(store, traffic("A", at("2027-10-31T23:58"), 30, 20) + traffic("A", at("2027-10-25"), 500, 0))
+    add(
+        store, traffic("A", at("2027-10-31T23:58"), 30, 20) + traffic("A", at("2027-10-25"), 500, 0)
+    )
     add(store, [event("A", at("2027-09-30"))])
     listed = stored_anomalies(store.version(), at("2027-11-01T00:05"))
     assert rows_of(listed, "txns_15m", "baseline_rate") == [(30, round(20 / 530, 4))]

@@ -81,7 +81,8 @@ def test_a_reader_keeps_the_version_it_started_with(store):
 
 
 def test_a_batch_is_taken_once_from_each_writer(store):
-    for name, batch in [("A", ("east", 0)), ("B", ("east", 1)), ("A", ("east", 0)), ("C", ("west", 0))]:
+    batches = [("east", 0), ("east", 1), ("east", 0), ("west", 0)]
+    for name, batch in zip("ABAC", batches):
         add(reopened(store), name, batch=Batch(*batch))
     assert ids(store) == ["A", "B", "C"]
     assert store.leftovers(timedelta(0)) == []

@@ -106,7 +106,9 @@ def test_shuffled_batches_a_replay_and_a_restart_change_nothing(
     with store.change("test") as change:
         change.append(MERCHANTS, data.merchants)
     options = {
-        rollups.stream_segment_failure_rates: {"segments": merchant_segments(data.merchants, data.daily)},
+        rollups.stream_segment_failure_rates: {
+            "segments": merchant_segments(data.merchants, data.daily)
+        },
         watchlist.stream_watchlist: {"clock": lambda: NOW},
     }.get(start, {})
     rows = rows_of(data.events)
@@ -137,7 +139,8 @@ def test_a_half_written_batch_is_invisible_and_is_written_again(store, feed, mon
 def test_a_batch_replayed_after_compaction_adds_nothing(store, feed):
     feed.deliver([feed_row()], [feed_row()])
     feed.run(stream_ingest, store, compact_every=2)
-    assert [len(store.version().folders(t)) for t in (EVENTS, MINUTE_STATS, DAILY_STATS)] == [1, 1, 1]
+    for table in (EVENTS, MINUTE_STATS, DAILY_STATS):
+        assert len(store.version().folders(table)) == 1
     assert store.read(DAILY_STATS).count() == store.read(MINUTE_STATS).count() == 1
 
     forget_commit(feed, 1)
@@ -208,7 +211,9 @@ def test_late_successes_withdraw_a_burst(store, events):
     assert rows_of(store.read(bursts.BURSTS), "merchant_id") == [("B",)] * 20
 
 
-@pytest.mark.parametrize("start, kept", [(bursts.stream_failure_bursts, 2), (resends.stream_drop_resends, 1)])
+@pytest.mark.parametrize(
+    "start, kept", [(bursts.stream_failure_bursts, 2), (resends.stream_drop_resends, 1)]
+)
 def test_a_lateness_limit_bounds_the_state(store, events, start, kept):
     events.deliver([event(time=ago(hours=age)) for age in range(0, 40, 2)])
     query = events.run(start, store, lateness="30 minutes")

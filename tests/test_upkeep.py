@@ -119,7 +119,8 @@ def test_retention_hands_the_files_of_earlier_runs_to_the_operator(filled):
     later = Store(filled.spark, filled.folder.path)
     apply_retention(later, NOW, days=100)
     assert later.version().months(EVENTS) == [AUGUST, NOVEMBER]
-    assert [path.rpartition("/")[2] for path in later.leftovers(timedelta(0))] == ["month=2027-07-01"] * 4
+    unused = [path.rpartition("/")[2] for path in later.leftovers(timedelta(0))]
+    assert unused == ["month=2027-07-01"] * 4
 
 
 def test_repair_rebuilds_drifted_months_but_not_those_whose_events_expired(spark, filled):

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from tillwatch import schemas
 from tillwatch.errors import CheckFailed
 from tillwatch.functions.clock import instant, month_range
-from tillwatch.operators.health import RETENTION_DAYS
+from tillwatch.operators.health import FILE_LIMIT, MAX_WATCHLIST, RETENTION_DAYS
 from tillwatch.plans import backfill, backup, compaction, dashboards, verification
 from tillwatch.plans.inventory import partition_inventory
 from tillwatch.plans.repair import repair_rollup_drift
@@ -88,7 +88,8 @@ def sql(store: Store, args: Namespace) -> None:
 
 def verify(store: Store, args: Namespace) -> None:
     """Run all health checks, and exit with 1 if any fails."""
-    report = verification.verify_platform(store, args.as_of).first()
+    limits = {"file_limit": args.file_limit, "max_watchlist": args.max_watchlist}
+    report = verification.verify_platform(store, args.as_of, **limits).first()
     for name, value in report.asDict().items():
         print(f"{name:<16}{value}")
     verification.require_healthy(report)
@@ -206,7 +207,9 @@ def _parser() -> ArgumentParser:
     add = command("sql", sql, as_of=True)
     add("statement")
     add("--csv", metavar="FOLDER", help="write the whole answer there instead of printing")
-    command("verify", verify, as_of=True)
+    add = command("verify", verify, as_of=True)
+    add("--file-limit", type=int, default=FILE_LIMIT, help="event files (default %(default)s)")
+    add("--max-watchlist", type=int, default=MAX_WATCHLIST, help="entries (default %(default)s)")
     command("partitions", partitions, as_of=True)
 
     add = command("compact", compact)

@@ -24,7 +24,14 @@ VARIANCE_FLOOR = 0.0001
 SHOWN_DECIMALS = {"failure_rate_15m": 4, "baseline_rate": 4, "z_score": 2}
 
 COUNTS = ("txns_15m", "failed_15m", "baseline_txns", "baseline_failed")
-VERDICT = ("txns_15m", "failed_15m", "failure_rate_15m", "baseline_rate", "baseline_source", "z_score")
+VERDICT = (
+    "txns_15m",
+    "failed_15m",
+    "failure_rate_15m",
+    "baseline_rate",
+    "baseline_source",
+    "z_score",
+)
 
 
 @dataclass(frozen=True)
@@ -99,7 +106,9 @@ class BurstRule:
     def select(self, counts: DataFrame) -> DataFrame:
         """Keep the rows whose ``txns`` and ``failed`` are a burst, and add ``failure_rate``."""
         rated = counts.withColumn("failure_rate", ratio("failed", "txns"))
-        return rated.where((F.col("txns") >= self.min_txns) & (F.col("failure_rate") > self.above_rate))
+        return rated.where(
+            (F.col("txns") >= self.min_txns) & (F.col("failure_rate") > self.above_rate)
+        )
 
 
 def window_and_baseline(

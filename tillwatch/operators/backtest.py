@@ -29,7 +29,7 @@ OPEN_INCIDENT = timedelta(minutes=7)
 
 
 class Variant(NamedTuple):
-    """Rules to try out; ``platform_prior`` falls back on all merchants' rate, not the configured."""
+    """Rules to try out. With ``platform_prior`` a thin baseline falls back on everyone's rate."""
 
     detector: Detector = Detector()
     platform_prior: bool = False
@@ -115,7 +115,7 @@ def detector_variants(
 ) -> DataFrame:
     """Count the alerts of each variant, and those that it gains or loses against the first.
 
-    One replay serves them all, so they must agree on the window, its minimums and the baseline days.
+    One replay serves them all, so they must share the window, its minimums and the baseline days.
     """
     if len({_window_rules(variant.detector) for variant in variants.values()}) != 1:
         raise ValueError("the variants must share their window, minimums and baseline days")

@@ -47,7 +47,8 @@ def _standardised(book: DataFrame) -> DataFrame:
     """Add the measures on a log scale, each with mean 0 and deviation 1, or 0 if constant."""
     logs = (f"log1p(greatest(double({name}), 0)) AS {axis}" for name, axis in zip(MEASURES, AXES))
     points = pinned(book.selectExpr("*", *logs))
-    scales = points.selectExpr(*(f"array(avg({axis}), stddev_pop({axis}))" for axis in AXES)).first()
+    moments = (f"array(avg({axis}), stddev_pop({axis}))" for axis in AXES)
+    scales = points.selectExpr(*moments).first()
     return points.withColumns(
         {
             axis: (F.col(axis) - mean) / deviation if deviation else F.lit(0.0)
@@ -94,7 +95,9 @@ def _farthest_point(points: DataFrame, centres: list[Point]) -> list[Point]:
 
 def _groups(points: DataFrame, label: Column, earlier: Column | None = None) -> list[Row]:
     """Summarise each group, counting the members that had another label ``earlier``."""
-    labelled = points.withColumns({"label": label, "earlier": label if earlier is None else earlier})
+    labelled = points.withColumns(
+        {"label": label, "earlier": label if earlier is None else earlier}
+    )
     summary = labelled.groupBy("label").agg(
         row_count().alias("size"),
         F.expr("count_if(label <> earlier) AS moved"),

@@ -87,7 +87,7 @@ def rollup_drift(events: DataFrame, daily: DataFrame) -> DataFrame:
 
 
 def check_file_count(files: DataFrame, limit: int = FILE_LIMIT) -> DataFrame:
-    """A table's file listing is shorter than ``limit``; more means tiny batches or no compaction."""
+    """A table has fewer files than ``limit``; more point to tiny batches or no compaction."""
     return files.agg(row_count().alias("data_files"), (row_count() < limit).alias("passed"))
 
 
@@ -98,7 +98,7 @@ def check_detection(bursts: DataFrame, anomalies: DataFrame) -> DataFrame:
 
 
 def detection_summary(detections: DataFrame) -> DataFrame:
-    """Every burst of ``check_detection`` is listed. Without a burst nothing is shown, so it fails."""
+    """Every burst of ``check_detection`` is listed. No burst proves nothing, and fails."""
     counts = detections.selectExpr("count(*) AS bursts", "count_if(listed) AS bursts_listed")
     return counts.selectExpr("*", "bursts > 0 AND bursts_listed = bursts AS passed")
 

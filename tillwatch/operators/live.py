@@ -29,7 +29,9 @@ def _per_minute(minutes: DataFrame, as_of: datetime, span: timedelta, *metrics:
     return in_order(recent.groupBy("minute_start").agg(*map(F.expr, metrics)), "minute_start")
 
 
-def minute_counts_from_rollup(minutes: DataFrame, as_of: datetime, hours: float = LIVE_HOURS) -> DataFrame:
+def minute_counts_from_rollup(
+    minutes: DataFrame, as_of: datetime, hours: float = LIVE_HOURS
+) -> DataFrame:
     """Payments, failures and failure rate for each recent minute."""
     return _per_minute(
         minutes,
@@ -46,12 +48,16 @@ def volume_per_minute(minutes: DataFrame, as_of: datetime, hours: float = LIVE_H
     return minute_counts_from_rollup(minutes, as_of, hours).select("minute_start", "txns")
 
 
-def failure_rate_per_minute(minutes: DataFrame, as_of: datetime, hours: float = LIVE_HOURS) -> DataFrame:
+def failure_rate_per_minute(
+    minutes: DataFrame, as_of: datetime, hours: float = LIVE_HOURS
+) -> DataFrame:
     """The share of failed payments in each recent minute."""
     return minute_counts_from_rollup(minutes, as_of, hours).select("minute_start", "failure_rate")
 
 
-def active_merchants_per_minute(minutes: DataFrame, as_of: datetime, hours: float = LIVE_HOURS) -> DataFrame:
+def active_merchants_per_minute(
+    minutes: DataFrame, as_of: datetime, hours: float = LIVE_HOURS
+) -> DataFrame:
     """The estimated number of distinct merchants in each recent minute."""
     estimate = "hll_sketch_estimate(hll_union_agg(merchant_sketch)) AS active_merchants"
     return _per_minute(minutes, as_of, timedelta(hours=hours), estimate)
@@ -63,7 +69,9 @@ def ingestion_rate(minutes: DataFrame, as_of: datetime, last_minutes: int = 60)
     return _per_minute(minutes, as_of, span, "sum(txn_count) AS rows_ingested")
 
 
-def minute_counts_from_events(events: DataFrame, as_of: datetime, hours: float = LIVE_HOURS) -> DataFrame:
+def minute_counts_from_events(
+    events: DataFrame, as_of: datetime, hours: float = LIVE_HOURS
+) -> DataFrame:
     """Payments and failures per minute over exactly the last ``hours``."""
     return (
         events.where(trailing("event_time", as_of, timedelta(hours=hours)))

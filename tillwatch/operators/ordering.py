@@ -38,7 +38,7 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
 
 
 def _tile(place: str, tiles: int) -> str:
-    """SQL for what ``ntile`` gives the row at ``place``, from 0, of ``_size``: larger tiles first."""
+    """SQL for the ``ntile`` of the row at ``place``, from 0, of ``_size``: larger tiles first."""
     small, spare = f"(_size div {tiles})", f"(_size % {tiles})"
     among_large = f"({place}) div ({small} + 1)"
     among_small = f"({place} - {spare}) div {small}"
@@ -51,7 +51,9 @@ def _each_order(orders: Orders) -> str:
 
 def with_tiles(rows: DataFrame, orders: Orders, tiles: int) -> DataFrame:
     """Add one exact ``ntile`` column for each of ``orders``, from a single distributed sort."""
-    ranked = with_position(rows.selectExpr("*", _each_order(orders)), ["_order", "_key"], "_position")
+    ranked = with_position(
+        rows.selectExpr("*", _each_order(orders)), ["_order", "_key"], "_position"
+    )
     sizes = rows.selectExpr("count(*) AS _size").selectExpr(
         "_size", f"explode(sequence(0, {len(orders) - 1})) AS _order"
     )
@@ -61,7 +63,9 @@ def with_tiles(rows: DataFrame, orders: Orders, tiles: int) -> DataFrame:
     return sized.groupBy(*rows.columns).agg(*map(F.expr, picks))
 
 
-def _tile_boundaries(rows: DataFrame, orders: Orders, tiles: int, by: Sequence[str] = ()) -> DataFrame:
+def _tile_boundaries(
+    rows: DataFrame, orders: Orders, tiles: int, by: Sequence[str] = ()
+) -> DataFrame:
     """Find the exact first key of every tile but the first, as one array per order and group.
 
     This sorts far less than ``with_tiles``, in more steps. A histogram of the keys' cells shows
@@ -87,7 +91,9 @@ def _tile_boundaries(rows: DataFrame, orders: Orders, tiles: int, by: Sequence[s
     )
     ranked = with_position(keys.join(F.broadcast(cut), cell), [*by, "_order", "_key"], "_position")
     firsts = ranked.where(starts_a_tile("_position + _shift", "_position + _shift"))
-    arrays = (f"collect_list(_key) FILTER (WHERE _order = {i}) AS {name}" for i, name in enumerate(orders))
+    arrays = (
+        f"collect_list(_key) FILTER (WHERE _order = {i}) AS {name}" for i, name in enumerate(orders)
+    )
     return firsts.groupBy(*by).agg(F.struct(*map(F.expr, arrays)).alias("boundaries"))
 
 
@@ -105,7 +111,9 @@ def tiles_from_boundaries(
         bounded = rows.withColumn("boundaries", boundaries.scalar())
 
     def tile(name: str) -> str:
-        passed = (f"if({orders[name]} >= get(boundaries.{name}, {i}), 1, 0)" for i in range(tiles - 1))
+        passed = (
+            f"if({orders[name]} >= get(boundaries.{name}, {i}), 1, 0)" for i in range(tiles - 1)
+        )
         return f"{' + '.join(['1L', *passed])} AS {name}"
 
     return bounded.selectExpr(*rows.columns, *map(tile, orders))
@@ -149,7 +157,7 @@ def with_median(histogram: DataFrame, by: str, value: str, weight: str, name: st
     """Add each group's exact median to a histogram with one row per group and distinct value.
 
     Of an even count it is the mean of the middle two. ``k`` distinct whole numbers add up to at
-    least ``k * (k - 1) / 2``, so a histogram of sizes or durations stays small even for a hot group.
+    least ``k * (k - 1) / 2``, so a histogram of sizes or durations is small even for a hot group.
     """
     group = Window.partitionBy(by)
     through, size = F.col("_through"), F.col("_size")

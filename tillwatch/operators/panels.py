@@ -21,7 +21,11 @@ def _panel(name: str, rows: DataFrame, item: Column, *values: str) -> DataFrame:
 
 
 def operations_panels(
-    events: DataFrame, minutes: DataFrame, anomalies: DataFrame, as_of: datetime, hours: float = live.LIVE_HOURS
+    events: DataFrame,
+    minutes: DataFrame,
+    anomalies: DataFrame,
+    as_of: datetime,
+    hours: float = live.LIVE_HOURS,
 ) -> DataFrame:
     """What is happening now: the recent minutes, the day's top merchants and the watchlist."""
     recent = minutes.where(trailing("minute_start", as_of, timedelta(hours=hours)))

@@ -21,7 +21,7 @@ LOG_NAME = "query_log"
 def slowest_queries(
     log: DataFrame, as_of: datetime, hours: float = 1, k: int = 10, shown_characters: int = 80
 ) -> DataFrame:
-    """The ``k`` slowest queries that finished in the last ``hours``, with the start of their text."""
+    """The ``k`` slowest queries that finished in the last ``hours``, and how their text begins."""
     recent = trailing("event_time", as_of, timedelta(hours=hours))
     head = F.substring("query_text", 1, shown_characters).alias("query_head")
     return (

@@ -61,7 +61,9 @@ def totals_by_grain(partials: DataFrame) -> DataFrame:
     for grain in ("minute", "hour", "day"):
         merged = merge_minute_partials(merged, grain)
         reports.append(merged.select(F.lit(grain).alias("grain"), "*"))
-    return with_active_merchants(stacked(*reports)).withColumnRenamed("minute_start", "bucket_start")
+    return with_active_merchants(stacked(*reports)).withColumnRenamed(
+        "minute_start", "bucket_start"
+    )
 
 
 def event_subtotals(events: DataFrame) -> DataFrame:

@@ -119,7 +119,11 @@ def approx_merchant_segments(
 
 
 def rollup_with_segments(daily: DataFrame, segments: DataFrame) -> DataFrame:
-    """Label each rollup row, unmerged, with its merchant's current segment; unknown ids drop out."""
+    """Label each rollup row, unmerged, with its merchant's current segment.
+
+    Unknown ids drop out. Both sides enter the join through a shuffle of their own, which lets
+    adaptive execution split the rows of a hot merchant over several tasks.
+    """
     labelled = daily.join(segments.select("merchant_id", "segment"), "merchant_id")
     return labelled.select(*daily.columns, "segment")
 

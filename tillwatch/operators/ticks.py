@@ -50,7 +50,9 @@ def without_quiet_merchants(
     if min_failed < 1:
         return events
     hashed = F.xxhash64("merchant_id")
-    two_windows = F.window("event_time", f"{2 * window_minutes} minutes", f"{window_minutes} minutes")
+    two_windows = F.window(
+        "event_time", f"{2 * window_minutes} minutes", f"{window_minutes} minutes"
+    )
     failures = events.where(is_failed()).groupBy(hashed.alias("id_hash"), two_windows).count()
     candidates = pinned(failures.where(F.col("count") >= min_failed).select("id_hash").distinct())
     if candidates.count() > max_broadcast:

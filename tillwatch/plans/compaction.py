@@ -111,7 +111,9 @@ def _measure(store: Store, folders: Sequence[str]) -> Partitions:
     return dict(partitions)
 
 
-def _fold(change: Change, table: Table | str, due: Partitions, file_bytes: int = FILE_BYTES) -> None:
+def _fold(
+    change: Change, table: Table | str, due: Partitions, file_bytes: int = FILE_BYTES
+) -> None:
     if not due:
         return
     table = change.base.table(table)

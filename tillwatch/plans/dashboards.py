@@ -38,7 +38,7 @@ def refresh_operations(store: Store, as_of: datetime | None = None) -> DataFrame
 
 
 def publish_history(store: Store, merchants: DataFrame, daily: DataFrame) -> DataFrame:
-    """Publish the history dashboard of the given tables, segmenting once for both segment panels."""
+    """Publish the history dashboard of the given tables, segmenting them only once."""
     segments = pinned(merchant_segments(merchants, daily).select("merchant_id", "segment"))
     return publish(store, HISTORY, panels.history_panels(daily, segments))
 

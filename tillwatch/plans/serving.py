@@ -18,7 +18,9 @@ def stored_segments(version: Version) -> DataFrame:
     return merchant_segments(version.read(MERCHANTS), version.read(DAILY_STATS))
 
 
-def stored_anomalies(version: Version, as_of: datetime, detector: Detector = Detector()) -> DataFrame:
+def stored_anomalies(
+    version: Version, as_of: datetime, detector: Detector = Detector()
+) -> DataFrame:
     """The watchlist at ``as_of``, from that day's events and the week before in the rollup."""
     events = version.read(EVENTS, since=detector.window_start(as_of).date())
     daily = version.read(DAILY_STATS, since=detector.baseline_start(as_of).date())

@@ -48,11 +48,16 @@ def _stored_retention(version: Version, as_of: datetime) -> DataFrame:
 
 
 def verify_platform(
-    store: Store, as_of: datetime | None = None, watchlist: DataFrame | None = None
+    store: Store,
+    as_of: datetime | None = None,
+    watchlist: DataFrame | None = None,
+    file_limit: int = health.FILE_LIMIT,
+    max_watchlist: int = health.MAX_WATCHLIST,
 ) -> DataFrame:
     """Return one row with the measurements of all checks, each followed by its ``_ok`` verdict.
 
-    ``watchlist`` is the one to judge, by default that which the store serves at ``as_of``.
+    ``watchlist`` is the one to judge, by default that which the store serves at ``as_of``. The
+    two limits suit a few thousand merchants, and should grow with the platform.
     """
     version, as_of = store.version(), instant(as_of)
     recent = version.read(EVENTS, since=as_of.date() - timedelta(days=1))
@@ -64,12 +69,15 @@ def verify_platform(
         "flow": health.check_flow(recent, as_of).drop("events_per_second"),
         "lag": health.check_lag(latest_events(version, as_of), as_of),
         "consistency": stored_consistency(version),
-        "batching": health.check_file_count(version.files(EVENTS)),
+        "batching": health.check_file_count(version.files(EVENTS), file_limit),
         "detection": health.detection_summary(detections),
-        "precision": health.check_watchlist_size(listed),
+        "precision": health.check_watchlist_size(listed, max_watchlist),
     }
     return side_by_side(
-        *(check.withColumnRenamed("passed", name + VERDICT_SUFFIX) for name, check in checks.items())
+        *(
+            check.withColumnRenamed("passed", name + VERDICT_SUFFIX)
+            for name, check in checks.items()
+        )
     )
 
 

@@ -37,7 +37,9 @@ def scratch_store(spark: SparkSession, *, with_rollups: bool = False, **tables:
 
 def recent_minutes(events: DataFrame, as_of: datetime, hours: float) -> DataFrame:
     """The minute rollup of just those events that can fall in a minute of the last ``hours``."""
-    return minute_rollup(events.where(F.col("event_time") > instant(as_of) - timedelta(hours=hours)))
+    return minute_rollup(
+        events.where(F.col("event_time") > instant(as_of) - timedelta(hours=hours))
+    )
 
 
 def baseline_subtotals(events: DataFrame, as_of: datetime) -> DataFrame:

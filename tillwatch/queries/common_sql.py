@@ -17,12 +17,14 @@ def utc(column: str) -> str:
 
 def cents(column: str, digits: int = 18) -> str:
     """A double rounded from its shortest decimal form, null if it does not fit."""
-    return f"TRY_CAST(round(TRY_CAST({column}::VARCHAR AS DECIMAL(38, 20)), 2) AS DECIMAL({digits}, 2))"
+    exact = f"TRY_CAST({column}::VARCHAR AS DECIMAL(38, 20))"
+    return f"TRY_CAST(round({exact}, 2) AS DECIMAL({digits}, 2))"
 
 
 def strict_date(column: str) -> str:
     """Text as a date if it is a real one written exactly yyyy-MM-dd."""
-    exact = f"regexp_full_match({column}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND {column} >= '0001'"
+    pattern = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    exact = f"regexp_full_match({column}, '{pattern}') AND {column} >= '0001'"
     return f"CASE WHEN {exact} THEN TRY_CAST({column} AS DATE) END"
 
 

@@ -29,7 +29,9 @@ def anomaly_scores(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     """The z score of every merchant with enough recent traffic, listed or not."""
     data = Dataset(spark, data_dir)
     events = data.events
-    return anomalies.anomaly_scores(events, baseline_subtotals(events, as_of), data.merchants, as_of)
+    return anomalies.anomaly_scores(
+        events, baseline_subtotals(events, as_of), data.merchants, as_of
+    )
 
 
 def merchant_anomalies(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

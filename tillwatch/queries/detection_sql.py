@@ -4,10 +4,13 @@ from tillwatch.queries.common_sql import EVENTS, FAILURES, NOW, last, utc
 
 IN_BASELINE = f"event_time BETWEEN ({NOW})::DATE - 7 AND {NOW} - INTERVAL 15 MINUTE"
 
-VERDICT = "n AS txns_15m, f AS failed_15m, failure_rate_15m, baseline_rate, baseline_source, z_score"
+VERDICT = """n AS txns_15m, f AS failed_15m, failure_rate_15m, baseline_rate, baseline_source,
+             z_score"""
 
 
-def tested(counts: str, prior: str = "coalesce(decline_rate::DOUBLE, 0)", pooled: str = "m >= 50") -> str:
+def tested(
+    counts: str, prior: str = "coalesce(decline_rate::DOUBLE, 0)", pooled: str = "m >= 50"
+) -> str:
     """The z test of ``f`` in ``n`` recent events against ``g`` in ``m``, unrounded."""
     return f"""(
     SELECT counts.*, coalesce(industry, '') AS industry,
@@ -149,8 +152,10 @@ ticks AS MATERIALIZED (SELECT * FROM merchant_ticks JOIN platform USING (tick)),
 alerts AS (
     SELECT 'current' AS variant, tick, merchant_id FROM {listed(tested('ticks'))}
     UNION ALL SELECT 'three_sigma', tick, merchant_id FROM {listed(tested('ticks'), 3.0)}
-    UNION ALL SELECT 'exact_baseline', tick, merchant_id FROM {listed(tested('ticks', pooled='false'))}
-    UNION ALL SELECT 'platform_fallback', tick, merchant_id FROM {listed(tested('ticks', 'platform_rate'))}
+    UNION ALL SELECT 'exact_baseline', tick, merchant_id
+              FROM {listed(tested('ticks', pooled='false'))}
+    UNION ALL SELECT 'platform_fallback', tick, merchant_id
+              FROM {listed(tested('ticks', prior='platform_rate'))}
 ),
 usual AS (SELECT tick, merchant_id, true AS shared FROM alerts WHERE variant = 'current')
 SELECT variant, count(tick) AS alerts, count(DISTINCT merchant_id) AS merchants,
@@ -189,7 +194,8 @@ cells AS (
 ),
 scored AS (
     SELECT threshold, phase,
-           (SELECT count(*) FROM judged_alerts a WHERE a.phase = c.phase AND z_score >= threshold) AS alerts,
+           (SELECT count(*) FROM judged_alerts a
+            WHERE a.phase = c.phase AND z_score >= threshold) AS alerts,
            (SELECT count(*) FROM judged_alerts a
             WHERE a.phase = c.phase AND z_score >= threshold AND is_true) AS true_alerts,
            (SELECT count(*) FROM judged_reports r WHERE r.phase = c.phase) AS reports,

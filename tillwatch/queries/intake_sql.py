@@ -43,7 +43,9 @@ FROM {CHECKED_EXPORT}
 WHERE bad_columns = ''
 """
 
-VALIDATE_MERCHANTS = f"SELECT merchant_id, bad_columns FROM {CHECKED_EXPORT} WHERE bad_columns <> ''"
+VALIDATE_MERCHANTS = f"""
+SELECT merchant_id, bad_columns FROM {CHECKED_EXPORT} WHERE bad_columns <> ''
+"""
 
 PREPARE_HISTORY = f"""
 SELECT transaction_id, merchant_id, {strict_date('transaction_date')} AS txn_day,

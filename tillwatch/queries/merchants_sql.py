@@ -17,7 +17,8 @@ def measures(merchants: str, daily: str) -> str:
     """Recency, frequency and monetary value of ``merchants`` over ``daily``."""
     return f"""
 SELECT merchant_id, industry,
-       (SELECT max(txn_day) FROM {daily}) + 1 - coalesce(last_success_day, signup_date) AS recency_days,
+       (SELECT max(txn_day) + 1 FROM {daily})
+           - coalesce(last_success_day, signup_date) AS recency_days,
        coalesce(frequency, 0) AS frequency, coalesce(monetary, 0) AS monetary
 FROM {merchants} LEFT JOIN ({lifetime(daily)}) USING (merchant_id)
 """
@@ -30,7 +31,9 @@ def scores(base: str, partition: str = "") -> str:
         "f_score": "frequency, monetary",
         "m_score": "monetary, frequency",
     }
-    quintiles = (f"ntile(5) OVER ({partition} ORDER BY {o}, merchant_id) AS {s}" for s, o in orders.items())
+    quintiles = (
+        f"ntile(5) OVER ({partition} ORDER BY {o}, merchant_id) AS {s}" for s, o in orders.items()
+    )
     return f"SELECT *, {', '.join(quintiles)} FROM ({base})"
 
 
@@ -70,7 +73,8 @@ SELECT segment, count(*) AS merchants FROM ({MERCHANT_SEGMENTS}) GROUP BY 1 ORDE
 
 MONTHLY_MEASURES = """
 SELECT month_start, book.merchant_id,
-       latest_day + 1 - coalesce(max(txn_day) FILTER (txn_count > failed_count), signup_date) AS recency_days,
+       max(txn_day) FILTER (txn_count > failed_count) AS last_success_day,
+       latest_day + 1 - coalesce(last_success_day, signup_date) AS recency_days,
        coalesce(sum(txn_count - failed_count), 0) AS frequency,
        coalesce(sum(success_amount), 0) AS monetary
 FROM (SELECT date_trunc('month', txn_day)::DATE AS month_start, max(txn_day) AS latest_day
@@ -83,7 +87,8 @@ GROUP BY month_start, book.merchant_id, latest_day, signup_date
 
 SEGMENT_MIGRATION = f"""
 SELECT month_start, from_segment, segment AS to_segment, count(*) AS merchants
-FROM (SELECT *, lag(segment, 1, 'None') OVER (PARTITION BY merchant_id ORDER BY month_start) AS from_segment
+FROM (SELECT *, lag(segment, 1, 'None')
+                    OVER (PARTITION BY merchant_id ORDER BY month_start) AS from_segment
       FROM ({segments(scores(MONTHLY_MEASURES, 'PARTITION BY month_start'))}))
 GROUP BY 1, 2, 3
 """

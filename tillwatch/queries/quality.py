@@ -87,7 +87,9 @@ def unknown_merchant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unknown_merchant_audit(data.events, data.daily, data.merchants)
 
 
-def merchant_profile_drift(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def merchant_profile_drift(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Each merchant's last 90 days against its configured decline rate, ticket and traffic."""
     data = Dataset(spark, data_dir)
     return audits.merchant_profile_drift(data.merchants, data.events, as_of)

@@ -35,8 +35,10 @@ SELECT count(*) AS watchlist_size, count(*) <= 3 AS passed FROM ({MERCHANT_ANOMA
 
 CHECK_BACKFILL = f"""
 WITH day_keys AS (
-    SELECT date_trunc('month', txn_day)::DATE AS month_start, h.txn_count AS wanted, d.txn_count AS held
-    FROM ({HISTORY_ROLLUP}) AS h FULL JOIN ({MERGE_DAILY_PARTIALS}) AS d USING (txn_day, merchant_id)
+    SELECT date_trunc('month', txn_day)::DATE AS month_start,
+           history.txn_count AS wanted, daily.txn_count AS held
+    FROM ({HISTORY_ROLLUP}) AS history
+    FULL JOIN ({MERGE_DAILY_PARTIALS}) AS daily USING (txn_day, merchant_id)
 )
 SELECT month_start, coalesce(sum(wanted), 0)::BIGINT AS source_txns,
        coalesce(sum(held), 0)::BIGINT AS stored_txns,
@@ -92,7 +94,8 @@ UNKNOWN_MERCHANT_AUDIT = f"""
 SELECT merchant_id, sum(if(live, txn_count, 0))::BIGINT AS event_txns,
        sum(if(live, 0, txn_count))::BIGINT AS rollup_txns, sum(success_amount) AS success_amount,
        min(txn_day) AS first_day, max(txn_day) AS last_day
-FROM (SELECT *, true AS live FROM ({DAILY_ROLLUP}) UNION ALL SELECT *, false FROM daily_merchant_stats)
+FROM (SELECT *, true AS live FROM ({DAILY_ROLLUP})
+      UNION ALL SELECT *, false FROM daily_merchant_stats)
 WHERE merchant_id NOT IN (SELECT merchant_id FROM merchants)
 GROUP BY 1
 """
@@ -115,13 +118,15 @@ QUALIFY gap_seconds >= 30
 
 SENDER_BATCHING_REPORT = """
 SELECT *
-FROM (SELECT sender_id, sum(size)::BIGINT AS row_count, count(*) AS flushes, median(size) AS median_rows,
+FROM (SELECT sender_id, sum(size)::BIGINT AS row_count, count(*) AS flushes,
+             median(size) AS median_rows,
              max(size) AS max_rows, count(*) FILTER (size = 1) AS single_row_flushes
       FROM (SELECT sender_id, count(*) AS size FROM event_feed GROUP BY sender_id, flush_id)
       GROUP BY 1)
 JOIN (SELECT sender_id, nullif(max(gap), 0) / 1e6 AS longest_silence_seconds
       FROM (SELECT sender_id, epoch_us(received_at)
-                   - lag(epoch_us(received_at)) OVER (PARTITION BY sender_id ORDER BY received_at) AS gap
+                   - lag(epoch_us(received_at)) OVER (PARTITION BY sender_id ORDER BY received_at)
+                   AS gap
             FROM event_feed)
       GROUP BY 1) USING (sender_id)
 """

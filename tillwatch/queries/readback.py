@@ -17,7 +17,9 @@ from tillwatch.sources.versions import Version
 def summed(key: Sequence[str], *subtotals: DataFrame) -> DataFrame:
     """Sum all other columns of several frames by ``key``; what a key lacks is 0."""
     rows = stacked(*subtotals)
-    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in rows.columns if name not in key)
+    sums = (
+        F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in rows.columns if name not in key
+    )
     return rows.groupBy(*key).agg(*sums)
 
 

@@ -67,7 +67,9 @@ def _minutes(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     return recent_minutes(Dataset(spark, data_dir).events, as_of, live.LIVE_HOURS)
 
 
-def minute_counts_from_rollup(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def minute_counts_from_rollup(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Payments, failures and failure rate per whole minute of the last three hours."""
     return live.minute_counts_from_rollup(_minutes(spark, data_dir, as_of), as_of)
 
@@ -77,12 +79,16 @@ def volume_per_minute(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     return live.volume_per_minute(_minutes(spark, data_dir, as_of), as_of)
 
 
-def failure_rate_per_minute(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def failure_rate_per_minute(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """The failure rate per whole minute of the last three hours."""
     return live.failure_rate_per_minute(_minutes(spark, data_dir, as_of), as_of)
 
 
-def active_merchants_per_minute(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def active_merchants_per_minute(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Estimated distinct merchants per whole minute of the last three hours."""
     return live.active_merchants_per_minute(_minutes(spark, data_dir, as_of), as_of)
 
@@ -92,7 +98,9 @@ def ingestion_rate(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return live.ingestion_rate(_minutes(spark, data_dir, as_of), as_of)
 
 
-def minute_counts_from_events(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def minute_counts_from_events(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Payments and failures per minute over exactly the last three hours."""
     return live.minute_counts_from_events(Dataset(spark, data_dir).events, as_of)
 

@@ -28,7 +28,9 @@ VOLUME_PER_MINUTE = f"SELECT minute_start, txns FROM {RECENT_MINUTES} ORDER BY 1
 
 FAILURE_RATE_PER_MINUTE = f"SELECT minute_start, failure_rate FROM {RECENT_MINUTES} ORDER BY 1"
 
-ACTIVE_MERCHANTS_PER_MINUTE = f"SELECT minute_start, active_merchants FROM {RECENT_MINUTES} ORDER BY 1"
+ACTIVE_MERCHANTS_PER_MINUTE = f"""
+SELECT minute_start, active_merchants FROM {RECENT_MINUTES} ORDER BY 1
+"""
 
 INGESTION_RATE = f"""
 SELECT minute_start, txns AS rows_ingested FROM {RECENT_MINUTES}
@@ -118,7 +120,8 @@ GROUP BY 1
 
 METRIC_QUERY = f"""
 WITH notable AS (
-    SELECT * FROM {EVENTS} WHERE (status = 'Failed' OR amount >= 100) AND payment_method <> 'voucher'
+    SELECT * FROM {EVENTS}
+    WHERE (status = 'Failed' OR amount >= 100) AND payment_method <> 'voucher'
 )
 (SELECT 'by_day' AS chart, strftime(event_time, '%Y-%m-%d') AS item, count(*) AS txns,
         sum(amount) AS amount
@@ -147,7 +150,8 @@ FROM ({ANOMALY_WATCHLIST})
 """
 
 HISTORY_DASHBOARD = f"""
-SELECT 'monthly_volume' AS panel, strftime(month_start, '%Y-%m') AS item, txns FROM ({MONTHLY_VOLUME})
+SELECT 'monthly_volume' AS panel, strftime(month_start, '%Y-%m') AS item, txns
+FROM ({MONTHLY_VOLUME})
 UNION ALL BY NAME
 SELECT 'daily_failures' AS panel, txn_day::VARCHAR AS item, failed FROM ({DAILY_FAILURES})
 UNION ALL BY NAME
@@ -155,7 +159,8 @@ SELECT 'top_merchants' AS panel, merchant_id AS item, txns, volume FROM ({TOP_ME
 UNION ALL BY NAME
 SELECT 'segment_sizes' AS panel, segment AS item, merchants FROM ({MERCHANTS_PER_SEGMENT})
 UNION ALL BY NAME
-SELECT 'segment_failure_rate' AS panel, segment AS item, failure_rate FROM ({FAILURE_RATE_BY_SEGMENT})
+SELECT 'segment_failure_rate' AS panel, segment AS item, failure_rate
+FROM ({FAILURE_RATE_BY_SEGMENT})
 """
 
 STORED_ROWS = f"""(
@@ -174,7 +179,8 @@ UNION ALL SELECT 'storage', table_name, row_count FROM {STORED_ROWS}
 REGISTER_VIEWS = f"""
 SELECT industry, segment, count(DISTINCT merchant_id) AS merchants,
        count(DISTINCT merchant_id) FILTER (z_score IS NOT NULL) AS watchlisted,
-       coalesce(sum(txn_count), 0)::BIGINT AS txns, coalesce(sum(success_amount), 0) AS success_amount
+       coalesce(sum(txn_count), 0)::BIGINT AS txns,
+       coalesce(sum(success_amount), 0) AS success_amount
 FROM ({MERCHANT_SEGMENTS})
 LEFT JOIN daily_merchant_stats USING (merchant_id)
 LEFT JOIN (SELECT merchant_id, z_score FROM ({MERCHANT_ANOMALIES})) USING (merchant_id)

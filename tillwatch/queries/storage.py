@@ -35,7 +35,12 @@ from tillwatch.sources.tables import (
 from tillwatch.sources.versions import Batch, Version
 
 # For each core table: how many payments a row stands for, and its column of money.
-PAYMENTS = {"merchants": "0", "events": "1", "minute_stats": "txn_count", "daily_stats": "txn_count"}
+PAYMENTS = {
+    "merchants": "0",
+    "events": "1",
+    "minute_stats": "txn_count",
+    "daily_stats": "txn_count",
+}
 MONEY = {
     "merchants": "avg_ticket_size",
     "events": "amount",
@@ -84,7 +89,7 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reload_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's payments in the daily rollup before and after the history months are reloaded."""
+    """Each month's payments in the daily rollup before and after a reload of the history."""
     data, months = Dataset(spark, data_dir), backfill.HISTORY_MONTHS
     store = scratch_store(spark, daily_stats=data.daily)
     before = _payments_per_month(store.version(), DAILY_STATS, "txns_before")
@@ -133,7 +138,7 @@ def compact_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored totals of the minute rollup of events and feed after compaction: one per minute."""
+    """The stored rows of the minute rollup of events and feed after compaction: one per minute."""
     data = Dataset(spark, data_dir)
     store = scratch_store(spark, minute_stats=minute_rollup(data.events))
     ingest.ingest_feed(store, data.feed)

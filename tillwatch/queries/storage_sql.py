@@ -38,12 +38,14 @@ RELOAD_HISTORY = f"""
 SELECT date_trunc('month', txn_day)::DATE AS month_start,
        sum(if(reloaded, 0, txn_count))::BIGINT AS txns_before,
        sum(if(reloaded, txn_count, 0))::BIGINT AS txns_after
-FROM (SELECT *, false AS reloaded FROM daily_merchant_stats UNION ALL SELECT *, true FROM {BACKFILLED})
+FROM (SELECT *, false AS reloaded FROM daily_merchant_stats
+      UNION ALL SELECT *, true FROM {BACKFILLED})
 GROUP BY 1
 """
 
 APPEND_EVENTS = f"""
-SELECT date_trunc('month', event_time)::DATE AS month_start, count(*) FILTER (was_stored) AS rows_before,
+SELECT date_trunc('month', event_time)::DATE AS month_start,
+       count(*) FILTER (was_stored) AS rows_before,
        count(*) AS rows_after, count(*) AS minute_txns, sum(amount) AS amount_sum,
        count(*) AS daily_txns, {VOLUME} AS success_amount
 FROM (SELECT *, true AS was_stored FROM {EVENTS} UNION ALL SELECT *, false FROM {ACCEPTED_FEED})

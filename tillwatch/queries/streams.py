@@ -27,7 +27,9 @@ from tillwatch.sources.tables import DAILY_STATS, MINUTE_STATS
 from tillwatch.streaming import bursts, ingest, resends, rollups, watchlist
 
 
-def _drain(start: Callable[..., StreamingQuery], source: DataFrame, store: Store, **options) -> Store:
+def _drain(
+    start: Callable[..., StreamingQuery], source: DataFrame, store: Store, **options
+) -> Store:
     checkpoint = scratch_folder(store.spark)
     start(source, store=store, checkpoint=checkpoint, every=None, **options).awaitTermination()
     return store
@@ -58,7 +60,7 @@ def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_events(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The minutes, over by ``as_of``, that the feed's late events corrected in the stored rollup."""
+    """The stored minutes before that of ``as_of`` which the feed's late events corrected."""
     data = Dataset(spark, data_dir)
     store = scratch_store(spark, minute_stats=minute_rollup(data.events))
     before = store.read(MINUTE_STATS).selectExpr("minute_start", "txn_count AS txns_before")
@@ -73,7 +75,9 @@ def stream_late_events(spark: SparkSession, data_dir: str, as_of: datetime = AS_
     return summed(["minute_start"], before, after).where(past).where("txns_after > txns_before")
 
 
-def stream_closed_minutes(spark: SparkSession, data_dir: str, lateness: str = "10 minutes") -> DataFrame:
+def stream_closed_minutes(
+    spark: SparkSession, data_dir: str, lateness: str = "10 minutes"
+) -> DataFrame:
     """The final totals of each minute that has closed; the last ``lateness`` is still open."""
     events, store = _events(spark, data_dir), scratch_store(spark)
     _drain(rollups.stream_closed_minutes, events, store, lateness=lateness)

@@ -27,7 +27,8 @@ STREAM_MINUTE_ROLLUP = f"SELECT * FROM {minute_totals(EVENTS)}"
 STREAM_DAILY_ROLLUP = f"SELECT * FROM {merged_daily('daily_merchant_stats', daily_totals(EVENTS))}"
 
 STREAM_LATE_EVENTS = f"""
-SELECT date_trunc('minute', event_time) AS minute_start, count(*) FILTER (was_stored) AS txns_before,
+SELECT date_trunc('minute', event_time) AS minute_start,
+       count(*) FILTER (was_stored) AS txns_before,
        count(*) AS txns_after, {FAILURES} AS failed_after, sum(amount) AS amount_after
 FROM (SELECT *, true AS was_stored FROM {EVENTS} UNION ALL SELECT *, false FROM {ACCEPTED_FEED})
 WHERE event_time < date_trunc('minute', {NOW})
@@ -55,7 +56,8 @@ QUALIFY place <= 10
 """
 
 STREAM_SEGMENT_FAILURE_RATES = f"""
-SELECT date_trunc('hour', event_time) AS hour_start, segment, count(*) AS txns, {FAILURES} AS failed,
+SELECT date_trunc('hour', event_time) AS hour_start, segment,
+       count(*) AS txns, {FAILURES} AS failed,
        failed / txns AS failure_rate, {VOLUME} AS volume
 FROM {EVENTS} JOIN ({MERCHANT_SEGMENTS}) USING (merchant_id)
 GROUP BY 1, 2

@@ -14,6 +14,10 @@ Result = TypeVar("Result")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# By default a stream's state lives on the heap, which a cluster's traffic would outgrow.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     # The library's own date logic is UTC in any zone; this is for SQL that users write.
@@ -35,7 +39,14 @@ def build_session(
 ) -> SparkSession:
     """Start a session with the recommended settings. The library also runs on any other."""
     builder = SparkSession.builder.appName("tillwatch").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if not _is_local(spark) and spark.conf.get(STATE_STORE, None) is None:
+        spark.conf.set(STATE_STORE, STATE_ON_DISK)
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,7 +58,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillwatch-")
     if context.getCheckpointDir() is None:

@@ -17,7 +17,7 @@ DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
 }
 
-# A file with line breaks inside its fields cannot be split, so each must be small enough for a task.
+# A file with line breaks inside its fields cannot be split, so each must suit a single task.
 ROWS_PER_FILE = 2_000_000
 
 

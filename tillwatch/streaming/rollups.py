@@ -29,7 +29,9 @@ from tillwatch.streaming.sink import DEFAULT_INTERVAL, compacting, write_batches
 CLOSED_MINUTES = Table("closed_minutes", schemas.MINUTE_STATS, "minute_start")
 DAILY_LEADERS = Table(
     "daily_leaders",
-    columns(txn_day=DATE, place=COUNT, merchant_id=TEXT, volume=TOTAL, txns=COUNT, failure_rate=REAL),
+    columns(
+        txn_day=DATE, place=COUNT, merchant_id=TEXT, volume=TOTAL, txns=COUNT, failure_rate=REAL
+    ),
     "txn_day",
 )
 FIXED_SEGMENTS = Table("fixed_segments", columns(merchant_id=TEXT, segment=TEXT))
@@ -80,11 +82,17 @@ def stream_closed_minutes(
     def write(change: Change, batch: DataFrame) -> None:
         change.append(CLOSED_MINUTES, batch)
 
-    return write_batches(closed, store, checkpoint, write, every, [compacting(store, CLOSED_MINUTES)])
+    return write_batches(
+        closed, store, checkpoint, write, every, [compacting(store, CLOSED_MINUTES)]
+    )
 
 
 def stream_top_merchants(
-    events: DataFrame, store: Store, checkpoint: str, k: int = 10, every: str | None = DEFAULT_INTERVAL
+    events: DataFrame,
+    store: Store,
+    checkpoint: str,
+    k: int = 10,
+    every: str | None = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """Feed the daily rollup and keep each day's top ``k`` merchants in ``daily_leaders``.
 
@@ -99,7 +107,9 @@ def stream_top_merchants(
         totals = version.read(DAILY_STATS, version.folders(DAILY_STATS, days=days)).where(touched)
         outdated = version.folders(DAILY_LEADERS, days=days)
         standing = version.read(DAILY_LEADERS, outdated).where(~touched)
-        change.replace(DAILY_LEADERS, standing.unionByName(top_merchants_per_day(totals, k)), outdated)
+        change.replace(
+            DAILY_LEADERS, standing.unionByName(top_merchants_per_day(totals, k)), outdated
+        )
 
     return write_batches(events, store, checkpoint, write, every, [compacting(store, DAILY_STATS)])
 
@@ -121,7 +131,8 @@ def stream_segment_failure_rates(
             change.replace(FIXED_SEGMENTS, segments)
 
     def write(change: Change, batch: DataFrame) -> None:
-        hours = batch.groupBy(floor_time("event_time", HOUR).alias("hour_start"), "merchant_id").agg(
+        hour = floor_time("event_time", HOUR).alias("hour_start")
+        hours = batch.groupBy(hour, "merchant_id").agg(
             row_count().alias("txns"),
             failure_count().alias("failed"),
             money_total(success_amount()).alias("volume"),
@@ -129,7 +140,9 @@ def stream_segment_failure_rates(
         labelled = hours.join(change.base.read(FIXED_SEGMENTS), "merchant_id")
         change.append(SEGMENT_HOURS, _per_segment_hour(labelled))
 
-    return write_batches(events, store, checkpoint, write, every, [compacting(store, SEGMENT_HOURS)])
+    return write_batches(
+        events, store, checkpoint, write, every, [compacting(store, SEGMENT_HOURS)]
+    )
 
 
 def segment_failure_rates(store: Store) -> DataFrame:
