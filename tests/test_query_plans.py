@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from tests.support import as_on_a_cluster, plan_of, settings
-from tillwatch.operators.segments import merchant_segments, rollup_with_segments
+from tests.support import as_on_a_cluster, bag, plan_of, settings
+from tillwatch.operators.joins import salted_join
 from tillwatch.queries import detection, intake, merchants, quality, reports
 
 
@@ -84,23 +84,12 @@ def test_rankings_are_cut_before_they_are_shuffled(spark, edge_dir):
     assert re.search("WindowGroupLimit.*Partial", plan_of(per_quarter))
 
 
-def test_the_rows_of_a_hot_merchant_are_labelled_by_several_tasks(spark):
-    book = spark.range(1000).selectExpr(
-        "string(id) AS merchant_id", "'' AS industry", "DATE '2024-01-01' AS signup_date"
+@pytest.mark.parametrize("max_hot_keys", [1, 10])
+def test_a_salted_join_spreads_the_hottest_key_and_loses_no_row(spark, max_hot_keys):
+    facts = spark.range(0, 30_000, numPartitions=16).selectExpr(
+        "CASE id % 6 WHEN 0 THEN id % 1000 WHEN 1 THEN 1 ELSE 0 END AS key", "id % 5 AS value"
     )
-    daily = spark.range(0, 90_000, numPartitions=16).selectExpr(
-        "DATE '2027-01-01' AS txn_day",
-        "string(if(id % 3 = 0, id % 1000, 0)) AS merchant_id",
-        "abs(hash(id)) + 1L AS txn_count",
-        "0L AS failed_count",
-        "CAST(id AS decimal(38,2)) AS success_amount",
-    )
-    scaled_down = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
-    }
-    with settings(spark, scaled_down):
-        labelled = rollup_with_segments(daily, merchant_segments(book, daily))
-        tasks = labelled.selectExpr("*", "spark_partition_id() AS task").toPandas()["task"]
-    assert len(tasks) == 90_000
-    assert tasks.value_counts().max() < 15_000
+    dimension = spark.range(900).selectExpr("id AS key", "-id AS label")
+    joined = salted_join(facts, dimension, "key", rows_per_shard=500, max_hot_keys=max_hot_keys)
+    assert bag(joined) == bag(facts.join(dimension, "key"))
+    assert max(bag(joined.selectExpr("spark_partition_id()")).values()) < 12_000

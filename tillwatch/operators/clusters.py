@@ -1,44 +1,46 @@
 """Merchant groups learnt by k-means, as a check on the hand-written segments.
 
-The search starts from the segments' own centres and each step only tightens the groups, so they
-fit at least as well as the segments. MLlib's DataFrame API takes no starting centres, hence each
-step is written here as one aggregation; only the centres ever leave the cluster.
+The search starts from the segments and each step only tightens the groups, so they fit at least as
+well as the segments do. MLlib's DataFrame API takes no starting centres, hence each step is written
+here as one aggregation over all merchants.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import row_count
 from tillwatch.session import pinned
 
+CLUSTERS = 6
 MEASURES = ("recency_days", "frequency", "monetary")
 AXES = ("x", "y", "z")
 
+# The grid of the warm start: cells of a quarter of a standard deviation, 33 along each axis.
+CELLS_PER_UNIT = 4
+OUTERMOST_CELL = 16
+
 # Squared distances below this are rounding noise in the mean of equal points.
 SAME_POINT = 1e-24
 
 Point = Sequence[float]
 
 
-def rfm_clusters(
-    segments: DataFrame, clusters: int = 6, tolerance: float = 0.015, max_steps: int = 200
-) -> DataFrame:
-    """Give each merchant a ``cluster_id``, numbered from 1 by rising mean monetary value.
+def rfm_clusters(segments: DataFrame, tolerance: float = 0.015, max_steps: int = 200) -> DataFrame:
+    """Give each merchant a ``cluster_id`` from 1 to 6, in order of rising mean monetary value.
 
     The search ends when at most the share ``tolerance`` of merchants is nearer to another group's
     mean than to its own. There are fewer groups only if there are fewer different merchants.
     """
     points = _standardised(segments.select("merchant_id", *MEASURES, "segment"))
-    largest = sorted(_groups(points, F.col("segment")), key=lambda group: -group.size)[:clusters]
-    centres = [group.centre for group in largest]
     cluster_id = F.lit(None)
-    if centres:
-        assignment, groups = _settle(points, centres, clusters, tolerance, max_steps)
-        by_value = sorted(groups, key=lambda group: (group.mean_monetary, tuple(group.centre)))
+    if centres := _warm_start(points, max_steps):
+        assignment, groups = _settle(points, centres, tolerance, max_steps)
+        by_value = sorted(groups, key=lambda group: (group.mean_monetary, group.centre))
         cluster_id = F.array_position(F.lit([group.label for group in by_value]), assignment)
     return points.withColumn("cluster_id", cluster_id.cast("long")).drop(*AXES)
 
@@ -48,27 +50,49 @@ def _standardised(book: DataFrame) -> DataFrame:
     logs = (f"log1p(greatest(double({name}), 0)) AS {axis}" for name, axis in zip(MEASURES, AXES))
     points = pinned(book.selectExpr("*", *logs))
     moments = (f"array(avg({axis}), stddev_pop({axis}))" for axis in AXES)
-    scales = points.selectExpr(*moments).first()
     return points.withColumns(
         {
             axis: (F.col(axis) - mean) / deviation if deviation else F.lit(0.0)
-            for axis, (mean, deviation) in zip(AXES, scales)
+            for axis, (mean, deviation) in zip(AXES, points.selectExpr(*moments).first())
         }
     )
 
 
+def _warm_start(points: DataFrame, max_steps: int) -> list[Point]:
+    """Move the segments' centres over a histogram of the points, to save most passes over them.
+
+    The grid fixes the size of that histogram, whatever the number of merchants.
+    """
+    cell = (
+        f"least(greatest(floor({axis} * {CELLS_PER_UNIT}), -{OUTERMOST_CELL}), {OUTERMOST_CELL})"
+        for axis in AXES
+    )
+    cells = _groups(points, F.expr(f"struct(segment, {', '.join(cell)})"))
+    if not cells:
+        return []
+    places, sizes = np.array([c.centre for c in cells]), np.array([c.size for c in cells])
+    _, labels = np.unique([c.label.segment for c in cells], return_inverse=True)
+    for _ in range(max_steps):
+        members = (labels == label for label in np.unique(labels))
+        centres = np.array([np.average(places[m], axis=0, weights=sizes[m]) for m in members])
+        labels, earlier = ((places[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1), labels
+        if (labels == earlier).all():
+            break
+    return centres.tolist()
+
+
 def _settle(
-    points: DataFrame, centres: list[Point], clusters: int, tolerance: float, max_steps: int
+    points: DataFrame, centres: list[Point], tolerance: float, max_steps: int
 ) -> tuple[Column, list[Row]]:
     """Run Lloyd's algorithm and return the first assignment that the next step confirms."""
     assignment = _nearest(centres)
     groups = _groups(points, assignment)
     for _ in range(max_steps):
         centres = [group.centre for group in groups]
-        if len(centres) < clusters:
+        if len(centres) < CLUSTERS:
             centres += _farthest_point(points, centres)
         following = _nearest(centres)
-        regrouped = _groups(points, following, assignment)
+        regrouped = _groups(points, following, moved=following != assignment)
         moved = sum(group.moved for group in regrouped) / sum(group.size for group in regrouped)
         if len(centres) == len(groups) and moved <= tolerance:
             return assignment, groups
@@ -76,31 +100,30 @@ def _settle(
     raise RuntimeError(f"the groups did not settle within {max_steps} steps")
 
 
-def _distances(centres: list[Point]) -> str:
-    """SQL for the array of a point's squared distances to the centres."""
-    squares = ((f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(AXES, c)) for c in centres)
-    return f"array({', '.join(map(' + '.join, squares))})"
+def _closest(centres: list[Point]) -> Column:
+    """A point's nearest centre, as a struct of its squared ``distance`` and its ``label``."""
+    options = []
+    for label, centre in enumerate(centres):
+        squares = (f"pow({axis} - ({value!r}D), 2)" for axis, value in zip(AXES, centre))
+        options.append(f"struct({' + '.join(squares)} AS distance, {label} AS label)")
+    return F.expr(f"array_min(array({', '.join(options)}))")
 
 
 def _nearest(centres: list[Point]) -> Column:
-    distances = _distances(centres)
-    return F.expr(f"array_position({distances}, array_min({distances}))")
+    return _closest(centres)["label"]
 
 
 def _farthest_point(points: DataFrame, centres: list[Point]) -> list[Point]:
     """The point that the centres serve worst, to seed an empty group; none if all are centres."""
-    distance = F.expr(f"array_min({_distances(centres)})")
+    distance = _closest(centres)["distance"]
     return points.where(distance > SAME_POINT).orderBy(distance.desc(), *AXES).select(*AXES).take(1)
 
 
-def _groups(points: DataFrame, label: Column, earlier: Column | None = None) -> list[Row]:
-    """Summarise each group, counting the members that had another label ``earlier``."""
-    labelled = points.withColumns(
-        {"label": label, "earlier": label if earlier is None else earlier}
-    )
-    summary = labelled.groupBy("label").agg(
+def _groups(points: DataFrame, label: Column, moved: Column | bool = False) -> list[Row]:
+    """Summarise the group of each label, and count its members that have ``moved``."""
+    summary = points.groupBy(label.alias("label")).agg(
         row_count().alias("size"),
-        F.expr("count_if(label <> earlier) AS moved"),
+        F.count_if(F.lit(moved)).alias("moved"),
         F.avg(F.col("monetary").cast("double")).alias("mean_monetary"),
         F.array(*map(F.avg, AXES)).alias("centre"),
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import ratio, row_count
 from tillwatch.operators.frames import in_order
+from tillwatch.operators.joins import salted_join
 from tillwatch.operators.ordering import tiles_from_boundaries, with_running_total, with_tiles
 from tillwatch.session import pinned
 
@@ -119,12 +120,8 @@ def approx_merchant_segments(
 
 
 def rollup_with_segments(daily: DataFrame, segments: DataFrame) -> DataFrame:
-    """Label each rollup row, unmerged, with its merchant's current segment.
-
-    Unknown ids drop out. Both sides enter the join through a shuffle of their own, which lets
-    adaptive execution split the rows of a hot merchant over several tasks.
-    """
-    labelled = daily.join(segments.select("merchant_id", "segment"), "merchant_id")
+    """Label each rollup row, unmerged, with its merchant's segment. Unknown ids drop out."""
+    labelled = salted_join(daily, segments.select("merchant_id", "segment"), "merchant_id")
     return labelled.select(*daily.columns, "segment")
 
 
@@ -134,7 +131,7 @@ def failure_rate_by_segment(daily: DataFrame, segments: DataFrame) -> DataFrame:
         F.sum("txn_count").alias("txns"), F.sum("failed_count").alias("failed")
     )
     return (
-        rollup_with_segments(lifetime, segments)
+        lifetime.join(segments, "merchant_id")
         .groupBy("segment")
         .agg(F.sum("txns").alias("txns"), F.sum("failed").alias("failed"))
         .withColumn("failure_rate", ratio("failed", "txns"))

@@ -20,7 +20,7 @@ from tillwatch.sources.store import Change, Store
 from tillwatch.sources.tables import DAILY_STATS, MINUTE_STATS, Table
 from tillwatch.sources.versions import partition_start
 
-FILE_BYTES = 256 * 2**20
+FILE_BYTES = 128 * 2**20
 SMALL_FILE_BYTES = 16 * 2**20
 
 COMPACT = "compact"
