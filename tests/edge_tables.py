@@ -24,7 +24,7 @@ from tests.support import (
 HOT = "MR00000001"
 
 # The last two ids sort one way by code point and the other way in UTF-16.
-ODD_IDS = ["", " padded ", "mr00000001", "Ａ", "\U0001f600"]
+ODD_IDS = ["", " padded ", "mr00000001", "\uff21", "\U0001f600"]
 KNOWN = [HOT, *ODD_IDS, *(f"M{number:02d}" for number in range(20))]
 TRADING = [*KNOWN[:18], "unknown"]
 
@@ -39,7 +39,7 @@ ODD_TEXT = [
     "lone\rreturn",
     "#comment",
     "café",
-    "café",
+    "cafe\u0301",
     "x" * 5000,
 ]
 

@@ -97,6 +97,10 @@ def data_files(folder):
     return sorted(Path(str(folder).removeprefix("file:")).rglob("*.parquet"))
 
 
+def unused_folders(store):
+    return [path for path in store.leftovers(timedelta(0)) if "/write=" in path]
+
+
 def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 

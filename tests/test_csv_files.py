@@ -14,7 +14,7 @@ from tillwatch.sources.csv_files import export_csv, read_csv
 from tillwatch.sources.dataset import Dataset
 
 PAIR = columns(left=TEXT, right=TEXT)
-FIELD = st.none() | st.text(" \t\r\n\"',\\#\x00﻿ aé\U0001f600", max_size=6)
+FIELD = st.none() | st.text(" \t\r\n\"',\\#\x00\ufeff aé\U0001f600", max_size=6)
 
 
 def lines_in(folder):

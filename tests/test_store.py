@@ -6,7 +6,17 @@ from datetime import date, timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import NOW, TODAY, ago, data_files, event, frame, merchant, rows_of
+from tests.support import (
+    NOW,
+    TODAY,
+    ago,
+    data_files,
+    event,
+    frame,
+    merchant,
+    rows_of,
+    unused_folders,
+)
 from tillwatch import schemas
 from tillwatch.errors import ConflictError
 from tillwatch.sources.files import Folder
@@ -85,7 +95,7 @@ def test_a_batch_is_taken_once_from_each_writer(store):
     for name, batch in zip("ABAC", batches):
         add(reopened(store), name, batch=Batch(*batch))
     assert ids(store) == ["A", "B", "C"]
-    assert store.leftovers(timedelta(0)) == []
+    assert unused_folders(store) == []
 
 
 def test_an_append_during_a_rewrite_is_kept(spark, store):
@@ -123,7 +133,8 @@ def test_files_of_an_earlier_run_are_listed_but_never_deleted(store):
 
     later.sweep()
     assert inherited.exists() and len(data_files(store.folder.path)) == 2
-    assert later.leftovers(timedelta(0)) == [f"file:{inherited.parent}"]
+    old_versions = [f"{store.folder.path}/_versions/{number:012d}.json" for number in (1, 2)]
+    assert later.leftovers(timedelta(0)) == [*old_versions, f"file:{inherited.parent}"]
     assert later.leftovers() == []
     assert ids(reopened(store)) == ["second run again"]
 

@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the batches, the arrival order and the restarts."""
 
+import json
 import random
 from datetime import date, timedelta
 from pathlib import Path
@@ -30,7 +31,7 @@ from tillwatch.plans import dashboards, ingest
 from tillwatch.plans.backup import restore_store, snapshot_tables
 from tillwatch.plans.verification import stored_consistency
 from tillwatch.queries import intake_sql, streams_sql
-from tillwatch.sources.dataset import Dataset
+from tillwatch.sources.dataset import Dataset, stream_files
 from tillwatch.sources.tables import DAILY_STATS, EVENTS, MERCHANTS, MINUTE_STATS, REJECTED_EVENTS
 from tillwatch.streaming import bursts, resends, rollups, watchlist
 from tillwatch.streaming.ingest import expiring, refreshing_dashboards, stream_ingest
@@ -149,6 +150,19 @@ def test_a_batch_replayed_after_compaction_adds_nothing(store, feed):
     assert payments(store) == 3
 
 
+def test_unreadable_lines_and_absurd_clocks_do_not_stop_the_ingest(spark, store, feed):
+    # Made-up JSON deliveries: a sound row, one stamped in the year 59000, and a torn line.
+    row = dict(zip(schemas.EVENT_FEED.names, feed_row()))
+    lines = (json.dumps(r, default=str) for r in (row, row | {"event_time": 1_800_000_000_000}))
+    text = "\n".join([*lines, '{"transaction_id": "F'])
+    for name in ("first", "second"):
+        (feed.folder / f"{name}.json").write_text(text)
+    source = stream_files(spark, feed.folder, schemas.EVENT_FEED, "json", files_per_batch=1)
+    stream_ingest(source, store, feed.checkpoint, every=None, compact_every=2).awaitTermination()
+    assert (payments(store), store.read(REJECTED_EVENTS).count()) == (4, 2)
+    assert store.version().months(EVENTS) == [date(2027, 11, 1), date(9999, 12, 1)]
+
+
 def test_a_new_checkpoint_is_a_new_writer(spark, store, tmp_path_factory):
     for _ in range(2):
         feed = Inbox(spark, tmp_path_factory.mktemp("feed"), schemas.EVENT_FEED)

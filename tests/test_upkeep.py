@@ -5,7 +5,19 @@ from datetime import date, timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import NOW, TODAY, ago, at, bag, data_files, event, frame, rows_of, subtotal
+from tests.support import (
+    NOW,
+    TODAY,
+    ago,
+    at,
+    bag,
+    data_files,
+    event,
+    frame,
+    rows_of,
+    subtotal,
+    unused_folders,
+)
 from tillwatch import schemas
 from tillwatch.operators import rollups
 from tillwatch.plans import backup, compaction, inventory
@@ -119,7 +131,7 @@ def test_retention_hands_the_files_of_earlier_runs_to_the_operator(filled):
     later = Store(filled.spark, filled.folder.path)
     apply_retention(later, NOW, days=100)
     assert later.version().months(EVENTS) == [AUGUST, NOVEMBER]
-    unused = [path.rpartition("/")[2] for path in later.leftovers(timedelta(0))]
+    unused = [path.rpartition("/")[2] for path in unused_folders(later)]
     assert unused == ["month=2027-07-01"] * 4
 
 

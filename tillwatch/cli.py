@@ -141,7 +141,7 @@ def drop(store: Store, args: Namespace) -> None:
 
 
 def leftovers(store: Store, args: Namespace) -> None:
-    """Print the folders that no table uses any more and that may be deleted."""
+    """Print the paths that are out of use and may be deleted."""
     for path in store.leftovers(timedelta(hours=args.hours)):
         print(path)
 

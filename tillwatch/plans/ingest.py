@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 
-from tillwatch.functions.clock import utc_day
 from tillwatch.operators.conform import conform_events, validate_events
 from tillwatch.operators.frames import stacked
 from tillwatch.operators.rollups import (
@@ -66,11 +63,6 @@ def ingest_feed(
             add_feed(change, feed, strict)
 
 
-def days_in(rows: DataFrame, timestamp: str) -> list[date]:
-    """List the UTC days that occur in a column; the calendar keeps that list short."""
-    return [day for (day,) in rows.select(utc_day(timestamp)).distinct().collect()]
-
-
 def upsert_daily_rollup(store: Store, events: DataFrame, batch: Batch) -> None:
     """Add events to the daily rollup and leave one row per key in the partitions they touch.
 
@@ -79,6 +71,7 @@ def upsert_daily_rollup(store: Store, events: DataFrame, batch: Batch) -> None:
     if store.version().holds(batch):
         return
     with store.change("upsert", batch) as change:
-        touched = change.base.folders(DAILY_STATS, days=days_in(events, "event_time"))
-        subtotals = stacked(change.base.read(DAILY_STATS, touched), event_subtotals(events))
+        added = event_subtotals(events)
+        touched = change.base.folders_touched_by(DAILY_STATS, added)
+        subtotals = stacked(change.base.read(DAILY_STATS, touched), added)
         change.replace(DAILY_STATS, merge_daily_partials(subtotals), touched)

@@ -183,13 +183,13 @@ class Store:
                     self.folder.remove_own(parent)
 
     def leftovers(self, min_age: timedelta = timedelta(days=1)) -> list[str]:
-        """List the data folders that no table uses any more, for the operator to delete.
+        """List the data folders and version files that are out of use, for the operator to delete.
 
-        Folders younger than ``min_age`` are left out, as a running job may yet publish them.
+        Those younger than ``min_age`` are left out, as a running job may yet publish them.
         """
+        on_disk = {f"{VERSIONS}/{name}" for name in self.folder.names(VERSIONS)[:-1]}
         live = {folder for folders in self.version().data.values() for folder in folders}
         partly_live = {folder.rpartition("/")[0] for folder in live}
-        on_disk = set()
         for table in self.folder.names():
             writes = (name for name in self.folder.names(table) if name.startswith("write="))
             for write in (f"{table}/{name}" for name in writes):
@@ -198,8 +198,8 @@ class Store:
                 else:
                     on_disk.add(write)
         cutoff = datetime.now(timezone.utc) - min_age
-        unused = (folder for folder in on_disk - live if self.folder.modified(folder) <= cutoff)
-        return sorted(f"{self.folder.path}/{folder}" for folder in unused)
+        unused = (path for path in on_disk - live if self.folder.modified(path) <= cutoff)
+        return sorted(f"{self.folder.path}/{path}" for path in unused)
 
     def _publish(self, change: Change, batches: list[Batch]) -> None:
         """Apply a change to the newest version, again if another job takes that number first."""

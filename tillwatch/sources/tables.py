@@ -44,8 +44,13 @@ class Table:
         return F.col(self.time_column) if is_date else utc_day(self.time_column)
 
     def partition(self) -> Column:
-        """The first day of the partition that each row belongs in."""
-        return floor_date(self.day(), self.grain)
+        """The first day of the partition that each row belongs in.
+
+        A missing time, or a year without four digits, goes to an end of the calendar, so that one
+        broken clock cannot give a folder a name that no job can read.
+        """
+        first, last = F.expr(f"DATE '{date.min}'"), F.expr(f"DATE '{date.max}'")
+        return floor_date(F.least(F.greatest(self.day(), first), last), self.grain)
 
     def partition_of(self, day: date) -> date:
         """The first day of the partition that holds ``day``."""

@@ -92,6 +92,11 @@ class Version:
             folders = [f for f in folders if partition_start(f).replace(day=1) in wanted]
         return folders
 
+    def folders_touched_by(self, table: Table | str, rows: DataFrame) -> list[str]:
+        """List the folders of the partitions that ``rows`` belong in."""
+        starts = rows.select(self.table(table).partition()).distinct().collect()
+        return self.folders(table, days=[start for (start,) in starts])
+
     def months(self, table: Table | str) -> list[date]:
         """List the first days of the months in which a partitioned table has rows."""
         return sorted({partition_start(folder).replace(day=1) for folder in self.folders(table)})

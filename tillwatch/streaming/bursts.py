@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.functions.measures import is_failed
 from tillwatch.operators.anomalies import BurstRule
 from tillwatch.operators.ticks import TICK_SECONDS, first_tick, tick_time, ticks_in
-from tillwatch.plans.ingest import days_in
 from tillwatch.schemas import COUNT, INSTANT, REAL, TEXT, columns
 from tillwatch.sources.store import Change, Store
 from tillwatch.sources.tables import Table
@@ -66,8 +65,8 @@ def stream_failure_bursts(
     def write(change: Change, updated: DataFrame) -> None:
         updated.persist()
         try:
-            if days := days_in(updated, "tick"):
-                outdated = change.base.folders(BURSTS, days=days)
+            if updated.count():
+                outdated = change.base.folders_touched_by(BURSTS, updated)
                 stored = change.base.read(BURSTS, outdated)
                 standing = stored.join(updated, ["tick", "merchant_id"], "left_anti")
                 change.replace(BURSTS, standing.unionByName(rule.select(updated)), outdated)

@@ -24,6 +24,7 @@ from tillwatch.operators.rollups import daily_rollup, minute_rollup
 from tillwatch.schemas import COUNT, DATE, INSTANT, REAL, TEXT, TOTAL, columns
 from tillwatch.sources.store import Change, Store
 from tillwatch.sources.tables import DAILY_STATS, MINUTE_STATS, Table
+from tillwatch.sources.versions import partition_start
 from tillwatch.streaming.sink import DEFAULT_INTERVAL, compacting, write_batches
 
 CLOSED_MINUTES = Table("closed_minutes", schemas.MINUTE_STATS, "minute_start")
@@ -101,15 +102,15 @@ def stream_top_merchants(
     """
 
     def write(change: Change, batch: DataFrame) -> None:
-        added = change.read_back(change.append(DAILY_STATS, daily_rollup(batch)))
-        days = [day for (day,) in added.select("txn_day").distinct().collect()]
-        version, touched = change.outcome(), F.col("txn_day").isin(days)
-        totals = version.read(DAILY_STATS, version.folders(DAILY_STATS, days=days)).where(touched)
-        outdated = version.folders(DAILY_LEADERS, days=days)
-        standing = version.read(DAILY_LEADERS, outdated).where(~touched)
-        change.replace(
-            DAILY_LEADERS, standing.unionByName(top_merchants_per_day(totals, k)), outdated
-        )
+        edit = change.append(DAILY_STATS, daily_rollup(batch))
+        version, starts = change.outcome(), [partition_start(folder) for folder in edit.added]
+        touched = F.broadcast(change.read_back(edit).select("txn_day").distinct())
+
+        totals = version.read(DAILY_STATS, version.folders(DAILY_STATS, days=starts))
+        ranked = top_merchants_per_day(totals.join(touched, "txn_day", "left_semi"), k)
+        outdated = version.folders(DAILY_LEADERS, days=starts)
+        standing = version.read(DAILY_LEADERS, outdated).join(touched, "txn_day", "left_anti")
+        change.replace(DAILY_LEADERS, standing.unionByName(ranked), outdated)
 
     return write_batches(events, store, checkpoint, write, every, [compacting(store, DAILY_STATS)])
 
