@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import logging
+import signal
 import sys
+import threading
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillwatch import schemas
-from tillwatch.errors import CheckFailed
+from tillwatch.errors import CheckFailed, ConflictError
 from tillwatch.functions.clock import instant, month_range
 from tillwatch.operators.health import FILE_LIMIT, MAX_WATCHLIST, RETENTION_DAYS
 from tillwatch.plans import backfill, backup, compaction, dashboards, verification
@@ -31,6 +35,19 @@ from tillwatch.streaming.watchlist import WATCHLIST, refresh_watchlist
 
 Command = Callable[[Store, Namespace], None]
 
+STOP_SIGNALS = (signal.SIGINT, signal.SIGTERM)
+
+# Failures that the user can act on, which get a message instead of a traceback.
+EXPECTED_ERRORS = (
+    AnalysisException,
+    CheckFailed,
+    ConflictError,
+    FileExistsError,
+    FileNotFoundError,
+    LookupError,
+    ValueError,
+)
+
 
 def init(store: Store, _: Namespace) -> None:
     """Create the four tables; those that exist keep their data."""
@@ -57,8 +74,7 @@ def ingest(store: Store, args: Namespace) -> None:
         upkeep.append(expiring(store, args.retention_days))
     feed = stream_files(store.spark, args.feed, schemas.EVENT_FEED, args.format)
     every = None if args.once else args.every
-    query = stream_ingest(feed, store, args.checkpoint, every, args.strict, upkeep=upkeep)
-    query.awaitTermination()
+    _until_stopped(stream_ingest(feed, store, args.checkpoint, every, args.strict, upkeep=upkeep))
 
 
 def watchlist(store: Store, args: Namespace) -> None:
@@ -146,6 +162,19 @@ def leftovers(store: Store, args: Namespace) -> None:
         print(path)
 
 
+def _until_stopped(query: StreamingQuery) -> None:
+    """Wait for a stream, and stop it in order on Ctrl-C or a request to terminate."""
+    asked = threading.Event()
+    usual = {number: signal.signal(number, lambda *_: asked.set()) for number in STOP_SIGNALS}
+    try:
+        while not (asked.is_set() or query.awaitTermination(timeout=1)):
+            pass
+    finally:
+        query.stop()
+        for number, handler in usual.items():
+            signal.signal(number, handler)
+
+
 def _read(store: Store, path: str, schema: StructType, file_format: str) -> DataFrame:
     if file_format == "csv":
         return read_csv(store.spark, path, schema)
@@ -247,7 +276,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         if args.run not in (init, restore) and not store.version().tables:
             raise FileNotFoundError(f"there is no store in {args.store}; run init first")
         args.run(store, args)
-    except (CheckFailed, FileExistsError, FileNotFoundError, LookupError, ValueError) as error:
+    except EXPECTED_ERRORS as error:
         print(f"tillwatch: {error}", file=sys.stderr)
         return 1
     return 0

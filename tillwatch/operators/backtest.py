@@ -1,31 +1,17 @@
-"""Replaying the watchlist over all stored events, to judge and tune its rules."""
+"""Replaying the watchlist over all stored events, to judge its rules."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import replace
-from datetime import datetime, timedelta
+from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import instant
-from tillwatch.functions.measures import ratio, row_count, total
+from tillwatch.functions.measures import ratio, row_count
 from tillwatch.operators.anomalies import VERDICT, BurstRule, Detector, alerts, with_profile
-from tillwatch.operators.frames import stacked
-from tillwatch.operators.ticks import (
-    TICK_SECONDS,
-    first_tick,
-    sliding_counts,
-    with_run,
-    without_quiet_merchants,
-)
-
-Z_THRESHOLDS = (2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0, 5.5, 6.0)
-
-# The length assumed for an incident whose report is still open.
-OPEN_INCIDENT = timedelta(minutes=7)
+from tillwatch.operators.frames import with_every_group
+from tillwatch.operators.ticks import sliding_counts, with_run, without_quiet_merchants
 
 
 class Variant(NamedTuple):
@@ -128,118 +114,23 @@ def detector_variants(
     ticks = with_profile(_eligible_ticks(candidates, detector), merchants).join(
         everyone.select("tick", platform_rate.alias("platform_rate")), "tick"
     )
-    flags = {
-        f"listed_{index}": F.expr(rules.lists("platform_rate" if platform_prior else "prior"))
-        for index, (rules, platform_prior) in enumerate(variants.values())
-    }
-    per_merchant = ticks.withColumns(flags).groupBy("merchant_id").agg(
-        *(
-            F.expr(
-                f"struct(count_if({flag}) AS alerts, count_if({flag} AND NOT listed_0) AS extra,"
-                f" count_if(listed_0 AND NOT {flag}) AS lost) AS {flag}"
-            )
-            for flag in flags
-        )
-    )
-    summaries = (
+    verdicts = [
         F.struct(
             F.lit(name).alias("variant"),
-            total(f"{flag}.alerts").alias("alerts"),
-            F.count_if(F.col(f"{flag}.alerts") > 0).alias("merchants"),
-            total(f"{flag}.extra").alias("extra_alerts"),
-            total(f"{flag}.lost").alias("lost_alerts"),
-        )
-        for name, flag in zip(variants, flags)
-    )
-    return per_merchant.agg(F.array(*summaries).alias("variants")).select(F.inline("variants"))
-
-
-def tune_watchlist_threshold(
-    events: DataFrame,
-    merchants: DataFrame,
-    incidents: DataFrame,
-    test_from: datetime,
-    thresholds: Sequence[float] = Z_THRESHOLDS,
-    detector: Detector = Detector(),
-) -> DataFrame:
-    """Score z thresholds, of one decimal, against incident reports before and from ``test_from``.
-
-    ``f1`` balances the share of alerts that match a report with the share of reports that were
-    caught. The threshold with the best ``train`` score is ``chosen``, the higher one on a tie.
-    """
-    backtest = watchlist_backtest(events, merchants, replace(detector, min_z=min(thresholds)))
-    grace = timedelta(minutes=detector.window_minutes)
-    matches = _matches(_timeline(backtest, incidents, grace, instant(test_from)), thresholds)
-    every_cell = (
-        events.sparkSession.range(0, 1, numPartitions=1)
-        .select(F.explode(F.lit([float(z) for z in thresholds])).alias("threshold"))
-        .withColumn("phase", F.explode(F.lit(["train", "test"])))
-    )
-    counts = (
-        stacked(matches, every_cell)
-        .groupBy(F.col("threshold").cast("decimal(2,1)").alias("threshold"), "phase")
-        .agg(
-            F.expr("count_if(is_alert) AS alerts"),
-            F.expr("count_if(is_alert AND matched) AS true_alerts"),
-            total("reports").alias("reports"),
-            total(F.expr("if(matched, reports, 0)")).alias("caught_reports"),
+            F.expr(rules.lists("platform_rate" if platform_prior else "prior")).alias("listed"),
         )
-    )
-    # A single division of whole numbers, so that equal scores are equal doubles and really tie.
-    f1 = ratio(
-        F.expr("2 * true_alerts * caught_reports"),
-        F.expr("true_alerts * reports + caught_reports * alerts"),
-    )
-    best = F.expr("max_by(threshold, if(phase = 'train', struct(f1, threshold), NULL)) OVER ()")
-    scored = counts.withColumn("f1", F.coalesce(f1, F.lit(0.0)))
-    return scored.withColumn("chosen", F.col("threshold") == best)
-
-
-def _timeline(
-    backtest: DataFrame, incidents: DataFrame, grace: timedelta, test_from: datetime
-) -> DataFrame:
-    """Put alerts and reports on one axis of tick numbers; reports of equal span become one row."""
-
-    def placed(time: str) -> list[Column | str]:
-        phase = F.when(F.col(time) < test_from, "train").otherwise("test")
-        return ["merchant_id", first_tick(time).alias("time"), phase.alias("phase")]
-
-    assumed_end = F.unix_seconds("started_at") + int(OPEN_INCIDENT.total_seconds())
-    end = F.coalesce(F.unix_seconds("ended_at"), assumed_end) + int(grace.total_seconds())
-    spans = incidents.groupBy(*placed("started_at"), F.floor(end / TICK_SECONDS).alias("until"))
-    timeline = stacked(
-        backtest.select(*placed("tick"), "z_score"), spans.agg(row_count().alias("reports"))
-    )
-    return timeline.withColumn("is_alert", F.isnotnull("z_score"))
-
-
-def _matches(timeline: DataFrame, thresholds: Sequence[float]) -> DataFrame:
-    """Say for each threshold whether each alert lies in a report, and each report holds an alert.
-
-    A range join would pair all of a merchant's alerts with all of its reports. On the timeline an
-    alert needs only the latest end of the reports begun so far, and a report only the first alert
-    after its start.
-    """
-    merchant = Window.partitionBy("merchant_id").rowsBetween(Window.unboundedPreceding, 0)
-    forwards = merchant.orderBy("time", "is_alert")
-    backwards = merchant.orderBy(F.desc("time"), F.desc("is_alert"))
-    next_alerts = (
-        F.struct(
-            F.lit(float(z)).alias("threshold"),
-            F.min(F.when(F.col("z_score") >= z, F.col("time"))).over(backwards).alias("next_alert"),
-        )
-        for z in thresholds
-    )
+        for name, (rules, platform_prior) in variants.items()
+    ]
+    compared = ticks.select(
+        "merchant_id", verdicts[0]["listed"].alias("usually"), F.inline(F.array(*verdicts))
+    ).where("listed OR usually")
     return (
-        timeline.withColumn("covered_until", F.max("until").over(forwards))
-        .withColumn("next_alerts", F.array(*next_alerts))
-        .select("*", F.inline("next_alerts"))
-        .where("NOT is_alert OR z_score >= threshold")
-        .selectExpr(
-            "threshold",
-            "phase",
-            "is_alert",
-            "reports",
-            "if(is_alert, time <= covered_until, next_alert <= until) AS matched",
+        with_every_group(compared, variant=list(variants))
+        .groupBy("variant")
+        .agg(
+            F.expr("count_if(listed) AS alerts"),
+            F.expr("count(DISTINCT if(listed, merchant_id, NULL)) AS merchants"),
+            F.expr("count_if(listed AND NOT usually) AS extra_alerts"),
+            F.expr("count_if(usually AND NOT listed) AS lost_alerts"),
         )
     )

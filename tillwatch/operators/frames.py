@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,14 @@ def stacked(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def with_every_group(rows: DataFrame, **keys: Iterable) -> DataFrame:
+    """Add a blank row for each combination of ``keys``, so that empty groups are reported too."""
+    blanks = rows.sparkSession.range(1, numPartitions=1).drop("id")
+    for name, values in keys.items():
+        blanks = blanks.withColumn(name, F.explode(F.lit(list(values))))
+    return stacked(rows, blanks)
+
+
 def side_by_side(*frames: DataFrame) -> DataFrame:
     """Combine frames of one row each, with different columns, into one row."""
     rows = stacked(*frames)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import instant, trailing, utc_day, utc_month
 from tillwatch.functions.measures import failure_count, ratio, row_count, total
 from tillwatch.operators.conform import prepare_history
-from tillwatch.operators.frames import side_by_side, stacked
+from tillwatch.operators.frames import side_by_side, stacked, with_every_group
 from tillwatch.operators.live import ingestion_lag
 
 # The limits within which the platform counts as healthy.
@@ -123,11 +123,8 @@ def check_backfill(daily: DataFrame, history: DataFrame, months: Collection[date
         .groupBy("txn_day", "merchant_id")
         .agg(F.sum("source").alias("source"), F.sum("stored").alias("stored"))
     )
-    every_month = daily.sparkSession.range(0, 1, numPartitions=1).select(
-        F.explode(F.lit(list(months))).alias("month_start")
-    )
     return (
-        stacked(keys.select(month, "source", "stored"), every_month)
+        with_every_group(keys.select(month, "source", "stored"), month_start=months)
         .groupBy("month_start")
         .agg(
             total("source").alias("source_txns"),

@@ -50,10 +50,12 @@ def _each_order(orders: Orders) -> str:
 
 
 def with_tiles(rows: DataFrame, orders: Orders, tiles: int) -> DataFrame:
-    """Add one exact ``ntile`` column for each of ``orders``, from a single distributed sort."""
-    ranked = with_position(
-        rows.selectExpr("*", _each_order(orders)), ["_order", "_key"], "_position"
-    )
+    """Add one exact ``ntile`` column for each of ``orders``, from a single distributed sort.
+
+    One copy of the rows for each order is sorted end to end, then each row's copies are rejoined.
+    """
+    copies = rows.selectExpr("*", _each_order(orders))
+    ranked = with_position(copies, ["_order", "_key"], "_position")
     sizes = rows.selectExpr("count(*) AS _size").selectExpr(
         "_size", f"explode(sequence(0, {len(orders) - 1})) AS _order"
     )
@@ -85,7 +87,8 @@ def _tile_boundaries(
     def starts_a_tile(first: str, last: str) -> str:
         return f"{_tile(f'greatest({first} - 1, 0)', tiles)} < {_tile(last, tiles)}"
 
-    # At most ``tiles - 1`` cells for each order and group.
+    # At most ``tiles - 1`` cells for each order and group. ``_shift`` turns a position among the
+    # rows of these cells back into a place among all rows of the group.
     cut = placed.where(starts_a_tile("_first", "_first + _rows - 1")).selectExpr(
         *cell, "_size", f"_first + _rows - sum(_rows) OVER (ORDER BY {', '.join(cell)}) AS _shift"
     )

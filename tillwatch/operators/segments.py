@@ -33,10 +33,12 @@ BOUNDARY_SAMPLE = 100_000
 
 
 def _magnitude(value: str) -> str:
+    """SQL for a coarse form of a number that keeps its order, in steps of 2%."""
     return f"floor(signum({value}) * log1p(abs({value})) * 50)"
 
 
-def _order(cell: str, first: str) -> str:
+def _order(cell: str, first: str = "0L") -> str:
+    """SQL for a sort key that leads with ``cell`` and ``first``, and ends in the tie-breakers."""
     return f"struct({cell} AS cell, {first} AS first, monetary, frequency, merchant_id)"
 
 
@@ -45,7 +47,7 @@ def _order(cell: str, first: str) -> str:
 SCORE_ORDERS = {
     "r_score": _order("-recency_days", "frequency"),
     "f_score": _order(_magnitude("frequency"), "frequency"),
-    "m_score": _order(_magnitude("monetary"), "0L"),
+    "m_score": _order(_magnitude("monetary")),
 }
 
 

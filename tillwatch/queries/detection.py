@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.operators import anomalies, backtest, baselines
+from tillwatch.operators import anomalies, backtest, baselines, tuning
 from tillwatch.queries.common import AS_OF, anomalies_of, baseline_subtotals
 from tillwatch.sources.dataset import Dataset
 
@@ -85,7 +85,7 @@ def tune_watchlist_threshold(
 ) -> DataFrame:
     """How well each z threshold agrees with the operators' incident reports, and the best one."""
     data = Dataset(spark, data_dir)
-    return backtest.tune_watchlist_threshold(data.events, data.merchants, data.incidents, test_from)
+    return tuning.tune_watchlist_threshold(data.events, data.merchants, data.incidents, test_from)
 
 
 def burst_free_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
