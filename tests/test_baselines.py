@@ -9,6 +9,7 @@ import pytest
 from tests.support import TODAY, ago, frame, merchant, rows_of, subtotal, traffic
 from tillwatch.functions.beta_binomial import MEAN_RANGE, STRENGTH_RANGE
 from tillwatch.operators.baselines import burst_free_baselines, fit_decline_priors
+from tillwatch.queries import detection
 from tillwatch.schemas import DAILY_STATS, EVENTS, MERCHANTS
 from tillwatch.sources.dataset import Dataset
 
@@ -38,9 +39,8 @@ def log_likelihood(outcomes, mean, strength):
 
 
 def test_no_point_of_a_fine_grid_beats_the_fit(spark, data_dir):
-    data = Dataset(spark, data_dir)
-    rows = fit_decline_priors(data.merchants, data.daily).collect()
-    assert len(rows) == data.merchants.count()
+    rows = detection.fit_decline_priors(spark, data_dir).collect()
+    assert len(rows) == Dataset(spark, data_dir).merchants.count()
 
     industries = defaultdict(Counter)
     for row in rows:

@@ -11,6 +11,7 @@ from tillwatch.operators import health
 from tillwatch.operators.rollups import daily_rollup, minute_rollup
 from tillwatch.plans.ingest import append_events
 from tillwatch.plans.verification import require_consistent, require_healthy, verify_platform
+from tillwatch.queries import quality
 from tillwatch.sources.tables import DAILY_STATS, EVENTS, MINUTE_STATS
 
 
@@ -61,6 +62,10 @@ def test_real_files_are_counted(spark, store):
     assert rows_of(health.check_file_count(files, limit=2)) == [(2, False)]
 
 
+def test_a_bulk_load_of_one_file_leaves_one_file_per_month(spark, sample_dir):
+    assert rows_of(quality.check_file_count(spark, sample_dir)) == [(5, True)]
+
+
 def test_a_healthy_store_passes_until_its_rollups_are_bypassed(spark, store):
     append_events(store, frame(spark, schemas.EVENTS, traffic("A", ago(seconds=5), 120, 80)))
     require_healthy(verify_platform(store, NOW).first())

@@ -10,6 +10,7 @@ import pytest
 from tests.support import as_on_a_cluster, bag, frame, merchant, rows_of, subtotal
 from tillwatch.operators import segments
 from tillwatch.operators.clusters import MEASURES, rfm_clusters
+from tillwatch.queries import merchants as queries
 from tillwatch.schemas import COUNT, DAILY_STATS, MERCHANTS, columns
 from tillwatch.sources.dataset import Dataset
 
@@ -64,9 +65,8 @@ def test_neither_row_order_nor_partitioning_matters(spark, edge_dir):
 
 
 def test_a_book_within_the_sample_is_segmented_exactly(spark, data_dir):
-    data = Dataset(spark, data_dir)
-    exact = segments.merchant_segments(data.merchants, data.daily)
-    approximate = segments.approx_merchant_segments(data.merchants, data.daily)
+    exact = queries.merchant_segments(spark, data_dir)
+    approximate = queries.approx_merchant_segments(spark, data_dir)
     assert approximate.dtypes == exact.dtypes
     assert bag(approximate) == bag(exact)
 
@@ -110,8 +110,10 @@ def assert_sound_clusters(result):
 
 
 def test_clusters_are_settled_and_tighter_than_the_segments(spark, data_dir):
-    data = Dataset(spark, data_dir)
-    assert_sound_clusters(rfm_clusters(segments.merchant_segments(data.merchants, data.daily)))
+    clustered = queries.rfm_clusters(spark, data_dir)
+    assert_sound_clusters(clustered)
+    given = clustered.columns[:-1]
+    assert bag(clustered, *given) == bag(queries.merchant_segments(spark, data_dir), *given)
 
 
 @pytest.mark.parametrize("different", [1, 3, 6])

@@ -33,7 +33,7 @@ from tillwatch.plans.verification import stored_consistency
 from tillwatch.queries import intake_sql, streams_sql
 from tillwatch.sources.dataset import Dataset, stream_files
 from tillwatch.sources.tables import DAILY_STATS, EVENTS, MERCHANTS, MINUTE_STATS, REJECTED_EVENTS
-from tillwatch.streaming import bursts, resends, rollups, watchlist
+from tillwatch.streaming import bursts, leaders, resends, rollups, segments, watchlist
 from tillwatch.streaming.ingest import expiring, refreshing_dashboards, stream_ingest
 from tillwatch.streaming.sink import periodically
 
@@ -50,13 +50,13 @@ STREAMS = [
         intake_sql.DAILY_ROLLUP,
     ),
     (
-        rollups.stream_top_merchants,
-        lambda store: store.read(rollups.DAILY_LEADERS),
+        leaders.stream_top_merchants,
+        lambda store: store.read(leaders.DAILY_LEADERS),
         streams_sql.STREAM_TOP_MERCHANTS,
     ),
     (
-        rollups.stream_segment_failure_rates,
-        rollups.segment_failure_rates,
+        segments.stream_segment_failure_rates,
+        segments.segment_failure_rates,
         streams_sql.STREAM_SEGMENT_FAILURE_RATES,
     ),
     (
@@ -107,7 +107,7 @@ def test_shuffled_batches_a_replay_and_a_restart_change_nothing(
     with store.change("test") as change:
         change.append(MERCHANTS, data.merchants)
     options = {
-        rollups.stream_segment_failure_rates: {
+        segments.stream_segment_failure_rates: {
             "segments": merchant_segments(data.merchants, data.daily)
         },
         watchlist.stream_watchlist: {"clock": lambda: NOW},
@@ -234,19 +234,27 @@ def test_a_lateness_limit_bounds_the_state(store, events, start, kept):
     assert query.lastProgress.stateOperators[0].numRowsTotal == kept
 
 
+def test_a_storm_of_copies_is_folded_before_the_shuffle_and_leaves_one_file(store, events):
+    events.deliver([event()] * 5000 + traffic("B", NOW, 99, 0))
+    query = events.run(resends.stream_drop_resends, store)
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+    unique = store.read(resends.UNIQUE_EVENTS)
+    assert (unique.count(), len(unique.inputFiles())) == (100, 1)
+
+
 def test_a_refund_lets_an_unlisted_merchant_back_into_the_lead(store, events):
     first = [event("A", amount="50"), event("B", amount="40"), event("C", ago(days=1))]
     events.deliver(first, [event("A", amount="-20")])
-    events.run(rollups.stream_top_merchants, store, k=1)
-    assert sorted(rows_of(store.read(rollups.DAILY_LEADERS), "merchant_id")) == [("B",), ("C",)]
+    events.run(leaders.stream_top_merchants, store, k=1)
+    assert sorted(rows_of(store.read(leaders.DAILY_LEADERS), "merchant_id")) == [("B",), ("C",)]
 
 
 def test_segments_stay_fixed_across_a_restart(spark, store, events):
     for segment in ("Loyal", "Dormant"):
-        segments = frame(spark, rollups.FIXED_SEGMENTS.schema, [("A", segment)])
+        fixed = frame(spark, segments.FIXED_SEGMENTS.schema, [("A", segment)])
         events.deliver([event("A")])
-        events.run(rollups.stream_segment_failure_rates, store, segments=segments)
-    assert rows_of(rollups.segment_failure_rates(store), "segment", "txns") == [("Loyal", 2)]
+        events.run(segments.stream_segment_failure_rates, store, segments=fixed)
+    assert rows_of(segments.segment_failure_rates(store), "segment", "txns") == [("Loyal", 2)]
 
 
 def test_an_empty_watchlist_replaces_the_last_and_is_stamped(store, events):

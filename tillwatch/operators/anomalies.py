@@ -153,9 +153,12 @@ def recent_failures(
     events: DataFrame, as_of: datetime, detector: Detector = Detector()
 ) -> DataFrame:
     """List the merchants with enough events and failures in the window to be judged."""
-    counts = _recent_counts(events, as_of, detector.window_minutes).toDF("merchant_id", *COUNTS[:2])
-    rate = ratio("failed_15m", "txns_15m")
-    return counts.where(detector.eligible()).withColumn("failure_rate_15m", rate)
+    return (
+        _recent_counts(events, as_of, detector.window_minutes)
+        .toDF("merchant_id", "txns_15m", "failed_15m")
+        .where(detector.eligible())
+        .withColumn("failure_rate_15m", ratio("failed_15m", "txns_15m"))
+    )
 
 
 def trailing_baseline(
@@ -190,7 +193,9 @@ def anomaly_scores(
     """Score every merchant with enough recent traffic, unrounded, whether it alerts or not."""
     counts = window_and_baseline(events, daily, as_of, detector).where(detector.eligible())
     scored = _with_sql(with_profile(counts, merchants), detector.test())
-    return scored.select("merchant_id", "industry", *VERDICT[:3], *COUNTS[2:], *VERDICT[3:])
+    window = ("txns_15m", "failed_15m", "failure_rate_15m")
+    baseline = ("baseline_txns", "baseline_failed", "baseline_rate", "baseline_source")
+    return scored.select("merchant_id", "industry", *window, *baseline, "z_score")
 
 
 def alerts(counts: DataFrame, merchants: DataFrame, detector: Detector) -> DataFrame:
@@ -230,11 +235,11 @@ def incident_drilldown(
 
     ``baseline_failed`` counts the same kind of failure before the window, to tell new from usual.
     """
-    time = F.col("event_time")
+    kind, time = ("merchant_id", "payment_method", "failure_reason"), F.col("event_time")
     recent = time > detector.window_start(as_of)
     kinds = (
         events.where(is_failed() & time.between(detector.baseline_start(as_of), instant(as_of)))
-        .groupBy("merchant_id", "payment_method", "failure_reason")
+        .groupBy(*kind)
         .agg(
             F.count_if(recent).alias("failed"),
             money_total(F.when(recent, F.col("amount"))).alias("failed_amount"),
@@ -243,6 +248,6 @@ def incident_drilldown(
         )
         .where("failed > 0")
     )
-    return kinds.join(anomalies.select("merchant_id", "failed_15m"), "merchant_id").select(
-        *kinds.columns[:-1], ratio("failed", "failed_15m").alias("failure_share"), "baseline_failed"
-    )
+    share = ratio("failed", "failed_15m").alias("failure_share")
+    listed = kinds.join(anomalies.select("merchant_id", "failed_15m"), "merchant_id")
+    return listed.select(*kind, "failed", "failed_amount", "first_time", share, "baseline_failed")

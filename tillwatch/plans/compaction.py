@@ -25,8 +25,9 @@ SMALL_FILE_BYTES = 16 * 2**20
 
 COMPACT = "compact"
 
-# How the subtotals of a rollup fold into one row per key. Other tables keep all their rows.
-MERGES = {MINUTE_STATS.name: merge_minute_partials, DAILY_STATS.name: merge_daily_partials}
+# How the subtotals of a rollup, known by its columns, fold into one row per key. Any other table
+# keeps all its rows.
+MERGES = {MINUTE_STATS.schema: merge_minute_partials, DAILY_STATS.schema: merge_daily_partials}
 
 
 class Part(NamedTuple):
@@ -119,7 +120,7 @@ def _fold(
     table = change.base.table(table)
     folders = [part.folder for parts in due.values() for part in parts]
     rows = change.base.read(table, folders)
-    merged = MERGES[table.name](rows) if table.name in MERGES else rows
+    merged = MERGES[table.schema](rows) if table.schema in MERGES else rows
     change.replace(table, _arrange(merged, table, table, due, file_bytes), folders, rebalance=False)
 
 

@@ -24,7 +24,7 @@ from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.scratch import scratch_folder
 from tillwatch.sources.store import Store
 from tillwatch.sources.tables import DAILY_STATS, MINUTE_STATS
-from tillwatch.streaming import bursts, ingest, resends, rollups, watchlist
+from tillwatch.streaming import bursts, ingest, leaders, resends, rollups, segments, watchlist
 
 
 def _drain(
@@ -99,16 +99,16 @@ def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten merchants with the most successful volume, as the stream published them."""
-    store = _drain(rollups.stream_top_merchants, _events(spark, data_dir), scratch_store(spark))
-    return store.read(rollups.DAILY_LEADERS)
+    store = _drain(leaders.stream_top_merchants, _events(spark, data_dir), scratch_store(spark))
+    return store.read(leaders.DAILY_LEADERS)
 
 
 def stream_segment_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and failure rate of the streamed events per hour and merchant segment."""
     data, store = Dataset(spark, data_dir), scratch_store(spark)
-    segments = merchant_segments(data.merchants, data.daily)
-    _drain(rollups.stream_segment_failure_rates, _events(spark, data_dir), store, segments=segments)
-    return rollups.segment_failure_rates(store)
+    fixed = merchant_segments(data.merchants, data.daily)
+    _drain(segments.stream_segment_failure_rates, _events(spark, data_dir), store, segments=fixed)
+    return segments.segment_failure_rates(store)
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Streams that keep totals and rankings current.
+"""Streams that keep one rollup current, for a store without raw events.
 
-Unless said otherwise they hold no state: each batch adds its own subtotals to a stored table, so
-no event is too late, memory does not grow, and no earlier event is read again.
+The ingest feeds both rollups itself; running these beside it would count each event twice. The
+first two hold no state: each batch adds its own subtotals to the stored table, so no event is too
+late, memory does not grow, and no earlier event is read again.
 """
 
 from __future__ import annotations
@@ -11,36 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch import schemas
-from tillwatch.functions.clock import HOUR, floor_time
-from tillwatch.functions.measures import (
-    failure_count,
-    money_total,
-    ratio,
-    row_count,
-    success_amount,
-)
-from tillwatch.operators.history import top_merchants_per_day
 from tillwatch.operators.rollups import daily_rollup, minute_rollup
-from tillwatch.schemas import COUNT, DATE, INSTANT, REAL, TEXT, TOTAL, columns
 from tillwatch.sources.store import Change, Store
 from tillwatch.sources.tables import DAILY_STATS, MINUTE_STATS, Table
-from tillwatch.sources.versions import partition_start
 from tillwatch.streaming.sink import DEFAULT_INTERVAL, compacting, write_batches
 
 CLOSED_MINUTES = Table("closed_minutes", schemas.MINUTE_STATS, "minute_start")
-DAILY_LEADERS = Table(
-    "daily_leaders",
-    columns(
-        txn_day=DATE, place=COUNT, merchant_id=TEXT, volume=TOTAL, txns=COUNT, failure_rate=REAL
-    ),
-    "txn_day",
-)
-FIXED_SEGMENTS = Table("fixed_segments", columns(merchant_id=TEXT, segment=TEXT))
-SEGMENT_HOURS = Table(
-    "segment_hours",
-    columns(hour_start=INSTANT, segment=TEXT, txns=COUNT, failed=COUNT, volume=TOTAL),
-    "hour_start",
-)
 
 
 def stream_minute_rollup(
@@ -86,73 +63,3 @@ def stream_closed_minutes(
     return write_batches(
         closed, store, checkpoint, write, every, [compacting(store, CLOSED_MINUTES)]
     )
-
-
-def stream_top_merchants(
-    events: DataFrame,
-    store: Store,
-    checkpoint: str,
-    k: int = 10,
-    every: str | None = DEFAULT_INTERVAL,
-) -> StreamingQuery:
-    """Feed the daily rollup and keep each day's top ``k`` merchants in ``daily_leaders``.
-
-    The days that a batch touches are ranked again from the rollup, which stays right when a
-    negative amount lowers a leader's volume.
-    """
-
-    def write(change: Change, batch: DataFrame) -> None:
-        edit = change.append(DAILY_STATS, daily_rollup(batch))
-        version, starts = change.outcome(), [partition_start(folder) for folder in edit.added]
-        touched = F.broadcast(change.read_back(edit).select("txn_day").distinct())
-
-        totals = version.read(DAILY_STATS, version.folders(DAILY_STATS, days=starts))
-        ranked = top_merchants_per_day(totals.join(touched, "txn_day", "left_semi"), k)
-        outdated = version.folders(DAILY_LEADERS, days=starts)
-        standing = version.read(DAILY_LEADERS, outdated).join(touched, "txn_day", "left_anti")
-        change.replace(DAILY_LEADERS, standing.unionByName(ranked), outdated)
-
-    return write_batches(events, store, checkpoint, write, every, [compacting(store, DAILY_STATS)])
-
-
-def stream_segment_failure_rates(
-    events: DataFrame,
-    segments: DataFrame,
-    store: Store,
-    checkpoint: str,
-    every: str | None = DEFAULT_INTERVAL,
-) -> StreamingQuery:
-    """Add each batch to hourly totals per segment; ``segment_failure_rates`` reads them.
-
-    The segments are stored at the first start and stay fixed, also across restarts. A batch is
-    totalled per merchant before it meets them, so a busy merchant is one row in that join.
-    """
-    with store.change("load") as change:
-        if FIXED_SEGMENTS.name not in change.base.tables:
-            change.replace(FIXED_SEGMENTS, segments)
-
-    def write(change: Change, batch: DataFrame) -> None:
-        hour = floor_time("event_time", HOUR).alias("hour_start")
-        hours = batch.groupBy(hour, "merchant_id").agg(
-            row_count().alias("txns"),
-            failure_count().alias("failed"),
-            money_total(success_amount()).alias("volume"),
-        )
-        labelled = hours.join(change.base.read(FIXED_SEGMENTS), "merchant_id")
-        change.append(SEGMENT_HOURS, _per_segment_hour(labelled))
-
-    return write_batches(
-        events, store, checkpoint, write, every, [compacting(store, SEGMENT_HOURS)]
-    )
-
-
-def segment_failure_rates(store: Store) -> DataFrame:
-    """Volume and failure rate per hour and segment, as far as the stream has come."""
-    rate = ratio("failed", "txns").alias("failure_rate")
-    totals = _per_segment_hour(store.read(SEGMENT_HOURS))
-    return totals.select("hour_start", "segment", "txns", "failed", rate, "volume")
-
-
-def _per_segment_hour(subtotals: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("txns", "failed", "volume"))
-    return subtotals.groupBy("hour_start", "segment").agg(*sums)

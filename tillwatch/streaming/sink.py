@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.clock import instant
@@ -48,7 +48,7 @@ def write_batches(
             rows.write.format("noop").mode("append").save()
         elif version.holds(batch._replace(number=number - 1)):
             with store.change("stream", batch) as change:
-                write(change, rows)
+                write(change, _in_session(store.spark, rows))
         else:
             raise RuntimeError(
                 f"the checkpoint is at batch {number}, but the store lacks batch {number - 1};"
@@ -62,6 +62,15 @@ def write_batches(
     return writer.option("checkpointLocation", str(checkpoint)).start()
 
 
+def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """Move a batch from its stream's private session to ``spark``, by a union with nothing.
+
+    A stateful stream turns adaptive execution off in its session. Written from there, every batch
+    would leave a tiny file for each state partition.
+    """
+    return spark.range(0).select().limit(0).unionByName(batch, allowMissingColumns=True)
+
+
 def compacting(store: Store, *tables: Table, every: int | None = COMPACT_EVERY) -> Upkeep:
     """An upkeep step that folds the small files of ``tables`` after ``every`` batches."""
 

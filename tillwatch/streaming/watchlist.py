@@ -64,6 +64,7 @@ def stream_watchlist(
     """Store each batch of checked events, and with it publish the watchlist as of ``clock``.
 
     A refresh reads one day of events and a week of the daily rollup, however long the stream runs.
+    Where the ingest stores the events already, give it ``refresh_watchlist`` as upkeep instead.
     """
 
     def write(change: Change, batch: DataFrame) -> None:
