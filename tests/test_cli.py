@@ -33,6 +33,8 @@ def test_from_an_empty_folder_to_a_restored_backup(run, edge_dir, tmp_path):
     assert "2027-11-26 14:30" in run("dashboard", "operations", *AS_OF)
     assert "Champions" in run("dashboard", "history")
     assert "ingestion_lag" in run("dashboard", "monitoring", *AS_OF)
+    assert "fitted_rate" in run("investigate", "priors", "--rows", 1)
+    assert "cannot be resolved" in run("sql", "SELECT colour FROM merchants", code=1)
     assert "checks failed: retention, detection" in run("verify", *AS_OF, code=1)
 
     assert "2027-08-01" in run("partitions", *AS_OF)
@@ -45,6 +47,9 @@ def test_from_an_empty_folder_to_a_restored_backup(run, edge_dir, tmp_path):
 
     run("backup", tmp_path / "backups", "friday")
     run("restore", tmp_path / "backups" / "friday", store="copy")
+    run("restore", tmp_path / "backups" / "friday", "--table", "merchants")
+    run("drop", "merchants_restored")
+    run("merchants", f"{edge_dir}/merchant_export.parquet")
     statement = "SELECT segment, count(*) FROM rollup_with_segments GROUP BY 1 ORDER BY 1"
     assert run("sql", statement, store="copy") == run("sql", statement)
     run("sql", "SELECT * FROM merchants", "--csv", tmp_path / "export")

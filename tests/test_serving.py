@@ -2,12 +2,29 @@
 
 from datetime import timedelta
 
-from tests.support import NOW, TODAY, ago, at, event, frame, merchant, rows_of, subtotal, traffic
+import pytest
+
+from tests.support import (
+    NOW,
+    TODAY,
+    ago,
+    assert_matches_sql,
+    at,
+    event,
+    frame,
+    merchant,
+    rows_of,
+    subtotal,
+    traffic,
+)
 from tillwatch import schemas
 from tillwatch.operators.live import ingestion_lag
-from tillwatch.plans import dashboards, views
+from tillwatch.plans import dashboards, investigations, views
 from tillwatch.plans.ingest import append_events
 from tillwatch.plans.serving import latest_events, stored_anomalies
+from tillwatch.queries import detection_sql, quality_sql
+from tillwatch.queries.common import scratch_store
+from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.tables import MERCHANTS
 
 
@@ -72,3 +89,26 @@ def test_views_compute_nothing_until_read_and_then_reflect_their_tables(spark, t
     add_subtotal()
     spark.sql("REFRESH TABLE daily_merchant_stats")
     assert rows_of(spark.table("merchant_segments"), "frequency") == [(2,)]
+
+
+@pytest.fixture(scope="module")
+def edge_store(spark, edge_dir):
+    data = Dataset(spark, edge_dir)
+    return scratch_store(spark, merchants=data.merchants, events=data.events, with_rollups=True)
+
+
+@pytest.mark.parametrize(
+    "analysis, sql",
+    [
+        (stored_anomalies, detection_sql.MERCHANT_ANOMALIES),
+        (investigations.drilldown, detection_sql.INCIDENT_DRILLDOWN),
+        (investigations.episodes, detection_sql.ALERT_EPISODES),
+        (investigations.bursts, detection_sql.BURST_DETECTION_AUDIT),
+        (investigations.stalls, quality_sql.INGESTION_STALLS),
+        (investigations.resends, quality_sql.RESENT_EVENT_AUDIT),
+        (investigations.drift, quality_sql.MERCHANT_PROFILE_DRIFT),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_a_store_gives_the_same_answers_as_its_inputs(edge_store, edge_dir, analysis, sql):
+    assert assert_matches_sql(analysis(edge_store.version(), NOW), edge_dir, sql)

@@ -21,6 +21,7 @@ from tillwatch.functions.clock import instant, month_range
 from tillwatch.operators.health import FILE_LIMIT, MAX_WATCHLIST, RETENTION_DAYS
 from tillwatch.plans import backfill, backup, compaction, dashboards, verification
 from tillwatch.plans.inventory import partition_inventory
+from tillwatch.plans.investigations import INVESTIGATIONS
 from tillwatch.plans.repair import repair_rollup_drift
 from tillwatch.plans.retention import apply_retention
 from tillwatch.plans.views import run_sql
@@ -95,11 +96,12 @@ def dashboard(store: Store, args: Namespace) -> None:
 
 def sql(store: Store, args: Namespace) -> None:
     """Answer a SQL statement over the tables and views."""
-    answer = run_sql(store, args.statement, args.as_of)
-    if args.csv:
-        export_csv(answer, args.csv)
-    else:
-        _show(answer, args)
+    _show(run_sql(store, args.statement, args.as_of), args)
+
+
+def investigate(store: Store, args: Namespace) -> None:
+    """Run one of the analyses that explain an alert or a failed check."""
+    _show(INVESTIGATIONS[args.name](store.version(), instant(args.as_of)), args)
 
 
 def verify(store: Store, args: Namespace) -> None:
@@ -182,7 +184,10 @@ def _read(store: Store, path: str, schema: StructType, file_format: str) -> Data
 
 
 def _show(rows: DataFrame, args: Namespace) -> None:
-    rows.show(args.rows, truncate=False)
+    if args.csv:
+        export_csv(rows, args.csv)
+    else:
+        rows.show(args.rows, truncate=False)
 
 
 def _months(text: str) -> list[date]:
@@ -197,15 +202,18 @@ def _month_names(months: Sequence[date]) -> str:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillwatch", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    parser.add_argument("--rows", type=int, default=100, help="rows to print (default 100)")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Command, as_of: bool = False) -> Callable[..., object]:
-        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    timed = ArgumentParser(add_help=False)
+    timed.add_argument("--as-of", type=datetime.fromisoformat, help="in UTC (default now)")
+    printed = ArgumentParser(add_help=False, parents=[timed])
+    printed.add_argument("--rows", type=int, default=100, help="rows to print (default 100)")
+    printed.add_argument("--csv", metavar="FOLDER", help="write all rows there instead")
+
+    def command(name: str, run: Command, *shared: ArgumentParser) -> Callable[..., object]:
+        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
         sub.set_defaults(run=run)
         sub.add_argument("store", help="folder of the store")
-        if as_of:
-            sub.add_argument("--as-of", type=datetime.fromisoformat, help="UTC; now by default")
         return sub.add_argument
 
     months = {"type": _months, "metavar": "YYYY-MM[..YYYY-MM]"}
@@ -230,21 +238,23 @@ def _parser() -> ArgumentParser:
     add("--retention-days", type=int, help="also expire months older than this")
     add("--dashboards", action="store_true", help="also refresh the live dashboards")
 
-    command("watchlist", watchlist, as_of=True)
-    add = command("dashboard", dashboard, as_of=True)
+    command("watchlist", watchlist, printed)
+    add = command("dashboard", dashboard, printed)
     add("name", choices=("operations", "history", "monitoring"))
-    add = command("sql", sql, as_of=True)
+    add = command("sql", sql, printed)
     add("statement")
-    add("--csv", metavar="FOLDER", help="write the whole answer there instead of printing")
-    add = command("verify", verify, as_of=True)
+    add = command("investigate", investigate, printed)
+    purposes = " ".join(f"{name}: {run.__doc__}" for name, run in INVESTIGATIONS.items())
+    add("name", choices=INVESTIGATIONS, help=purposes)
+    add = command("verify", verify, timed)
     add("--file-limit", type=int, default=FILE_LIMIT, help="event files (default %(default)s)")
     add("--max-watchlist", type=int, default=MAX_WATCHLIST, help="entries (default %(default)s)")
-    command("partitions", partitions, as_of=True)
+    command("partitions", partitions, printed)
 
     add = command("compact", compact)
     add("table")
     add("--months", **months)
-    add = command("expire", expire, as_of=True)
+    add = command("expire", expire, timed)
     add("--days", type=int, default=RETENTION_DAYS)
     add = command("relayout", relayout)
     add("table")

@@ -21,6 +21,8 @@ from tillwatch.functions.measures import (
 from tillwatch.operators.frames import stacked
 from tillwatch.operators.rollups import event_subtotals
 
+DRIFT_DAYS = 90
+
 
 def resent_event_audit(events: DataFrame) -> DataFrame:
     """List the transactions stored more than once, and how much their copies inflate the volume.
@@ -63,7 +65,7 @@ def unknown_merchant_audit(events: DataFrame, daily: DataFrame, merchants: DataF
 
 
 def merchant_profile_drift(
-    merchants: DataFrame, events: DataFrame, as_of: datetime, days: int = 90
+    merchants: DataFrame, events: DataFrame, as_of: datetime, days: int = DRIFT_DAYS
 ) -> DataFrame:
     """Divide each merchant's recent failure rate, ticket and traffic by the configured values.
 

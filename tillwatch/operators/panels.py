@@ -12,8 +12,17 @@ from tillwatch.functions.measures import ratio
 from tillwatch.operators import history, live
 from tillwatch.operators.anomalies import anomaly_watchlist
 from tillwatch.operators.frames import stacked
-from tillwatch.operators.rollups import merge_minute_partials, with_active_merchants
-from tillwatch.operators.segments import failure_rate_by_segment, merchants_per_segment
+from tillwatch.operators.rollups import (
+    lifetime_subtotals,
+    merge_minute_partials,
+    with_active_merchants,
+)
+from tillwatch.operators.segments import (
+    failure_rate_by_segment,
+    merchant_segments,
+    merchants_per_segment,
+)
+from tillwatch.session import pinned
 
 
 def _panel(name: str, rows: DataFrame, item: Column, *values: str) -> DataFrame:
@@ -44,15 +53,21 @@ def operations_panels(
     )
 
 
-def history_panels(daily: DataFrame, segments: DataFrame) -> DataFrame:
-    """The long view: volume, failures, top merchants and segments. It needs no raw events."""
+def history_panels(merchants: DataFrame, daily: DataFrame) -> DataFrame:
+    """The long view: volume, failures, top merchants and segments. It needs no raw events.
+
+    The three panels about merchants share one pass over the rollup, and one segmentation.
+    """
+    lifetimes = pinned(lifetime_subtotals(daily))
+    segments = pinned(merchant_segments(merchants, lifetimes).select("merchant_id", "segment"))
+    top = history.top_merchants_lifetime(lifetimes)
+    rates = failure_rate_by_segment(lifetimes, segments)
     month = F.substring_index(F.col("month_start").cast("string"), "-", 2)
     day, merchant, segment = F.col("txn_day").cast("string"), F.col("merchant_id"), F.col("segment")
-    rates = failure_rate_by_segment(daily, segments)
     return stacked(
         _panel("monthly_volume", history.monthly_volume(daily), month, "txns"),
         _panel("daily_failures", history.daily_failures(daily), day, "failed"),
-        _panel("top_merchants", history.top_merchants_lifetime(daily), merchant, "txns", "volume"),
+        _panel("top_merchants", top, merchant, "txns", "volume"),
         _panel("segment_sizes", merchants_per_segment(segments), segment, "merchants"),
         _panel("segment_failure_rate", rates, segment, "failure_rate"),
     )

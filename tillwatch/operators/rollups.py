@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import GRAIN_SECONDS, MINUTE, floor_time, utc_day
@@ -99,13 +99,29 @@ def history_rollup(history: DataFrame, months: Collection[date] | None = None) -
     )
 
 
-def merge_daily_partials(partials: DataFrame) -> DataFrame:
-    """Merge daily subtotals into one row per day and merchant. Equal rows all count."""
-    return partials.groupBy("txn_day", "merchant_id").agg(
+def _daily_sums() -> list[Column]:
+    return [
         F.sum("txn_count").alias("txn_count"),
         F.sum("failed_count").alias("failed_count"),
         money_total("success_amount").alias("success_amount"),
+    ]
+
+
+def merge_daily_partials(partials: DataFrame) -> DataFrame:
+    """Merge daily subtotals into one row per day and merchant. Equal rows all count."""
+    return partials.groupBy("txn_day", "merchant_id").agg(*_daily_sums())
+
+
+def lifetime_subtotals(daily: DataFrame) -> DataFrame:
+    """Fold the daily rollup to at most two rows per merchant, for several reports to share.
+
+    Rows with and without a success stay apart, each dated by its latest day, so every report on
+    whole lifetimes gives the same answer as on the full rollup.
+    """
+    folded = daily.groupBy("merchant_id", F.expr("txn_count > failed_count AS has_success")).agg(
+        F.max("txn_day").alias("txn_day"), *_daily_sums()
     )
+    return folded.select(*daily.columns)
 
 
 def upsert_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -8,10 +8,8 @@ from pyspark.sql import DataFrame
 
 from tillwatch.functions.clock import instant
 from tillwatch.operators import panels
-from tillwatch.operators.segments import merchant_segments
 from tillwatch.plans.inventory import storage_report
 from tillwatch.plans.serving import latest_events, stored_anomalies
-from tillwatch.session import pinned
 from tillwatch.sources.store import Store
 from tillwatch.sources.tables import DAILY_STATS, EVENTS, MERCHANTS, MINUTE_STATS, Table
 
@@ -37,16 +35,11 @@ def refresh_operations(store: Store, as_of: datetime | None = None) -> DataFrame
     return publish(store, OPERATIONS, rows)
 
 
-def publish_history(store: Store, merchants: DataFrame, daily: DataFrame) -> DataFrame:
-    """Publish the history dashboard of the given tables, segmenting them only once."""
-    segments = pinned(merchant_segments(merchants, daily).select("merchant_id", "segment"))
-    return publish(store, HISTORY, panels.history_panels(daily, segments))
-
-
 def refresh_history(store: Store) -> DataFrame:
-    """Publish the history dashboard of the store's own tables."""
+    """Publish the history dashboard, from the dimension and the daily rollup alone."""
     version = store.version()
-    return publish_history(store, version.read(MERCHANTS), version.read(DAILY_STATS))
+    rows = panels.history_panels(version.read(MERCHANTS), version.read(DAILY_STATS))
+    return publish(store, HISTORY, rows)
 
 
 def refresh_monitoring(store: Store, as_of: datetime | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import instant
+from tillwatch.functions.clock import instant, midnight
 from tillwatch.operators.anomalies import Detector, merchant_anomalies
 from tillwatch.operators.rollups import event_subtotals, minute_rollup
 from tillwatch.plans.ingest import add_events
@@ -43,8 +43,10 @@ def recent_minutes(events: DataFrame, as_of: datetime, hours: float) -> DataFram
 
 
 def baseline_subtotals(events: DataFrame, as_of: datetime) -> DataFrame:
-    """Stand in for a daily rollup of ``events``, over the days of the watchlist's baseline."""
-    return event_subtotals(events.where(F.col("event_time") >= Detector().baseline_start(as_of)))
+    """Stand in for a daily rollup of ``events``, over the baseline's completed days."""
+    time, today = F.col("event_time"), midnight(instant(as_of).date())
+    completed = (time >= Detector().baseline_start(as_of)) & (time < today)
+    return event_subtotals(events.where(completed))
 
 
 def anomalies_of(events: DataFrame, merchants: DataFrame, as_of: datetime) -> DataFrame:

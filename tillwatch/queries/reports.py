@@ -190,7 +190,8 @@ def operations_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = A
 def history_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the history dashboard: volume, failures, top merchants and segments."""
     data = Dataset(spark, data_dir)
-    return dashboards.publish_history(scratch_store(spark), data.merchants, data.daily)
+    rows = panels.history_panels(data.merchants, data.daily)
+    return dashboards.publish(scratch_store(spark), dashboards.HISTORY, rows)
 
 
 def monitoring_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
