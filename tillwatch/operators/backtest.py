@@ -1,4 +1,4 @@
-"""Replaying the watchlist over all stored events, to judge its rules."""
+"""Replaying the watchlist over all stored events, to evaluate its rules."""
 
 from __future__ import annotations
 

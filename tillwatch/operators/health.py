@@ -21,7 +21,7 @@ LAG_LIMIT_SECONDS = 30
 FILE_LIMIT = 50
 MAX_WATCHLIST = 3
 
-# Rows this long after the expiry cutoff lie in later months, and need not be read to judge it.
+# Rows this long after the expiry cutoff lie in later months, so the check need not read them.
 LONGEST_MONTH = timedelta(days=31)
 
 

@@ -56,7 +56,7 @@ def verify_platform(
 ) -> DataFrame:
     """Return one row with the measurements of all checks, each followed by its ``_ok`` verdict.
 
-    ``watchlist`` is the one to judge, by default that which the store serves at ``as_of``. The
+    ``watchlist`` is the one to check, by default that which the store serves at ``as_of``. The
     two limits suit a few thousand merchants, and should grow with the platform.
     """
     version, as_of = store.version(), instant(as_of)

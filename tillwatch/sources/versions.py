@@ -140,7 +140,7 @@ class Version:
         for table, added, removed, drops_table in edits:
             layout, live = tables.pop(table.name, table), set(data.pop(table.name, ()))
             kept = live.difference(removed)
-            if not live.issuperset(removed) or (kept and layout != table):
+            if set(removed) - live or (kept and layout != table):
                 raise ConflictError(f"{table.name} was rewritten by another job")
             if not drops_table:
                 tables[table.name], data[table.name] = table, sorted(kept.union(added))
