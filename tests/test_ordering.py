@@ -61,6 +61,14 @@ def test_a_large_tie_is_spread_over_the_tasks(spark):
     assert max(Counter(task for _, task in placed).values()) < 10_000
 
 
+def test_positions_are_rebuilt_after_cached_blocks_are_lost(spark):
+    numbered = ordering.with_position(frame(spark, ROWS, half_tied(500)), ["value", "id"], "place")
+    before = numbered.collect()
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert numbered.collect() == before
+
+
 def test_running_totals_carry_across_blocks(spark):
     rows = half_tied(200)
     totals = ordering.with_running_total(

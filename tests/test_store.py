@@ -73,6 +73,21 @@ def test_files_are_partitioned_sorted_and_have_time_statistics(spark, store):
     assert store.version().months(EVENTS) == [date(2027, 10, 1), date(2027, 11, 1)]
 
 
+def test_a_large_write_to_one_month_is_shared_by_tasks_and_a_small_one_is_not(spark, store):
+    def files_written(rows):
+        events = spark.range(0, rows, numPartitions=16).selectExpr(
+            "sha2(string(id), 256) AS transaction_id",
+            "timestamp_seconds(0) AS event_time",
+            "1.00 AS amount",
+            *(f"'' AS {c}" for c in ("merchant_id", "payment_method", "status", "failure_reason")),
+        )
+        with store.change("test") as change:
+            return len(change.read_back(change.append(EVENTS, events)).inputFiles())
+
+    assert files_written(160) == 1
+    assert files_written(160_000) >= 3
+
+
 def test_nothing_shows_before_the_end_and_a_failure_leaves_no_trace(spark, store):
     put(store, "old")
     files = data_files(store.folder.path)

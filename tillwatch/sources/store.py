@@ -21,6 +21,7 @@ from datetime import date, datetime, timedelta, timezone
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.errors import ConflictError
 from tillwatch.sources.files import Folder
@@ -98,10 +99,8 @@ class Change:
         partition_by = [table.grain] if table.time_column else []
         if partition_by:
             rows = rows.withColumn(table.grain, table.partition())
-        # Adaptive execution joins small partitions and splits the current, huge one. Without it
-        # the hint would send a whole month to one task.
-        if rebalance and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-            rows = rows.hint("rebalance", *partition_by)
+        if rebalance:
+            rows = _rebalanced(rows, table)
         if order := [*partition_by, *table.sort_by]:
             rows = rows.sortWithinPartitions(*order)
 
@@ -116,6 +115,19 @@ class Change:
         return [f"{target}/{partition}" for partition in partitions]
 
 
+def _rebalanced(rows: DataFrame, table: Table) -> DataFrame:
+    """Let adaptive execution join small partitions into one task and split the current, huge one.
+
+    Without adaptive execution the hint would send a whole month to a few tasks, so it is skipped.
+    """
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") != "true":
+        return rows
+    if not table.time_column:
+        return rows.hint("rebalance")
+    sharded = rows.withColumn("_shard", F.spark_partition_id() % table.write_shards)
+    return sharded.hint("rebalance", table.grain, "_shard").drop("_shard")
+
+
 class Store:
     """The tables under ``root``.
 

@@ -20,7 +20,8 @@ class Table:
     """A table partitioned by the UTC ``grain`` of ``time_column``, if it has one.
 
     Rows are ordered by ``sort_by`` within each file, so that Parquet's statistics skip most of a
-    file for a filter on the leading column.
+    file for a filter on the leading column. ``write_shards`` lets that many tasks share one
+    partition's rows before they fill a file, which trades smaller files for a quicker write.
     """
 
     name: str
@@ -28,6 +29,7 @@ class Table:
     time_column: str | None = None
     grain: str = "month"
     sort_by: tuple[str, ...] = ()
+    write_shards: int = 1
 
     def __post_init__(self) -> None:
         if not self.name.isidentifier() or self.name.startswith("_"):
@@ -68,7 +70,9 @@ class Table:
 
 
 MERCHANTS = Table("merchants", schemas.MERCHANTS, sort_by=("merchant_id",))
-EVENTS = Table("events", schemas.EVENTS, "event_time", sort_by=("merchant_id", "event_time"))
+EVENTS = Table(
+    "events", schemas.EVENTS, "event_time", sort_by=("merchant_id", "event_time"), write_shards=8
+)
 MINUTE_STATS = Table(
     "minute_stats", schemas.MINUTE_STATS, "minute_start", sort_by=("minute_start",)
 )
