@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,7 +16,8 @@ from tillwatch.sources.tables import DAILY_STATS, Table
 from tillwatch.sources.versions import partition_start
 from tillwatch.streaming.sink import DEFAULT_INTERVAL, compacting, write_batches
 
-LEADER_TOTALS = replace(DAILY_STATS, name="leader_totals", sort_by=())
+# Ordered by day, so that Parquet skips the days that a batch does not touch.
+LEADER_TOTALS = replace(DAILY_STATS, name="leader_totals", sort_by=("txn_day",))
 DAILY_LEADERS = Table(
     "daily_leaders",
     columns(
@@ -26,6 +27,13 @@ DAILY_LEADERS = Table(
 )
 
 
+def _on_days_of(subtotals: DataFrame) -> Column:
+    """A filter on the days that occur in ``subtotals``, as literals that reach the scan."""
+    days = subtotals.select(F.unix_date("txn_day")).distinct().collect()
+    literals = ", ".join(f"date_from_unix_date({day})" for (day,) in days)
+    return F.expr(f"txn_day IN ({literals})" if days else "false")
+
+
 def stream_top_merchants(
     events: DataFrame,
     store: Store,
@@ -42,12 +50,12 @@ def stream_top_merchants(
     def write(change: Change, batch: DataFrame) -> None:
         edit = change.append(LEADER_TOTALS, daily_rollup(batch))
         version, starts = change.outcome(), [partition_start(folder) for folder in edit.added]
-        touched = F.broadcast(change.read_back(edit).select("txn_day").distinct())
+        touched = _on_days_of(change.read_back(edit))
 
         totals = version.read(LEADER_TOTALS, version.folders(LEADER_TOTALS, days=starts))
-        ranked = top_merchants_per_day(totals.join(touched, "txn_day", "left_semi"), k)
+        ranked = top_merchants_per_day(totals.where(touched), k)
         outdated = version.folders(DAILY_LEADERS, days=starts)
-        standing = version.read(DAILY_LEADERS, outdated).join(touched, "txn_day", "left_anti")
+        standing = version.read(DAILY_LEADERS, outdated).where(~touched)
         change.replace(DAILY_LEADERS, standing.unionByName(ranked), outdated)
 
     upkeep = [compacting(store, LEADER_TOTALS)]
