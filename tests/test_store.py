@@ -105,6 +105,13 @@ def test_a_reader_keeps_the_version_it_started_with(store):
     assert (ids(earlier), ids(store)) == (["old"], ["new"])
 
 
+def test_own_files_go_by_themselves_once_the_grace_is_over(spark, store):
+    impatient = Store(spark, store.folder.path, grace=timedelta(0))
+    put(impatient, "old")
+    put(impatient, "new")
+    assert (ids(impatient), len(data_files(store.folder.path))) == (["new"], 1)
+
+
 def test_a_batch_is_taken_once_from_each_writer(store):
     batches = [("east", 0), ("east", 1), ("east", 0), ("west", 0)]
     for name, batch in zip("ABAC", batches):

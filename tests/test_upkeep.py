@@ -87,6 +87,11 @@ def test_large_files_are_left_out_of_the_frequent_compaction(filled):
     assert len(filled.version().folders(EVENTS)) == 3
 
 
+def test_the_full_compaction_can_leave_small_files_to_a_stream(filled):
+    assert compaction.compact_table(filled, EVENTS, skip_below=compaction.SMALL_FILE_BYTES) == []
+    assert compaction.compact_table(filled, EVENTS, skip_below=100) == [JULY, AUGUST, NOVEMBER]
+
+
 def test_a_large_month_of_one_merchant_is_split_into_even_files(spark, store):
     events = spark.range(0, 60_000, numPartitions=12).selectExpr(
         "string(id) AS transaction_id",

@@ -28,7 +28,7 @@ from tillwatch.plans.views import run_sql
 from tillwatch.session import build_session
 from tillwatch.sources.csv_files import export_csv, read_csv
 from tillwatch.sources.dataset import stream_files
-from tillwatch.sources.store import Store, create_store, drop_table
+from tillwatch.sources.store import READER_GRACE, Store, create_store, drop_table
 from tillwatch.sources.tables import PARTITION_GRAINS
 from tillwatch.streaming.ingest import expiring, refreshing_dashboards, stream_ingest
 from tillwatch.streaming.sink import DEFAULT_INTERVAL
@@ -70,6 +70,7 @@ def load_merchants(store: Store, args: Namespace) -> None:
 
 def ingest(store: Store, args: Namespace) -> None:
     """Stream feed files into the store until stopped."""
+    store.grace = args.grace_hours
     upkeep = [refreshing_dashboards(store)] if args.dashboards else []
     if args.retention_days is not None:
         upkeep.append(expiring(store, args.retention_days))
@@ -120,7 +121,9 @@ def partitions(store: Store, args: Namespace) -> None:
 
 def compact(store: Store, args: Namespace) -> None:
     """Rewrite a table into few files, and a rollup into one row per key."""
-    print(f"compacted {len(compaction.compact_table(store, args.table, args.months))} partitions")
+    skip_below = compaction.SMALL_FILE_BYTES if args.beside_ingest else 0
+    rewritten = compaction.compact_table(store, args.table, args.months, skip_below=skip_below)
+    print(f"compacted {len(rewritten)} partitions")
 
 
 def expire(store: Store, args: Namespace) -> None:
@@ -160,7 +163,7 @@ def drop(store: Store, args: Namespace) -> None:
 
 def leftovers(store: Store, args: Namespace) -> None:
     """Print the paths that are out of use and may be deleted."""
-    for path in store.leftovers(timedelta(hours=args.hours)):
+    for path in store.leftovers(args.hours):
         print(path)
 
 
@@ -190,6 +193,10 @@ def _show(rows: DataFrame, args: Namespace) -> None:
         rows.show(args.rows, truncate=False)
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 def _months(text: str) -> list[date]:
     first, _, last = text.partition("..")
     return month_range(*(date.fromisoformat(f"{month}-01") for month in (first, last or first)))
@@ -237,6 +244,7 @@ def _parser() -> ArgumentParser:
     add("--strict", action="store_true", help="stop at a bad row instead of quarantining it")
     add("--retention-days", type=int, help="also expire months older than this")
     add("--dashboards", action="store_true", help="also refresh the live dashboards")
+    add("--grace-hours", type=_hours, default=READER_GRACE, help="keep replaced files this long")
 
     command("watchlist", watchlist, printed)
     add = command("dashboard", dashboard, printed)
@@ -254,6 +262,7 @@ def _parser() -> ArgumentParser:
     add = command("compact", compact)
     add("table")
     add("--months", **months)
+    add("--beside-ingest", action="store_true", help="leave the small files to a running ingest")
     add = command("expire", expire, timed)
     add("--days", type=int, default=RETENTION_DAYS)
     add = command("relayout", relayout)
@@ -272,7 +281,7 @@ def _parser() -> ArgumentParser:
     add = command("drop", drop)
     add("table")
     add = command("leftovers", leftovers)
-    add("--hours", type=float, default=24, help="only those at least this old (default 24)")
+    add("--hours", type=_hours, default="24", help="only those at least this old (default 24)")
     return parser
 
 

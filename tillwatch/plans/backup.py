@@ -15,7 +15,8 @@ from tillwatch.sources.versions import Batch, Version
 def snapshot_tables(store: Store, backups: str, name: str) -> Store:
     """Copy all tables, as of one moment, to the new backup ``name`` in the folder ``backups``.
 
-    Ingestion may go on meanwhile. The backup appears only when all its row counts are checked.
+    The backup appears only when all its row counts are checked. Ingestion may go on meanwhile, if
+    it keeps replaced files for longer than the backup takes.
     """
     backup = Store(store.spark, f"{backups}/{name}")
     if store.folder.contains(backup.folder):

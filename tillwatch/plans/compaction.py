@@ -37,6 +37,10 @@ class Part(NamedTuple):
     files: int
     size: int
 
+    def is_small(self, small_bytes: int) -> bool:
+        """Whether its files hold less than ``small_bytes`` on average."""
+        return self.size < small_bytes * self.files
+
 
 Partitions = dict[date, list[Part]]
 
@@ -46,17 +50,23 @@ def compact_table(
     table: Table | str,
     months: Collection[date] | None = None,
     file_bytes: int = FILE_BYTES,
+    skip_below: int = 0,
 ) -> list[date]:
     """Rewrite ``months`` of a table, all by default, into few files and one row per rollup key.
 
     Partitions unchanged since their last compaction are skipped. Returns those rewritten.
+    Beside a running stream set ``skip_below`` to ``SMALL_FILE_BYTES``: the stream keeps folding
+    the smaller files itself, and whichever of two rewrites of a file ends later must fail.
     """
     with store.change(COMPACT) as change:
-        partitions = _measure(store, change.base.folders(table, months=months))
+        partitions = {
+            start: [part for part in parts if not part.is_small(skip_below)]
+            for start, parts in _measure(store, change.base.folders(table, months=months)).items()
+        }
         due = {
             start: parts
             for start, parts in partitions.items()
-            if len(parts) > 1 or f"/write={COMPACT}-" not in parts[0].folder
+            if len(parts) > 1 or any(f"/write={COMPACT}-" not in part.folder for part in parts)
         }
         _fold(change, table, due, file_bytes)
     return sorted(due)
@@ -73,7 +83,7 @@ def compact_small_files(
 
     def fold_small(change: Change, table: Table) -> None:
         small = {
-            start: [part for part in parts if part.size < small_bytes * part.files]
+            start: [part for part in parts if part.is_small(small_bytes)]
             for start, parts in _measure(store, change.base.folders(table)).items()
         }
         _fold(change, table, {start: parts for start, parts in small.items() if len(parts) > 1})

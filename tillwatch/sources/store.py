@@ -32,8 +32,11 @@ logger = logging.getLogger(__name__)
 
 VERSIONS = "_versions"
 
-# How long replaced files stay on disk for queries that started before the change.
-READER_GRACE = timedelta(minutes=15)
+# How long replaced data stays on disk for the queries and backups that started before the change.
+READER_GRACE = timedelta(hours=6)
+
+# A version file is read at the start of a query only, and each one kept slows the next listing.
+VERSION_GRACE = timedelta(minutes=15)
 
 
 class Change:
@@ -187,8 +190,10 @@ class Store:
         Files of earlier runs are never deleted; ``leftovers`` lists them.
         """
         with self._publishing:
-            deadline = time.monotonic() - grace.total_seconds()
-            for path in [path for path, since in self._superseded_at.items() if since <= deadline]:
+            for path, since in list(self._superseded_at.items()):
+                wait = min(grace, VERSION_GRACE) if path.startswith(VERSIONS) else grace
+                if time.monotonic() - since < wait.total_seconds():
+                    continue
                 del self._superseded_at[path]
                 parent = path.rpartition("/")[0]
                 if self.folder.remove_own(path) and not self.folder.names(parent):
