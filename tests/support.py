@@ -82,11 +82,14 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def _with_times(rows, convert):
+    return [tuple(convert(v) if isinstance(v, datetime) else v for v in row) for row in rows]
+
+
 def rows_of(result, *columns):
     """Collect rows as tuples, with instants in UTC."""
     rows = (result.select(*columns) if columns else result).collect()
-    in_utc = lambda value: value.astimezone(timezone.utc) if isinstance(value, datetime) else value
-    return [tuple(map(in_utc, row)) for row in rows]
+    return _with_times(rows, lambda local: local.astimezone(timezone.utc))
 
 
 def bag(result, *columns):
@@ -158,8 +161,8 @@ def ask_duckdb(data_dir, sql):
         for name in INPUT_SCHEMAS:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         answer = connection.sql(sql)
-        in_utc = lambda v: v.replace(tzinfo=timezone.utc) if isinstance(v, datetime) else v
-        return answer.columns, [tuple(map(in_utc, row)) for row in answer.fetchall()]
+        rows = _with_times(answer.fetchall(), lambda naive: naive.replace(tzinfo=timezone.utc))
+        return answer.columns, rows
 
 
 def _agree(column, found, expected):

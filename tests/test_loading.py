@@ -94,6 +94,13 @@ def test_a_backfill_that_loses_rows_publishes_nothing(filled, exports, monkeypat
     assert filled.version() == before
 
 
+def test_an_export_that_contradicts_itself_is_refused(spark, store):
+    rows = [export_row("A", industry="Books"), export_row("A", industry="Kites")]
+    with pytest.raises(CheckFailed, match="different rows for merchant 'A'"):
+        backfill.replace_merchants(store, frame(spark, schemas.MERCHANT_EXPORT, rows))
+    assert store.read(tables.MERCHANTS).count() == 0
+
+
 def test_a_reload_refuses_rows_outside_its_months(spark, filled):
     before, stray = filled.version(), frame(spark, schemas.DAILY_STATS, [subtotal("A", MAY)])
     with pytest.raises(Exception, match="outside the reloaded months"):

@@ -37,6 +37,10 @@ def deliver(store, *times, batch=None):
     append_events(store, frame(store.spark, schemas.EVENTS, rows * 2), batch)
 
 
+def contents(store):
+    return [sorted(rows_of(store.read(table))) for table in CORE_TABLES]
+
+
 def files(store, table):
     return data_files(f"{store.folder.path}/{table.name}")
 
@@ -166,7 +170,6 @@ def test_reports_measure_the_real_files(filled):
 
 def test_a_backup_outlives_changes_and_restores_rows_layout_and_progress(filled, tmp_path):
     compaction.relayout_table(filled, EVENTS, "day")
-    contents = lambda store: [sorted(rows_of(store.read(table))) for table in CORE_TABLES]
     expected = contents(filled)
     saved = backup.snapshot_tables(filled, tmp_path / "backups", "monday")
     apply_retention(filled, NOW, days=1)

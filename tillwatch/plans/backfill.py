@@ -25,11 +25,14 @@ HISTORY_MONTHS = tuple(month_range(date(2024, 7, 1), date(2026, 6, 1)))
 
 
 def _load_merchants(change: Change, export: DataFrame) -> None:
-    together(
+    """Write the dimension and its quarantine. Two versions of an id would double it in any join."""
+    written, _ = together(
         export.sparkSession,
         lambda: change.replace(MERCHANTS, conform.conform_merchants(export)),
         lambda: change.replace(REJECTED_MERCHANTS, conform.validate_merchants(export)),
     )
+    if twice := change.read_back(written).groupBy("merchant_id").count().where("count > 1").first():
+        raise CheckFailed(f"the export has different rows for merchant {twice.merchant_id!r}")
 
 
 def _load_months(change: Change, daily: DataFrame, months: Collection[date]) -> Edit:

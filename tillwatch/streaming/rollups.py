@@ -53,6 +53,7 @@ def stream_closed_minutes(
 
     A minute closes when an event more than ``lateness`` after its end has been seen, and events
     that come for it afterwards are dropped. The state is one row for each minute still open.
+    A fast clock closes minutes early, so ``lateness`` must also cover the senders' clock error.
     """
     watermarked = events.withWatermark("event_time", lateness)
     closed = minute_rollup(watermarked, by=[F.window("event_time", "1 minute")])
