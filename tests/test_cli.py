@@ -23,6 +23,12 @@ def test_a_mistyped_store_is_not_created(run, tmp_path):
     assert not (tmp_path / "store").exists()
 
 
+def test_months_in_the_wrong_order_are_refused(run, capsys):
+    with pytest.raises(SystemExit):
+        run("backfill", "history", "merchants", "--months", "2026-06..2024-07")
+    assert "2024-07 is before 2026-06" in capsys.readouterr().err
+
+
 def test_from_an_empty_folder_to_a_restored_backup(run, edge_dir, tmp_path):
     run("init")
     exports = (f"{edge_dir}/{name}.parquet" for name in ("history_transactions", "merchant_export"))

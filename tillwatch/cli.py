@@ -6,7 +6,7 @@ import logging
 import signal
 import sys
 import threading
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
@@ -130,6 +130,7 @@ def expire(store: Store, args: Namespace) -> None:
     """Remove the wholly expired months of the raw events and the minute rollup."""
     for table, months in apply_retention(store, instant(args.as_of), args.days).items():
         print(f"{table}: removed {_month_names(months)}")
+    print("their files take space until you delete what the leftovers command lists")
 
 
 def relayout(store: Store, args: Namespace) -> None:
@@ -199,7 +200,10 @@ def _hours(text: str) -> timedelta:
 
 def _months(text: str) -> list[date]:
     first, _, last = text.partition("..")
-    return month_range(*(date.fromisoformat(f"{month}-01") for month in (first, last or first)))
+    months = month_range(*(date.fromisoformat(f"{month}-01") for month in (first, last or first)))
+    if not months:
+        raise ArgumentTypeError(f"{last} is before {first}")
+    return months
 
 
 def _month_names(months: Sequence[date]) -> str:

@@ -73,12 +73,8 @@ def verify_platform(
         "detection": health.detection_summary(detections),
         "precision": health.check_watchlist_size(listed, max_watchlist),
     }
-    return side_by_side(
-        *(
-            check.withColumnRenamed("passed", name + VERDICT_SUFFIX)
-            for name, check in checks.items()
-        )
-    )
+    named = (row.withColumnRenamed("passed", name + VERDICT_SUFFIX) for name, row in checks.items())
+    return side_by_side(*named)
 
 
 def require_healthy(report: Row) -> None:
