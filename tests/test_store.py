@@ -136,6 +136,28 @@ def test_of_two_rewrites_of_the_same_rows_the_second_fails(spark, store):
     assert ids(store) == ["fast"]
 
 
+def test_a_change_is_applied_again_when_another_job_takes_its_version(store, monkeypatch):
+    create_text = store.folder.create_text
+
+    def overtaken_once(name, text):
+        monkeypatch.undo()
+        add(reopened(store), "quick")
+        return create_text(name, text)
+
+    monkeypatch.setattr(store.folder, "create_text", overtaken_once)
+    add(store, "slow")
+    assert ids(reopened(store)) == ["quick", "slow"]
+
+
+def test_a_store_may_lie_in_a_folder_with_an_odd_name(spark, tmp_path):
+    store = create_store(spark, tmp_path / "café at 100%" / "env=test")
+    with store.change("test") as change:
+        change.append(EVENTS, frame(spark, schemas.EVENTS, [event()]))
+    version = reopened(store).version()
+    assert rows_of(version.read(EVENTS, partition_as="start"), "start") == [(date(2027, 11, 1),)]
+    assert rows_of(version.files(EVENTS), "partition") == [(date(2027, 11, 1),)]
+
+
 def test_a_write_in_an_outdated_layout_fails(spark, store):
     events = frame(spark, schemas.EVENTS, [event()])
     with pytest.raises(ConflictError), store.change("test") as change:

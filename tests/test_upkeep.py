@@ -24,6 +24,7 @@ from tillwatch.plans import backup, compaction, inventory
 from tillwatch.plans.ingest import append_events
 from tillwatch.plans.repair import repair_rollup_drift
 from tillwatch.plans.retention import apply_retention
+from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.store import Store
 from tillwatch.sources.tables import CORE_TABLES, DAILY_STATS, EVENTS, MINUTE_STATS
 from tillwatch.sources.versions import Batch
@@ -113,6 +114,23 @@ def test_a_large_month_of_one_merchant_is_split_into_even_files(spark, store):
     assert rows == pytest.approx([15_000] * 4, rel=0.35)
 
 
+def test_partitions_that_exceed_a_file_are_rewritten_whole(spark, store, edge_dir):
+    events = Dataset(spark, edge_dir).events
+    for _ in range(2):
+        append_events(store, events)
+    twice = events.union(events)
+
+    compaction.compact_table(store, DAILY_STATS, file_bytes=2000)
+    assert bag(store.read(DAILY_STATS)) == bag(rollups.daily_rollup(twice))
+    assert len(store.read(DAILY_STATS, since=NOVEMBER).inputFiles()) > 1
+
+    compaction.relayout_table(store, EVENTS, "day", file_bytes=10_000)
+    rebuilt = store.version().read(EVENTS, partition_as="stored_day")
+    assert bag(rebuilt.drop("stored_day")) == bag(twice)
+    assert rebuilt.where("stored_day <> date(event_time)").isEmpty()
+    assert len(store.read(EVENTS, since=TODAY).inputFiles()) > 1
+
+
 def test_later_writes_and_retention_follow_a_new_layout(filled):
     before = bag(filled.read(EVENTS))
     compaction.relayout_table(filled, EVENTS, "day", sort_by=["transaction_id"])
