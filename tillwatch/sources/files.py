@@ -52,6 +52,14 @@ class Folder:
         finally:
             stream.close()
 
+    def write_bytes(self, relative: str, content: bytes) -> None:
+        """Write a small new file."""
+        stream = self._system.create(self._at(relative), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def fresh_name(self, prefix: str) -> str:
         """Return a unique relative path for the caller to create, and remember it as our own."""
         relative = f"{prefix}{uuid.uuid4().hex}"
@@ -61,11 +69,7 @@ class Folder:
     def create_text(self, relative: str, text: str) -> bool:
         """Make a small file appear whole or not at all. Return False if the name is taken."""
         draft = self.fresh_name(".draft-")
-        stream = self._system.create(self._at(draft), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self.write_bytes(draft, text.encode())
         target = self._at(relative)
         self._system.mkdirs(target.getParent())
         created = not self._system.exists(target) and self._system.rename(self._at(draft), target)
