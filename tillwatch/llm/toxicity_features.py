@@ -1,4 +1,8 @@
-"""The dense features by which toxic text is recognised, for a batch of whole texts at a time."""
+"""The dense features by which toxic text is recognised, for a batch of whole texts at a time.
+
+A hit is a word that a lexicon lists. Hits are measured as rates, never as counts, since any text
+has some if it is long enough.
+"""
 
 from __future__ import annotations
 
@@ -29,7 +33,9 @@ LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "!": "i", "$": "
 
 STEM_LETTERS = 5
 NEAR_WORDS = 5
-BURST_WORDS = 50
+
+# A burst is this many hits or more within so many words.
+BURST_HITS, BURST_WORDS = 4, 50
 
 FEATURES = (
     "log_words",
@@ -37,20 +43,18 @@ FEATURES = (
     "word_density",
     "stem_density",
     "hit_density",
-    "hits",
-    "distinct_hits",
-    "strongest_hit",
+    "distinct_hit_density",
     "weighted_density",
     "densest_burst",
     "second_person_rate",
-    "hits_near_second_person",
+    "addressed_hit_density",
     "second_person_closeness",
     "capital_rate",
     "shouted_word_rate",
     "punctuation_rate",
     "exclamation_rate",
     "obfuscation_rate",
-    "obfuscated_hits",
+    "obfuscated_hit_density",
 )
 
 
@@ -113,22 +117,20 @@ def describe(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
         "punctuation_rate": total(pc.count_substring_regex(spellings, r"[\pP\pS]")) / characters,
         "exclamation_rate": total(pc.count_substring(spellings, "!")) / size,
         "obfuscation_rate": total(disguised) / size,
-        "obfuscated_hits": total(disguised & hit),
-        **_placement(words, strength, addressing),
+        "obfuscated_hit_density": total(disguised & hit) / size,
+        **_placement(words, hit, addressing),
     }
     return np.column_stack([features[name] for name in FEATURES])
 
 
-def _placement(words: Words, strength: np.ndarray, addressing: np.ndarray) -> dict[str, np.ndarray]:
+def _placement(words: Words, hit: np.ndarray, addressing: np.ndarray) -> dict[str, np.ndarray]:
     """Features of the single hits: how varied, how crowded and how close to a "you" they are."""
     texts, owner = len(words.offsets) - 1, owners(words.offsets)
-    at = np.flatnonzero((strength > 0)[words.codes])
+    at = np.flatnonzero(hit[words.codes])
     text, code = owner[at], words.codes[at]
 
-    def most(per_hit: np.ndarray) -> np.ndarray:
-        maxima = np.zeros(texts)
-        np.maximum.at(maxima, text, per_hit)
-        return maxima
+    def rate(of_texts: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+        return np.bincount(of_texts, weights, texts) / np.maximum(np.diff(words.offsets), 1)
 
     addresses = np.concatenate(([-1], np.flatnonzero(addressing[words.codes]), [len(owner)]))
     following = np.searchsorted(addresses, at)
@@ -138,11 +140,11 @@ def _placement(words: Words, strength: np.ndarray, addressing: np.ndarray) -> di
         np.where(after < words.offsets[text + 1], after - at, np.inf),
     )
     burst_ends = np.minimum(at + BURST_WORDS, words.offsets[text + 1])
+    crowds, densest = np.searchsorted(at, burst_ends) - np.arange(len(at)), np.zeros(texts)
+    np.maximum.at(densest, text, crowds * (crowds >= BURST_HITS))
     return {
-        "hits": np.bincount(text, minlength=texts),
-        "distinct_hits": np.bincount(distinct(text << 32 | code) >> 32, minlength=texts),
-        "strongest_hit": most(strength[code]),
-        "densest_burst": most(np.searchsorted(at, burst_ends) - np.arange(len(at))),
-        "hits_near_second_person": np.bincount(text[distance <= NEAR_WORDS], minlength=texts),
-        "second_person_closeness": most(1 / np.maximum(distance, 1)),
+        "distinct_hit_density": rate(distinct(text << 32 | code) >> 32),
+        "densest_burst": densest / BURST_WORDS,
+        "addressed_hit_density": rate(text[distance <= NEAR_WORDS]),
+        "second_person_closeness": rate(text, 1 / np.maximum(distance, 1)),
     }
