@@ -86,7 +86,8 @@ class Symbols:
 class LanguageModel:
     """A fitted model. ``counts`` has ``word, count`` for each of the ``distinct`` training tokens.
 
-    ``masses`` is the sum of the smoothed counts of each symbol's words, and of one unknown word.
+    ``masses`` sums the smoothed counts of each symbol's words; a shared symbol has one more, for
+    a word that was never seen.
     """
 
     counts: DataFrame
