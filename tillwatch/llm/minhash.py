@@ -107,14 +107,7 @@ class MinHash:
             ones, others, matches = ones[alive], others[alive], matches[alive]
         return ones, others
 
-    def first_meeting(
-        self, band: int, signatures: np.ndarray, ones: np.ndarray, others: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Keep the pairs that agree in no band before ``band``, so that each is verified once."""
-        for start in range(0, band * self.rows_per_band, self.rows_per_band):
-            if not len(ones):
-                break
-            hashes = slice(start, start + self.rows_per_band)
-            differ = (signatures[ones, hashes] != signatures[others, hashes]).any(axis=1)
-            ones, others = ones[differ], others[differ]
-        return ones, others
+    def first_band(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """For pairs of signatures that agree in some band, the number of the first such band."""
+        agree = (ones == others).reshape(-1, self.bands, self.rows_per_band)
+        return agree.all(axis=2).argmax(axis=1)

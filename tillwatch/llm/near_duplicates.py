@@ -5,7 +5,9 @@ are candidates. Only connectivity is wanted, so candidates are settled in two sw
 
 1. Each node is compared with the most central node of each of its buckets. That joins up a group
    of near copies, however large, in linear work.
-2. In buckets that still span several components, all pairs across components are compared.
+2. In buckets that still span several components, all pairs across components are compared. The
+   buckets that one crowd fills in many bands are taken together, as a circle, so that its members
+   meet once and not once per band.
 
 Both sweeps work in tiles of bounded size. A tile first sees signatures only, and drops the pairs
 whose posterior similarity is too low. Only nodes that keep a partner are then sent their texts,
@@ -14,6 +16,7 @@ and a link needs the exact Jaccard similarity of the full sets. No bucket or par
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -48,7 +51,7 @@ def near_duplicates(
     smallest id that links lead to, and the row with that id is kept. A text with fewer words than
     a shingle is one shingle. A null or blank text links with nothing, nor does a row without an id;
     both are kept. Repeated rows each get the same answer. Different texts under one id are each
-    compared, and may join their components through it. An empty table gives an empty result.
+    judged on their own. An empty table gives an empty result.
     """
     return _judged(documents, minhash, tile_nodes).drop("text_hash")
 
@@ -77,8 +80,10 @@ def _judged(documents: DataFrame, minhash: MinHash, tile_nodes: int) -> DataFram
     nodes = numbered(sets, "node")
     components = _components(nodes, texts, minhash, tile_nodes)
 
-    named = nodes.selectExpr("digest", "doc_id AS component_id")
-    linked = sketches.where(linkable).join(relabelled(named, "component_id", components), "digest")
+    grouped = pinned(relabelled(nodes.select("digest", "doc_id", "node"), "node", components))
+    smallest = pinned(grouped.groupBy("node").agg(F.min("doc_id").alias("component_id")))
+    named = grouped.join(smallest, "node").select("digest", "component_id")
+    linked = sketches.where(linkable).join(named, "digest")
     alone = sketches.where(~linkable).withColumn("component_id", F.col("doc_id"))
     return linked.unionByName(alone).selectExpr(
         "doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept", "text_hash"
@@ -89,20 +94,19 @@ def _components(nodes: DataFrame, texts: DataFrame, minhash: MinHash, tile_nodes
     members = _shared_buckets(nodes, minhash)
     candidates = _with_texts(nodes.join(members, "node", "left_semi"), texts)
 
-    def links(seats: DataFrame) -> DataFrame:
+    def links(seats: DataFrame, screen: Callable[[MinHash, pa.RecordBatch], Columns]) -> DataFrame:
         signed = seats.join(candidates.select("node", "signature"), "node")
         schema = "tile long, node long, component long, partners array<long>"
-        plausible = map_groups(signed, ["tile"], partial(_screen, minhash), schema)
+        plausible = map_groups(signed, ["tile"], partial(screen, minhash), schema)
         whole = plausible.join(candidates.select("node", "text"), "node")
         return map_groups(whole, ["tile"], partial(_verify, minhash), "one long, other long")
 
-    central = F.max(F.struct("company", "node", "component")).alias("leader")
-    led = members.join(pinned(members.groupBy("bucket").agg(central)), "bucket")
-    followers = pinned(led.where("node != leader.node"))
-    joined_up = connected_components(links(_seats_by_leader(followers, tile_nodes)))
+    followers = _followers(members, minhash, tile_nodes)
+    joined_up = connected_components(links(_seats_by_leader(followers, tile_nodes), _screen_star))
 
-    rest = pinned(relabelled(followers.drop("leader", "company"), "component", joined_up))
-    across = pinned(links(_seats_across_components(rest, tile_nodes)))
+    apart = followers.drop("leader").withColumn("component", F.col("node"))
+    rest = pinned(relabelled(apart, "component", joined_up))
+    across = pinned(links(_seats_across_components(rest, tile_nodes), _screen_blocks))
     return joined_up if across.isEmpty() else connected_components(joined_up.union(across))
 
 
@@ -114,7 +118,6 @@ def _shared_buckets(nodes: DataFrame, minhash: MinHash) -> DataFrame:
         f"xxhash64(band, substring(signature, band * {rows} + 1, {rows})) AS bucket",
         "band",
         "node",
-        "doc_id AS component",
         "load",
     )
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.sum("load").alias("total"))
@@ -124,6 +127,23 @@ def _shared_buckets(nodes: DataFrame, minhash: MinHash) -> DataFrame:
     return pinned(met.withColumn("company", company).drop("total"))
 
 
+def _followers(members: DataFrame, minhash: MinHash, tile_nodes: int) -> DataFrame:
+    """Give each bucket a leader and a circle, and list the other nodes once for each circle.
+
+    A leader's buckets form one circle if they fit a tile, or overlap so much that their union has
+    fewer pairs than they have apart. Otherwise, as around boilerplate, each bucket is a circle.
+    """
+    buckets = members.groupBy("bucket").agg(
+        F.max(F.struct("company", "node")).alias("leader"),
+        (F.avg("company") / F.sum("load")).alias("overlap"),
+    )
+    merged = f"leader.company <= {tile_nodes} OR overlap * overlap >= {minhash.bands}"
+    circle = f"if({merged}, xxhash64(leader.node), bucket) AS circle"
+    led = members.join(pinned(buckets.selectExpr("bucket", "leader", circle)), "bucket")
+    once = led.where("node != leader.node").groupBy("circle", "leader", "node", "load")
+    return pinned(once.agg(F.collect_list("band").alias("bands")))
+
+
 def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """Pin ``node, signature, text``, leaving the texts of all other documents where they are."""
     key = ["doc_id", "text_hash"]
@@ -136,30 +156,30 @@ def _seats_by_leader(followers: DataFrame, tile_nodes: int) -> DataFrame:
     """Deal each leader's followers into tiles, and seat the leader opposite them in each."""
     share = F.pmod(F.xxhash64("node"), F.ceil(F.col("leader.company") / tile_nodes))
     tiled = followers.withColumn("tile", F.xxhash64("leader.node", share))
-    both = "stack(2, node, component, 1, leader.node, leader.component, -1)"
-    return tiled.selectExpr("tile", "0 AS band", f"{both} AS (node, component, side)").distinct()
+    seats = tiled.selectExpr("tile", "stack(2, node, 1, leader.node, -1) AS (node, side)")
+    return seats.distinct().withColumn("component", F.col("node"))
 
 
 def _seats_across_components(members: DataFrame, tile_nodes: int) -> DataFrame:
-    """Cut buckets of several components into blocks, and give each pair of blocks a tile.
+    """Cut circles of several components into blocks, and give each pair of blocks a tile.
 
     The largest component has blocks of its own, which need not meet each other. ``side`` is -1 or
     1 in a tile of two blocks, and 0 where a block meets itself.
     """
-    loads = members.groupBy("bucket", "component").agg(F.sum("load").alias("load"))
-    buckets = loads.groupBy("bucket").agg(
+    loads = members.groupBy("circle", "component").agg(F.sum("load").alias("load"))
+    circles = loads.groupBy("circle").agg(
         F.max_by("component", "load").alias("largest"),
         F.ceil(F.max("load") / tile_nodes).alias("inner"),
         F.ceil((F.sum("load") - F.max("load")) / tile_nodes).alias("outer"),
     )
-    blocks = members.join(pinned(buckets.where("outer > 0")), "bucket").selectExpr(
+    blocks = members.join(pinned(circles.where("outer > 0")), "circle").selectExpr(
         "*",
         "if(component = largest, outer + pmod(hash(node), inner), pmod(hash(node), outer)) AS own",
         "explode(sequence(0, outer - 1 + if(component = largest, 0, inner))) AS opposite",
     )
     return blocks.selectExpr(
-        "xxhash64(bucket, least(own, opposite), greatest(own, opposite)) AS tile",
-        "band",
+        "xxhash64(circle, least(own, opposite), greatest(own, opposite)) AS tile",
+        "bands",
         "node",
         "component",
         "int(sign(own - opposite)) AS side",
@@ -180,17 +200,35 @@ def _sketch(minhash: MinHash, batch: pa.RecordBatch) -> Columns:
     }
 
 
-def _screen(minhash: MinHash, tile: pa.RecordBatch) -> Columns:
-    """Keep the nodes that are in a plausible pair; one of the two lists the other as a partner."""
+def _screen_star(minhash: MinHash, tile: pa.RecordBatch) -> Columns:
+    """Test a leader against its followers."""
+    return _with_partners(tile, *minhash.plausible(_signatures(tile), *np.nonzero(_facing(tile))))
+
+
+def _screen_blocks(minhash: MinHash, tile: pa.RecordBatch) -> Columns:
+    """Test the pairs that share a bucket, keeping each in the circle of its first band only."""
+    present = np.zeros((len(tile), minhash.bands), np.float32)
+    present[tile["bands"].value_parent_indices(), tile["bands"].flatten()] = 1
+    signatures, candidates = _signatures(tile), _facing(tile) & (present @ present.T > 0)
+    ones, others = minhash.plausible(signatures, *np.nonzero(candidates))
+    here = present[ones, minhash.first_band(signatures[ones], signatures[others])] > 0
+    return _with_partners(tile, ones[here], others[here])
+
+
+def _signatures(tile: pa.RecordBatch) -> np.ndarray:
+    return bytes_of(tile["signature"])[0].reshape(len(tile), -1)
+
+
+def _facing(tile: pa.RecordBatch) -> np.ndarray:
+    """Which rows meet which, once for each pair and never within a component."""
     side, component = column(tile, "side"), column(tile, "component")
-    signatures = bytes_of(tile["signature"])[0].reshape(len(tile), -1)
     if side.any():
-        meet = (side[:, None] < side) & (component[:, None] != component)
-    else:
-        meet = component[:, None] < component
-    pairs = minhash.plausible(signatures, *np.nonzero(meet))
-    ones, others = minhash.first_meeting(tile["band"][0].as_py(), signatures, *pairs)
+        return (side[:, None] < side) & (component[:, None] != component)
+    return component[:, None] < component
+
 
+def _with_partners(tile: pa.RecordBatch, ones: np.ndarray, others: np.ndarray) -> Columns:
+    """Keep the nodes that are in a pair; the first of the two lists the other as a partner."""
     staying = distinct(np.concatenate((ones, others)))
     offsets = offsets_of(np.bincount(ones, minlength=len(tile))[staying])
     partners = pa.ListArray.from_arrays(offsets.astype(np.int32), tile["node"].take(others))
