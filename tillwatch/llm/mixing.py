@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -83,10 +84,13 @@ def plan_mixture(
 
 
 def mix_sources(documents: DataFrame, mixture: Mixture) -> DataFrame:
-    """Each row, with all its columns unchanged, as many times as ``plan_mixture`` takes it."""
+    """Each row, with all its columns unchanged, as many times as ``plan_mixture`` takes it.
+
+    The copies of a row lie in different partitions, so that they are not trained on side by side.
+    """
     planned = _planned(documents, mixture, documents.columns, BLOCK_DOCUMENTS)
-    repeated = planned.withColumn("copy", F.explode(F.array_repeat(F.lit(0), "copies")))
-    return repeated.select(*unstowed(documents.columns))
+    epochs = (planned.where(F.col("copies") > taken) for taken in range(mixture.max_copies))
+    return reduce(DataFrame.union, epochs).select(*unstowed(documents.columns))
 
 
 def _planned(
@@ -174,7 +178,7 @@ def _solve_tilts(
 
 
 def _round_block(block: pa.RecordBatch) -> Columns:
-    block = block.sort_by([("size", "descending"), ("draw", "ascending")])
+    block = block.sort_by([("size", "descending"), ("draw", "ascending"), ("row", "ascending")])
     rates = column(block, "rate")
     copies = round_rates(rates, column(block, "size"))
     return {"row": block["row"], "rate": rates, "copies": copies}
