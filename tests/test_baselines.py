@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests.support import TODAY, ago, frame, merchant, rows_of, subtotal, traffic
+from tillwatch.functions import beta_binomial
 from tillwatch.functions.beta_binomial import MEAN_RANGE, STRENGTH_RANGE
 from tillwatch.operators.baselines import burst_free_baselines, fit_decline_priors
 from tillwatch.queries import detection
@@ -75,3 +76,14 @@ def test_fitted_rates_predict_better_than_raw_ones(spark):
     fitted = np.array([row.fitted_rate for row in known])
     assert np.mean((fitted - true_rates) ** 2) < np.mean((failed / txns - true_rates) ** 2) / 4
     assert newcomer.fitted_rate == 0.25
+
+
+def test_large_counts_reach_the_fit_unrounded(spark, monkeypatch):
+    def count_values(histograms):
+        values = histograms.value[histograms.measure == "txns"]
+        return histograms[["industry"]].head(1).assign(prior_mean=0.0, prior_strength=len(values))
+
+    monkeypatch.setattr(beta_binomial, "fit_industry", count_values)
+    merchants = frame(spark, MERCHANTS, [merchant(f"{n}") for n in range(50)])
+    daily = frame(spark, DAILY_STATS, [subtotal(f"{n}", TODAY, 10**9 + n) for n in range(50)])
+    assert fit_decline_priors(merchants, daily).first().prior_strength == 50

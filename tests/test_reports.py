@@ -99,3 +99,7 @@ def test_delay_percentiles_hold_for_a_large_group(spark):
     with as_on_a_cluster(spark):
         (row,) = arrival_delay_percentiles(feed).collect()
     assert (row.p50_seconds, row.p99_seconds) == pytest.approx((100, 198), abs=0.2)
+
+
+def test_a_chart_without_a_limit_returns_every_row(spark):
+    assert metric_query(spark.range(10_050), Chart(columns=["id"])).count() == 10_050

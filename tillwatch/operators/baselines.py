@@ -10,9 +10,9 @@ from tillwatch.functions import beta_binomial
 from tillwatch.functions.clock import MINUTE, floor_time
 from tillwatch.functions.measures import failure_count, row_count
 from tillwatch.operators.anomalies import VARIANCE_FLOOR, Detector
+from tillwatch.session import pinned
 
-# Counts share a histogram bin if these leading bits agree: exact to 1,023, then within 0.2%.
-HISTOGRAM_BITS = 10
+MAX_BROADCAST_INDUSTRIES = 100_000
 
 # Ship the fit with the task, so that executors need numpy and pandas but not this package.
 cloudpickle.register_pickle_by_value(beta_binomial)
@@ -78,12 +78,14 @@ def fit_decline_priors(merchants: DataFrame, daily: DataFrame) -> DataFrame:
 
     An industry's rates are taken to follow a beta distribution with mean ``prior_mean`` that is
     worth ``prior_strength`` payments. Its likelihood depends on the merchants only through three
-    histograms of a few thousand bins at most, so only those reach the task that fits it.
+    exact histograms, so only those reach the task that fits it. ``k`` different counts take some
+    ``k * k / 2`` payments, so these grow with the square root of an industry's traffic at most.
     """
     lifetime = daily.groupBy("merchant_id").agg(
         F.sum("txn_count").alias("txns"), F.sum("failed_count").alias("failed")
     )
-    book = merchants.join(lifetime, "merchant_id", "left").fillna(0, ["txns", "failed"])
+    profiles = merchants.select("merchant_id", "industry", "decline_rate")
+    book = pinned(profiles.join(lifetime, "merchant_id", "left").fillna(0, ["txns", "failed"]))
     values = book.selectExpr(
         "industry",
         "double(txns) AS txns",
@@ -91,14 +93,15 @@ def fit_decline_priors(merchants: DataFrame, daily: DataFrame) -> DataFrame:
         "double(txns - failed) AS succeeded",
         "double(decline_rate) AS configured",
     ).unpivot("industry", None, "measure", "value")
-    spare_bits = f"int(greatest(floor(log2(value)) + 1 - {HISTOGRAM_BITS}, 0))"
-    count_bin = f"shiftleft(shiftright(bigint(value), {spare_bits}), {spare_bits})"
     histograms = values.groupBy(
-        "industry", "measure", F.expr(f"if(measure = 'configured', 0, {count_bin}) AS bin")
+        "industry", "measure", F.expr("if(measure = 'configured', 0, value) AS bin")
     ).agg(F.avg("value").alias("value"), row_count().alias("merchants"))
-    priors = histograms.groupBy("industry").applyInPandas(
+    fitted = histograms.groupBy("industry").applyInPandas(
         beta_binomial.fit_industry, "industry string, prior_mean double, prior_strength double"
     )
+    priors = pinned(fitted)
+    if priors.count() <= MAX_BROADCAST_INDUSTRIES:
+        priors = F.broadcast(priors)
     return book.join(priors, "industry").selectExpr(
         "merchant_id",
         "industry",

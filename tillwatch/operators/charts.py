@@ -24,7 +24,7 @@ class Chart:
 
     ``metrics`` maps names to SQL aggregates, and all SQL conditions in ``where`` must hold.
     ``axis`` is a date or timestamp column, cut to the UTC ``grain``. ``order_by`` names output
-    columns, with a leading minus for descending. A ``limit`` of None returns every row.
+    columns, with a leading minus for descending. Without a ``limit`` every row is returned.
     """
 
     metrics: Mapping[str, str] = field(default_factory=dict)
@@ -34,7 +34,7 @@ class Chart:
     group_by: Sequence[str] = ()
     where: Sequence[str] = ()
     order_by: Sequence[str] = ()
-    limit: int | None = 10_000
+    limit: int | None = None
 
     def __post_init__(self) -> None:
         if bool(self.metrics) == bool(self.columns):
