@@ -31,7 +31,7 @@ def side_by_side(*frames: DataFrame) -> DataFrame:
 def in_order(report: DataFrame, *order: Column | str) -> DataFrame:
     """Sort an aggregate that has one row per time bucket or segment, however large its input.
 
-    ``orderBy`` would first run the last stage an extra time, to sample range boundaries that so
-    few rows do not need. The aggregation itself stays parallel.
+    All tasks still total their own rows, and one then merges and sorts those few subtotals.
+    ``orderBy`` would add a shuffle, and a job to sample range boundaries for it.
     """
-    return report.repartition(1).sortWithinPartitions(*order)
+    return report.coalesce(1).sortWithinPartitions(*order)

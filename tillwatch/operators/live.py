@@ -23,6 +23,9 @@ from tillwatch.operators.frames import in_order
 
 LIVE_HOURS = 3
 
+# How far back the newest event is looked for, step by step, before all history is read.
+LAG_SEARCH = (timedelta(minutes=5), timedelta(hours=6), timedelta(days=14))
+
 
 def _per_minute(minutes: DataFrame, as_of: datetime, span: timedelta, *metrics: str) -> DataFrame:
     recent = minutes.where(trailing("minute_start", as_of, span))
@@ -82,10 +85,16 @@ def minute_counts_from_events(
 
 
 def ingestion_lag(events: DataFrame, as_of: datetime) -> DataFrame:
-    """Seconds from the newest event that is not after ``as_of`` to ``as_of``; null without one."""
+    """Seconds from the newest event that is not after ``as_of`` to ``as_of``; null without one.
+
+    This looks for any event in ever longer spans, so on a healthy platform it reads five minutes.
+    """
     now = instant(as_of)
+    recent = (events.where(trailing("event_time", now, span)) for span in LAG_SEARCH)
+    everything = events.where(F.col("event_time") <= now)
+    latest = next((rows for rows in recent if not rows.isEmpty()), everything)
     lag = int(now.timestamp()) - F.unix_seconds(F.max("event_time"))
-    return events.where(F.col("event_time") <= now).agg(lag.alias("lag_seconds"))
+    return latest.agg(lag.alias("lag_seconds"))
 
 
 def top_merchants_24h(
