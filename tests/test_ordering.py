@@ -49,7 +49,7 @@ def test_tiles_are_even_and_larger_first(spark, size, tiles):
 def test_boundaries_give_the_same_tiles_in_groups_of_any_size(spark):
     groups = [half_tied(size) for size in (*range(1, 17), 503)]
     rows = frame(spark, ROWS, [row for group in groups for row in group])
-    tiled = ordering.tiles_from_boundaries(rows, rows, ORDERS, 5, by=["size"])
+    tiled = ordering.tiles_from_boundaries(rows, ORDERS, 5, by=["size"])
     assert sorted(rows_of(tiled)) == [row for group in groups for row in expected_tiles(group)]
 
 

@@ -1,6 +1,5 @@
 """Segments: the rule table, the measures, and the approximate and the learnt groupings."""
 
-import math
 from datetime import date
 from itertools import product
 
@@ -64,14 +63,15 @@ def test_neither_row_order_nor_partitioning_matters(spark, edge_dir):
         assert bag(shuffled) == expected
 
 
-def test_a_book_within_the_sample_is_segmented_exactly(spark, data_dir):
+def test_both_ways_of_finding_boundaries_agree(spark, data_dir):
     exact = queries.merchant_segments(spark, data_dir)
     approximate = queries.approx_merchant_segments(spark, data_dir)
     assert approximate.dtypes == exact.dtypes
     assert bag(approximate) == bag(exact)
 
 
-def test_sampled_boundaries_are_within_a_hundredth_of_the_book_even_inside_a_tie(spark):
+@pytest.mark.parametrize("segment", [segments.merchant_segments, segments.approx_merchant_segments])
+def test_a_large_book_is_scored_exactly_even_inside_a_tie(spark, segment):
     size = 130_000
     ids = spark.range(size).selectExpr("id", "concat('M', id) AS merchant_id")
     merchants = ids.selectExpr("merchant_id", "'' AS industry", "DATE '2024-01-01' AS signup_date")
@@ -82,13 +82,10 @@ def test_sampled_boundaries_are_within_a_hundredth_of_the_book_even_inside_a_tie
         "0L AS failed_count",
         "CAST(id % 1009 AS decimal(38,2)) AS success_amount",
     )
-    rows = list(segments.approx_merchant_segments(merchants, daily).toPandas().itertuples())
-    slack = math.ceil(size / 100)
-    assert size == len(rows) > segments.BOUNDARY_SAMPLE
+    rows = list(segment(merchants, daily).toArrow().to_pandas().itertuples())
+    expected = [place * 5 // size + 1 for place in range(size)]
     for score, order in ORDERS.items():
-        for place, row in enumerate(sorted(rows, key=order)):
-            lowest, highest = ((place + shift) * 5 // size + 1 for shift in (-slack, slack))
-            assert lowest <= getattr(row, score) <= highest
+        assert [getattr(row, score) for row in sorted(rows, key=order)] == expected
 
 
 def assert_sound_clusters(result):

@@ -49,7 +49,7 @@ def monthly_rfm_base(merchants: DataFrame, daily: DataFrame) -> DataFrame:
 def segment_migration(merchants: DataFrame, daily: DataFrame) -> DataFrame:
     """Count the merchants per month by their segment in the month before and in this one."""
     base = pinned(monthly_rfm_base(merchants, daily))
-    scores = tiles_from_boundaries(base, base, SCORE_ORDERS, SCORE_LEVELS, by=["month_start"])
+    scores = tiles_from_boundaries(base, SCORE_ORDERS, SCORE_LEVELS, by=["month_start"])
     history = Window.partitionBy("merchant_id").orderBy("month_start")
     moves = with_segment(scores).select(
         "month_start",

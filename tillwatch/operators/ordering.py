@@ -49,20 +49,59 @@ def _each_order(orders: Orders) -> str:
     return f"posexplode(array({', '.join(orders.values())})) AS (_order, _key)"
 
 
-def with_tiles(rows: DataFrame, orders: Orders, tiles: int) -> DataFrame:
-    """Add one exact ``ntile`` column for each of ``orders``, from a single distributed sort.
+def _starts_a_tile(first: str, last: str, tiles: int) -> str:
+    """SQL for whether a tile other than the first begins at a place from ``first`` to ``last``."""
+    return f"{_tile(f'greatest({first} - 1, 0)', tiles)} < {_tile(last, tiles)}"
 
-    One copy of the rows for each order is sorted end to end, then each row's copies are rejoined.
-    """
-    copies = rows.selectExpr("*", _each_order(orders))
-    ranked = with_position(copies, ["_order", "_key"], "_position")
-    sizes = rows.selectExpr("count(*) AS _size").selectExpr(
-        "_size", f"explode(sequence(0, {len(orders) - 1})) AS _order"
+
+def _collected(orders: Orders) -> str:
+    """SQL that gathers the keys at which tiles begin, as one array for each order."""
+    arrays = (
+        f"collect_list(_key) FILTER (WHERE _order = {i}) AS {name}" for i, name in enumerate(orders)
     )
-    tile = _tile("_position % _size", tiles)
-    picks = (f"max(if(_order = {index}, {tile}, 0)) AS {name}" for index, name in enumerate(orders))
-    sized = ranked.join(F.broadcast(sizes), "_order")
-    return sized.groupBy(*rows.columns).agg(*map(F.expr, picks))
+    return f"struct({', '.join(arrays)}) AS _boundaries"
+
+
+def _scores(orders: Orders, tiles: int) -> list[str]:
+    """SQL for a row's tile in each order: one more than the boundaries that it has reached."""
+
+    def reached(name: str, number: int) -> str:
+        return f" + if({orders[name]} >= get(_boundaries.{name}, {number}), 1, 0)"
+
+    return [f"1L{''.join(reached(name, n) for n in range(tiles - 1))} AS {name}" for name in orders]
+
+
+def tiles_sql(rows: str, orders: Orders, tiles: int) -> str:
+    """A statement that adds one exact ``ntile`` column for each of ``orders`` to a named table.
+
+    Only the keys are sorted, by ranges of the whole key, so that a large tie is split as well. The
+    sizes of the ranges, one row for each, tell which keys begin a tile. The rows themselves stay
+    where they are and are compared with those few. Spark computes ``_sorted`` once for both of its
+    readers, as it does any common table expression that is not deterministic.
+    """
+    boundaries = f"""
+        WITH _sorted AS (
+            SELECT *, spark_partition_id() AS _range, monotonically_increasing_id() AS _id
+            FROM (SELECT {_each_order(orders)} FROM {rows} ORDER BY _order, _key)),
+        _ranges AS (
+            SELECT /*+ COALESCE(1) */ _order, _range, min(_id) AS _first, count(*) AS _rows
+            FROM _sorted GROUP BY _order, _range),
+        _placed AS (
+            SELECT _order, _range, sum(_rows) OVER (PARTITION BY _order) AS _size,
+                   sum(_rows) OVER (PARTITION BY _order ORDER BY _range) - _rows - _first AS _shift
+            FROM _ranges)
+        SELECT /*+ BROADCAST(_placed) */ {_collected(orders)}
+        FROM _sorted JOIN _placed USING (_order, _range)
+        WHERE {_starts_a_tile("_id + _shift", "_id + _shift", tiles)}"""
+    return f"""
+        SELECT * EXCEPT (_boundaries), {", ".join(_scores(orders, tiles))}
+        FROM (SELECT *, ({boundaries}) AS _boundaries FROM {rows})"""
+
+
+def with_tiles(rows: DataFrame, orders: Orders, tiles: int) -> DataFrame:
+    """Add one exact ``ntile`` column for each of ``orders``, lazily; see ``tiles_sql``."""
+    # Spark registers and drops a view of the argument, which would uncache the caller's own frame.
+    return rows.sparkSession.sql(tiles_sql("{rows}", orders, tiles), rows=rows.select("*"))
 
 
 def _tile_boundaries(
@@ -84,42 +123,29 @@ def _tile_boundaries(
         f"sum(_rows) OVER ({ranking} ORDER BY _cell) - _rows AS _first",
     )
 
-    def starts_a_tile(first: str, last: str) -> str:
-        return f"{_tile(f'greatest({first} - 1, 0)', tiles)} < {_tile(last, tiles)}"
-
     # At most ``tiles - 1`` cells for each order and group. ``_shift`` turns a position among the
     # rows of these cells back into a place among all rows of the group.
-    cut = placed.where(starts_a_tile("_first", "_first + _rows - 1")).selectExpr(
+    cut = placed.where(_starts_a_tile("_first", "_first + _rows - 1", tiles)).selectExpr(
         *cell, "_size", f"_first + _rows - sum(_rows) OVER (ORDER BY {', '.join(cell)}) AS _shift"
     )
     ranked = with_position(keys.join(F.broadcast(cut), cell), [*by, "_order", "_key"], "_position")
-    firsts = ranked.where(starts_a_tile("_position + _shift", "_position + _shift"))
-    arrays = (
-        f"collect_list(_key) FILTER (WHERE _order = {i}) AS {name}" for i, name in enumerate(orders)
-    )
-    return firsts.groupBy(*by).agg(F.struct(*map(F.expr, arrays)).alias("boundaries"))
+    firsts = ranked.where(_starts_a_tile("_position + _shift", "_position + _shift", tiles))
+    return firsts.groupBy(*by).agg(F.expr(_collected(orders)))
 
 
 def tiles_from_boundaries(
-    rows: DataFrame, yardstick: DataFrame, orders: Orders, tiles: int, by: Sequence[str] = ()
+    rows: DataFrame, orders: Orders, tiles: int, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Place ``rows``, without shuffling them, in the exact tiles of ``yardstick``.
+    """Add the exact tiles to ``rows``, which are read three times and should be pinned.
 
-    That is either ``rows`` itself or a sample of it. What is broadcast is one row per group.
+    What is broadcast is one row per group.
     """
-    boundaries = pinned(_tile_boundaries(yardstick, orders, tiles, by))
+    boundaries = pinned(_tile_boundaries(rows, orders, tiles, by))
     if by:
         bounded = rows.join(F.broadcast(boundaries), list(by), "left")
     else:
-        bounded = rows.withColumn("boundaries", boundaries.scalar())
-
-    def tile(name: str) -> str:
-        passed = (
-            f"if({orders[name]} >= get(boundaries.{name}, {i}), 1, 0)" for i in range(tiles - 1)
-        )
-        return f"{' + '.join(['1L', *passed])} AS {name}"
-
-    return bounded.selectExpr(*rows.columns, *map(tile, orders))
+        bounded = rows.withColumn("_boundaries", boundaries.scalar())
+    return bounded.selectExpr(*rows.columns, *_scores(orders, tiles))
 
 
 def with_running_total(

@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import ratio, row_count
 from tillwatch.operators.frames import in_order
-from tillwatch.operators.joins import salted_join
-from tillwatch.operators.ordering import tiles_from_boundaries, with_running_total, with_tiles
+from tillwatch.operators.ordering import (
+    tiles_from_boundaries,
+    tiles_sql,
+    with_running_total,
+    with_tiles,
+)
 from tillwatch.session import pinned
 
 SCORE_LEVELS = 5
@@ -28,8 +32,23 @@ SEGMENT_RULES = (
 )
 OTHER_SEGMENT = "Needs Attention"
 
-# A boundary from a sample of this size is off by 1% of the book with a chance below 1e-9.
-BOUNDARY_SAMPLE = 100_000
+FM_SCORE = "(f_score + m_score) / 2 AS fm_score"
+SEGMENT = "CASE {} ELSE '{}' END AS segment".format(
+    " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in SEGMENT_RULES), OTHER_SEGMENT
+)
+
+LIFETIME = (
+    "max(txn_day) FILTER (WHERE txn_count > failed_count) AS last_success_day",
+    "sum(txn_count - failed_count) AS frequency",
+    "sum(success_amount) AS monetary",
+)
+
+# Seen from the day after ``latest_day``. A merchant without a success has waited since its signup.
+MEASURES = (
+    "datediff(latest_day, coalesce(last_success_day, signup_date)) + 1L AS recency_days",
+    "coalesce(frequency, 0) AS frequency",
+    "CAST(coalesce(monetary, 0) AS decimal(38,2)) AS monetary",
+)
 
 
 def _magnitude(value: str) -> str:
@@ -53,24 +72,12 @@ SCORE_ORDERS = {
 
 def merchant_lifetime(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Total each merchant's successful payments and find the last day that had one."""
-    return daily.groupBy("merchant_id", *by).agg(
-        F.expr("max(txn_day) FILTER (WHERE txn_count > failed_count) AS last_success_day"),
-        F.expr("sum(txn_count - failed_count) AS frequency"),
-        F.expr("sum(success_amount) AS monetary"),
-    )
+    return daily.groupBy("merchant_id", *by).agg(*map(F.expr, LIFETIME))
 
 
 def rfm_measures(book: DataFrame, *keep: str) -> DataFrame:
-    """Turn lifetime totals into the three measures, seen from the day after ``latest_day``.
-
-    A merchant that never succeeded has been waiting since it signed up.
-    """
-    return book.selectExpr(
-        *keep,
-        "datediff(latest_day, coalesce(last_success_day, signup_date)) + 1L AS recency_days",
-        "coalesce(frequency, 0) AS frequency",
-        "CAST(coalesce(monetary, 0) AS decimal(38,2)) AS monetary",
-    )
+    """Turn lifetime totals, ``signup_date`` and ``latest_day`` into the three measures."""
+    return book.selectExpr(*keep, *MEASURES)
 
 
 def _latest_day(daily: DataFrame) -> Column:
@@ -94,9 +101,7 @@ def rfm_scores(base: DataFrame, buckets: int = SCORE_LEVELS) -> DataFrame:
 
 def with_segment(scores: DataFrame) -> DataFrame:
     """Add ``fm_score``, the mean of the frequency and monetary scores, and the ``segment``."""
-    cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in SEGMENT_RULES)
-    blended = scores.selectExpr("*", "(f_score + m_score) / 2 AS fm_score")
-    return blended.selectExpr("*", f"CASE {cases} ELSE '{OTHER_SEGMENT}' END AS segment")
+    return scores.selectExpr("*", FM_SCORE).selectExpr("*", SEGMENT)
 
 
 def merchant_segments(merchants: DataFrame, daily: DataFrame) -> DataFrame:
@@ -108,22 +113,35 @@ def merchant_segments(merchants: DataFrame, daily: DataFrame) -> DataFrame:
     return with_segment(scores.withColumn("recency_days", recency))
 
 
-def approx_merchant_segments(
-    merchants: DataFrame, daily: DataFrame, sample_size: int = BOUNDARY_SAMPLE
-) -> DataFrame:
-    """Segment every merchant against score boundaries taken from a sample, sorting only that.
+def segments_sql(merchants: str, daily: str) -> str:
+    """``merchant_segments`` as a statement over two named tables, for a view."""
+    return f"""
+        WITH lifetime AS (SELECT merchant_id, {", ".join(LIFETIME)} FROM {daily} GROUP BY 1),
+        book AS (
+            SELECT *, (SELECT max(txn_day) FROM {daily}) AS latest_day
+            FROM {merchants} LEFT JOIN lifetime USING (merchant_id)),
+        base AS (SELECT merchant_id, industry, {", ".join(MEASURES)} FROM book),
+        scores AS ({tiles_sql("base", SCORE_ORDERS, SCORE_LEVELS)})
+        SELECT *, {SEGMENT} FROM (SELECT *, {FM_SCORE} FROM scores)"""
+
 
-    Boundaries are whole sort keys, so they also cut through large ties. The sample is chosen by a
-    hash of the id, which makes the result repeatable, and exact for a book within ``sample_size``.
+def approx_merchant_segments(merchants: DataFrame, daily: DataFrame) -> DataFrame:
+    """Segment a very large book without sorting it.
+
+    A histogram of all merchants places each score boundary approximately, in one cell, and only
+    the merchants of those cells are sorted. So the result is that of ``merchant_segments``.
     """
-    base, share = pinned(rfm_base(merchants, daily)), sample_size / max(merchants.count(), 1)
-    sample = base.where(F.xxhash64("merchant_id") / 2.0**64 + 0.5 <= share)
-    return with_segment(tiles_from_boundaries(base, sample, SCORE_ORDERS, SCORE_LEVELS))
+    base = pinned(rfm_base(merchants, daily))
+    return with_segment(tiles_from_boundaries(base, SCORE_ORDERS, SCORE_LEVELS))
 
 
 def rollup_with_segments(daily: DataFrame, segments: DataFrame) -> DataFrame:
-    """Label each rollup row, unmerged, with its merchant's segment. Unknown ids drop out."""
-    labelled = salted_join(daily, segments.select("merchant_id", "segment"), "merchant_id")
+    """Label each rollup row, unmerged, with its merchant's segment. Unknown ids drop out.
+
+    A plain join lets a reader's filters and columns reach the scan. Adaptive execution splits a
+    merchant with very many subtotals.
+    """
+    labelled = daily.join(segments.select("merchant_id", "segment"), "merchant_id")
     return labelled.select(*daily.columns, "segment")
 
 

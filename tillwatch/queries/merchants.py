@@ -31,7 +31,7 @@ def merchant_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_merchant_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The segments of a very large book, with score boundaries taken from a sample."""
+    """The segments of a very large book, with score boundaries narrowed down by a histogram."""
     data = Dataset(spark, data_dir)
     return segments.approx_merchant_segments(data.merchants, data.daily)
 
