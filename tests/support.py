@@ -17,6 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tillwatch import schemas
 from tillwatch.queries.common import AS_OF
 from tillwatch.sources.dataset import INPUT_SCHEMAS, stream_files
+from tillwatch.sources.files import MADE_HERE
+from tillwatch.sources.store import Store
 
 NOW = AS_OF
 TODAY = NOW.date()
@@ -100,8 +102,15 @@ def data_files(folder):
     return sorted(Path(str(folder).removeprefix("file:")).rglob("*.parquet"))
 
 
-def unused_folders(store):
-    return [path for path in store.leftovers(timedelta(0)) if "/write=" in path]
+def table_files(store, table):
+    return data_files(f"{store.folder.path}/{table.name}")
+
+
+def later_run(store):
+    """Open a store as a new process would, which has made none of its files."""
+    for path in [path for path in MADE_HERE if path.startswith(store.folder.path)]:
+        del MADE_HERE[path]
+    return Store(store.spark, store.folder.path)
 
 
 def plan_of(result):

@@ -31,9 +31,13 @@ def test_months_in_the_wrong_order_are_refused(run, capsys):
 
 def test_from_an_empty_folder_to_a_restored_backup(run, edge_dir, tmp_path):
     run("init")
+    run("retention", 400)
+    definition = tmp_path / "rollup.json"
+    definition.write_text('{"name": "per_day", "time_column": "day_start", "grain": "day"}')
+    assert run("rollup", definition) == "added\n"
     exports = (f"{edge_dir}/{name}.parquet" for name in ("history_transactions", "merchant_export"))
     assert "loaded 15 payments" in run("backfill", *exports, "--months", "2025-04")
-    run("ingest", f"{edge_dir}/event_feed*", tmp_path / "progress", "--once")
+    run("ingest", f"{edge_dir}/event_feed*", tmp_path / "progress", "--once", *AS_OF)
 
     assert "z_score" in run("watchlist", *AS_OF)
     assert "2027-11-26 14:30" in run("dashboard", "operations", *AS_OF)
@@ -41,11 +45,14 @@ def test_from_an_empty_folder_to_a_restored_backup(run, edge_dir, tmp_path):
     assert "ingestion_lag" in run("dashboard", "monitoring", *AS_OF)
     assert "fitted_rate" in run("investigate", "priors", "--rows", 1)
     assert "cannot be resolved" in run("sql", "SELECT colour FROM merchants", code=1)
+    assert "checks failed: detection" in run("verify", *AS_OF, code=1)
+    run("retention", 90, "--table", "events")
     assert "checks failed: retention, detection" in run("verify", *AS_OF, code=1)
 
+    assert "day_start" in run("columns")
     assert "2027-08-01" in run("partitions", *AS_OF)
     assert "events: removed 2027-08" in run("expire", *AS_OF)
-    assert "month=2027-08-01" in run("leftovers", "--hours", 0)
+    assert run("leftovers").startswith("0 bytes")
     assert "compacted 3 partitions" in run("compact", "daily_stats")
     assert "not partitioned" in run("compact", "merchants", code=1)
     assert "rebuilt nothing" in run("repair", "2027-09-01")

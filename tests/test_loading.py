@@ -8,6 +8,7 @@ from tests.support import (
     NOW,
     TODAY,
     bag,
+    data_files,
     event,
     export_row,
     feed_row,
@@ -15,6 +16,7 @@ from tests.support import (
     history_row,
     rows_of,
     subtotal,
+    table_files,
 )
 from tillwatch import schemas
 from tillwatch.errors import CheckFailed
@@ -23,8 +25,8 @@ from tillwatch.plans.verification import stored_consistency
 from tillwatch.sources import tables
 from tillwatch.sources.csv_files import export_csv
 from tillwatch.sources.dataset import Dataset
+from tillwatch.sources.store import Batch
 from tillwatch.sources.tables import DAILY_STATS
-from tillwatch.sources.versions import Batch
 
 MARCH, APRIL, MAY = (date(2025, month, 1) for month in (3, 4, 5))
 
@@ -48,24 +50,24 @@ def test_a_retried_feed_batch_adds_nothing_to_any_table(spark, store):
     feed = frame(spark, schemas.EVENT_FEED, [feed_row()] * 2 + [feed_row(amount=None)])
     for _ in range(2):
         ingest.ingest_feed(store, feed, Batch("gateway", 7))
-    assert rows_of(stored_consistency(store.version())) == [(2, 2, 2, True)]
+    assert rows_of(stored_consistency(store)) == [(2, 2, 2, True)]
     assert rows_of(store.read(tables.REJECTED_EVENTS), "bad_columns") == [("amount",)]
 
 
 def test_a_strict_batch_with_a_bad_row_stores_nothing(spark, store):
-    before = store.version()
+    before = data_files(store.folder.path)
     feed = frame(spark, schemas.EVENT_FEED, [feed_row(), feed_row(status="Pending")])
     with pytest.raises(Exception, match="batch refused"):
         ingest.ingest_feed(store, feed, strict=True)
-    assert store.version() == before
+    assert data_files(store.folder.path) == before
 
 
 def test_an_upsert_rewrites_only_its_months_and_only_once(spark, filled):
-    untouched = filled.version().folders(DAILY_STATS, months=[MARCH, APRIL, MAY])
+    untouched = table_files(filled, DAILY_STATS)[:3]
     events = frame(spark, schemas.EVENTS, [event("A", NOW, failed=True), event("B", NOW)])
     for _ in range(2):
         ingest.upsert_daily_rollup(filled, events, Batch("nightly", 0))
-    assert filled.version().folders(DAILY_STATS, months=[MARCH, APRIL, MAY]) == untouched
+    assert table_files(filled, DAILY_STATS)[:3] == untouched
     assert sorted(rows_of(filled.read(DAILY_STATS, since=TODAY))) == [
         (TODAY, "A", 3, 1, 20),
         (TODAY, "B", 1, 0, 10),
@@ -73,25 +75,24 @@ def test_an_upsert_rewrites_only_its_months_and_only_once(spark, filled):
 
 
 def test_a_backfill_replaces_its_months_and_no_others_however_often_it_runs(filled, exports):
-    live = filled.version().folders(DAILY_STATS, since=MAY)
+    live = table_files(filled, DAILY_STATS)[-2:]
     for _ in range(2):
         assert backfill.backfill_history(filled, *exports, months=[MARCH, APRIL]) == 2
-        version = filled.version()
-        reloaded = version.read(DAILY_STATS, version.folders(DAILY_STATS, months=[MARCH, APRIL]))
+        reloaded = filled.read(DAILY_STATS, [MARCH, APRIL])
         assert rows_of(reloaded) == [(MARCH, "A", 2, 0, 20)]
-        assert version.folders(DAILY_STATS, since=MAY) == live
-        assert rows_of(version.read(tables.MERCHANTS), "merchant_id") == [("A",)]
-        assert rows_of(version.read(tables.REJECTED_MERCHANTS), "bad_columns") == [("signup_date",)]
-        skipped = version.read(tables.REJECTED_HISTORY)
+        assert table_files(filled, DAILY_STATS)[-2:] == live
+        assert rows_of(filled.read(tables.MERCHANTS), "merchant_id") == [("A",)]
+        assert rows_of(filled.read(tables.REJECTED_MERCHANTS), "bad_columns") == [("signup_date",)]
+        skipped = filled.read(tables.REJECTED_HISTORY)
         assert bag(skipped, "bad_columns") == {("transaction_date",): 2}
 
 
 def test_a_backfill_that_loses_rows_publishes_nothing(filled, exports, monkeypatch):
-    before, fold = filled.version(), backfill.history_rollup
+    before, fold = data_files(filled.folder.path), backfill.history_rollup
     monkeypatch.setattr(backfill, "history_rollup", lambda *args: fold(*args).limit(0))
     with pytest.raises(CheckFailed, match="0 of the 2 usable"):
         backfill.backfill_history(filled, *exports, months=[MARCH])
-    assert filled.version() == before
+    assert data_files(filled.folder.path) == before
 
 
 def test_an_export_that_contradicts_itself_is_refused(spark, store):
@@ -102,10 +103,11 @@ def test_an_export_that_contradicts_itself_is_refused(spark, store):
 
 
 def test_a_reload_refuses_rows_outside_its_months(spark, filled):
-    before, stray = filled.version(), frame(spark, schemas.DAILY_STATS, [subtotal("A", MAY)])
+    before = data_files(filled.folder.path)
+    stray = frame(spark, schemas.DAILY_STATS, [subtotal("A", MAY)])
     with pytest.raises(Exception, match="outside the reloaded months"):
         backfill.reload_history(filled, stray, [APRIL])
-    assert filled.version() == before
+    assert data_files(filled.folder.path) == before
 
 
 def test_history_from_csv_quarantines_what_it_skips(store, exports, tmp_path):

@@ -22,6 +22,7 @@ WITHOUT_SQL = {
     "arrival_delay_percentiles",
     "check_file_count",
     "fit_decline_priors",
+    "query_read_costs",
     "rfm_clusters",
 }
 
@@ -47,7 +48,15 @@ ORDERED = {
     "volume_per_minute",
 }
 
-LAYOUT_COLUMNS = ("data_files", "size_bytes", "size_mib", "size_text", "files_ok", "batching_ok")
+LAYOUT_COLUMNS = (
+    "batching_ok",
+    "compressed_bytes",
+    "data_files",
+    "files_ok",
+    "size_bytes",
+    "size_mib",
+    "size_text",
+)
 
 
 def check(spark, data_dir, name):
@@ -66,6 +75,7 @@ def test_query_matches_its_sql(spark, data_dir, name):
     "name",
     [
         "check_backfill",
+        "column_compression",
         "dataset_profile",
         "detector_variants",
         "metric_query",

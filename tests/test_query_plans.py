@@ -5,7 +5,8 @@ import re
 import pytest
 
 from tests.support import as_on_a_cluster, bag, plan_of, settings
-from tillwatch.operators.joins import salted_join
+from tillwatch.operators.joins import narrowing
+from tillwatch.plans.costs import executed_steps
 from tillwatch.queries import detection, intake, merchants, quality, reports
 
 
@@ -43,6 +44,8 @@ def test_no_python_and_no_all_pairs_join(spark, edge_dir, query):
     "query",
     [
         detection.merchant_anomalies,
+        quality.check_lag,
+        reports.ingestion_lag,
         reports.minute_counts_from_events,
         reports.minute_counts_from_rollup,
         reports.top_merchants_24h,
@@ -71,11 +74,32 @@ def test_rollups_aggregate_before_their_only_shuffle(spark, edge_dir, query):
     assert "partial_" in below
 
 
-def test_segments_come_from_one_range_sort_and_one_pass_over_the_rollup(spark, edge_dir):
+def test_segments_come_from_one_range_sort_of_keys_and_one_pass_over_the_rollup(spark, edge_dir):
     result = merchants.merchants_per_segment(spark, edge_dir)
-    assert "Window" not in plan_of(result)
-    assert plan_of(result).count("rangepartitioning") == 1
-    assert sum("txn_day" in schema for schema in scans(result, "ReadSchema")) == 1
+    result.collect()
+    executed = [step.simpleString(100) for step in executed_steps(result)]
+    assert sum("Exchange rangepartitioning" in node for node in executed) == 1
+    assert sum("FileScan" in node and "txn_day" in node for node in executed) == 1
+
+
+def test_a_filter_on_the_labelled_rollup_reaches_its_scan(spark, edge_dir):
+    reports.register_views(spark, edge_dir)
+    view = spark.table("rollup_with_segments")
+    for labelled in (view, merchants.rollup_with_segments(spark, edge_dir)):
+        result = labelled.where("txn_day = DATE '2027-01-01'").select("segment", "txn_count")
+        assert "EqualTo(txn_day,2027-01-01)" in scans(result, "PushedFilters")[0]
+        assert "success_amount" not in scans(result, "ReadSchema")[0]
+
+
+def test_priors_are_sent_to_the_book(spark, edge_dir):
+    plan = plan_of(detection.fit_decline_priors(spark, edge_dir))
+    assert re.search(r"BroadcastHashJoin \[industry.*BuildRight", plan)
+
+
+def test_small_reports_are_merged_and_sorted_after_their_only_shuffle(spark, edge_dir):
+    for query in (reports.merchant_hourly_history, reports.monthly_volume_and_amount):
+        _, below = plan_of(query(spark, edge_dir)).split("Exchange")
+        assert "partial_" in below and "Coalesce" not in below
 
 
 def test_rankings_are_cut_before_they_are_shuffled(spark, edge_dir):
@@ -84,12 +108,9 @@ def test_rankings_are_cut_before_they_are_shuffled(spark, edge_dir):
     assert re.search("WindowGroupLimit.*Partial", plan_of(per_quarter))
 
 
-@pytest.mark.parametrize("max_hot_keys", [1, 10])
-def test_a_salted_join_spreads_the_hottest_key_and_loses_no_row(spark, max_hot_keys):
-    facts = spark.range(0, 30_000, numPartitions=16).selectExpr(
-        "CASE id % 6 WHEN 0 THEN id % 1000 WHEN 1 THEN 1 ELSE 0 END AS key", "id % 5 AS value"
-    )
-    dimension = spark.range(900).selectExpr("id AS key", "-id AS label")
-    joined = salted_join(facts, dimension, "key", rows_per_shard=500, max_hot_keys=max_hot_keys)
-    assert bag(joined) == bag(facts.join(dimension, "key"))
-    assert max(bag(joined.selectExpr("spark_partition_id()")).values()) < 12_000
+@pytest.mark.parametrize("limits, kept", [((9, 9), 3), ((9, 1), 3), ((2, 1), 100)])
+def test_narrowing_keeps_every_wanted_row_without_a_shuffle(spark, limits, kept):
+    rows = spark.range(100).selectExpr("string(id) AS merchant_id")
+    narrowed = narrowing(rows.limit(3), *limits)(rows)
+    assert bag(narrowed) == bag(rows.limit(kept))
+    assert "hashpartitioning" not in plan_of(narrowed)

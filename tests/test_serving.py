@@ -1,12 +1,12 @@
 """Dashboards and SQL views over a store."""
 
 from datetime import timedelta
+from functools import partial
 
 import pytest
 
 from tests.support import (
     NOW,
-    TODAY,
     ago,
     assert_matches_sql,
     at,
@@ -14,18 +14,19 @@ from tests.support import (
     frame,
     merchant,
     rows_of,
-    subtotal,
+    table_files,
     traffic,
 )
 from tillwatch import schemas
+from tillwatch.functions.clock import instant
 from tillwatch.operators.live import ingestion_lag
 from tillwatch.plans import dashboards, investigations, views
 from tillwatch.plans.ingest import append_events
 from tillwatch.plans.serving import latest_events, stored_anomalies
-from tillwatch.queries import detection_sql, quality_sql
+from tillwatch.queries import detection_sql, intake_sql, merchants_sql, quality_sql, reports
 from tillwatch.queries.common import scratch_store
 from tillwatch.sources.dataset import Dataset
-from tillwatch.sources.tables import MERCHANTS
+from tillwatch.sources.tables import EVENTS, MERCHANTS
 
 
 def add(store, rows):
@@ -40,7 +41,9 @@ def test_a_refresh_replaces_the_previous_one(store):
         ("watchlist", "A", 30),
     ]
     dashboards.refresh_operations(store, NOW + timedelta(hours=4))
-    assert rows_of(store.read(dashboards.OPERATIONS), "panel") == [("top_merchants",)]
+    assert rows_of(store.published.read(dashboards.OPERATIONS), "panel", "as_of") == [
+        ("top_merchants", NOW + timedelta(hours=4))
+    ]
 
 
 def test_the_watchlist_reaches_into_the_previous_month_and_no_further(store):
@@ -48,14 +51,14 @@ def test_the_watchlist_reaches_into_the_previous_month_and_no_further(store):
         store, traffic("A", at("2027-10-31T23:58"), 30, 20) + traffic("A", at("2027-10-25"), 500, 0)
     )
     add(store, [event("A", at("2027-09-30"))])
-    listed = stored_anomalies(store.version(), at("2027-11-01T00:05"))
+    table_files(store, EVENTS)[0].write_text("September, made unreadable for the test")
+    listed = stored_anomalies(store, at("2027-11-01T00:05"))
     assert rows_of(listed, "txns_15m", "baseline_rate") == [(30, round(20 / 530, 4))]
-    assert not any("2027-09" in path for path in listed.inputFiles())
 
 
 def test_lag_looks_past_a_month_of_future_events(store):
     add(store, [event(time=time) for time in (ago(seconds=-5), ago(days=70), ago(days=140))])
-    assert rows_of(ingestion_lag(latest_events(store.version(), NOW), NOW)) == [(70 * 86400,)]
+    assert rows_of(ingestion_lag(latest_events(store, NOW), NOW)) == [(70 * 86400,)]
 
 
 def test_sql_sees_the_store_as_it_is_now(spark, store):
@@ -72,23 +75,19 @@ def test_sql_sees_the_store_as_it_is_now(spark, store):
         assert rows_of(views.run_sql(store, statement, NOW)) == [(payments,) * 4]
 
 
-def test_views_compute_nothing_until_read_and_then_reflect_their_tables(spark, tmp_path):
-    def add_subtotal():
-        rows = frame(spark, schemas.DAILY_STATS, [subtotal("A", TODAY)])
-        rows.write.parquet(str(tmp_path), mode="append")
-
-    add_subtotal()
-    merchants, unused = frame(spark, schemas.MERCHANTS, [merchant("A")]), spark.range(0)
-    daily = spark.read.schema(schemas.DAILY_STATS).parquet(str(tmp_path))
-    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "registering")
-    views.register_views(merchants, unused, unused, daily, unused)
-    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    assert spark.sparkContext.statusTracker().getJobIdsForGroup("registering") == []
-    assert rows_of(spark.table("merchant_segments"), "frequency") == [(1,)]
-
-    add_subtotal()
-    spark.sql("REFRESH TABLE daily_merchant_stats")
-    assert rows_of(spark.table("merchant_segments"), "frequency") == [(2,)]
+def test_views_follow_their_tables_and_the_clock_without_a_refresh(spark, store):
+    views.register_store(store)
+    with store.change("test") as change:
+        change.append(MERCHANTS, frame(spark, schemas.MERCHANTS, [merchant("A")]))
+    statement = """
+        SELECT frequency, (SELECT count(*) FROM payment_events),
+               (SELECT sum(txn_count) FROM minute_rollup),
+               (SELECT max(txns_15m) FROM merchant_anomalies)
+        FROM merchant_segments
+    """
+    for payments in (20, 40):
+        add(store, traffic("A", instant(), 20, 10))
+        assert rows_of(spark.sql(statement)) == [(payments // 2, payments, payments, payments)]
 
 
 @pytest.fixture(scope="module")
@@ -101,6 +100,7 @@ def edge_store(spark, edge_dir):
     "analysis, sql",
     [
         (stored_anomalies, detection_sql.MERCHANT_ANOMALIES),
+        (partial(stored_anomalies, large_book_bytes=0), detection_sql.MERCHANT_ANOMALIES),
         (investigations.drilldown, detection_sql.INCIDENT_DRILLDOWN),
         (investigations.episodes, detection_sql.ALERT_EPISODES),
         (investigations.bursts, detection_sql.BURST_DETECTION_AUDIT),
@@ -111,4 +111,19 @@ def edge_store(spark, edge_dir):
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
 def test_a_store_gives_the_same_answers_as_its_inputs(edge_store, edge_dir, analysis, sql):
-    assert assert_matches_sql(analysis(edge_store.version(), NOW), edge_dir, sql)
+    assert assert_matches_sql(analysis(edge_store, NOW), edge_dir, sql)
+
+
+@pytest.mark.parametrize(
+    "view, sql",
+    {
+        "minute_rollup": intake_sql.MINUTE_ROLLUP,
+        "merchant_segments": merchants_sql.MERCHANT_SEGMENTS,
+        "rollup_with_segments": merchants_sql.ROLLUP_WITH_SEGMENTS,
+        "merchant_anomalies": detection_sql.MERCHANT_ANOMALIES,
+    }.items(),
+    ids=lambda value: value if value.isidentifier() else "sql",
+)
+def test_views_hold_the_rows_of_their_queries(spark, edge_dir, view, sql):
+    reports.register_views(spark, edge_dir)
+    assert assert_matches_sql(spark.table(view), edge_dir, sql)

@@ -1,7 +1,10 @@
-"""The store publishes all of a change or none, and deletes only what it wrote itself."""
+"""The store is plain Parquet, takes all of a change or none, and deletes only what it wrote."""
 
+import os
 from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
+from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,30 +16,32 @@ from tests.support import (
     data_files,
     event,
     frame,
+    later_run,
     merchant,
+    plan_of,
     rows_of,
-    unused_folders,
+    table_files,
 )
 from tillwatch import schemas
 from tillwatch.errors import ConflictError
+from tillwatch.session import together
 from tillwatch.sources.files import Folder
-from tillwatch.sources.store import Store, create_store, drop_table, scan_table
+from tillwatch.sources.store import Batch, Store, create_store, drop_table, scan_table
 from tillwatch.sources.tables import CORE_TABLES, EVENTS, MERCHANTS, Table
-from tillwatch.sources.versions import Batch
 
 
 def merchants(spark, *names):
     return frame(spark, schemas.MERCHANTS, map(merchant, names))
 
 
-def put(store, *names, batch=None):
-    with store.change("test", batch) as change:
+def put(store, *names):
+    with store.change("test") as change:
         change.replace(MERCHANTS, merchants(store.spark, *names))
 
 
 def add(store, *names, batch=None):
-    with store.change("test", batch) as change:
-        change.append(MERCHANTS, merchants(store.spark, *names))
+    rows = merchants(store.spark, *names)
+    store.write_once("test", batch, lambda change: change.append(MERCHANTS, rows))
 
 
 def ids(tables):
@@ -50,14 +55,17 @@ def reopened(store):
 def test_new_tables_are_empty_and_typed(spark, store):
     for table in CORE_TABLES:
         rows = scan_table(spark, store.folder.path, table.name)
-        assert (rows.schema, rows.count()) == (table.schema, 0)
+        plain = spark.read.parquet(f"{store.folder.path}/{table.name}")
+        assert (rows.schema, rows.count()) == (plain.schema, plain.count()) == (table.schema, 0)
     with pytest.raises(LookupError, match="no table 'evnets'"):
         store.read("evnets")
 
 
 def test_creating_again_changes_nothing(spark, store):
     put(store, "A")
-    assert create_store(spark, store.folder.path).version() == store.version()
+    files = data_files(store.folder.path)
+    again = create_store(spark, store.folder.path)
+    assert (set(again.tables()), data_files(store.folder.path)) == (set(CORE_TABLES), files)
 
 
 def test_files_are_partitioned_sorted_and_have_time_statistics(spark, store):
@@ -69,8 +77,8 @@ def test_files_are_partitioned_sorted_and_have_time_statistics(spark, store):
     stored = pq.ParquetFile(november)
     assert stored.read()["transaction_id"].to_pylist() == [row[0] for row in reversed(rows[:3])]
     assert stored.metadata.row_group(0).column(2).statistics.max == NOW
-    assert len(store.read(EVENTS, since=TODAY).inputFiles()) == 1
-    assert store.version().months(EVENTS) == [date(2027, 10, 1), date(2027, 11, 1)]
+    assert ">= 2027-11-01" in plan_of(store.read(EVENTS, since=TODAY)).split("PartitionFilters")[1]
+    assert store.months(EVENTS) == [date(2027, 10, 1), date(2027, 11, 1)]
 
 
 def test_a_large_write_to_one_month_is_shared_by_tasks_and_a_small_one_is_not(spark, store):
@@ -82,7 +90,7 @@ def test_a_large_write_to_one_month_is_shared_by_tasks_and_a_small_one_is_not(sp
             *(f"'' AS {c}" for c in ("merchant_id", "payment_method", "status", "failure_reason")),
         )
         with store.change("test") as change:
-            return len(change.read_back(change.append(EVENTS, events)).inputFiles())
+            return len(change.append(EVENTS, events).read().inputFiles())
 
     assert files_written(160) == 1
     assert files_written(160_000) >= 3
@@ -92,24 +100,34 @@ def test_nothing_shows_before_the_end_and_a_failure_leaves_no_trace(spark, store
     put(store, "old")
     files = data_files(store.folder.path)
     with pytest.raises(KeyboardInterrupt), store.change("test") as change:
-        change.replace(MERCHANTS, merchants(spark, "new"))
-        assert (ids(change.outcome()), ids(reopened(store))) == (["new"], ["old"])
+        staged = change.replace(MERCHANTS, merchants(spark, "new")).read()
+        assert (rows_of(staged, "merchant_id"), ids(reopened(store))) == ([("new",)], ["old"])
         raise KeyboardInterrupt
     assert (ids(store), data_files(store.folder.path)) == (["old"], files)
 
 
-def test_a_reader_keeps_the_version_it_started_with(store):
-    put(store, "old")
-    earlier = store.version()
-    put(store, "new")
-    assert (ids(earlier), ids(store)) == (["old"], ["new"])
-
+def test_a_stop_at_any_step_of_a_swap_loses_and_doubles_nothing(spark, store, monkeypatch):
+    def write(number, change):
+        change.replace(MERCHANTS, merchants(spark, f"batch {number}"))
+        change.append(EVENTS, frame(spark, schemas.EVENTS, [event()]))
 
-def test_own_files_go_by_themselves_once_the_grace_is_over(spark, store):
-    impatient = Store(spark, store.folder.path, grace=timedelta(0))
-    put(impatient, "old")
-    put(impatient, "new")
-    assert (ids(impatient), len(data_files(store.folder.path))) == (["new"], 1)
+    def move_or_stop(folder, source, target):
+        if next(moves) >= number:
+            raise KeyboardInterrupt
+        move(folder, source, target)
+
+    move = Folder.move
+    for number in count():
+        moves, batch = count(), (Batch("nightly", number), partial(write, number))
+        try:
+            with monkeypatch.context() as patch:
+                patch.setattr(Folder, "move", move_or_stop)
+                later_run(store).write_once("test", *batch)
+            break
+        except KeyboardInterrupt:
+            later_run(store).write_once("test", *batch)
+        assert (ids(store), store.read(EVENTS).count()) == ([f"batch {number}"], number + 1)
+    assert number > 5 and store.folder.names("_staging") == []
 
 
 def test_a_batch_is_taken_once_from_each_writer(store):
@@ -117,70 +135,59 @@ def test_a_batch_is_taken_once_from_each_writer(store):
     for name, batch in zip("ABAC", batches):
         add(reopened(store), name, batch=Batch(*batch))
     assert ids(store) == ["A", "B", "C"]
-    assert unused_folders(store) == []
+    assert store.batches() == {"east": 1, "west": 0}
 
 
-def test_an_append_during_a_rewrite_is_kept(spark, store):
-    put(store, "old")
+def test_a_second_writer_is_refused_but_publishing_goes_on(spark, store):
     with store.change("test") as change:
-        change.replace(MERCHANTS, merchants(spark, "rewritten"))
-        add(reopened(store), "appended")
-    assert ids(store) == ["appended", "rewritten"]
+        change.replace(MERCHANTS, merchants(spark, "first"))
+        with pytest.raises(ConflictError):
+            add(reopened(store), "second")
+        add(reopened(store).published, "shown")
+    assert (ids(store), ids(store.published)) == (["first"], ["shown"])
 
 
-def test_of_two_rewrites_of_the_same_rows_the_second_fails(spark, store):
-    put(store, "old")
-    with pytest.raises(ConflictError), store.change("test") as change:
-        change.replace(MERCHANTS, merchants(spark, "slow"))
-        put(reopened(store), "fast")
-    assert ids(store) == ["fast"]
-
+def test_writers_that_wait_their_turn_lose_no_batch(spark, store):
+    def deliver(writer):
+        patient = Store(spark, store.folder.path, patience=timedelta(minutes=1))
+        for _ in range(10):
+            with patient.exclusive():
+                following = Batch(writer, patient.batches().get(writer, 0) + 1)
+                assert patient.write_once("test", following, lambda _: None)
 
-def test_a_change_is_applied_again_when_another_job_takes_its_version(store, monkeypatch):
-    create_text = store.folder.create_text
+    together(spark, *[partial(deliver, "a/b=c")] * 3)
+    assert store.batches() == {"a/b=c": 30}
 
-    def overtaken_once(name, text):
-        monkeypatch.undo()
-        add(reopened(store), "quick")
-        return create_text(name, text)
 
-    monkeypatch.setattr(store.folder, "create_text", overtaken_once)
-    add(store, "slow")
-    assert ids(reopened(store)) == ["quick", "slow"]
+def test_the_claim_of_a_dead_writer_runs_out(store):
+    store.folder.write_bytes("_writers/dead", b"")
+    with pytest.raises(ConflictError):
+        add(store, "A")
+    os.utime(f"{store.folder.path.removeprefix('file:')}/_writers/dead", (0, 0))
+    add(store, "A")
+    assert ids(store) == ["A"]
 
 
 def test_a_store_may_lie_in_a_folder_with_an_odd_name(spark, tmp_path):
     store = create_store(spark, tmp_path / "café at 100%" / "env=test")
     with store.change("test") as change:
         change.append(EVENTS, frame(spark, schemas.EVENTS, [event()]))
-    version = reopened(store).version()
-    assert rows_of(version.read(EVENTS, partition_as="start"), "start") == [(date(2027, 11, 1),)]
-    assert rows_of(version.files(EVENTS), "partition") == [(date(2027, 11, 1),)]
-
+    assert rows_of(store.read(EVENTS, partition_as="start"), "start") == [(date(2027, 11, 1),)]
+    assert rows_of(store.files(EVENTS), "partition") == [(date(2027, 11, 1),)]
 
-def test_a_write_in_an_outdated_layout_fails(spark, store):
-    events = frame(spark, schemas.EVENTS, [event()])
-    with pytest.raises(ConflictError), store.change("test") as change:
-        change.append(EVENTS, events)
-        with reopened(store).change("test") as other:
-            other.replace(EVENTS, events, layout=replace(EVENTS, grain="day"))
-    assert store.read(EVENTS).count() == 1
 
-
-def test_files_of_an_earlier_run_are_listed_but_never_deleted(store):
+def test_own_files_are_deleted_and_those_of_an_earlier_run_are_retired(store):
     put(store, "first run")
+    put(store, "first run again")
     (inherited,) = data_files(store.folder.path)
-    later = reopened(store)
-    put(later, "second run")
-    put(later, "second run again")
-    assert len(data_files(store.folder.path)) == 3
+    assert store.retired_bytes() == 0
 
-    later.sweep()
-    assert inherited.exists() and len(data_files(store.folder.path)) == 2
-    old_versions = [f"{store.folder.path}/_versions/{number:012d}.json" for number in (1, 2)]
-    assert later.leftovers(timedelta(0)) == [*old_versions, f"file:{inherited.parent}"]
-    assert later.leftovers() == []
-    assert ids(reopened(store)) == ["second run again"]
+    later, size = later_run(store), inherited.stat().st_size
+    add(later, "second run")
+    put(later, "second run again")
+    assert [path.name for path in data_files(f"{store.folder.path}/_retired")] == [inherited.name]
+    assert later.retired_bytes() >= size
+    assert (ids(store), len(table_files(store, MERCHANTS))) == (["second run again"], 1)
 
 
 @pytest.mark.parametrize("path", ["kept", "kept/file", "", ".."])
@@ -208,16 +215,18 @@ def test_only_tables_beyond_the_core_can_be_dropped(spark, store):
     with store.change("test") as change:
         change.append(replace(MERCHANTS, name="copy"), merchants(spark, "A"))
     drop_table(store, "copy")
-    assert set(reopened(store).version().tables.values()) == set(CORE_TABLES)
+    assert set(reopened(store).tables()) == set(CORE_TABLES)
     with pytest.raises(ValueError, match="core table"):
         drop_table(store, "daily_stats")
 
 
-def test_a_published_file_is_never_overwritten(spark, tmp_path):
+def test_a_move_never_overwrites(spark, tmp_path):
     folder = Folder(spark, tmp_path)
-    assert folder.create_text("notes/one", "première")
-    assert not folder.create_text("notes/one", "second")
-    assert folder.read_text("notes/one") == "première"
+    folder.write_bytes("one", b"first")
+    folder.write_bytes("two", b"second")
+    with pytest.raises(OSError, match="cannot move"):
+        folder.move("two", "one")
+    assert folder.read_bytes("one") == b"first"
 
 
 @pytest.mark.parametrize("layout", [{"name": "../up"}, {"grain": "hour"}, {"sort_by": ("colour",)}])

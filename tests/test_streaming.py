@@ -1,7 +1,9 @@
 """Streams give the batch answer whatever the batches, the arrival order and the restarts."""
 
 import json
+import queue
 import random
+import threading
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -14,10 +16,13 @@ from tests.support import (
     ago,
     assert_matches_sql,
     at,
+    data_files,
     event,
     feed_row,
     frame,
+    plan_of,
     rows_of,
+    table_files,
     traffic,
 )
 from tillwatch import schemas
@@ -34,8 +39,10 @@ from tillwatch.queries import intake_sql, streams_sql
 from tillwatch.sources.dataset import Dataset, stream_files
 from tillwatch.sources.tables import DAILY_STATS, EVENTS, MERCHANTS, MINUTE_STATS, REJECTED_EVENTS
 from tillwatch.streaming import bursts, leaders, resends, rollups, segments, watchlist
-from tillwatch.streaming.ingest import expiring, refreshing_dashboards, stream_ingest
+from tillwatch.streaming.ingest import expiring, stream_ingest
+from tillwatch.streaming.refresh import LIVE_TABLES, stream_refreshes
 from tillwatch.streaming.sink import periodically
+from tillwatch.streaming.spans import Spans
 
 # Each stream, how its result is read from the store, and what that must be.
 STREAMS = [
@@ -61,7 +68,7 @@ STREAMS = [
     ),
     (
         watchlist.stream_watchlist,
-        lambda store: store.read(watchlist.WATCHLIST),
+        lambda store: store.published.read(dashboards.WATCHLIST),
         streams_sql.STREAM_WATCHLIST,
     ),
     (
@@ -88,7 +95,7 @@ def events(spark, tmp_path):
 
 
 def payments(store):
-    totals = stored_consistency(store.version()).first()
+    totals = stored_consistency(store).first()
     assert totals.passed
     return totals.raw_count
 
@@ -141,7 +148,7 @@ def test_a_batch_replayed_after_compaction_adds_nothing(store, feed):
     feed.deliver([feed_row()], [feed_row()])
     feed.run(stream_ingest, store, compact_every=2)
     for table in (EVENTS, MINUTE_STATS, DAILY_STATS):
-        assert len(store.version().folders(table)) == 1
+        assert len(table_files(store, table)) == 1
     assert store.read(DAILY_STATS).count() == store.read(MINUTE_STATS).count() == 1
 
     forget_commit(feed, 1)
@@ -160,7 +167,7 @@ def test_unreadable_lines_and_absurd_clocks_do_not_stop_the_ingest(spark, store,
     source = stream_files(spark, feed.folder, schemas.EVENT_FEED, "json", files_per_batch=1)
     stream_ingest(source, store, feed.checkpoint, every=None, compact_every=2).awaitTermination()
     assert (payments(store), store.read(REJECTED_EVENTS).count()) == (4, 2)
-    assert store.version().months(EVENTS) == [date(2027, 11, 1), date(9999, 12, 1)]
+    assert store.months(EVENTS) == [date(2027, 11, 1), date(9999, 12, 1)]
 
 
 def test_a_new_checkpoint_is_a_new_writer(spark, store, tmp_path_factory):
@@ -181,7 +188,7 @@ def test_a_checkpoint_ahead_of_a_restored_store_is_refused(store, feed, tmp_path
 
 
 def test_the_ingest_keeps_running_and_does_its_upkeep(store, feed):
-    upkeep = [step(store, clock=lambda: NOW) for step in (expiring, refreshing_dashboards)]
+    upkeep = [expiring(store, clock=lambda: NOW)]
     feed.deliver([feed_row(), feed_row(event_time=ago(days=200))])
     query = stream_ingest(feed.stream(), store, feed.checkpoint, "100 milliseconds", upkeep=upkeep)
     try:
@@ -189,10 +196,48 @@ def test_the_ingest_keeps_running_and_does_its_upkeep(store, feed):
         assert query.isActive
     finally:
         query.stop()
-    assert store.version().months(EVENTS) == [date(2027, 11, 1)]
-    assert len(store.version().months(DAILY_STATS)) == 2
-    assert ("top_merchants", "A") in rows_of(store.read(dashboards.OPERATIONS), "panel", "item")
-    assert ("seconds", 0) in rows_of(store.read(dashboards.MONITORING), "item", "reading")
+    assert store.months(EVENTS) == [date(2027, 11, 1)]
+    assert len(store.months(DAILY_STATS)) == 2
+
+
+def test_with_an_idle_feed_the_lag_climbs_and_a_burst_leaves_the_list(store):
+    ingest.append_events(store, frame(store.spark, schemas.EVENTS, traffic("A", NOW, 30, 20)))
+    times, seen = iter([NOW]), queue.Queue()
+
+    def look(store, _):
+        lag = store.published.read(dashboards.MONITORING).where("panel = 'ingestion_lag'")
+        seen.put((lag.first().reading, store.published.read(dashboards.WATCHLIST).count()))
+
+    def clock():
+        return next(times, NOW + timedelta(hours=1))
+
+    refreshing = stream_refreshes(store, [*LIVE_TABLES, look], "100 milliseconds", clock)
+    try:
+        assert [seen.get(timeout=120) for _ in range(2)] == [(0, 1), (3600, 0)]
+    finally:
+        refreshing.stop()
+
+
+def test_a_slow_or_failing_refresh_stops_neither_the_ingest_nor_the_next(store, feed):
+    attempts, released = queue.Queue(), threading.Event()
+
+    def stall_and_fail(store, now):
+        with store.published.exclusive():
+            attempts.put(now)
+            released.wait(timeout=120)
+        raise OSError("made up for the test")
+
+    refreshing = stream_refreshes(store, [stall_and_fail], "100 milliseconds")
+    try:
+        attempts.get(timeout=120)
+        feed.deliver([feed_row()])
+        feed.run(stream_ingest, store)
+        assert payments(store) == 1 and attempts.empty()
+        released.set()
+        assert all(attempts.get(timeout=120) for _ in range(3)) and refreshing.isActive
+    finally:
+        released.set()
+        refreshing.stop()
 
 
 def test_a_periodic_step_waits_for_its_interval():
@@ -206,7 +251,7 @@ def test_a_periodic_step_waits_for_its_interval():
 def test_a_closed_minute_is_written_once_and_drops_what_comes_later(store, events):
     def arrive(*times):
         events.deliver([event(time=at(f"2027-01-01T{time}")) for time in times])
-        query = events.run(rollups.stream_closed_minutes, store, lateness="2 minutes")
+        query = events.run(rollups.stream_closed_minutes, store, lateness="2 minutes", as_of=NOW)
         closed = rows_of(store.read(rollups.CLOSED_MINUTES), "minute_start", "txn_count")
         open_minutes = query.lastProgress.stateOperators[0].numRowsTotal
         return sorted((f"{minute:%H:%M}", txns) for minute, txns in closed), open_minutes
@@ -225,21 +270,49 @@ def test_late_successes_withdraw_a_burst(store, events):
     assert rows_of(store.read(bursts.BURSTS), "merchant_id") == [("B",)] * 20
 
 
+def test_a_fast_clock_closes_no_minute_and_is_set_aside(store, events):
+    tomorrow = event(time=NOW + timedelta(days=1))
+    punctual = [[event(time=ago(minutes=age))] for age in (31, 30, 0)]
+    events.deliver([tomorrow], *punctual)
+    events.run(rollups.stream_closed_minutes, store, as_of=NOW)
+    assert rows_of(store.read(rollups.CLOSED_MINUTES), "txn_count") == [(1,), (1,)]
+    assert rows_of(store.read(rollups.FUTURE_EVENTS)) == [tomorrow]
+
+
 @pytest.mark.parametrize(
-    "start, kept", [(bursts.stream_failure_bursts, 2), (resends.stream_drop_resends, 1)]
+    "start, result",
+    [
+        (bursts.stream_failure_bursts, bursts.BURSTS),
+        (resends.stream_drop_resends, resends.UNIQUE_EVENTS),
+        (leaders.stream_top_merchants, leaders.DAILY_LEADERS),
+    ],
 )
-def test_a_lateness_limit_bounds_the_state(store, events, start, kept):
-    events.deliver([event(time=ago(hours=age)) for age in range(0, 40, 2)])
-    query = events.run(start, store, lateness="30 minutes")
-    assert query.lastProgress.stateOperators[0].numRowsTotal == kept
+def test_a_batch_keeps_no_state_and_reads_no_untouched_history(store, events, start, result):
+    events.deliver(traffic("A", at("2027-09-15"), 100, 50) + traffic("A", NOW, 100, 50))
+    events.run(start, store)
+    for path in data_files(store.folder.path):
+        if "=2027-09" in path.parent.name:
+            path.write_text("made unreadable for the test")
+
+    events.deliver([event("A", at("2027-07-15")), event("A"), *traffic("B", NOW, 100, 50)])
+    assert events.run(start, store).lastProgress.stateOperators == []
+    assert set(rows_of(store.read(result, since=NOW.date()), "merchant_id")) == {("A",), ("B",)}
+
+
+def test_spans_keep_the_widest_gaps_and_reach_the_scan(spark, store):
+    times = [at(f"1970-01-01T{time}") for time in ("00:00", "00:19", "00:45", "05:00", "09:00")]
+    rows = frame(spark, schemas.EVENTS, [event(time=time) for time in times])
+    spans = Spans.around(rows, "event_time", max_spans=3)
+    assert spans.bounds == [(0, 3000), (18_000, 18_600), (32_400, 33_000)]
+    ingest.append_events(store, rows)
+    assert "PushedFilters: [Or(Or(And(" in plan_of(spans.read(store, EVENTS))
 
 
-def test_a_storm_of_copies_is_folded_before_the_shuffle_and_leaves_one_file(store, events):
+def test_a_storm_of_copies_leaves_one_row_in_one_file(store, events):
     events.deliver([event()] * 5000 + traffic("B", NOW, 99, 0))
-    query = events.run(resends.stream_drop_resends, store)
-    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+    events.run(resends.stream_drop_resends, store)
     unique = store.read(resends.UNIQUE_EVENTS)
-    assert (unique.count(), len(unique.inputFiles())) == (100, 1)
+    assert (unique.count(), len(table_files(store, resends.UNIQUE_EVENTS))) == (100, 1)
 
 
 def test_a_refund_lets_an_unlisted_merchant_back_into_the_lead(store, events):
@@ -261,5 +334,6 @@ def test_an_empty_watchlist_replaces_the_last_and_is_stamped(store, events):
     clock = iter([ago(hours=1), NOW])
     events.deliver(traffic("A", ago(hours=1), 30, 20), [event("A")])
     events.run(watchlist.stream_watchlist, store, clock=lambda: next(clock))
-    assert store.read(watchlist.WATCHLIST).count() == 0
-    assert sorted(rows_of(store.read(watchlist.REFRESHES))) == [(ago(hours=1), 1), (NOW, 0)]
+    assert store.published.read(dashboards.WATCHLIST).count() == 0
+    refreshes = store.published.read(dashboards.REFRESHES)
+    assert sorted(rows_of(refreshes, "as_of", "row_count")) == [(ago(hours=1), 1), (NOW, 0)]

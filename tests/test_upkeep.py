@@ -1,5 +1,6 @@
 """Compaction, relayout, retention, repair and backups."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
@@ -14,20 +15,20 @@ from tests.support import (
     data_files,
     event,
     frame,
+    later_run,
     rows_of,
     subtotal,
-    unused_folders,
+    table_files,
 )
 from tillwatch import schemas
 from tillwatch.operators import rollups
-from tillwatch.plans import backup, compaction, inventory
+from tillwatch.plans import backup, compaction, costs, custom_rollups, inventory
 from tillwatch.plans.ingest import append_events
 from tillwatch.plans.repair import repair_rollup_drift
-from tillwatch.plans.retention import apply_retention
+from tillwatch.plans.retention import apply_retention, set_retention, stored_retention
 from tillwatch.sources.dataset import Dataset
-from tillwatch.sources.store import Store
+from tillwatch.sources.store import Batch, Store
 from tillwatch.sources.tables import CORE_TABLES, DAILY_STATS, EVENTS, MINUTE_STATS
-from tillwatch.sources.versions import Batch
 
 JULY, AUGUST, NOVEMBER = (date(2027, month, 1) for month in (7, 8, 11))
 TIMES = (at("2027-07-31T23:59:59"), at("2027-08-01"), ago(days=90) + timedelta(seconds=1), NOW)
@@ -42,8 +43,9 @@ def contents(store):
     return [sorted(rows_of(store.read(table))) for table in CORE_TABLES]
 
 
-def files(store, table):
-    return data_files(f"{store.folder.path}/{table.name}")
+def files(store, table, *months):
+    wanted = tuple(f"{month:%Y-%m}" for month in months) or ""
+    return [path for path in table_files(store, table) if path.parent.name[-10:].startswith(wanted)]
 
 
 @pytest.fixture
@@ -59,7 +61,6 @@ def test_compaction_merges_subtotals_and_keeps_repeated_events(filled):
     expected = bag(events), bag(minutes), bag(rollups.daily_rollup(events))
     for table in (EVENTS, MINUTE_STATS, DAILY_STATS):
         assert compaction.compact_table(filled, table) == [JULY, AUGUST, NOVEMBER]
-        filled.sweep()
         assert len(files(filled, table)) == 3
     minutes = rollups.with_active_merchants(filled.read(MINUTE_STATS))
     assert (bag(filled.read(EVENTS)), bag(minutes), bag(filled.read(DAILY_STATS))) == expected
@@ -73,28 +74,24 @@ def test_compaction_takes_only_the_named_and_the_changed_months(filled):
     assert compaction.compact_table(filled, "daily_stats") == [JULY]
 
 
-def test_a_compaction_that_dies_before_publishing_loses_and_doubles_nothing(filled, monkeypatch):
+@pytest.mark.parametrize("step", ["move", "merge"])
+def test_a_compaction_that_dies_loses_and_doubles_nothing(filled, monkeypatch, step):
     before = bag(filled.read(EVENTS))
     with monkeypatch.context() as patch, pytest.raises(TypeError):
-        patch.setattr(filled.folder, "create_text", None)
+        patch.setattr(filled.folder, step, None)
         compaction.compact_table(filled, EVENTS)
-    restarted = Store(filled.spark, filled.folder.path)
-    assert bag(restarted.read(EVENTS)) == before
-    compaction.compact_table(restarted, EVENTS)
-    assert bag(restarted.read(EVENTS)) == before
+    compaction.compact_table(later_run(filled), EVENTS)
+    plain = filled.spark.read.parquet(f"{filled.folder.path}/events").drop("month")
+    assert bag(filled.read(EVENTS)) == bag(plain) == before
+    assert len(files(filled, EVENTS)) == 3
 
 
 def test_large_files_are_left_out_of_the_frequent_compaction(filled):
-    before = filled.version()
+    before = files(filled, EVENTS)
     compaction.compact_small_files(filled, [EVENTS], small_bytes=100)
-    assert filled.version() == before
+    assert files(filled, EVENTS) == before
     compaction.compact_small_files(filled, [EVENTS])
-    assert len(filled.version().folders(EVENTS)) == 3
-
-
-def test_the_full_compaction_can_leave_small_files_to_a_stream(filled):
-    assert compaction.compact_table(filled, EVENTS, skip_below=compaction.SMALL_FILE_BYTES) == []
-    assert compaction.compact_table(filled, EVENTS, skip_below=100) == [JULY, AUGUST, NOVEMBER]
+    assert len(files(filled, EVENTS)) == 3
 
 
 def test_a_large_month_of_one_merchant_is_split_into_even_files(spark, store):
@@ -108,7 +105,6 @@ def test_a_large_month_of_one_merchant_is_split_into_even_files(spark, store):
     append_events(store, events, rebalance=False)
     size = sum(path.stat().st_size for path in files(store, EVENTS))
     compaction.compact_table(store, EVENTS, file_bytes=size // 4 + 1)
-    store.sweep()
     rows = [pq.read_metadata(path).num_rows for path in files(store, EVENTS)]
     assert sum(rows) == 60_000
     assert rows == pytest.approx([15_000] * 4, rel=0.35)
@@ -122,13 +118,13 @@ def test_partitions_that_exceed_a_file_are_rewritten_whole(spark, store, edge_di
 
     compaction.compact_table(store, DAILY_STATS, file_bytes=2000)
     assert bag(store.read(DAILY_STATS)) == bag(rollups.daily_rollup(twice))
-    assert len(store.read(DAILY_STATS, since=NOVEMBER).inputFiles()) > 1
+    assert len(files(store, DAILY_STATS, NOVEMBER)) > 1
 
     compaction.relayout_table(store, EVENTS, "day", file_bytes=10_000)
-    rebuilt = store.version().read(EVENTS, partition_as="stored_day")
+    rebuilt = store.read(EVENTS, partition_as="stored_day")
     assert bag(rebuilt.drop("stored_day")) == bag(twice)
     assert rebuilt.where("stored_day <> date(event_time)").isEmpty()
-    assert len(store.read(EVENTS, since=TODAY).inputFiles()) > 1
+    assert len(data_files(f"{store.folder.path}/events/day={TODAY}")) > 1
 
 
 def test_later_writes_and_retention_follow_a_new_layout(filled):
@@ -154,19 +150,28 @@ def test_retention_removes_whole_months_and_rewrites_nothing(filled):
     assert apply_retention(filled, NOW, days=30) == {"events": [AUGUST], "minute_stats": []}
 
 
-def test_retention_hands_the_files_of_earlier_runs_to_the_operator(filled):
-    later = Store(filled.spark, filled.folder.path)
-    apply_retention(later, NOW, days=100)
-    assert later.version().months(EVENTS) == [AUGUST, NOVEMBER]
-    unused = [path.rpartition("/")[2] for path in unused_folders(later)]
-    assert unused == ["month=2027-07-01"] * 4
+def test_a_later_run_expires_by_the_saved_days_and_touches_no_other_file(filled):
+    before = data_files(filled.folder.path)
+    set_retention(filled, 120)
+    later = later_run(filled)
+    assert rows_of(stored_retention(later, NOW)) == [(0, True)]
+    assert apply_retention(later, NOW) == {"events": [], "minute_stats": []}
+    assert data_files(filled.folder.path) == before
+
+    soon = NOW + timedelta(days=5)
+    expired = files(later, EVENTS, JULY) + files(later, MINUTE_STATS, JULY)
+    size = sum(path.stat().st_size for path in expired)
+    assert rows_of(stored_retention(later, soon)) == [(1, False)]
+    assert apply_retention(later, soon) == {"events": [JULY], "minute_stats": [JULY]}
+    assert [path for path in before if not path.exists()] == expired
+    assert later.months(EVENTS) == [AUGUST, NOVEMBER] and later.retired_bytes() >= size
 
 
 def test_repair_rebuilds_drifted_months_but_not_those_whose_events_expired(spark, filled):
     apply_retention(filled, NOW)
     deliver(filled, TIMES[0])
     expected = bag(rollups.merge_daily_partials(filled.read(DAILY_STATS)))
-    sound = filled.version().folders(DAILY_STATS, months=[JULY, AUGUST])
+    sound = files(filled, DAILY_STATS, JULY, AUGUST)
     with filled.change("bypass") as change:
         stray = subtotal("A", TODAY - timedelta(days=3))
         change.append(DAILY_STATS, frame(spark, schemas.DAILY_STATS, [stray]))
@@ -174,18 +179,53 @@ def test_repair_rebuilds_drifted_months_but_not_those_whose_events_expired(spark
     assert repair_rollup_drift(filled, complete_from=AUGUST) == [NOVEMBER]
     assert repair_rollup_drift(filled, complete_from=AUGUST) == []
     assert bag(rollups.merge_daily_partials(filled.read(DAILY_STATS))) == expected
-    assert filled.version().folders(DAILY_STATS, months=[JULY, AUGUST]) == sound
+    assert files(filled, DAILY_STATS, JULY, AUGUST) == sound
 
 
 def test_reports_measure_the_real_files(filled):
-    report = {row.table_name: row for row in inventory.storage_report(filled.version()).collect()}
+    report = {row.table_name: row for row in inventory.storage_report(filled).collect()}
     for table in CORE_TABLES:
         sizes = [path.stat().st_size for path in files(filled, table)]
         assert report[table.name][2:5] == (len(sizes), sum(sizes), round(sum(sizes) / 2**20, 2))
-    months = inventory.partition_inventory(filled.version(), NOW)
+    months = inventory.partition_inventory(filled, NOW)
     assert rows_of(months, "month_start", "data_files") == [(JULY, 2), (AUGUST, 2), (NOVEMBER, 2)]
 
 
+def test_column_sizes_are_those_of_the_footers(filled):
+    footers = [pq.read_metadata(path).row_group(0) for path in files(filled, EVENTS)]
+    stored = {
+        name: sum(footer.column(place).total_compressed_size for footer in footers)
+        for place, name in enumerate(EVENTS.schema.names)
+    }
+    sizes = inventory.column_compression(filled, [EVENTS])
+    assert dict(rows_of(sizes, "column_name", "compressed_bytes")) == stored
+
+
+def test_read_costs_show_what_partitions_and_rollups_save(filled):
+    measured = costs.read_costs(filled, costs.everyday_queries(filled, NOW, "A")).collect()
+    read = {row.query: (row.files_read, row.rows_read) for row in measured}
+    assert read["merchant_hourly_history"] == (6, 32)
+    assert read["minute_counts_from_events"] == (2, 8)
+    assert read["minute_counts_from_rollup"] == (2, 2)
+    assert len(measured) == 8 and all(row.bytes_read > 0 for row in measured[:-1])
+
+
+def test_an_added_rollup_is_backfilled_fed_and_compacted(filled):
+    rollup = custom_rollups.Rollup(
+        "days", "day_start", "day", sums={"asked": "amount"}, distinct={"shops": "merchant_id"}
+    )
+    assert [custom_rollups.add_rollup(filled, rollup) for _ in range(2)] == [True, False]
+    with pytest.raises(FileExistsError):
+        custom_rollups.add_rollup(filled, replace(rollup, grain="hour"))
+
+    deliver(later_run(filled), NOW)
+    compaction.compact_small_files(filled)
+    custom_rollups.require_complete(filled, "days")
+    totals = sorted(rows_of(custom_rollups.rollup_totals(filled, "days")))
+    assert [row[1:] for row in totals] == [(8, 80, 2)] * 3 + [(12, 120, 2)]
+    assert filled.read("days").count() == 4
+
+
 def test_a_backup_outlives_changes_and_restores_rows_layout_and_progress(filled, tmp_path):
     compaction.relayout_table(filled, EVENTS, "day")
     expected = contents(filled)
@@ -196,12 +236,12 @@ def test_a_backup_outlives_changes_and_restores_rows_layout_and_progress(filled,
     restored = backup.restore_store(saved, tmp_path / "elsewhere")
     deliver(restored, NOW, batch=Batch("gateway", 1))
     assert contents(restored) == expected
-    assert restored.version().table(EVENTS).grain == "day"
+    assert restored.table(EVENTS).grain == "day"
 
-    live = filled.version().folders(EVENTS)
+    live = files(filled, EVENTS)
     backup.restore_table(saved, EVENTS, filled, "events_of_monday")
     assert sorted(rows_of(filled.read("events_of_monday"))) == expected[CORE_TABLES.index(EVENTS)]
-    assert filled.version().folders(EVENTS) == live
+    assert files(filled, EVENTS) == live
 
 
 def test_backups_and_restores_overwrite_nothing(spark, store, tmp_path):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import signal
 import sys
@@ -9,6 +10,8 @@ import threading
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,26 +21,33 @@ from pyspark.sql.types import StructType
 from tillwatch import schemas
 from tillwatch.errors import CheckFailed, ConflictError
 from tillwatch.functions.clock import instant, month_range
-from tillwatch.operators.health import FILE_LIMIT, MAX_WATCHLIST, RETENTION_DAYS
-from tillwatch.plans import backfill, backup, compaction, dashboards, verification
-from tillwatch.plans.inventory import partition_inventory
+from tillwatch.operators.health import FILE_LIMIT, MAX_WATCHLIST
+from tillwatch.plans import backfill, backup, compaction, costs, dashboards, verification
+from tillwatch.plans.custom_rollups import Rollup, add_rollup
+from tillwatch.plans.inventory import column_compression, partition_inventory
 from tillwatch.plans.investigations import INVESTIGATIONS
 from tillwatch.plans.repair import repair_rollup_drift
-from tillwatch.plans.retention import apply_retention
+from tillwatch.plans.retention import EXPIRING_TABLES, apply_retention, set_retention
 from tillwatch.plans.views import run_sql
 from tillwatch.session import build_session
 from tillwatch.sources.csv_files import export_csv, read_csv
 from tillwatch.sources.dataset import stream_files
-from tillwatch.sources.store import READER_GRACE, Store, create_store, drop_table
+from tillwatch.sources.store import RETIRED, Store, create_store, drop_table
 from tillwatch.sources.tables import PARTITION_GRAINS
-from tillwatch.streaming.ingest import expiring, refreshing_dashboards, stream_ingest
+from tillwatch.streaming.ingest import expiring, stream_ingest
+from tillwatch.streaming.refresh import stream_refreshes
 from tillwatch.streaming.sink import DEFAULT_INTERVAL
-from tillwatch.streaming.watchlist import WATCHLIST, refresh_watchlist
 
 Command = Callable[[Store, Namespace], None]
 
 STOP_SIGNALS = (signal.SIGINT, signal.SIGTERM)
 
+DASHBOARDS = {
+    "operations": dashboards.refresh_operations,
+    "history": dashboards.refresh_history,
+    "monitoring": dashboards.refresh_monitoring,
+}
+
 # Failures that the user can act on, which get a message instead of a traceback.
 EXPECTED_ERRORS = (
     AnalysisException,
@@ -55,6 +65,17 @@ def init(store: Store, _: Namespace) -> None:
     create_store(store.spark, store.folder.path)
 
 
+def retention(store: Store, args: Namespace) -> None:
+    """Save how many days the raw events and the minute rollup are kept; at first it is 90."""
+    set_retention(store, args.days, [args.table] if args.table else EXPIRING_TABLES)
+
+
+def rollup(store: Store, args: Namespace) -> None:
+    """Add a rollup of your own, fill it from the stored events, and have the ingest feed it."""
+    added = add_rollup(store, Rollup(**json.loads(args.definition.read_text())))
+    print("added" if added else "it was there already")
+
+
 def load_history(store: Store, args: Namespace) -> None:
     """Replace the merchants, and some months of the daily rollup by a history export."""
     history = _read(store, args.history, schemas.HISTORY, args.format)
@@ -69,30 +90,29 @@ def load_merchants(store: Store, args: Namespace) -> None:
 
 
 def ingest(store: Store, args: Namespace) -> None:
-    """Stream feed files into the store until stopped."""
-    store.grace = args.grace_hours
-    upkeep = [refreshing_dashboards(store)] if args.dashboards else []
-    if args.retention_days is not None:
-        upkeep.append(expiring(store, args.retention_days))
+    """Stream feed files into the store until stopped, compacting and expiring on the way."""
+    clock = partial(instant, args.as_of)
     feed = stream_files(store.spark, args.feed, schemas.EVENT_FEED, args.format)
-    every = None if args.once else args.every
-    _until_stopped(stream_ingest(feed, store, args.checkpoint, every, args.strict, upkeep=upkeep))
+    every, upkeep = None if args.once else args.every, [expiring(store, clock)]
+    streams = [stream_ingest(feed, store, args.checkpoint, every, args.strict, upkeep=upkeep)]
+    if args.dashboards:
+        streams.append(stream_refreshes(store, clock=clock))
+    _until_stopped(*streams)
+
+
+def refresh(store: Store, _: Namespace) -> None:
+    """Publish the watchlist and the live dashboards every 30 seconds until stopped."""
+    _until_stopped(stream_refreshes(store))
 
 
 def watchlist(store: Store, args: Namespace) -> None:
     """Publish and print the merchants that are failing more than usual."""
-    refresh_watchlist(store, args.as_of)
-    _show(store.read(WATCHLIST).orderBy("z_score", ascending=False), args)
+    _show(dashboards.refresh_watchlist(store, args.as_of).orderBy("z_score", ascending=False), args)
 
 
 def dashboard(store: Store, args: Namespace) -> None:
     """Publish and print a dashboard."""
-    refresh = {
-        "operations": lambda: dashboards.refresh_operations(store, args.as_of),
-        "history": lambda: dashboards.refresh_history(store),
-        "monitoring": lambda: dashboards.refresh_monitoring(store, args.as_of),
-    }
-    _show(refresh[args.name]().orderBy("panel", "item"), args)
+    _show(DASHBOARDS[args.name](store, args.as_of).orderBy("panel", "item"), args)
 
 
 def sql(store: Store, args: Namespace) -> None:
@@ -102,7 +122,7 @@ def sql(store: Store, args: Namespace) -> None:
 
 def investigate(store: Store, args: Namespace) -> None:
     """Run one of the analyses that explain an alert or a failed check."""
-    _show(INVESTIGATIONS[args.name](store.version(), instant(args.as_of)), args)
+    _show(INVESTIGATIONS[args.name](store, instant(args.as_of)), args)
 
 
 def verify(store: Store, args: Namespace) -> None:
@@ -111,26 +131,38 @@ def verify(store: Store, args: Namespace) -> None:
     report = verification.verify_platform(store, args.as_of, **limits).first()
     for name, value in report.asDict().items():
         print(f"{name:<16}{value}")
+    leftovers(store, args)
     verification.require_healthy(report)
 
 
 def partitions(store: Store, args: Namespace) -> None:
     """Print the months of the event table, and when each expires."""
-    _show(partition_inventory(store.version(), instant(args.as_of)), args)
+    _show(partition_inventory(store, instant(args.as_of)), args)
+
+
+def column_sizes(store: Store, args: Namespace) -> None:
+    """Print each column's plain size and its size on disk."""
+    sizes = column_compression(store, store.tables())
+    _show(sizes.orderBy("compressed_bytes", ascending=False), args)
+
+
+def read_costs(store: Store, args: Namespace) -> None:
+    """Run eight everyday queries and print the files, rows and bytes that each reads."""
+    queries = costs.everyday_queries(store, instant(args.as_of), args.merchant)
+    _show(costs.read_costs(store, queries), args)
 
 
 def compact(store: Store, args: Namespace) -> None:
     """Rewrite a table into few files, and a rollup into one row per key."""
-    skip_below = compaction.SMALL_FILE_BYTES if args.beside_ingest else 0
-    rewritten = compaction.compact_table(store, args.table, args.months, skip_below=skip_below)
-    print(f"compacted {len(rewritten)} partitions")
+    print(f"compacted {len(compaction.compact_table(store, args.table, args.months))} partitions")
+    leftovers(store, args)
 
 
 def expire(store: Store, args: Namespace) -> None:
     """Remove the wholly expired months of the raw events and the minute rollup."""
     for table, months in apply_retention(store, instant(args.as_of), args.days).items():
         print(f"{table}: removed {_month_names(months)}")
-    print("their files take space until you delete what the leftovers command lists")
+    leftovers(store, args)
 
 
 def relayout(store: Store, args: Namespace) -> None:
@@ -162,21 +194,21 @@ def drop(store: Store, args: Namespace) -> None:
     drop_table(store, args.table)
 
 
-def leftovers(store: Store, args: Namespace) -> None:
-    """Print the paths that are out of use and may be deleted."""
-    for path in store.leftovers(args.hours):
-        print(path)
+def leftovers(store: Store, _: Namespace) -> None:
+    """Print how much space the replaced and expired files of earlier runs still take."""
+    print(f"{store.retired_bytes():,} bytes are out of use; you may delete the {RETIRED} folders")
 
 
-def _until_stopped(query: StreamingQuery) -> None:
-    """Wait for a stream, and stop it in order on Ctrl-C or a request to terminate."""
+def _until_stopped(leading: StreamingQuery, *others: StreamingQuery) -> None:
+    """Wait for a stream; stop all in order when it ends, on Ctrl-C or on a request to terminate."""
     asked = threading.Event()
     usual = {number: signal.signal(number, lambda *_: asked.set()) for number in STOP_SIGNALS}
     try:
-        while not (asked.is_set() or query.awaitTermination(timeout=1)):
+        while not (asked.is_set() or leading.awaitTermination(timeout=1)):
             pass
     finally:
-        query.stop()
+        for query in (*others, leading):
+            query.stop()
         for number, handler in usual.items():
             signal.signal(number, handler)
 
@@ -194,8 +226,8 @@ def _show(rows: DataFrame, args: Namespace) -> None:
         rows.show(args.rows, truncate=False)
 
 
-def _hours(text: str) -> timedelta:
-    return timedelta(hours=float(text))
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
 
 
 def _months(text: str) -> list[date]:
@@ -221,16 +253,25 @@ def _parser() -> ArgumentParser:
     printed.add_argument("--rows", type=int, default=100, help="rows to print (default 100)")
     printed.add_argument("--csv", metavar="FOLDER", help="write all rows there instead")
 
-    def command(name: str, run: Command, *shared: ArgumentParser) -> Callable[..., object]:
+    def command(
+        name: str, run: Command, *shared: ArgumentParser, wait: str = "90"
+    ) -> Callable[..., object]:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
         sub.set_defaults(run=run)
         sub.add_argument("store", help="folder of the store")
+        waiting = "for another job to finish writing (default %(default)s)"
+        sub.add_argument("--wait", type=_seconds, default=wait, metavar="SECONDS", help=waiting)
         return sub.add_argument
 
     months = {"type": _months, "metavar": "YYYY-MM[..YYYY-MM]"}
     formats = {"choices": ("parquet", "orc", "json", "csv"), "default": "parquet"}
 
     command("init", init)
+    add = command("retention", retention)
+    add("days", type=int)
+    add("--table", choices=[table.name for table in EXPIRING_TABLES], help="default both")
+    add = command("rollup", rollup)
+    add("definition", type=Path, help="JSON file with the fields of a Rollup")
     add = command("backfill", load_history)
     add("history", help="path of the history export")
     add("merchants", help="path of the merchant export")
@@ -239,20 +280,19 @@ def _parser() -> ArgumentParser:
     add = command("merchants", load_merchants)
     add("merchants", help="path of the merchant export")
     add("--format", **formats)
-    add = command("ingest", ingest)
+    add = command("ingest", ingest, timed, wait="86400")
     add("feed", help="folder that feed files arrive in")
     add("checkpoint", help="shared folder for the stream's progress")
     add("--format", choices=("parquet", "orc", "json"), default="parquet")
     add("--every", default=DEFAULT_INTERVAL, help="time between batches (default %(default)s)")
     add("--once", action="store_true", help="take the files that are there, then stop")
     add("--strict", action="store_true", help="stop at a bad row instead of quarantining it")
-    add("--retention-days", type=int, help="also expire months older than this")
-    add("--dashboards", action="store_true", help="also refresh the live dashboards")
-    add("--grace-hours", type=_hours, default=READER_GRACE, help="keep replaced files this long")
+    add("--dashboards", action="store_true", help="also do the work of the refresh command")
 
+    command("refresh", refresh)
     command("watchlist", watchlist, printed)
     add = command("dashboard", dashboard, printed)
-    add("name", choices=("operations", "history", "monitoring"))
+    add("name", choices=DASHBOARDS)
     add = command("sql", sql, printed)
     add("statement")
     add = command("investigate", investigate, printed)
@@ -262,13 +302,15 @@ def _parser() -> ArgumentParser:
     add("--file-limit", type=int, default=FILE_LIMIT, help="event files (default %(default)s)")
     add("--max-watchlist", type=int, default=MAX_WATCHLIST, help="entries (default %(default)s)")
     command("partitions", partitions, printed)
+    command("columns", column_sizes, printed)
+    add = command("costs", read_costs, printed)
+    add("merchant", help="the id whose hourly history is among the queries")
 
     add = command("compact", compact)
     add("table")
     add("--months", **months)
-    add("--beside-ingest", action="store_true", help="leave the small files to a running ingest")
     add = command("expire", expire, timed)
-    add("--days", type=int, default=RETENTION_DAYS)
+    add("--days", type=int, help="instead of the days saved with the tables")
     add = command("relayout", relayout)
     add("table")
     add("grain", choices=PARTITION_GRAINS)
@@ -284,8 +326,7 @@ def _parser() -> ArgumentParser:
     add("--name", help="its new name (default TABLE_restored)")
     add = command("drop", drop)
     add("table")
-    add = command("leftovers", leftovers)
-    add("--hours", type=_hours, default="24", help="only those at least this old (default 24)")
+    command("leftovers", leftovers)
     return parser
 
 
@@ -294,9 +335,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillwatch").setLevel(logging.INFO)
-    store = Store(spark or build_session(args.master), args.store)
+    store = Store(spark or build_session(args.master), args.store, args.wait)
     try:
-        if args.run not in (init, restore) and not store.version().tables:
+        if args.run not in (init, restore) and not store.tables():
             raise FileNotFoundError(f"there is no store in {args.store}; run init first")
         args.run(store, args)
     except EXPECTED_ERRORS as error:

@@ -6,4 +6,4 @@ class CheckFailed(RuntimeError):
 
 
 class ConflictError(RuntimeError):
-    """Another job rewrote the same data first. Nothing was published; run the job again."""
+    """Another job is writing to the store. Nothing was changed; run the job again later."""

@@ -13,9 +13,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import instant, midnight, trailing
+from tillwatch.functions.clock import DAY, MINUTE, instant, midnight, trailing
 from tillwatch.functions.formatting import round_half_even
 from tillwatch.functions.measures import failure_count, is_failed, money_total, ratio, row_count
+from tillwatch.schemas import FAILED
 
 # Keeps z finite for a merchant that never, or always, fails.
 VARIANCE_FLOOR = 0.0001
@@ -33,6 +34,15 @@ VERDICT = (
     "z_score",
 )
 
+# The ``COUNTS`` from subtotals that are either ``recent`` or part of the baseline.
+COUNTING = (
+    "sum(if(recent, txn_count, 0)) AS txns_15m",
+    "sum(if(recent, failed_count, 0)) AS failed_15m",
+    "sum(if(recent, 0, txn_count)) AS baseline_txns",
+    "sum(if(recent, 0, failed_count)) AS baseline_failed",
+)
+PROFILE = ("coalesce(industry, '') AS industry", "coalesce(double(decline_rate), 0) AS prior")
+
 
 @dataclass(frozen=True)
 class Detector:
@@ -111,6 +121,25 @@ class BurstRule:
         )
 
 
+def _subtotals(as_of: datetime | None, detector: Detector) -> list[tuple[str, tuple[str, ...]]]:
+    """The filter and the columns that make subtotals of the events, and then of the daily rollup.
+
+    Without ``as_of`` they read the clock whenever they are run.
+    """
+    now = f"{int(instant(as_of).timestamp())}L" if as_of else "unix_seconds(current_timestamp())"
+    today, split = f"floor({now} / {DAY})", f"{now} - {detector.window_minutes * MINUTE}"
+    recent = f"event_time > timestamp_seconds({split})"
+    live = f"""event_time <= timestamp_seconds({now})
+        AND ({recent} OR event_time >= timestamp_seconds({today} * {DAY}))"""
+    completed = f"""txn_day >= date_from_unix_date({today} - {detector.baseline_days})
+        AND txn_day < date_from_unix_date({today})"""
+    failed = f"bigint(status = '{FAILED}') AS failed_count"
+    return [
+        (live, ("merchant_id", f"{recent} AS recent", "1 AS txn_count", failed)),
+        (completed, ("merchant_id", "false AS recent", "txn_count", "failed_count")),
+    ]
+
+
 def window_and_baseline(
     events: DataFrame, daily: DataFrame, as_of: datetime, detector: Detector = Detector()
 ) -> DataFrame:
@@ -119,27 +148,11 @@ def window_and_baseline(
     The baseline takes the completed days from the rollup, and today's events up to the window.
     Just after midnight the window therefore overlaps it. Earlier bursts stay in it.
     """
-    end, split = instant(as_of), detector.window_start(as_of)
-    today, time = end.date(), F.col("event_time")
-    live = events.where((time <= end) & ((time > split) | (time >= midnight(today)))).select(
-        "merchant_id",
-        (time > split).alias("recent"),
-        F.lit(1).alias("txn_count"),
-        is_failed().cast("long").alias("failed_count"),
-    )
-    completed = daily.where(
-        F.col("txn_day").between(detector.baseline_start(as_of).date(), today - timedelta(days=1))
-    ).selectExpr("merchant_id", "false AS recent", "txn_count", "failed_count")
-    return (
-        live.union(completed)
-        .groupBy("merchant_id")
-        .agg(
-            F.expr("sum(if(recent, txn_count, 0)) AS txns_15m"),
-            F.expr("sum(if(recent, failed_count, 0)) AS failed_15m"),
-            F.expr("sum(if(recent, 0, txn_count)) AS baseline_txns"),
-            F.expr("sum(if(recent, 0, failed_count)) AS baseline_failed"),
-        )
+    live, completed = (
+        rows.where(condition).selectExpr(*columns)
+        for rows, (condition, columns) in zip((events, daily), _subtotals(as_of, detector))
     )
+    return live.union(completed).groupBy("merchant_id").agg(*map(F.expr, COUNTING))
 
 
 def _recent_counts(events: DataFrame, as_of: datetime, minutes: int) -> DataFrame:
@@ -172,11 +185,7 @@ def trailing_baseline(
 
 def with_profile(counts: DataFrame, merchants: DataFrame) -> DataFrame:
     """Add ``industry`` and the configured rate, ``prior``; an unknown merchant gets '' and 0."""
-    return counts.join(merchants, "merchant_id", "left").selectExpr(
-        *counts.columns,
-        "coalesce(industry, '') AS industry",
-        "coalesce(double(decline_rate), 0) AS prior",
-    )
+    return counts.join(merchants, "merchant_id", "left").selectExpr(*counts.columns, *PROFILE)
 
 
 def _with_sql(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -218,6 +227,27 @@ def merchant_anomalies(
     )
 
 
+def anomalies_sql(
+    events: str, daily: str, merchants: str, as_of: datetime | None, detector: Detector = Detector()
+) -> str:
+    """``merchant_anomalies`` as a statement over three named tables, for a view."""
+    subtotals = " UNION ALL ".join(
+        f"SELECT {', '.join(columns)} FROM {rows} WHERE {condition}"
+        for rows, (condition, columns) in zip((events, daily), _subtotals(as_of, detector))
+    )
+    shown = ", ".join(f"{sql} AS {name}" for name, sql in detector.shown().items())
+    return f"""
+        WITH counts AS (SELECT merchant_id, {", ".join(COUNTING)} FROM ({subtotals}) GROUP BY 1),
+        judged AS (
+            SELECT merchant_id, {", ".join(COUNTS + PROFILE)}
+            FROM counts LEFT JOIN {merchants} USING (merchant_id)
+            WHERE {detector.eligible()})
+        SELECT merchant_id, industry, txns_15m, failed_15m, {shown}
+        FROM judged
+        WHERE {detector.lists()}
+        ORDER BY z_score DESC, merchant_id"""
+
+
 def anomaly_watchlist(anomalies: DataFrame, k: int = 50) -> DataFrame:
     """The ``k`` most significant entries of the watchlist, as the dashboard shows them."""
     return anomalies.orderBy(F.desc("z_score"), "merchant_id").limit(k)

@@ -13,9 +13,9 @@ from tillwatch.functions.measures import failure_count, ratio, row_count, total
 from tillwatch.operators.conform import prepare_history
 from tillwatch.operators.frames import side_by_side, stacked, with_every_group
 from tillwatch.operators.live import ingestion_lag
+from tillwatch.sources.tables import RETENTION_DAYS
 
 # The limits within which the platform counts as healthy.
-RETENTION_DAYS = 90
 FLOW_SECONDS = 45
 LAG_LIMIT_SECONDS = 30
 FILE_LIMIT = 50
@@ -32,15 +32,24 @@ def expiry_cutoff(as_of: datetime, days: int = RETENTION_DAYS) -> datetime:
     return instant(as_of) - timedelta(days=days)
 
 
+def expired_months(rows: DataFrame, time_column: str, as_of: datetime, days: int) -> DataFrame:
+    """List the months in which even the newest row has expired."""
+    cutoff, month = expiry_cutoff(as_of, days), utc_month(time_column).alias("month_start")
+    candidates = rows.where(F.col(time_column) < cutoff + LONGEST_MONTH)
+    months = candidates.groupBy(month).agg(F.max(time_column).alias("newest"))
+    return months.where(F.col("newest") <= cutoff).drop("newest")
+
+
+def retention_verdict(expired: DataFrame) -> DataFrame:
+    """Count the rows of ``expired_months``; there must be none."""
+    return expired.selectExpr("count(*) AS expired_months", "count(*) = 0 AS passed")
+
+
 def check_retention(
     rows: DataFrame, time_column: str, as_of: datetime, days: int = RETENTION_DAYS
 ) -> DataFrame:
     """No month is left in which even the newest row has expired."""
-    cutoff = expiry_cutoff(as_of, days)
-    candidates = rows.where(F.col(time_column) < cutoff + LONGEST_MONTH)
-    months = candidates.groupBy(utc_month(time_column)).agg(F.max(time_column).alias("newest"))
-    expired = months.agg(F.count_if(F.col("newest") <= cutoff).alias("expired_months"))
-    return expired.selectExpr("*", "expired_months = 0 AS passed")
+    return retention_verdict(expired_months(rows, time_column, as_of, days))
 
 
 def check_flow(events: DataFrame, as_of: datetime, seconds: int = FLOW_SECONDS) -> DataFrame:

@@ -1,42 +1,31 @@
-"""A join for facts that cannot be aggregated first, and in which a few keys may dominate."""
+"""Sparing a large table the work for rows that a small set of keys rules out."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.measures import row_count
-
-ROWS_PER_SHARD = 25_000
-MAX_SHARDS = 100_000
+from tillwatch.session import pinned
 
-# Bounds the broadcast. A key beyond the hottest this many has under a ten-thousandth of the rows.
-MAX_HOT_KEYS = 10_000
+MAX_BROADCAST_KEYS = 1_000_000
+MAX_LISTED_KEYS = 500
 
 
-def salted_join(
-    facts: DataFrame,
-    dimension: DataFrame,
-    key: str,
-    rows_per_shard: int = ROWS_PER_SHARD,
-    max_hot_keys: int = MAX_HOT_KEYS,
-) -> DataFrame:
-    """An inner join that deals the facts of each hot key into shards, and copies its other side.
+def narrowing(
+    keys: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS, max_listed: int = MAX_LISTED_KEYS
+) -> Callable[[DataFrame], DataFrame]:
+    """Return a filter that keeps at least the rows with one of ``keys``, and needs no shuffle.
 
-    Adaptive execution can split a skewed join too, but declines to when a later step groups by
-    the same key, which is just what readers of a view tend to do.
+    The keys, which include ``merchant_id``, are counted and broadcast. A few are also handed to
+    the scan, so that Parquet skips other merchants' pages. With too many, all rows are kept.
     """
-    needed = F.least(F.ceil(row_count() / rows_per_shard), F.lit(MAX_SHARDS))
-    shards = facts.groupBy(key).agg(needed.alias("_shards"))
-    hottest = shards.where("_shards > 1").orderBy(F.desc("_shards"), key).limit(max_hot_keys)
-
-    def with_shards(rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(hottest), key, "left").fillna({"_shards": 1})
-
-    # The task's number separates equal rows, and unlike a random salt is the same on a retry.
-    salt = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), "_shards")
-    dealt = with_shards(facts).select(*facts.columns, salt.alias("_salt"))
-    copied = with_shards(dimension).selectExpr(
-        *dimension.columns, "explode(sequence(0L, _shards - 1)) AS _salt"
-    )
-    return dealt.join(copied, [key, "_salt"]).drop("_salt")
+    keys = pinned(keys.distinct())
+    count = keys.count()
+    if count > max_broadcast:
+        return lambda rows: rows
+    listed = F.lit(True)
+    if count <= max_listed:
+        listed = F.col("merchant_id").isin({name for (name,) in keys[["merchant_id"]].collect()})
+    return lambda rows: rows.where(listed).join(F.broadcast(keys), keys.columns, "left_semi")

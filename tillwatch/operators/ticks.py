@@ -76,10 +76,34 @@ def sliding_counts(
     ``txns`` and ``failed`` cover the window that ends at the tick. ``baseline_txns`` and
     ``baseline_failed`` cover ``baseline_days`` whole days and the tick's day up to the window.
     """
+    return _slide(_tick_counts(events), window_minutes, min_txns, min_failed, baseline_days)
+
+
+def tick_totals(events: DataFrame) -> DataFrame:
+    """Count ``txns`` and ``failed`` per merchant and first ``tick``. Such subtotals add up."""
+    return events.groupBy(tick_time(first_tick()).alias("tick"), "merchant_id").agg(
+        row_count().alias("txns"), failure_count().alias("failed")
+    )
+
+
+def sliding_totals(subtotals: DataFrame, window_minutes: int, min_txns: int) -> DataFrame:
+    """Like ``sliding_counts`` without a baseline, from the rows of ``tick_totals``."""
+    numbered = subtotals.selectExpr(
+        "merchant_id",
+        f"floor(unix_seconds(tick) / {DAY}) AS event_day",
+        f"unix_seconds(tick) div {TICK_SECONDS} AS first_tick",
+        "txns",
+        "failed",
+    )
+    return _slide(numbered, window_minutes, min_txns, 0, 0).select(*subtotals.columns)
+
+
+def _slide(
+    counts: DataFrame, window_minutes: int, min_txns: int, min_failed: int, baseline_days: int
+) -> DataFrame:
     width = ticks_in(window_minutes)
     enough = f"txns >= {max(min_txns, 1)} AND failed >= {min_failed}"
     last_day = f"floor((first_tick + {width - 1}) / {TICKS_PER_DAY})"
-    counts = _tick_counts(events)
     visible = counts.selectExpr("*", f"explode(sequence(event_day, {last_day})) AS day")
     days = _day_totals(visible, baseline_days).where(enough).drop("txns", "failed")
 

@@ -16,9 +16,8 @@ from tillwatch.operators import conform
 from tillwatch.operators.rollups import history_rollup
 from tillwatch.session import together
 from tillwatch.sources.csv_files import read_csv
-from tillwatch.sources.store import Change, Store
+from tillwatch.sources.store import Change, Staged, Store
 from tillwatch.sources.tables import DAILY_STATS, MERCHANTS, REJECTED_HISTORY, REJECTED_MERCHANTS
-from tillwatch.sources.versions import Edit
 
 # The 24 months before the live stream began.
 HISTORY_MONTHS = tuple(month_range(date(2024, 7, 1), date(2026, 6, 1)))
@@ -31,12 +30,12 @@ def _load_merchants(change: Change, export: DataFrame) -> None:
         lambda: change.replace(MERCHANTS, conform.conform_merchants(export)),
         lambda: change.replace(REJECTED_MERCHANTS, conform.validate_merchants(export)),
     )
-    if twice := change.read_back(written).groupBy("merchant_id").count().where("count > 1").first():
+    if twice := written.read().groupBy("merchant_id").count().where("count > 1").first():
         raise CheckFailed(f"the export has different rows for merchant {twice.merchant_id!r}")
 
 
-def _load_months(change: Change, daily: DataFrame, months: Collection[date]) -> Edit:
-    return change.replace(DAILY_STATS, daily, change.base.folders(DAILY_STATS, months=months))
+def _load_months(change: Change, daily: DataFrame, months: Collection[date]) -> Staged:
+    return change.replace(DAILY_STATS, daily, change.store.partitions(DAILY_STATS, months))
 
 
 def _first_days(months: Collection[date]) -> list[date]:
@@ -75,7 +74,7 @@ def backfill_history(
 
         def load_and_count() -> int:
             written = _load_months(change, history_rollup(history, months), months)
-            return change.read_back(written).agg(total("txn_count")).first()[0]
+            return written.read().agg(total("txn_count")).first()[0]
 
         stored, usable, *_ = together(
             store.spark,

@@ -5,23 +5,22 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import partial
 
-from tillwatch.errors import CheckFailed, ConflictError
+from tillwatch.errors import CheckFailed
 from tillwatch.session import together
-from tillwatch.sources.store import Change, Store
+from tillwatch.sources.store import Batch, Change, Store
 from tillwatch.sources.tables import Table
-from tillwatch.sources.versions import Batch, Version
 
 
 def snapshot_tables(store: Store, backups: str, name: str) -> Store:
     """Copy all tables, as of one moment, to the new backup ``name`` in the folder ``backups``.
 
-    The backup appears only when all its row counts are checked. Ingestion may go on meanwhile, if
-    it keeps replaced files for longer than the backup takes.
+    The backup appears only when all its row counts are checked. No job can write to the store
+    meanwhile, so a running ingest waits between two batches.
     """
     backup = Store(store.spark, f"{backups}/{name}")
     if store.folder.contains(backup.folder):
         raise ValueError("a backup must lie outside the store that it protects")
-    return _copy_store(store.version(), backup, "backup")
+    return _copy_store(store, backup, "backup")
 
 
 def restore_store(backup: Store, root: str) -> Store:
@@ -30,35 +29,34 @@ def restore_store(backup: Store, root: str) -> Store:
     Stop ingestion first. Its progress is part of the backup, so a stream that was stopped for the
     backup carries on from its checkpoint; one that ran further is refused, not left with a gap.
     """
-    return _copy_store(backup.version(), Store(backup.spark, root), "restore")
+    return _copy_store(backup, Store(backup.spark, root), "restore")
 
 
 def restore_table(backup: Store, table: Table | str, store: Store, name: str) -> None:
     """Restore one table of a backup into ``store`` under a new ``name``, beside the live one."""
-    source = backup.version()
-    with store.change("restore") as change:
-        if name in change.base.tables:
+    with backup.exclusive(), store.change("restore") as change:
+        if store.has(name):
             raise FileExistsError(f"the store already has a table {name!r}")
-        _copy_table(source, table if isinstance(table, str) else table.name, change, name)
+        _copy_table(backup, getattr(table, "name", table), change, name)
 
 
-def _copy_store(source: Version, target: Store, label: str) -> Store:
-    if not source.tables:
-        raise FileNotFoundError(f"there are no tables in {source.root}")
-    progress = (Batch(*entry) for entry in source.batches.items())
-    with target.change(label, *progress) as change:
-        if change.base.tables:
+def _copy_store(source: Store, target: Store, label: str) -> Store:
+    if not source.tables():
+        raise FileNotFoundError(f"there are no tables in {source.folder.path}")
+    with source.exclusive(), target.change(label) as change:
+        if target.tables():
             raise FileExistsError(f"{target.folder.path} already holds tables")
-        together(target.spark, *(partial(_copy_table, source, n, change, n) for n in source.tables))
-        if target.version().tables:
-            raise ConflictError(f"another job wrote to {target.folder.path} during the {label}")
+        names = [table.name for table in source.tables()]
+        together(target.spark, *(partial(_copy_table, source, n, change, n) for n in names))
+        for progress in source.batches().items():
+            change.finish(Batch(*progress))
     return target
 
 
-def _copy_table(source: Version, name: str, change: Change, new_name: str) -> None:
+def _copy_table(source: Store, name: str, change: Change, new_name: str) -> None:
     """Copy without a shuffle: the files that are read are partitioned and sized already."""
     rows = source.read(name)
     copy = change.replace(replace(source.table(name), name=new_name), rows, rebalance=False)
-    expected, found = together(source.spark, rows.count, change.read_back(copy).count)
+    expected, found = together(source.spark, rows.count, copy.read().count)
     if found != expected:
         raise CheckFailed(f"the copy of {name} has {found} rows instead of {expected}")

@@ -3,46 +3,32 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.errors import CheckFailed
 from tillwatch.operators.rollups import merge_daily_partials, merge_minute_partials
+from tillwatch.plans.custom_rollups import Rollup
 from tillwatch.session import together
+from tillwatch.sources.files import Folder
 from tillwatch.sources.store import Change, Store
 from tillwatch.sources.tables import DAILY_STATS, MINUTE_STATS, Table
-from tillwatch.sources.versions import partition_start
 
 FILE_BYTES = 128 * 2**20
 SMALL_FILE_BYTES = 16 * 2**20
 
+# The label of a compaction, and the start of the names of a fully compacted partition's files.
 COMPACT = "compact"
 
-# How the subtotals of a rollup, known by its columns, fold into one row per key. Any other table
-# keeps all its rows.
+# How the subtotals of a core rollup, known by its columns, fold into one row per key.
 MERGES = {MINUTE_STATS.schema: merge_minute_partials, DAILY_STATS.schema: merge_daily_partials}
 
-
-class Part(NamedTuple):
-    """One data folder and what it holds."""
-
-    folder: str
-    files: int
-    size: int
-
-    def is_small(self, small_bytes: int) -> bool:
-        """Whether its files hold less than ``small_bytes`` on average."""
-        return self.size < small_bytes * self.files
-
-
-Partitions = dict[date, list[Part]]
+Sizes = Mapping[date, int]
 
 
 def compact_table(
@@ -50,46 +36,49 @@ def compact_table(
     table: Table | str,
     months: Collection[date] | None = None,
     file_bytes: int = FILE_BYTES,
-    skip_below: int = 0,
 ) -> list[date]:
     """Rewrite ``months`` of a table, all by default, into few files and one row per rollup key.
 
     Partitions unchanged since their last compaction are skipped. Returns those rewritten.
-    Beside a running stream set ``skip_below`` to ``SMALL_FILE_BYTES``: the stream keeps folding
-    the smaller files itself, and whichever of two rewrites of a file ends later must fail.
     """
     with store.change(COMPACT) as change:
-        partitions = {
-            start: [part for part in parts if not part.is_small(skip_below)]
-            for start, parts in _measure(store, change.base.folders(table, months=months)).items()
-        }
-        due = {
-            start: parts
-            for start, parts in partitions.items()
-            if len(parts) > 1 or any(f"/write={COMPACT}-" not in part.folder for part in parts)
-        }
-        _fold(change, table, due, file_bytes)
+        table, wanted = store.table(table), store.partitions(table, months)
+        settled = F.every(F.col("path").rlike(f"/{COMPACT}-[^/]*$"))
+        found = store.files(table).groupBy("partition").agg(F.sum("size_bytes"), settled).collect()
+        due = {start: size for start, size, done in found if start in wanted and not done}
+        if due:
+            rows = _folded(store.read(table, due), table, due, file_bytes)
+            written = Folder(store.spark, change.replace(table, rows, due, rebalance=False).path)
+            for partition in written.names():
+                for name in written.names(partition):
+                    written.move(f"{partition}/{name}", f"{partition}/{COMPACT}-{name}")
     return sorted(due)
 
 
 def compact_small_files(
-    store: Store, tables: Sequence[Table], small_bytes: int = SMALL_FILE_BYTES
+    store: Store, tables: Sequence[Table] = (), small_bytes: int = SMALL_FILE_BYTES
 ) -> None:
     """Fold together the small files that frequent appends leave, and touch no others.
 
     The work follows what was added lately, not the size of the month, so a stream can do it
-    between its batches.
+    between its batches. By default all partitioned tables are looked at.
     """
 
     def fold_small(change: Change, table: Table) -> None:
-        small = {
-            start: [part for part in parts if part.is_small(small_bytes)]
-            for start, parts in _measure(store, change.base.folders(table)).items()
-        }
-        _fold(change, table, {start: parts for start, parts in small.items() if len(parts) > 1})
+        small = store.files(table).where(F.col("size_bytes") < small_bytes).groupBy("partition")
+        names = F.collect_list(F.substring_index("path", "/", -3)).alias("names")
+        due = small.agg(F.sum("size_bytes"), names).where("size(names) > 1").collect()
+        if files := [name for *_, names in due for name in names]:
+            paths = (f"{store.folder.path}/{name}" for name in files)
+            rows = store.spark.read.schema(table.schema).parquet(*paths)
+            sizes = {start: size for start, size, _ in due}
+            change.append(table, _folded(rows, table, sizes, FILE_BYTES), rebalance=False)
+            change.outgoing += files
 
     with store.change(COMPACT) as change:
-        together(store.spark, *(partial(fold_small, change, table) for table in tables))
+        chosen = map(store.table, tables) if tables else store.tables()
+        jobs = (partial(fold_small, change, table) for table in chosen if table.time_column)
+        together(store.spark, *jobs)
 
 
 def relayout_table(
@@ -105,44 +94,30 @@ def relayout_table(
     counted. Later writes follow the new layout.
     """
     with store.change("relayout") as change:
-        old = change.base.table(table)
+        old = store.table(table)
+        if not old.time_column:
+            raise ValueError(f"{old.name} is not partitioned")
         new = replace(old, grain=grain, sort_by=old.sort_by if sort_by is None else tuple(sort_by))
-        rows = change.base.read(old)
-        arranged = _arrange(rows, old, new, _measure(store, change.base.folders(old)), file_bytes)
-        rebuilt = change.read_back(change.replace(old, arranged, layout=new, rebalance=False))
+        rows = store.read(old)
+        sizes = dict(store.files(old).groupBy("partition").sum("size_bytes").collect())
+        arranged = _arrange(rows, old, new, sizes, file_bytes)
+        rebuilt = change.replace(old, arranged, layout=new, rebalance=False).read()
         before, after = together(store.spark, rows.count, rebuilt.count)
         if before != after:
             raise CheckFailed(f"the rebuilt {old.name} has {after} rows instead of {before}")
 
 
-def _measure(store: Store, folders: Sequence[str]) -> Partitions:
-    partitions = defaultdict(list)
-    for folder in folders:
-        partitions[partition_start(folder)].append(Part(folder, *store.usage(folder)))
-    return dict(partitions)
+def _folded(rows: DataFrame, table: Table, sizes: Sizes, file_bytes: int) -> DataFrame:
+    merge = Rollup(**table.rollup).merged if table.rollup else MERGES.get(table.schema)
+    return _arrange(merge(rows) if merge else rows, table, table, sizes, file_bytes)
 
 
-def _fold(
-    change: Change, table: Table | str, due: Partitions, file_bytes: int = FILE_BYTES
-) -> None:
-    if not due:
-        return
-    table = change.base.table(table)
-    folders = [part.folder for parts in due.values() for part in parts]
-    rows = change.base.read(table, folders)
-    merged = MERGES[table.schema](rows) if table.schema in MERGES else rows
-    change.replace(table, _arrange(merged, table, table, due, file_bytes), folders, rebalance=False)
-
-
-def _arrange(
-    rows: DataFrame, old: Table, new: Table, source: Partitions, file_bytes: int
-) -> DataFrame:
+def _arrange(rows: DataFrame, old: Table, new: Table, sizes: Sizes, file_bytes: int) -> DataFrame:
     """Distribute rows so that each task writes about ``file_bytes``.
 
     A small partition stays in one piece. A large one is cut by day, so that a time filter skips
     whole files, then along the sort order, and last by input task, which splits even equal rows.
     """
-    sizes = {start: sum(part.size for part in parts) for start, parts in source.items()}
     tasks = sum(math.ceil(size / file_bytes) for size in sizes.values())
     large = [start for start, size in sizes.items() if size > file_bytes]
     if not large:

@@ -1,50 +1,78 @@
-"""Refreshing the dashboards. Each is published as one small table that a BI tool can poll."""
+"""Refreshing the dashboards and the watchlist. Each is a small table that a BI tool can poll."""
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import instant
+from tillwatch.functions.measures import row_count
 from tillwatch.operators import panels
+from tillwatch.operators.anomalies import Detector
 from tillwatch.plans.inventory import storage_report
 from tillwatch.plans.serving import latest_events, stored_anomalies
+from tillwatch.schemas import COUNT, INSTANT, TEXT, columns
 from tillwatch.sources.store import Store
 from tillwatch.sources.tables import DAILY_STATS, EVENTS, MERCHANTS, MINUTE_STATS, Table
 
 OPERATIONS = "operations_dashboard"
 HISTORY = "history_dashboard"
 MONITORING = "monitoring_dashboard"
+WATCHLIST = "watchlist"
 
+# One row per refresh, so that an empty table can be told from a stale one.
+REFRESHES = Table(
+    "refreshes", columns(as_of=INSTANT, table_name=TEXT, row_count=COUNT), "as_of", grain="day"
+)
 
-def publish(store: Store, name: str, rows: DataFrame) -> DataFrame:
-    """Replace the table ``name`` by ``rows`` in one step, and return it as its readers see it."""
-    table = Table(name, rows.schema.toNullable())
-    with store.change("publish") as change:
-        change.replace(table, rows, layout=table)
-    return store.read(table)
+
+def publish(store: Store, name: str, rows: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Replace the table ``name`` of ``store.published`` by ``rows``, each stamped with ``as_of``.
+
+    Returns the rows as they were stored, without the stamp.
+    """
+    as_of, shelf = instant(as_of), store.published
+    stamp = F.lit(as_of).alias("as_of")
+    stamped = rows.select("*", stamp)
+    table = Table(name, stamped.schema.toNullable())
+    with shelf.change("publish") as change:
+        written = change.replace(table, stamped, layout=table).read()
+        entry = written.agg(stamp, F.lit(name), row_count())
+        today = [as_of.date()]
+        change.replace(REFRESHES, shelf.read(REFRESHES, today).union(entry), today)
+    return shelf.read(table).drop("as_of")
+
+
+def refresh_watchlist(
+    store: Store, as_of: datetime | None = None, detector: Detector = Detector()
+) -> DataFrame:
+    """Publish the merchants that are failing more than usual."""
+    as_of = instant(as_of)
+    return publish(store, WATCHLIST, stored_anomalies(store, as_of, detector), as_of)
 
 
 def refresh_operations(store: Store, as_of: datetime | None = None) -> DataFrame:
-    """Publish the live dashboard; all panels see one version of the tables and one ``as_of``."""
-    version, as_of = store.version(), instant(as_of)
+    """Publish the live dashboard; all panels use one ``as_of``."""
+    as_of = instant(as_of)
     yesterday = as_of.date() - timedelta(days=1)
-    events, minutes = (version.read(table, since=yesterday) for table in (EVENTS, MINUTE_STATS))
-    rows = panels.operations_panels(events, minutes, stored_anomalies(version, as_of), as_of)
-    return publish(store, OPERATIONS, rows)
+    events, minutes = (store.read(table, since=yesterday) for table in (EVENTS, MINUTE_STATS))
+    rows = panels.operations_panels(events, minutes, stored_anomalies(store, as_of), as_of)
+    return publish(store, OPERATIONS, rows, as_of)
 
 
-def refresh_history(store: Store) -> DataFrame:
-    """Publish the history dashboard, from the dimension and the daily rollup alone."""
-    version = store.version()
-    rows = panels.history_panels(version.read(MERCHANTS), version.read(DAILY_STATS))
-    return publish(store, HISTORY, rows)
+def refresh_history(store: Store, as_of: datetime | None = None) -> DataFrame:
+    """Publish the history dashboard, from the dimension and the whole daily rollup alone."""
+    rows = panels.history_panels(store.read(MERCHANTS), store.read(DAILY_STATS))
+    return publish(store, HISTORY, rows, as_of)
 
 
 def refresh_monitoring(store: Store, as_of: datetime | None = None) -> DataFrame:
     """Publish the monitoring dashboard, measuring the store's real files."""
-    version, as_of = store.version(), instant(as_of)
-    minutes = version.read(MINUTE_STATS, since=as_of.date() - timedelta(days=1))
-    events, storage = latest_events(version, as_of), storage_report(version)
-    return publish(store, MONITORING, panels.monitoring_panels(events, minutes, storage, as_of))
+    as_of = instant(as_of)
+    minutes = store.read(MINUTE_STATS, since=as_of.date() - timedelta(days=1))
+    rows = panels.monitoring_panels(
+        latest_events(store, as_of), minutes, storage_report(store), as_of
+    )
+    return publish(store, MONITORING, rows, as_of)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tillwatch.operators.conform import conform_events, validate_events
@@ -12,24 +14,22 @@ from tillwatch.operators.rollups import (
     merge_daily_partials,
     minute_rollup,
 )
+from tillwatch.plans.custom_rollups import saved_rollups
 from tillwatch.session import together
-from tillwatch.sources.store import Change, Store
+from tillwatch.sources.store import Batch, Change, Store
 from tillwatch.sources.tables import DAILY_STATS, EVENTS, MINUTE_STATS, REJECTED_EVENTS
-from tillwatch.sources.versions import Batch
 
 
 def add_events(change: Change, events: DataFrame, rebalance: bool = True) -> None:
-    """Write events, then their subtotals for both rollups.
+    """Write events, then their subtotals for both rollups and for any that users have added.
 
     The subtotals come from the files just written, so they count exactly the stored rows, the
     source is read once, and nothing has to be cached.
     """
-    stored = change.read_back(change.append(EVENTS, events, rebalance=rebalance))
-    together(
-        stored.sparkSession,
-        lambda: change.append(MINUTE_STATS, minute_rollup(stored)),
-        lambda: change.append(DAILY_STATS, daily_rollup(stored)),
-    )
+    stored = change.append(EVENTS, events, rebalance=rebalance).read()
+    subtotals = [(MINUTE_STATS, minute_rollup(stored)), (DAILY_STATS, daily_rollup(stored))]
+    subtotals += [(added.name, added.subtotals(stored)) for added in saved_rollups(change.store)]
+    together(stored.sparkSession, *(partial(change.append, *rows) for rows in subtotals))
 
 
 def add_feed(change: Change, feed: DataFrame, strict: bool = False) -> None:
@@ -49,18 +49,14 @@ def append_events(
     Nothing is deduplicated, and a late event of any age joins the partition of its own time.
     A bulk load from large files can turn ``rebalance`` off, and then shuffles no raw row.
     """
-    if not store.version().holds(batch):
-        with store.change("append", batch) as change:
-            add_events(change, events, rebalance)
+    store.write_once("append", batch, lambda change: add_events(change, events, rebalance))
 
 
 def ingest_feed(
     store: Store, feed: DataFrame, batch: Batch | None = None, strict: bool = False
 ) -> None:
     """Check a batch of the feed and store it. With ``strict``, one bad row refuses all of it."""
-    if not store.version().holds(batch):
-        with store.change("append", batch) as change:
-            add_feed(change, feed, strict)
+    store.write_once("append", batch, lambda change: add_feed(change, feed, strict))
 
 
 def upsert_daily_rollup(store: Store, events: DataFrame, batch: Batch) -> None:
@@ -68,10 +64,11 @@ def upsert_daily_rollup(store: Store, events: DataFrame, batch: Batch) -> None:
 
     Other partitions are not rewritten, and a retry of ``batch`` adds nothing.
     """
-    if store.version().holds(batch):
-        return
-    with store.change("upsert", batch) as change:
+
+    def write(change: Change) -> None:
         added = event_subtotals(events)
-        touched = change.base.folders_touched_by(DAILY_STATS, added)
-        subtotals = stacked(change.base.read(DAILY_STATS, touched), added)
+        touched = store.partitions_of(DAILY_STATS, added)
+        subtotals = stacked(store.read(DAILY_STATS, touched), added)
         change.replace(DAILY_STATS, merge_daily_partials(subtotals), touched)
+
+    store.write_once("upsert", batch, write)

@@ -1,33 +1,41 @@
-"""What a store holds on disk: rows, files and bytes per table and per month."""
+"""What a store holds on disk: rows, files and bytes per table, month and column."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StringType, StructField
 
 from tillwatch.functions.clock import DAY, utc_day
 from tillwatch.functions.formatting import readable_size, size_in
 from tillwatch.functions.measures import row_count, total
 from tillwatch.operators.frames import stacked
-from tillwatch.operators.health import FILE_LIMIT, RETENTION_DAYS, expiry_cutoff
+from tillwatch.operators.health import FILE_LIMIT, expiry_cutoff
+from tillwatch.sources.store import Store
 from tillwatch.sources.tables import CORE_TABLES, EVENTS, Table
-from tillwatch.sources.versions import Version
 
+# The bytes of a value of fixed width, before any encoding.
+PLAIN_BYTES = {"date": 4, "float": 4, "int": 4, "bigint": 8, "double": 8, "timestamp": 8}
 
-def storage_report(version: Version, tables: Sequence[Table | str] = CORE_TABLES) -> DataFrame:
+
+def storage_report(store: Store, tables: Sequence[Table | str] = CORE_TABLES) -> DataFrame:
     """Report each table's rows, data files and size, most rows first.
 
     Sizes come from the file listing and row counts from Parquet footers, so no column is read.
     """
     measured = []
-    for table in map(version.table, tables):
+    for table in map(store.table, tables):
         name = F.lit(table.name).alias("table_name")
         measured += [
-            version.read(table).agg(name, row_count().alias("row_count")),
-            version.files(table).select(name, "size_bytes"),
+            store.read(table).agg(name, row_count().alias("row_count")),
+            store.files(table).select(name, "size_bytes"),
         ]
     size = F.col("size_bytes")
     return (
@@ -49,18 +57,22 @@ def storage_report(version: Version, tables: Sequence[Table | str] = CORE_TABLES
     )
 
 
-def files_per_month(version: Version, table: Table | str) -> DataFrame:
+def files_per_month(store: Store, table: Table | str) -> DataFrame:
     """Count a partitioned table's ``data_files`` for each ``month_start``."""
     month = F.trunc("partition", "month").alias("month_start")
-    return version.files(table).groupBy(month).agg(row_count().alias("data_files"))
+    return store.files(table).groupBy(month).agg(row_count().alias("data_files"))
 
 
 def partition_inventory(
-    version: Version, as_of: datetime, table: Table | str = EVENTS, days: int = RETENTION_DAYS
+    store: Store, as_of: datetime, table: Table | str = EVENTS, days: int | None = None
 ) -> DataFrame:
     """List the months of an expiring table with their rows, dates and files, and when each goes."""
-    time, cutoff = F.col(version.table(table).time_column), expiry_cutoff(as_of, days)
-    rows = version.read(table, partition_as="partition")
+    table = store.table(table)
+    days = table.retention_days if days is None else days
+    if days is None:
+        raise ValueError(f"{table.name} does not expire")
+    time, cutoff = F.col(table.time_column), expiry_cutoff(as_of, days)
+    rows = store.read(table, partition_as="partition")
     months = rows.groupBy(F.trunc("partition", "month").alias("month_start")).agg(
         row_count().alias("row_count"),
         utc_day(F.min(time)).alias("oldest_day"),
@@ -69,4 +81,53 @@ def partition_inventory(
         F.count_if(time <= cutoff).alias("expired_rows"),
         (F.max(time) <= cutoff).alias("overdue"),
     )
-    return months.join(files_per_month(version, table), "month_start").orderBy("month_start")
+    return months.join(files_per_month(store, table), "month_start").orderBy("month_start")
+
+
+def column_compression(store: Store, tables: Sequence[Table | str] = CORE_TABLES) -> DataFrame:
+    """Set each column's plain size beside the bytes that it takes in the table's files.
+
+    The plain size of a sketch is null. Tasks read the footers, so pyarrow must reach the store.
+    """
+    measured = []
+    for table in map(store.table, tables):
+        name = F.lit(table.name).alias("table_name")
+        sizes = (
+            F.struct(F.lit(column.name).alias("column_name"), _plain_size(column).alias("plain"))
+            for column in table.schema
+        )
+        totals = store.read(table).agg(row_count().alias("rows"), F.array(*sizes).alias("sizes"))
+        measured += [
+            totals.select(name, "rows", F.inline("sizes")),
+            _column_chunks(store.files(table)).select(name, "*"),
+        ]
+    by_column = stacked(*measured).groupBy("table_name", "column_name")
+    return by_column.agg(
+        F.max("rows").alias("row_count"),
+        F.max("plain").alias("uncompressed_bytes"),
+        total("bytes").alias("compressed_bytes"),
+    )
+
+
+def _plain_size(column: StructField) -> Column:
+    kind = column.dataType
+    if isinstance(kind, StringType):
+        return total(F.octet_length(column.name))
+    width = PLAIN_BYTES.get(kind.simpleString())
+    if isinstance(kind, DecimalType):
+        width = 8 if kind.precision <= 18 else 16
+    return F.count(column.name) * F.lit(width).cast("long")
+
+
+def _column_chunks(files: DataFrame) -> DataFrame:
+    """The stored bytes of each column in each row group."""
+
+    def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            system, inner = fs.FileSystem.from_uri(quote(path, safe=":/@"))
+            footer = pq.read_metadata(inner, filesystem=system)
+            for group in map(footer.row_group, range(footer.num_row_groups)):
+                sizes = [group.column(n).total_compressed_size for n in range(group.num_columns)]
+                yield pa.record_batch({"column_name": footer.schema.names, "bytes": sizes})
+
+    return files.select("path").mapInArrow(read_footers, "column_name string, bytes long")

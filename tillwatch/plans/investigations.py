@@ -8,46 +8,46 @@ from pyspark.sql import DataFrame
 
 from tillwatch.operators import anomalies, audits, backtest, baselines, delivery
 from tillwatch.plans.serving import stored_anomalies
+from tillwatch.sources.store import Store
 from tillwatch.sources.tables import DAILY_STATS, EVENTS, MERCHANTS
-from tillwatch.sources.versions import Version
 
 
-def drilldown(version: Version, as_of: datetime) -> DataFrame:
+def drilldown(store: Store, as_of: datetime) -> DataFrame:
     """Why the listed merchants are failing: by payment method and reason."""
-    events = version.read(EVENTS, since=anomalies.Detector().baseline_start(as_of).date())
-    return anomalies.incident_drilldown(events, stored_anomalies(version, as_of), as_of)
+    events = store.read(EVENTS, since=anomalies.Detector().baseline_start(as_of).date())
+    return anomalies.incident_drilldown(events, stored_anomalies(store, as_of), as_of)
 
 
-def episodes(version: Version, _: datetime) -> DataFrame:
+def episodes(store: Store, _: datetime) -> DataFrame:
     """Every past stay of a merchant on the watchlist."""
-    replayed = backtest.watchlist_backtest(version.read(EVENTS), version.read(MERCHANTS))
+    replayed = backtest.watchlist_backtest(store.read(EVENTS), store.read(MERCHANTS))
     return backtest.alert_episodes(replayed)
 
 
-def bursts(version: Version, _: datetime) -> DataFrame:
+def bursts(store: Store, _: datetime) -> DataFrame:
     """Every past failure burst, and how soon the watchlist caught it."""
-    return backtest.burst_detection_audit(version.read(EVENTS), version.read(MERCHANTS))
+    return backtest.burst_detection_audit(store.read(EVENTS), store.read(MERCHANTS))
 
 
-def stalls(version: Version, _: datetime) -> DataFrame:
+def stalls(store: Store, _: datetime) -> DataFrame:
     """Every stretch without events that was long enough to fail the lag check."""
-    return delivery.ingestion_stalls(version.read(EVENTS))
+    return delivery.ingestion_stalls(store.read(EVENTS))
 
 
-def resends(version: Version, _: datetime) -> DataFrame:
+def resends(store: Store, _: datetime) -> DataFrame:
     """The transactions that were stored more than once."""
-    return audits.resent_event_audit(version.read(EVENTS))
+    return audits.resent_event_audit(store.read(EVENTS))
 
 
-def drift(version: Version, as_of: datetime) -> DataFrame:
+def drift(store: Store, as_of: datetime) -> DataFrame:
     """How far each merchant's recent behaviour is from its configured profile."""
-    events = version.read(EVENTS, since=as_of.date() - timedelta(days=audits.DRIFT_DAYS))
-    return audits.merchant_profile_drift(version.read(MERCHANTS), events, as_of)
+    events = store.read(EVENTS, since=as_of.date() - timedelta(days=audits.DRIFT_DAYS))
+    return audits.merchant_profile_drift(store.read(MERCHANTS), events, as_of)
 
 
-def priors(version: Version, _: datetime) -> DataFrame:
+def priors(store: Store, _: datetime) -> DataFrame:
     """A learnt decline rate for each merchant, to replace a stale configured one."""
-    return baselines.fit_decline_priors(version.read(MERCHANTS), version.read(DAILY_STATS))
+    return baselines.fit_decline_priors(store.read(MERCHANTS), store.read(DAILY_STATS))
 
 
 INVESTIGATIONS = {

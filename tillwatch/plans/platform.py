@@ -11,9 +11,8 @@ from tillwatch.plans.backfill import HISTORY_MONTHS, backfill_history
 from tillwatch.plans.ingest import append_events
 from tillwatch.plans.serving import stored_segments
 from tillwatch.sources.dataset import Dataset
-from tillwatch.sources.store import create_store
+from tillwatch.sources.store import Batch, create_store
 from tillwatch.sources.tables import DAILY_STATS
-from tillwatch.sources.versions import Batch
 from tillwatch.streaming.ingest import stream_ingest
 
 ROLLUP_LOAD = Batch("initial-load", 0)
@@ -29,11 +28,11 @@ def run_platform(
     store and not repeated, and the backfill runs again only while no event has been added.
     """
     store = create_store(inputs.spark, root)
-    if not store.version().holds(ROLLUP_LOAD):
-        with store.change("load", ROLLUP_LOAD) as change:
-            change.append(DAILY_STATS, inputs.daily, rebalance=False)
-    if not store.version().holds(EVENT_LOAD):
+    store.write_once(
+        "load", ROLLUP_LOAD, lambda load: load.append(DAILY_STATS, inputs.daily, rebalance=False)
+    )
+    if not store.holds(EVENT_LOAD):
         backfill_history(store, inputs.history, inputs.merchant_export, months)
         append_events(store, inputs.events, EVENT_LOAD, rebalance=False)
     stream_ingest(inputs.stream("event_feed"), store, checkpoint, every=None).awaitTermination()
-    return stored_segments(store.version())
+    return stored_segments(store)

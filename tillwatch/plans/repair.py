@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,8 +10,7 @@ from tillwatch.errors import CheckFailed
 from tillwatch.operators.health import rollup_drift
 from tillwatch.operators.rollups import daily_rollup
 from tillwatch.sources.store import Store
-from tillwatch.sources.tables import DAILY_STATS, EVENTS, Table
-from tillwatch.sources.versions import Version
+from tillwatch.sources.tables import DAILY_STATS, EVENTS
 
 
 def repair_rollup_drift(store: Store, complete_from: date) -> list[date]:
@@ -23,21 +21,17 @@ def repair_rollup_drift(store: Store, complete_from: date) -> list[date]:
     rebuilding those would erase history that only the rollup still has.
     """
     with store.change("repair") as change:
-        version = change.base
-        drifted = _drifted(version, [m for m in version.months(EVENTS) if m >= complete_from])
-        if drifted:
-            rebuilt = daily_rollup(_read_months(version, EVENTS, drifted))
-            change.replace(DAILY_STATS, rebuilt, version.folders(DAILY_STATS, months=drifted))
-            if remaining := _drifted(change.outcome(), drifted):
+        complete = [month for month in store.months(EVENTS) if month >= complete_from]
+        tables = (store.read(one, store.partitions(one, complete)) for one in (EVENTS, DAILY_STATS))
+        if drifted := _drifted(*tables):
+            events = store.read(EVENTS, store.partitions(EVENTS, drifted))
+            outdated = store.partitions(DAILY_STATS, drifted)
+            rebuilt = change.replace(DAILY_STATS, daily_rollup(events), outdated)
+            if remaining := _drifted(events, rebuilt.read()):
                 raise CheckFailed(f"the rollup still differs in the months {remaining}")
     return drifted
 
 
-def _read_months(version: Version, table: Table, months: Collection[date]) -> DataFrame:
-    return version.read(table, version.folders(table, months=months))
-
-
-def _drifted(version: Version, months: Collection[date]) -> list[date]:
-    days = rollup_drift(*(_read_months(version, table, months) for table in (EVENTS, DAILY_STATS)))
-    differing = days.where("raw_count <> rollup_txns").select("txn_day")
+def _drifted(events: DataFrame, daily: DataFrame) -> list[date]:
+    differing = rollup_drift(events, daily).where("raw_count <> rollup_txns").select("txn_day")
     return sorted({day.replace(day=1) for (day,) in differing.collect()})

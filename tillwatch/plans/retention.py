@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date, datetime
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.errors import CheckFailed
-from tillwatch.operators.health import LONGEST_MONTH, RETENTION_DAYS, check_retention, expiry_cutoff
+from tillwatch.operators import health
+from tillwatch.operators.frames import stacked
 from tillwatch.session import together
 from tillwatch.sources.store import Change, Store
 from tillwatch.sources.tables import EVENTS, MINUTE_STATS, Table
@@ -16,36 +20,57 @@ from tillwatch.sources.tables import EVENTS, MINUTE_STATS, Table
 EXPIRING_TABLES = (EVENTS, MINUTE_STATS)
 
 
+def set_retention(store: Store, days: int, tables: Sequence[Table | str] = EXPIRING_TABLES) -> None:
+    """Save with the expiring tables, or with one, how long rows are kept. No row is rewritten."""
+    with store.change("retention") as change:
+        for table in map(store.table, tables):
+            if table.name not in (expiring.name for expiring in EXPIRING_TABLES):
+                raise ValueError(f"{table.name} does not expire")
+            change.declare(replace(table, retention_days=days))
+
+
 def apply_retention(
-    store: Store, as_of: datetime, days: int = RETENTION_DAYS, grace: timedelta = timedelta(0)
+    store: Store, as_of: datetime, days: int | None = None
 ) -> dict[str, list[date]]:
     """Remove every month whose newest row is at least ``days`` old, and list them per table.
 
+    By default the days are those saved with each table: 90, unless ``set_retention`` changed them.
     Only whole months go, so nothing is rewritten; a month with one younger row stays as it is.
-    Their files are deleted after ``grace`` if this run wrote them, and are otherwise left to the
-    operator, in ``Store.leftovers``.
+    Files that this process wrote are deleted. Those of earlier runs leave the table for the
+    store's ``_retired`` folder, and ``Store.retired_bytes`` tells what deleting that would free.
     """
-    with store.change("expire") as change:
-        jobs = (partial(_expire, change, table, as_of, days) for table in EXPIRING_TABLES)
-        dropped = together(store.spark, *jobs)
-    store.sweep(grace)
+    with store.exclusive():
+        with store.change("expire") as change:
+            jobs = (partial(_expire, change, table, as_of, days) for table in EXPIRING_TABLES)
+            dropped = together(store.spark, *jobs)
+        verdict = stored_retention(store, as_of, days).first()
+    if not verdict.passed:
+        raise CheckFailed(f"the store still holds {verdict.expired_months} expired months")
     return {table.name: months for table, months in zip(EXPIRING_TABLES, dropped)}
 
 
-def _expire(change: Change, table: Table, as_of: datetime, days: int) -> list[date]:
-    cutoff, version = expiry_cutoff(as_of, days), change.base
+def stored_retention(store: Store, as_of: datetime, days: int | None = None) -> DataFrame:
+    """Count the months that have wholly expired in either table, from the files on disk."""
+
+    def overdue(table: Table) -> DataFrame:
+        kept = table.retention_days if days is None else days
+        until = health.expiry_cutoff(as_of, kept).date() + health.LONGEST_MONTH
+        return health.expired_months(store.read(table, until=until), table.time_column, as_of, kept)
+
+    months = stacked(*(overdue(store.table(table)) for table in EXPIRING_TABLES))
+    return health.retention_verdict(months.distinct())
+
+
+def _expire(change: Change, table: Table, as_of: datetime, days: int | None) -> list[date]:
+    store = change.store
+    kept = store.table(table).retention_days if days is None else days
+    cutoff = health.expiry_cutoff(as_of, kept)
     edge = cutoff.date().replace(day=1)
-    expired = [month for month in version.months(table) if month < edge]
+    expired = [month for month in store.months(table) if month < edge]
 
     # Only the month of the cutoff has to be read to know whether all of it is old.
-    if edge_folders := version.folders(table, months=[edge]):
-        younger = version.read(table, edge_folders).where(F.col(table.time_column) > cutoff)
+    if on_edge := store.partitions(table, [edge]):
+        younger = store.read(table, on_edge).where(F.col(table.time_column) > cutoff)
         expired += [edge] if younger.isEmpty() else []
-
-    if expired:
-        change.drop(table, version.folders(table, months=expired))
-    oldest = change.outcome().read(table, until=cutoff.date() + LONGEST_MONTH)
-    verdict = check_retention(oldest, table.time_column, as_of, days).first()
-    if not verdict.passed:
-        raise CheckFailed(f"{table.name} still holds {verdict.expired_months} expired months")
+    change.drop(table, store.partitions(table, expired))
     return expired

@@ -7,31 +7,45 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tillwatch.functions.clock import instant
-from tillwatch.operators.anomalies import Detector, merchant_anomalies
+from tillwatch.operators.anomalies import Detector, merchant_anomalies, recent_failures
+from tillwatch.operators.joins import narrowing
 from tillwatch.operators.segments import merchant_segments
+from tillwatch.sources.store import Store
 from tillwatch.sources.tables import DAILY_STATS, EVENTS, MERCHANTS
-from tillwatch.sources.versions import Version, partition_start
 
+# From a dimension of this size on, two extra jobs cost less than shuffling everyone's baseline.
+LARGE_BOOK_BYTES = 8 * 2**20
 
-def stored_segments(version: Version) -> DataFrame:
+
+def stored_segments(store: Store) -> DataFrame:
     """Segment the stored merchants by the stored daily rollup."""
-    return merchant_segments(version.read(MERCHANTS), version.read(DAILY_STATS))
+    return merchant_segments(store.read(MERCHANTS), store.read(DAILY_STATS))
 
 
 def stored_anomalies(
-    version: Version, as_of: datetime, detector: Detector = Detector()
+    store: Store,
+    as_of: datetime,
+    detector: Detector = Detector(),
+    large_book_bytes: int = LARGE_BOOK_BYTES,
 ) -> DataFrame:
-    """The watchlist at ``as_of``, from that day's events and the week before in the rollup."""
-    events = version.read(EVENTS, since=detector.window_start(as_of).date())
-    daily = version.read(DAILY_STATS, since=detector.baseline_start(as_of).date())
-    return merchant_anomalies(events, daily, version.read(MERCHANTS), as_of, detector)
+    """The watchlist at ``as_of``, from that day's events and the week before in the rollup.
+
+    In a large book the few merchants that can be judged at all are found first, and all scans
+    leave out the others. The result is the same either way.
+    """
+    events = store.read(EVENTS, since=detector.window_start(as_of).date())
+    daily = store.read(DAILY_STATS, since=detector.baseline_start(as_of).date())
+    tables = (events, daily, store.read(MERCHANTS))
+    if store.folder.size(MERCHANTS.name) >= large_book_bytes:
+        eligible = recent_failures(events, as_of, detector).select("merchant_id")
+        tables = map(narrowing(eligible), tables)
+    return merchant_anomalies(*tables, as_of, detector)
 
 
-def latest_events(version: Version, as_of: datetime) -> DataFrame:
+def latest_events(store: Store, as_of: datetime) -> DataFrame:
     """Read just enough partitions to hold the newest event that is not after ``as_of``.
 
     Two suffice: the current one may have only later rows, but no partition is empty.
     """
-    starts = {partition_start(folder) for folder in version.folders(EVENTS)}
-    last_two = sorted(start for start in starts if start <= instant(as_of).date())[-2:]
-    return version.read(EVENTS, version.folders(EVENTS, days=last_two))
+    begun = [start for start in store.partitions(EVENTS) if start <= instant(as_of).date()]
+    return store.read(EVENTS, begun[-2:])

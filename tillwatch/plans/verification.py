@@ -5,48 +5,33 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from tillwatch.errors import CheckFailed
-from tillwatch.functions.clock import MINUTE, instant
+from tillwatch.functions.clock import instant
 from tillwatch.operators import health
 from tillwatch.operators.anomalies import failure_bursts
-from tillwatch.operators.frames import side_by_side, stacked
+from tillwatch.operators.frames import side_by_side
+from tillwatch.plans.retention import stored_retention
 from tillwatch.plans.serving import latest_events, stored_anomalies
 from tillwatch.session import pinned
 from tillwatch.sources.store import Store
 from tillwatch.sources.tables import DAILY_STATS, EVENTS, MINUTE_STATS
-from tillwatch.sources.versions import Version
 
 VERDICT_SUFFIX = "_ok"
 
 
-def stored_consistency(version: Version) -> DataFrame:
+def stored_consistency(store: Store) -> DataFrame:
     """Compare the payments in the raw table and in both rollups, each read on its own."""
-    return health.check_rollup_consistency(*map(version.read, (EVENTS, MINUTE_STATS, DAILY_STATS)))
+    return health.check_rollup_consistency(*map(store.read, (EVENTS, MINUTE_STATS, DAILY_STATS)))
 
 
 def require_consistent(store: Store) -> None:
     """Raise ``CheckFailed`` unless the raw, minute and daily totals agree."""
-    totals = stored_consistency(store.version()).first()
+    totals = stored_consistency(store).first()
     if not totals.passed:
         raise CheckFailed(f"the rollups disagree with the raw events: {totals.asDict()}")
 
 
-def _stored_retention(version: Version, as_of: datetime) -> DataFrame:
-    """Check both expiring tables. A minute is as young as the last event that it could hold."""
-    until = health.expiry_cutoff(as_of).date() + health.LONGEST_MONTH
-    events, minutes = (version.read(table, until=until) for table in (EVENTS, MINUTE_STATS))
-    last_second = F.timestamp_seconds(F.unix_seconds("minute_start") + (MINUTE - 1))
-    checks = (
-        health.check_retention(events, "event_time", as_of),
-        health.check_retention(minutes.withColumn("end", last_second), "end", as_of),
-    )
-    return stacked(*checks).selectExpr(
-        "max(expired_months) AS expired_months", "every(passed) AS passed"
-    )
-
-
 def verify_platform(
     store: Store,
     as_of: datetime | None = None,
@@ -57,22 +42,24 @@ def verify_platform(
     """Return one row with the measurements of all checks, each followed by its ``_ok`` verdict.
 
     ``watchlist`` is the one to check, by default that which the store serves at ``as_of``. The
-    two limits suit a few thousand merchants, and should grow with the platform.
+    two limits suit a few thousand merchants, and should grow with the platform. The tables are
+    opened between two batches of a running ingest, so that they agree with each other.
     """
-    version, as_of = store.version(), instant(as_of)
-    recent = version.read(EVENTS, since=as_of.date() - timedelta(days=1))
-    watchlist = stored_anomalies(version, as_of) if watchlist is None else watchlist
-    listed = pinned(watchlist.select("merchant_id", "z_score"))
-    detections = health.check_detection(failure_bursts(recent, as_of), listed)
-    checks = {
-        "retention": _stored_retention(version, as_of),
-        "flow": health.check_flow(recent, as_of).drop("events_per_second"),
-        "lag": health.check_lag(latest_events(version, as_of), as_of),
-        "consistency": stored_consistency(version),
-        "batching": health.check_file_count(version.files(EVENTS), file_limit),
-        "detection": health.detection_summary(detections),
-        "precision": health.check_watchlist_size(listed, max_watchlist),
-    }
+    as_of = instant(as_of)
+    with store.exclusive():
+        recent = store.read(EVENTS, since=as_of.date() - timedelta(days=1))
+        watchlist = stored_anomalies(store, as_of) if watchlist is None else watchlist
+        listed = pinned(watchlist.select("merchant_id", "z_score"))
+        detections = health.check_detection(failure_bursts(recent, as_of), listed)
+        checks = {
+            "retention": stored_retention(store, as_of),
+            "flow": health.check_flow(recent, as_of).drop("events_per_second"),
+            "lag": health.check_lag(latest_events(store, as_of), as_of),
+            "consistency": stored_consistency(store),
+            "batching": health.check_file_count(store.files(EVENTS), file_limit),
+            "detection": health.detection_summary(detections),
+            "precision": health.check_watchlist_size(listed, max_watchlist),
+        }
     named = (row.withColumnRenamed("passed", name + VERDICT_SUFFIX) for name, row in checks.items())
     return side_by_side(*named)
 

@@ -1,62 +1,110 @@
-"""The tables and analytical views by name, for ad hoc SQL."""
+"""The tables and analytical views by name, for ad hoc SQL.
+
+Views are SQL text over the tables' paths, put together from the operators' own expressions. Spark
+resolves such a view anew for each statement, so it always sees the files that are there.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.functions.clock import instant
-from tillwatch.operators.rollups import merge_minute_partials, with_active_merchants
-from tillwatch.operators.segments import merchant_segments, rollup_with_segments
+from tillwatch import schemas
+from tillwatch.functions.clock import DAY, MINUTE
+from tillwatch.functions.measures import SKETCH_BITS
+from tillwatch.operators.anomalies import anomalies_sql
+from tillwatch.operators.segments import segments_sql
 from tillwatch.plans.inventory import storage_report
-from tillwatch.plans.serving import stored_anomalies
+from tillwatch.schemas import FAILED
 from tillwatch.sources.store import Store
 from tillwatch.sources.tables import DAILY_STATS, EVENTS, MERCHANTS, MINUTE_STATS
 
+MINUTES_OF_EVENTS = f"""
+SELECT timestamp_seconds(floor(unix_seconds(event_time) / {MINUTE}) * {MINUTE}) AS minute_start,
+       count(*) AS txn_count,
+       count_if(status = '{FAILED}') AS failed_count,
+       CAST(sum(amount) AS decimal(38,2)) AS amount_sum,
+       hll_sketch_estimate(hll_sketch_agg(xxhash64(merchant_id), {SKETCH_BITS})) AS active_merchants
+FROM payment_events
+GROUP BY 1
+"""
+
+MERGED_MINUTES = """
+SELECT minute_start,
+       sum(txn_count) AS txn_count,
+       sum(failed_count) AS failed_count,
+       sum(amount_sum) AS amount_sum,
+       hll_sketch_estimate(hll_union_agg(merchant_sketch)) AS active_merchants
+FROM minute_subtotals
+GROUP BY minute_start
+"""
+
+EVENTS_AS_SUBTOTALS = f"""(
+    SELECT date_from_unix_date(floor(unix_seconds(event_time) / {DAY})) AS txn_day, merchant_id,
+           1 AS txn_count, bigint(status = '{FAILED}') AS failed_count
+    FROM payment_events)"""
+
+ROLLUP_WITH_SEGMENTS = """
+SELECT daily.*, segment
+FROM daily_merchant_stats AS daily
+JOIN merchant_segments AS segments ON daily.merchant_id = segments.merchant_id
+"""
+
 
 def register_views(
-    merchants: DataFrame,
-    events: DataFrame,
-    minutes: DataFrame,
-    daily: DataFrame,
-    anomalies: DataFrame,
+    spark: SparkSession,
+    merchants: str,
+    events: str,
+    daily: str,
+    minutes: str | None = None,
+    as_of: datetime | None = None,
 ) -> None:
-    """Register the tables and the views over them, replacing any of the same name.
+    """Register the Parquet tables at these paths and the views, replacing any of the same name.
 
-    A view is only a plan: nothing is computed or cached until a statement reads it. As with any
-    Parquet table, ``REFRESH TABLE`` makes it see files that were added from outside the session.
+    With ``minutes``, both rollups are taken to include the events. Without, the minute totals and
+    the watchlist's baseline come from the events alone. Without ``as_of``, the watchlist is that
+    of the moment at which it is read.
     """
-    segments = merchant_segments(merchants, daily)
+
+    def table(path: str, schema) -> str:
+        return f"SELECT {', '.join(schema.names)} FROM parquet.`{str(path).replace('`', '``')}`"
+
     views = {
-        "merchants": merchants,
-        "payment_events": events,
-        "daily_merchant_stats": daily,
-        "minute_rollup": minutes,
-        "merchant_segments": segments,
-        "rollup_with_segments": rollup_with_segments(daily, segments),
-        "merchant_anomalies": anomalies,
+        "merchants": table(merchants, schemas.MERCHANTS),
+        "payment_events": table(events, schemas.EVENTS),
+        "daily_merchant_stats": table(daily, schemas.DAILY_STATS),
+    }
+    if minutes:
+        views["minute_subtotals"] = table(minutes, schemas.MINUTE_STATS)
+    baseline = "daily_merchant_stats" if minutes else EVENTS_AS_SUBTOTALS
+    views |= {
+        "minute_rollup": MERGED_MINUTES if minutes else MINUTES_OF_EVENTS,
+        "merchant_segments": segments_sql("merchants", "daily_merchant_stats"),
+        "rollup_with_segments": ROLLUP_WITH_SEGMENTS,
+        "merchant_anomalies": anomalies_sql("payment_events", baseline, "merchants", as_of),
     }
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
+    for name, statement in views.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {statement}")
+
+
+def register_store(store: Store, as_of: datetime | None = None) -> None:
+    """Register the views of ``register_views`` over a store's four tables."""
+    tables = (MERCHANTS, EVENTS, DAILY_STATS, MINUTE_STATS)
+    register_views(store.spark, *(f"{store.folder.path}/{table.name}" for table in tables), as_of)
 
 
 def run_sql(store: Store, statement: str, as_of: datetime | None = None) -> DataFrame:
     """Answer a statement from the store as it is now.
 
-    Beside the names of ``register_views`` it may use ``storage_report`` and every stored table.
-    A partitioned one has the extra column ``partition_start``; a filter on it skips whole folders.
+    Beside the names of ``register_views`` it may use ``storage_report`` and every stored or
+    published table. A partitioned one has the extra column ``partition_start``; a filter on it
+    skips whole folders.
     """
-    version = store.version()
-    for table in version.tables.values():
-        rows = version.read(table, partition_as="partition_start" if table.time_column else None)
-        rows.createOrReplaceTempView(table.name)
-    storage_report(version, list(version.tables)).createOrReplaceTempView("storage_report")
-    register_views(
-        version.read(MERCHANTS),
-        version.read(EVENTS),
-        with_active_merchants(merge_minute_partials(version.read(MINUTE_STATS))),
-        version.read(DAILY_STATS),
-        stored_anomalies(version, instant(as_of)),
-    )
+    for place in (store.published, store):
+        for table in place.tables():
+            rows = place.read(table, partition_as="partition_start")
+            rows.createOrReplaceTempView(table.name)
+    storage_report(store, store.tables()).createOrReplaceTempView("storage_report")
+    register_store(store, as_of)
     return store.spark.sql(statement)

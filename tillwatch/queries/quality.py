@@ -33,13 +33,13 @@ def check_retention(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 def check_rollup_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the events, and see whether the raw table and both rollups hold as many payments."""
     store = scratch_store(spark, events=Dataset(spark, data_dir).events, with_rollups=True)
-    return verification.stored_consistency(store.version())
+    return verification.stored_consistency(store)
 
 
 def check_file_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the events, and see whether they take fewer than 50 files."""
     store = scratch_store(spark, events=Dataset(spark, data_dir).events)
-    return health.check_file_count(store.version().files(EVENTS))
+    return health.check_file_count(store.files(EVENTS))
 
 
 def check_detection(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -50,10 +50,15 @@ LEFT JOIN day_keys USING (month_start)
 GROUP BY 1
 """
 
+# A minute's start is never after its events, so this covers the raw table's expired months too.
+EXPIRED_MINUTE_MONTHS = f"""(
+    SELECT count(*) FROM (
+        SELECT 1 FROM {EVENTS} GROUP BY date_trunc('month', event_time)
+        HAVING date_trunc('minute', max(event_time)) <= {NOW} - INTERVAL 90 DAY))"""
+
 # Without the file count and its verdict, which depend on the layout.
 VERIFY_PLATFORM = f"""
-SELECT (SELECT expired_months FROM ({CHECK_RETENTION})) AS expired_months,
-       (SELECT passed FROM ({CHECK_RETENTION})) AS retention_ok,
+SELECT {EXPIRED_MINUTE_MONTHS} AS expired_months, {EXPIRED_MINUTE_MONTHS} = 0 AS retention_ok,
        (SELECT recent_events FROM ({CHECK_FLOW})) AS recent_events,
        (SELECT passed FROM ({CHECK_FLOW})) AS flow_ok,
        ({INGESTION_LAG}) AS lag_seconds,

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import floor_date, utc_day
 from tillwatch.functions.measures import row_count
 from tillwatch.operators.frames import stacked
+from tillwatch.sources.store import Store
 from tillwatch.sources.tables import DAILY_STATS, EVENTS, MINUTE_STATS
-from tillwatch.sources.versions import Version
 
 
 def summed(key: Sequence[str], *subtotals: DataFrame) -> DataFrame:
@@ -23,21 +23,21 @@ def summed(key: Sequence[str], *subtotals: DataFrame) -> DataFrame:
     return rows.groupBy(*key).agg(*sums)
 
 
-def raw_counts(version: Version, *key: Column | str) -> DataFrame:
+def raw_counts(store: Store, *key: Column | str) -> DataFrame:
     """Count the stored events by ``key``, as ``raw_count``."""
-    return version.read(EVENTS).groupBy(*key).agg(row_count().alias("raw_count"))
+    return store.read(EVENTS).groupBy(*key).agg(row_count().alias("raw_count"))
 
 
-def table_totals(version: Version, grain: str, name: str) -> DataFrame:
+def table_totals(store: Store, grain: str, name: str) -> DataFrame:
     """Set the totals of the raw table and both rollups side by side for each day or month."""
-    minutes = version.read(MINUTE_STATS).select(
+    minutes = store.read(MINUTE_STATS).select(
         floor_date(utc_day("minute_start"), grain).alias(name),
         F.col("txn_count").alias("minute_txns"),
         F.col("failed_count").alias("minute_failed"),
         "amount_sum",
     )
     days = (
-        version.read(DAILY_STATS)
+        store.read(DAILY_STATS)
         .groupBy(floor_date("txn_day", grain).alias(name))
         .agg(
             F.sum("txn_count").alias("daily_txns"),
@@ -46,5 +46,5 @@ def table_totals(version: Version, grain: str, name: str) -> DataFrame:
             F.count_distinct("merchant_id").alias("merchants"),
         )
     )
-    raw = raw_counts(version, floor_date(utc_day("event_time"), grain).alias(name))
+    raw = raw_counts(store, floor_date(utc_day("event_time"), grain).alias(name))
     return summed([name], raw, minutes, days)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.operators import charts, history, live, panels
 from tillwatch.operators.charts import Chart
 from tillwatch.operators.frames import stacked
-from tillwatch.operators.rollups import minute_rollup, with_active_merchants
 from tillwatch.plans import dashboards, views
 from tillwatch.queries.common import AS_OF, anomalies_of, recent_minutes, scratch_store
 from tillwatch.sources.dataset import Dataset
@@ -21,7 +20,10 @@ PAYMENT_TOTALS = {"txns": "count(*)", "amount": "coalesce(sum(amount), 0)"}
 
 # Each chart of ``metric_query``, with the SQL that labels its rows.
 PAYMENT_CHARTS = {
-    "by_day": ("event_time", Chart(PAYMENT_TOTALS, axis="event_time", where=NOTABLE_PAYMENTS)),
+    "by_day": (
+        "event_time",
+        Chart(PAYMENT_TOTALS, axis="event_time", where=NOTABLE_PAYMENTS, limit=10_000),
+    ),
     "by_reason": (
         "failure_reason",
         Chart(
@@ -184,7 +186,7 @@ def operations_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = A
     data = Dataset(spark, data_dir)
     anomalies = anomalies_of(data.events, data.merchants, as_of)
     rows = panels.operations_panels(data.events, _minutes(spark, data_dir, as_of), anomalies, as_of)
-    return dashboards.publish(scratch_store(spark), dashboards.OPERATIONS, rows)
+    return dashboards.publish(scratch_store(spark), dashboards.OPERATIONS, rows, as_of)
 
 
 def history_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,8 +205,6 @@ def monitoring_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = A
 
 def register_views(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Register the tables and views, and ask them in SQL how each industry's segments are doing."""
-    data = Dataset(spark, data_dir)
-    minutes = with_active_merchants(minute_rollup(data.events))
-    anomalies = anomalies_of(data.events, data.merchants, as_of)
-    views.register_views(data.merchants, data.events, minutes, data.daily, anomalies)
+    tables = ("merchants", "payment_events", "daily_merchant_stats")
+    views.register_views(spark, *(f"{data_dir}/{name}.parquet" for name in tables), as_of=as_of)
     return spark.sql(INDUSTRY_OVERVIEW)

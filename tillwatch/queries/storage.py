@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,20 +10,24 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import utc_month
 from tillwatch.functions.measures import money_total, row_count, total
 from tillwatch.operators.frames import stacked
+from tillwatch.operators.health import expired_months
 from tillwatch.operators.rollups import (
     history_rollup,
     merge_daily_partials,
     minute_rollup,
     upsert_outcomes,
+    with_active_merchants,
 )
-from tillwatch.plans import backfill, backup, compaction, ingest, inventory, retention
+from tillwatch.plans import backfill, backup, compaction, costs, ingest, inventory, retention
 from tillwatch.plans.platform import run_platform
 from tillwatch.queries.common import AS_OF, scratch_store
 from tillwatch.queries.readback import raw_counts, summed, table_totals
+from tillwatch.queries.reports import LARGEST_MERCHANT
 from tillwatch.session import pinned
 from tillwatch.sources import store as stores
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.scratch import scratch_folder
+from tillwatch.sources.store import Batch, Store
 from tillwatch.sources.tables import (
     CORE_TABLES,
     DAILY_STATS,
@@ -32,7 +36,9 @@ from tillwatch.sources.tables import (
     MINUTE_STATS,
     Table,
 )
-from tillwatch.sources.versions import Batch, Version
+from tillwatch.streaming.ingest import expiring, stream_ingest
+
+MONTH_END = datetime(2027, 12, 1, tzinfo=timezone.utc)
 
 # For each core table: how many payments a row stands for, and its column of money.
 PAYMENTS = {
@@ -92,9 +98,9 @@ def reload_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's payments in the daily rollup before and after a reload of the history."""
     data, months = Dataset(spark, data_dir), backfill.HISTORY_MONTHS
     store = scratch_store(spark, daily_stats=data.daily)
-    before = _payments_per_month(store.version(), DAILY_STATS, "txns_before")
+    before = pinned(_payments_per_month(store, DAILY_STATS, "txns_before"))
     backfill.reload_history(store, history_rollup(data.history, months), months)
-    after = _payments_per_month(store.version(), DAILY_STATS, "txns_after")
+    after = _payments_per_month(store, DAILY_STATS, "txns_after")
     return summed(["table_name", "month_start"], before, after).drop("table_name")
 
 
@@ -102,9 +108,9 @@ def append_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's totals in all three tables after the feed is appended to a filled store."""
     data = Dataset(spark, data_dir)
     store = scratch_store(spark, events=data.events, with_rollups=True)
-    before = raw_counts(store.version(), utc_month("event_time")).toDF("month_start", "rows_before")
+    before = pinned(raw_counts(store, utc_month("event_time"))).toDF("month_start", "rows_before")
     ingest.ingest_feed(store, data.feed)
-    after = table_totals(store.version(), "month", "month_start").selectExpr(
+    after = table_totals(store, "month", "month_start").selectExpr(
         "month_start",
         "raw_count AS rows_after",
         "minute_txns",
@@ -119,9 +125,8 @@ def upsert_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily rollup after the events are added as one batch, with each key's outcome."""
     data = Dataset(spark, data_dir)
     store = scratch_store(spark, daily_stats=data.daily)
-    before = store.read(DAILY_STATS)
     ingest.upsert_daily_rollup(store, data.events, Batch("payment_events", 0))
-    return upsert_outcomes(before, store.read(DAILY_STATS))
+    return upsert_outcomes(data.daily, store.read(DAILY_STATS))
 
 
 def platform_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +138,6 @@ def compact_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows of the daily rollup after compaction: one per day and merchant."""
     store = scratch_store(spark, daily_stats=Dataset(spark, data_dir).daily)
     compaction.compact_table(store, DAILY_STATS)
-    store.sweep()
     return store.read(DAILY_STATS)
 
 
@@ -143,18 +147,15 @@ def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark, minute_stats=minute_rollup(data.events))
     ingest.ingest_feed(store, data.feed)
     compaction.compact_table(store, MINUTE_STATS)
-    store.sweep()
-    return store.read(MINUTE_STATS).drop("merchant_sketch")
+    return with_active_merchants(store.read(MINUTE_STATS))
 
 
 def relayout_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each partition of the event table holds after it is rebuilt from months into days."""
     store = scratch_store(spark, events=Dataset(spark, data_dir).events)
     compaction.relayout_table(store, EVENTS, "day", sort_by=["merchant_id", "event_time"])
-    store.sweep()
     return (
-        store.version()
-        .read(EVENTS, partition_as="txn_day")
+        store.read(EVENTS, partition_as="txn_day")
         .groupBy("txn_day")
         .agg(
             row_count().alias("row_count"),
@@ -166,8 +167,8 @@ def relayout_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _payments_per_month(version: Version, table: Table, name: str) -> DataFrame:
-    rows = version.read(table, partition_as="month_start")
+def _payments_per_month(store: Store, table: Table, name: str) -> DataFrame:
+    rows = store.read(table, partition_as="month_start")
     return rows.groupBy(F.lit(table.name).alias("table_name"), "month_start").agg(
         F.expr(f"sum({PAYMENTS[table.name]}) AS {name}")
     )
@@ -182,7 +183,7 @@ def apply_retention(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 
     def payments(name: str) -> DataFrame:
         tables = (EVENTS, MINUTE_STATS, DAILY_STATS)
-        return stacked(*(_payments_per_month(store.version(), table, name) for table in tables))
+        return stacked(*(_payments_per_month(store, table, name) for table in tables))
 
     before = pinned(payments("txns_before"))
     retention.apply_retention(store, as_of)
@@ -190,17 +191,69 @@ def apply_retention(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return months.selectExpr("*", "txns_after = 0 AS dropped")
 
 
+def table_retention_policy(
+    spark: SparkSession, data_dir: str, event_days: int = 120, as_of: datetime = MONTH_END
+) -> DataFrame:
+    """Each table's months before and after an ingest expires them by the days saved with it."""
+    data, checkpoint = Dataset(spark, data_dir), scratch_folder(spark)
+    configured = scratch_store(spark, events=data.events, with_rollups=True)
+    retention.set_retention(configured, event_days, [EVENTS])
+
+    store = Store(spark, configured.folder.path)
+    tables = [store.table(table.name) for table in (EVENTS, MINUTE_STATS, DAILY_STATS)]
+    stream_ingest(data.stream("event_feed"), store, checkpoint, every=None).awaitTermination()
+
+    def before(table: Table) -> DataFrame:
+        days, months = table.retention_days, _payments_per_month(store, table, "txns_before")
+        if days:
+            overdue = expired_months(store.read(table), table.time_column, as_of, days)
+            months = months.join(overdue.withColumn("overdue", F.lit(True)), "month_start", "left")
+        return months.withColumn("retention_days", F.lit(days).cast("long"))
+
+    def after(table: Table) -> DataFrame:
+        files = inventory.files_per_month(store, table).withColumn("table_name", F.lit(table.name))
+        return stacked(_payments_per_month(store, table, "txns_after"), files)
+
+    earlier = pinned(stacked(*map(before, tables)))
+    expiring(store, lambda: as_of)(0)
+    months = stacked(earlier, *map(after, tables)).groupBy("table_name", "month_start")
+    return months.agg(
+        F.max("retention_days").alias("retention_days"),
+        (F.count("overdue") > 0).alias("overdue"),
+        total("txns_before").alias("txns_before"),
+        total("txns_after").alias("txns_after"),
+        (total("data_files") > 0).alias("on_disk"),
+    )
+
+
 def partition_inventory(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The stored events' months with their rows, dates and files, and when each expires."""
     store = scratch_store(spark, events=Dataset(spark, data_dir).events)
-    return inventory.partition_inventory(store.version(), as_of)
+    return inventory.partition_inventory(store, as_of)
 
 
 def storage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, files and size on disk of the four tables, filled from merchants and events."""
     data = Dataset(spark, data_dir)
     store = scratch_store(spark, merchants=data.merchants, events=data.events, with_rollups=True)
-    return inventory.storage_report(store.version())
+    return inventory.storage_report(store)
+
+
+def column_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plain and the stored size of every column of the four tables."""
+    data = Dataset(spark, data_dir)
+    tables = {"merchants": data.merchants, "events": data.events, "daily_stats": data.daily}
+    store = scratch_store(spark, **tables, minute_stats=minute_rollup(data.events))
+    sizes = inventory.column_compression(store)
+    return sizes.replace("merchant_sketch", "active_merchants", "column_name")
+
+
+def query_read_costs(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The files, rows and bytes that eight everyday queries read from a filled store."""
+    data = Dataset(spark, data_dir)
+    tables = {"merchants": data.merchants, "events": data.events, "daily_stats": data.daily}
+    store = scratch_store(spark, **tables, with_rollups=True)
+    return costs.read_costs(store, costs.everyday_queries(store, as_of, LARGEST_MERCHANT))
 
 
 def snapshot_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,7 @@ lifetimes AS {merged_daily(BACKFILLED, daily_totals(EVENTS_AND_FEED))}
 
 COMPACT_DAILY_ROLLUP = f"SELECT * FROM {merged_daily('daily_merchant_stats')}"
 
-COMPACT_TABLE = f"SELECT * EXCLUDE (active_merchants) FROM {minute_totals(EVENTS_AND_FEED)}"
+COMPACT_TABLE = f"SELECT * FROM {minute_totals(EVENTS_AND_FEED)}"
 
 RELAYOUT_TABLE = f"""
 SELECT event_time::DATE AS txn_day, count(*) AS row_count, count(DISTINCT merchant_id) AS merchants,
@@ -122,3 +122,60 @@ FROM (SELECT *, true AS saved FROM daily_merchant_stats
       UNION ALL SELECT *, false FROM {daily_totals(EVENTS)})
 GROUP BY 1
 """
+
+TABLE_RETENTION_POLICY = f"""
+SELECT table_name, date_trunc('month', event_time)::DATE AS month_start,
+       retention_days::BIGINT AS retention_days,
+       coalesce(max(date_trunc(unit, event_time)) + to_days(retention_days) <= DATE '2027-12-01',
+                false) AS overdue,
+       count(*) AS txns_before, if(overdue, 0, count(*)) AS txns_after, NOT overdue AS on_disk
+FROM {EVENTS_AND_FEED},
+     (VALUES ('events', 'second', 120), ('minute_stats', 'minute', 90),
+             ('daily_stats', 'day', NULL)) AS settings(table_name, unit, retention_days)
+GROUP BY table_name, month_start, settings.retention_days
+"""
+
+# The plain bytes of one value of each stored column; None stands for the length of its text.
+COLUMN_WIDTHS = {
+    ("merchants", "merchants"): {
+        "merchant_id": None,
+        "industry": None,
+        "signup_date": 4,
+        "avg_ticket_size": 8,
+        "weekly_txn_rate": 4,
+        "decline_rate": 4,
+    },
+    ("events", "payment_events"): {
+        "transaction_id": None,
+        "merchant_id": None,
+        "event_time": 8,
+        "amount": 8,
+        "payment_method": None,
+        "status": None,
+        "failure_reason": None,
+    },
+    ("daily_stats", "daily_merchant_stats"): {
+        "txn_day": 4,
+        "merchant_id": None,
+        "txn_count": 8,
+        "failed_count": 8,
+        "success_amount": 16,
+    },
+    ("minute_stats", minute_totals(EVENTS)): {
+        "minute_start": 8,
+        "txn_count": 8,
+        "failed_count": 8,
+        "amount_sum": 16,
+        "active_merchants": 1,
+    },
+}
+
+# Without the stored bytes, which depend on the layout.
+COLUMN_COMPRESSION = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
+        if(column_name = 'active_merchants', NULL,
+           coalesce(sum({width or f"strlen({column})"}), 0))::BIGINT AS uncompressed_bytes
+        FROM {source}"""
+    for (table, source), widths in COLUMN_WIDTHS.items()
+    for column, width in widths.items()
+)

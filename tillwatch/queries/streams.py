@@ -18,8 +18,10 @@ from tillwatch.operators.rollups import (
     with_active_merchants,
 )
 from tillwatch.operators.segments import merchant_segments
+from tillwatch.plans.dashboards import WATCHLIST
 from tillwatch.queries.common import AS_OF, scratch_store
 from tillwatch.queries.readback import summed, table_totals
+from tillwatch.session import pinned
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.scratch import scratch_folder
 from tillwatch.sources.store import Store
@@ -43,7 +45,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's totals in the raw table and both rollups after the feed has streamed in."""
     feed = Dataset(spark, data_dir).stream("event_feed")
     store = _drain(ingest.stream_ingest, feed, scratch_store(spark))
-    return table_totals(store.version(), "day", "txn_day")
+    return table_totals(store, "day", "txn_day")
 
 
 def stream_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +65,7 @@ def stream_late_events(spark: SparkSession, data_dir: str, as_of: datetime = AS_
     """The stored minutes before that of ``as_of`` which the feed's late events corrected."""
     data = Dataset(spark, data_dir)
     store = scratch_store(spark, minute_stats=minute_rollup(data.events))
-    before = store.read(MINUTE_STATS).selectExpr("minute_start", "txn_count AS txns_before")
+    before = pinned(store.read(MINUTE_STATS).selectExpr("minute_start", "txn_count AS txns_before"))
     _drain(rollups.stream_minute_rollup, conform_events(data.stream("event_feed")), store)
     after = store.read(MINUTE_STATS).selectExpr(
         "minute_start",
@@ -76,11 +78,11 @@ def stream_late_events(spark: SparkSession, data_dir: str, as_of: datetime = AS_
 
 
 def stream_closed_minutes(
-    spark: SparkSession, data_dir: str, lateness: str = "10 minutes"
+    spark: SparkSession, data_dir: str, lateness: str = "10 minutes", as_of: datetime = AS_OF
 ) -> DataFrame:
     """The final totals of each minute that has closed; the last ``lateness`` is still open."""
     events, store = _events(spark, data_dir), scratch_store(spark)
-    _drain(rollups.stream_closed_minutes, events, store, lateness=lateness)
+    _drain(rollups.stream_closed_minutes, events, store, lateness=lateness, as_of=as_of)
     return with_active_merchants(store.read(rollups.CLOSED_MINUTES))
 
 
@@ -88,7 +90,7 @@ def stream_watchlist(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
     """The watchlist that the stream published last, with its clock at ``as_of``."""
     store = scratch_store(spark, merchants=Dataset(spark, data_dir).merchants)
     _drain(watchlist.stream_watchlist, _events(spark, data_dir), store, clock=lambda: as_of)
-    return store.read(watchlist.WATCHLIST)
+    return store.published.read(WATCHLIST)
 
 
 def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

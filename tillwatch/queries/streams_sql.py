@@ -36,10 +36,12 @@ GROUP BY 1
 HAVING NOT bool_and(was_stored)
 """
 
+PUNCTUAL = f"(SELECT * FROM {EVENTS} WHERE event_time <= {NOW} + INTERVAL 2 MINUTE)"
+
 # Holds when the table fits in one batch, so that no event comes after its minute has closed.
 STREAM_CLOSED_MINUTES = f"""
-SELECT * FROM {minute_totals(EVENTS)}
-WHERE minute_start + INTERVAL 11 MINUTE <= (SELECT max(event_time) FROM {EVENTS})
+SELECT * FROM {minute_totals(PUNCTUAL)}
+WHERE minute_start + INTERVAL 11 MINUTE <= (SELECT max(event_time) FROM {PUNCTUAL})
 """
 
 STREAM_WATCHLIST = f"SELECT *, {NOW} AS as_of FROM ({MERCHANT_ANOMALIES})"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -14,15 +15,13 @@ Result = TypeVar("Result")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# By default a stream's state lives on the heap, which a cluster's traffic would outgrow.
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 SETTINGS = {
     "spark.ui.enabled": "false",
     # The library's own date logic is UTC in any zone; this is for SQL that users write.
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Split a hot merchant's side of a join even if a later step then has to shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketch aggregates start sorting their input at 128 groups; a day has 1,440 minutes.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # One refresh of the dashboards generates more classes than the default cache of 100 holds.
@@ -39,14 +38,7 @@ def build_session(
 ) -> SparkSession:
     """Start a session with the recommended settings. The library also runs on any other."""
     builder = SparkSession.builder.appName("tillwatch").config(map={**SETTINGS, **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    if not _is_local(spark) and spark.conf.get(STATE_STORE, None) is None:
-        spark.conf.set(STATE_STORE, STATE_ON_DISK)
-    return spark
-
-
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,7 +50,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder is None:
-        if not _is_local(spark):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillwatch-")
     if context.getCheckpointDir() is None:

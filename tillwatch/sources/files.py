@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
+# The paths that this process made, and whether all that lies below each is its own too.
+MADE_HERE: dict[str, bool] = {}
+
 
 class Folder:
     """A folder on the cluster's file system. Methods take paths relative to it."""
@@ -16,76 +18,99 @@ class Folder:
         self._new_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         given = self._new_path(str(path))
         self._system = given.getFileSystem(context._jsc.hadoopConfiguration())
-        self._made: set[str] = set()
         self.path: str = self._system.makeQualified(given).toString()
 
     def _at(self, relative: str):
         return self._new_path(f"{self.path}/{relative}")
 
+    def _statuses(self, relative: str) -> dict:
+        folder = self._at(relative)
+        listed = self._system.listStatus(folder) if self._system.isDirectory(folder) else ()
+        return {status.getPath().getName(): status for status in listed}
+
     def contains(self, other: Folder) -> bool:
         """Whether ``other`` is this folder or lies inside it."""
         return f"{other.path}/".startswith(f"{self.path}/")
 
-    def names(self, relative: str = "") -> list[str]:
-        """List a folder in order, without hidden and marker files. A missing one is empty."""
-        folder = self._at(relative)
-        if not self._system.exists(folder):
-            return []
-        found = (status.getPath().getName() for status in self._system.listStatus(folder))
-        return sorted(name for name in found if not name.startswith((".", "_")))
-
-    def usage(self, relative: str) -> tuple[int, int]:
-        """Return the number of files below a folder and their bytes."""
-        summary = self._system.getContentSummary(self._at(relative))
-        return summary.getFileCount(), summary.getLength()
-
-    def modified(self, relative: str) -> datetime:
-        """Return when a file or folder last changed."""
-        millis = self._system.getFileStatus(self._at(relative)).getModificationTime()
-        return datetime.fromtimestamp(millis / 1000, timezone.utc)
-
-    def read_text(self, relative: str) -> str:
-        """Read a small UTF-8 file."""
+    def exists(self, relative: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self._system.exists(self._at(relative))
+
+    def names(self, relative: str = "", hidden: bool = False) -> list[str]:
+        """List a folder in order, by default without marker files. A missing one is empty."""
+        return sorted(name for name in self._statuses(relative) if hidden or name[0] not in "._")
+
+    def change_times(self, relative: str) -> dict[str, float]:
+        """When each entry of a folder last changed, in seconds by the file system's clock."""
+        statuses = self._statuses(relative).items()
+        return {name: status.getModificationTime() / 1000 for name, status in statuses}
+
+    def size(self, relative: str) -> int:
+        """The bytes of all files below a folder; 0 for a missing one."""
+        if not self.exists(relative):
+            return 0
+        return self._system.getContentSummary(self._at(relative)).getLength()
+
+    def read_bytes(self, relative: str) -> bytes:
+        """Read a small file."""
         stream = self._system.open(self._at(relative))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_bytes(self, relative: str, content: bytes) -> None:
-        """Write a small new file."""
-        stream = self._system.create(self._at(relative), False)
+    def write_bytes(self, relative: str, content: bytes, overwrite: bool = False) -> None:
+        """Write a small file."""
+        stream = self._system.create(self._at(relative), overwrite)
         try:
             stream.write(content)
         finally:
             stream.close()
 
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a name that is free."""
+        destination = self._at(target)
+        if not self._system.exists(destination.getParent()):
+            self._system.mkdirs(destination.getParent())
+        if self.exists(target) or not self._system.rename(self._at(source), destination):
+            raise OSError(f"cannot move {source} to {target} in {self.path}")
+
+    def merge(self, source: str, target: str, own: bool) -> None:
+        """Move a file or folder into place, joining folders that exist. ``own`` is who made it."""
+        if not self.exists(target):
+            self.move(source, target)
+            if own:
+                self._claim(target)
+        else:
+            for name in self.names(source, hidden=True):
+                self.merge(f"{source}/{name}", f"{target}/{name}", own)
+
+    def _claim(self, relative: str) -> None:
+        """Note each path on its own, since another process may add files to these folders."""
+        MADE_HERE[f"{self.path}/{relative}"] = False
+        for name in self.names(relative, hidden=True):
+            self._claim(f"{relative}/{name}")
+
     def fresh_name(self, prefix: str) -> str:
         """Return a unique relative path for the caller to create, and remember it as our own."""
         relative = f"{prefix}{uuid.uuid4().hex}"
-        self._made.add(relative)
+        MADE_HERE[f"{self.path}/{relative}"] = True
         return relative
 
-    def create_text(self, relative: str, text: str) -> bool:
-        """Make a small file appear whole or not at all. Return False if the name is taken."""
-        draft = self.fresh_name(".draft-")
-        self.write_bytes(draft, text.encode())
-        target = self._at(relative)
-        self._system.mkdirs(target.getParent())
-        created = not self._system.exists(target) and self._system.rename(self._at(draft), target)
-        self.remove_own(draft)
-        if created:
-            self._made.add(relative)
-        return created
+    def is_own(self, relative: str) -> bool:
+        """Whether this process made a path."""
+        return f"{self.path}/{relative}" in MADE_HERE
 
     def remove_own(self, relative: str) -> bool:
-        """Delete a path only if this object made it, or the folder that holds it.
+        """Delete as much of a path as this process made, and return whether that was all of it.
 
         This is the library's only deletion, so no argument, setting or data can aim it at files
         that were there before.
         """
-        parent, _, name = relative.rpartition("/")
-        if name == ".." or self._made.isdisjoint((relative, parent)):
+        path = f"{self.path}/{relative}"
+        inside = () if MADE_HERE.get(path) else self.names(relative, hidden=True)
+        emptied = all([self.remove_own(f"{relative}/{name}") for name in inside])
+        if not (emptied and self.is_own(relative)):
             return False
-        self._made.discard(relative)
-        return self._system.delete(self._at(relative), True)
+        self._system.delete(self._at(relative), MADE_HERE.pop(path))
+        return True

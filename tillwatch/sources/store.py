@@ -1,103 +1,109 @@
-"""A folder of Parquet tables that change together or not at all.
+"""A folder of plain Parquet tables, changed by staged swaps that a rerun completes.
 
-Spark's overwrite is not atomic, and a batch of events goes to three tables. So jobs never change
-files in place: Spark writes new folders beside the old ones, and then one small version file says
-which folders make up each table, and which batch each writer finished last::
+::
 
-    root/events/write=append-1f3c/month=2027-11-01/part-00000.parquet
-    root/_versions/000000000042.json
+    root/events/month=2027-11-01/part-*.parquet     a table, as any Parquet reader expects it
+    root/events/_common_metadata                    its columns, layout and retention
+    root/_batches/<writer>=41                       the last batch that a writer finished
+    root/_staging/                                  new files that are not yet swapped in
+    root/_retired/                                  replaced files that an earlier run wrote
 
-A job that stops before its version file appears has changed nothing.
+Spark writes a change beside the tables. Then the paths to be replaced are noted, they are taken
+out, and the new files are moved in. A job that stops before the note has changed nothing; after
+it, the next job that writes finishes the swap first.
 """
 
 from __future__ import annotations
 
-import logging
+import json
 import threading
-import time
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
-from datetime import date, datetime, timedelta, timezone
-from functools import lru_cache
+import uuid
+from collections.abc import Callable, Collection, Iterator
+from contextlib import ExitStack, contextmanager
+from datetime import date, timedelta
+from functools import cached_property
+from typing import NamedTuple
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillwatch.errors import ConflictError
+from tillwatch import schemas
 from tillwatch.sources.files import Folder
-from tillwatch.sources.tables import CORE_TABLES, Table
-from tillwatch.sources.versions import Batch, Edit, Version
+from tillwatch.sources.tables import CORE_TABLES, SUMMARY_FILE, Table
+from tillwatch.sources.writers import sole_writer
 
-logger = logging.getLogger(__name__)
+BATCHES, STAGING, RETIRED = "_batches", "_staging", "_retired"
+PUBLISHED = "published-tables"
 
-VERSIONS = "_versions"
+# The note of a swap is renamed from one of these to the next as the swap goes on.
+DRAFT, TAKING_OUT, MOVING_IN = "_draft", "_taking_out", "_moving_in"
 
-# How long replaced data stays on disk for the queries and backups that started before the change.
-READER_GRACE = timedelta(hours=6)
+FILE_LIST = schemas.columns(partition=schemas.DATE, path=schemas.TEXT, size_bytes=schemas.COUNT)
 
-# A version file is read at the start of a query only, and each one kept slows the next listing.
-VERSION_GRACE = timedelta(minutes=15)
 
+class Batch(NamedTuple):
+    """Identifies a delivery, so that a retry is recognised. A writer's numbers only increase."""
 
-class Change:
-    """Writes that become visible together. Its methods may be called from several threads."""
+    writer: str
+    number: int
+
+    @property
+    def marker(self) -> str:
+        """The empty file that says that this is the writer's last finished batch."""
+        return f"{BATCHES}/{quote(self.writer, safe='')}={self.number}"
+
+
+class Staged(NamedTuple):
+    """Rows that are written but not yet part of their table."""
+
+    spark: SparkSession
+    table: Table
+    path: str
+
+    def read(self) -> DataFrame:
+        """Read the rows back from their files."""
+        return self.spark.read.schema(self.table.schema).parquet(self.path).drop(self.table.grain)
 
-    def __init__(self, folder: Folder, base: Version, label: str):
-        self.base = base
-        self.label = label
-        self.edits: list[Edit] = []
-        self._folder = folder
-        self._written: list[str] = []
 
-    def outcome(self) -> Version:
-        """The tables as they will be, to check or build on before anything is published."""
-        return self.base.after(list(self.edits))
+class Change:
+    """Writes that are swapped in together. Its methods may be called from several threads."""
+
+    def __init__(self, store: Store, staging: str):
+        self.store = store
+        self.staging = staging
+        self.outgoing: list[str] = []
 
     def declare(self, table: Table) -> None:
-        """Create a table without rows, unless it exists."""
-        if table.name not in self.base.tables:
-            self.edits.append(Edit(table))
+        """Create a table without rows, or change the settings of one that exists."""
+        self.outgoing.append(f"{table.name}/{SUMMARY_FILE}")
+        self._write_summary(table)
 
-    def append(self, table: Table | str, rows: DataFrame, *, rebalance: bool = True) -> Edit:
+    def append(self, table: Table | str, rows: DataFrame, *, rebalance: bool = True) -> Staged:
         """Add rows to a table."""
-        return self.replace(table, rows, folders=(), rebalance=rebalance)
+        return self.replace(table, rows, partitions=(), rebalance=rebalance)
 
     def replace(
         self,
         table: Table | str,
         rows: DataFrame,
-        folders: Collection[str] | None = None,
+        partitions: Collection[date] | None = None,
         *,
         layout: Table | None = None,
         rebalance: bool = True,
-    ) -> Edit:
-        """Put rows in the place of a table, or of some of its ``folders``.
+    ) -> Staged:
+        """Put rows in the place of a table, or of the ``partitions`` that start on some days.
 
         ``layout`` changes the partitioning or order of a table that is replaced whole.
         ``rebalance`` shuffles the rows into files of a good size; turn it off if each task
         already holds such a share, as when large files are copied.
         """
-        removed = self.base.folders(table) if folders is None else folders
-        layout = layout or self.base.table(table)
-        edit = Edit(layout, self._write(layout, rows, rebalance), removed)
-        self.edits.append(edit)
-        return edit
-
-    def drop(self, table: Table | str, folders: Collection[str] | None = None) -> None:
-        """Take a table, or some of its ``folders``, out of the store, rewriting nothing."""
-        removed = self.base.folders(table) if folders is None else folders
-        self.edits.append(Edit(self.base.table(table), (), removed, drops_table=folders is None))
-
-    def read_back(self, edit: Edit) -> DataFrame:
-        """Read the rows of one write from their files."""
-        return self.outcome().read(edit.table, edit.added)
-
-    def discard(self) -> None:
-        """Delete what this change wrote."""
-        for path in self._written:
-            self._folder.remove_own(path)
-
-    def _write(self, table: Table, rows: DataFrame, rebalance: bool) -> list[str]:
+        self.drop(table, partitions)
+        table = layout or self.store.table(table)
+        if partitions is None or not self.store.has(table):
+            self._write_summary(table)
+
         rows = rows.select(*table.schema.names).to(table.schema)
         partition_by = [table.grain] if table.time_column else []
         if partition_by:
@@ -106,16 +112,27 @@ class Change:
             rows = _rebalanced(rows, table)
         if order := [*partition_by, *table.sort_by]:
             rows = rows.sortWithinPartitions(*order)
+        path = f"{self.store.folder.path}/{self._staged(table.name)}"
+        rows.write.partitionBy(*partition_by).parquet(path)
+        return Staged(self.store.spark, table, path)
+
+    def drop(self, table: Table | str, partitions: Collection[date] | None = None) -> None:
+        """Take a table, or the ``partitions`` that start on some days, out of the store."""
+        table = self.store.table(table)
+        self.outgoing += [table.name] if partitions is None else map(table.folder_of, partitions)
+
+    def finish(self, batch: Batch) -> None:
+        """Record a batch as finished by this change."""
+        if (previous := self.store.batches().get(batch.writer)) is not None:
+            self.outgoing.append(batch._replace(number=previous).marker)
+        self.store.folder.write_bytes(self._staged(batch.marker), b"")
+
+    def _write_summary(self, table: Table) -> None:
+        self.store.folder.write_bytes(self._staged(f"{table.name}/{SUMMARY_FILE}"), table.summary())
 
-        target = self._folder.fresh_name(f"{table.name}/write={self.label}-")
-        self._written.append(target)
-        rows.write.partitionBy(*partition_by).parquet(f"{self._folder.path}/{target}")
-        if not partition_by:
-            return [target]
-        partitions = self._folder.names(target)
-        if not partitions:
-            self._folder.remove_own(target)
-        return [f"{target}/{partition}" for partition in partitions]
+    def _staged(self, path: str) -> str:
+        """A place of its own for something that is to lie at ``path`` in the store."""
+        return f"{self.staging}/{uuid.uuid4().hex}/{path}"
 
 
 def _rebalanced(rows: DataFrame, table: Table) -> DataFrame:
@@ -134,112 +151,179 @@ def _rebalanced(rows: DataFrame, table: Table) -> DataFrame:
 class Store:
     """The tables under ``root``.
 
-    Any number of processes may read, each query for up to ``grace``. Different jobs may write at
-    once where a rename refuses an existing name, as on HDFS. On an object store or a local disk,
-    let one process write at a time.
+    One job writes at a time; another waits for ``patience`` and is then refused. As with any
+    Parquet table, a DataFrame keeps the files that were there when it was made, and fails if they
+    are replaced before it has run.
     """
 
-    _publishing = threading.RLock()
-
-    def __init__(self, spark: SparkSession, root: str, grace: timedelta = READER_GRACE):
+    def __init__(self, spark: SparkSession, root: str, patience: timedelta = timedelta(0)):
         # Spark's default timestamp encoding has no min/max statistics for time filters to use.
         spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         self.spark = spark
         self.folder = Folder(spark, root)
-        self.grace = grace
-        self._latest = Version(spark, self.folder.path)
-        self._usage = lru_cache(maxsize=100_000)(self.folder.usage)
-        self._superseded_at: dict[str, float] = {}
-
-    def version(self) -> Version:
-        """Return the newest version."""
-        names = self.folder.names(VERSIONS)
-        if names and f"{VERSIONS}/{names[-1]}" > _file_of(self._latest):
-            text = self.folder.read_text(f"{VERSIONS}/{names[-1]}")
-            self._latest = Version.from_json(self.spark, self.folder.path, text)
-        return self._latest
-
-    def read(self, table: Table | str, *, since: date | None = None) -> DataFrame:
-        """Read a table of the newest version. A table without data is empty, not an error."""
-        return self.version().read(table, since=since)
-
-    def usage(self, folder: str) -> tuple[int, int]:
-        """Return the number of files in a data folder and their bytes, which never change."""
-        return self._usage(folder)
+        self.patience = patience
+        self._turn, self._swapping = threading.RLock(), threading.RLock()
+        self._claimed = False
+
+    @cached_property
+    def published(self) -> Store:
+        """Where dashboards and the watchlist go, so that publishing never holds up a load."""
+        return Store(self.spark, f"{self.folder.path}/{PUBLISHED}", timedelta(minutes=5))
+
+    def has(self, table: Table | str) -> bool:
+        """Whether a table was created or written."""
+        return self.folder.exists(f"{getattr(table, 'name', table)}/{SUMMARY_FILE}")
+
+    def table(self, table: Table | str) -> Table:
+        """Return a table as it is laid out here; one that was never written keeps its defaults."""
+        with self._swapping:
+            if self.has(table):
+                name = getattr(table, "name", table)
+                return Table.from_summary(self.folder.read_bytes(f"{name}/{SUMMARY_FILE}"))
+        if isinstance(table, Table):
+            return table
+        raise LookupError(f"there is no table {table!r} in {self.folder.path}")
+
+    def tables(self) -> list[Table]:
+        """All tables, by name."""
+        return [self.table(name) for name in self.folder.names() if self.has(name)]
+
+    def batches(self) -> dict[str, int]:
+        """The number of each writer's last finished batch."""
+        markers = (name.split("=") for name in self.folder.names(BATCHES, hidden=True))
+        return {unquote(writer): int(number) for writer, number in markers}
+
+    def holds(self, batch: Batch | None) -> bool:
+        """Whether ``batch`` has been written already."""
+        return batch is not None and self.batches().get(batch.writer, -1) >= batch.number
+
+    def partitions(self, table: Table | str, months: Collection[date] | None = None) -> list[date]:
+        """The first days of a table's partitions, or of those within some ``months``."""
+        table = self.table(table)
+        if not table.time_column:
+            raise ValueError(f"{table.name} is not partitioned")
+        starts = (date.fromisoformat(name[-10:]) for name in self.folder.names(table.name))
+        wanted = None if months is None else {month.replace(day=1) for month in months}
+        return [start for start in starts if wanted is None or start.replace(day=1) in wanted]
+
+    def partitions_of(self, table: Table | str, rows: DataFrame) -> list[date]:
+        """The first days of the partitions that ``rows`` belong in."""
+        starts = rows.select(self.table(table).partition()).distinct().collect()
+        return sorted(start for (start,) in starts)
+
+    def months(self, table: Table | str) -> list[date]:
+        """The first days of the months in which a partitioned table has rows."""
+        return sorted({start.replace(day=1) for start in self.partitions(table)})
+
+    def read(
+        self,
+        table: Table | str,
+        partitions: Collection[date] | None = None,
+        *,
+        since: date | None = None,
+        until: date | None = None,
+        partition_as: str | None = None,
+    ) -> DataFrame:
+        """Read a table with its declared schema. One without data is empty, not an error.
+
+        ``partitions``, ``since`` and ``until`` filter on the partition column, so they leave out
+        whole partitions only. ``partition_as`` keeps that column under a name of your choice.
+        """
+        with self._swapping:
+            table = self.table(table)
+            stored = {table.grain: schemas.DATE} if table.time_column else {}
+            rows = self._load(table, schemas.extended(table.schema, **stored))
+        if partitions is not None:
+            starts = ", ".join(f"DATE '{start}'" for start in partitions)
+            rows = rows.where(f"{table.grain} IN ({starts})" if starts else "false")
+        if since is not None:
+            rows = rows.where(f"{table.grain} >= DATE '{table.partition_of(since)}'")
+        if until is not None:
+            rows = rows.where(f"{table.grain} <= DATE '{until}'")
+        if partition_as:
+            return rows.withColumnRenamed(table.grain, partition_as)
+        return rows.drop(*stored)
+
+    def files(self, table: Table | str) -> DataFrame:
+        """List a table's data files as ``partition, path, size_bytes`` without opening them."""
+        with self._swapping:
+            if not self.has(table):
+                return _no_rows(self.spark, FILE_LIST)
+            path = f"{self.folder.path}/{getattr(table, 'name', table)}"
+            listing = self.spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        partition = F.regexp_extract("path", r"=(\d{4}-\d\d-\d\d)/[^/]+$", 1).try_cast("date")
+        return listing.select(partition, "path", "length").toDF(*FILE_LIST.names)
+
+    def retired_bytes(self) -> int:
+        """The size of the replaced and expired files that wait for the operator to delete them."""
+        return self.folder.size(RETIRED) + self.folder.size(f"{PUBLISHED}/{RETIRED}")
 
     @contextmanager
-    def change(self, label: str, *batches: Batch | None) -> Iterator[Change]:
-        """Collect writes and publish them at the end of the block, unless it raises.
+    def exclusive(self) -> Iterator[None]:
+        """Keep all other jobs from writing, having finished any swap that one left half done."""
+        with self._turn, ExitStack() as held:
+            if not self._claimed:
+                held.enter_context(sole_writer(self.folder, self.patience))
+                held.callback(setattr, self, "_claimed", False)
+                self._claimed = True
+                for name in self.folder.names(STAGING):
+                    self._swap(f"{STAGING}/{name}")
+            yield
 
-        ``label`` goes into the names of the new folders. ``batches`` are recorded with the
-        writes; if one of them is in the store by then, the writes are a retry and are discarded.
-        """
-        change = Change(self.folder, self.version(), label)
-        try:
-            yield change
-        except BaseException:
-            change.discard()
-            raise
-        with self._publishing:
-            self._publish(change, [batch for batch in batches if batch])
-            self.sweep(self.grace)
-
-    def sweep(self, grace: timedelta = timedelta(0)) -> None:
-        """Delete the files that this object both wrote and, at least ``grace`` ago, superseded.
-
-        Files of earlier runs are never deleted; ``leftovers`` lists them.
-        """
-        with self._publishing:
-            for path, since in list(self._superseded_at.items()):
-                wait = min(grace, VERSION_GRACE) if path.startswith(VERSIONS) else grace
-                if time.monotonic() - since < wait.total_seconds():
-                    continue
-                del self._superseded_at[path]
-                parent = path.rpartition("/")[0]
-                if self.folder.remove_own(path) and not self.folder.names(parent):
-                    self.folder.remove_own(parent)
-
-    def leftovers(self, min_age: timedelta = timedelta(days=1)) -> list[str]:
-        """List the data folders and version files that are out of use, for the operator to delete.
-
-        Those younger than ``min_age`` are left out, as a running job may yet publish them.
-        """
-        on_disk = {f"{VERSIONS}/{name}" for name in self.folder.names(VERSIONS)[:-1]}
-        live = {folder for folders in self.version().data.values() for folder in folders}
-        partly_live = {folder.rpartition("/")[0] for folder in live}
-        for table in self.folder.names():
-            writes = (name for name in self.folder.names(table) if name.startswith("write="))
-            for write in (f"{table}/{name}" for name in writes):
-                if write in partly_live:
-                    on_disk.update(f"{write}/{partition}" for partition in self.folder.names(write))
-                else:
-                    on_disk.add(write)
-        cutoff = datetime.now(timezone.utc) - min_age
-        unused = (path for path in on_disk - live if self.folder.modified(path) <= cutoff)
-        return sorted(f"{self.folder.path}/{path}" for path in unused)
-
-    def _publish(self, change: Change, batches: list[Batch]) -> None:
-        """Apply a change to the newest version, again if another job takes that number first."""
-        while change.edits or batches:
-            current = self.version()
-            if any(map(current.holds, batches)):
-                change.discard()
-                return
+    @contextmanager
+    def change(self, label: str) -> Iterator[Change]:
+        """Stage writes, and swap them in at the end of the block unless it raises."""
+        with self.exclusive():
+            change = Change(self, self.folder.fresh_name(f"{STAGING}/{label}-"))
             try:
-                following = current.after(change.edits, batches)
-            except ConflictError:
-                change.discard()
-                raise
-            if self.folder.create_text(_file_of(following), following.to_json()):
-                superseded = [_file_of(current), *(f for e in change.edits for f in e.removed)]
-                self._superseded_at |= dict.fromkeys(superseded, time.monotonic())
-                tables = ", ".join(sorted({edit.table.name for edit in change.edits}))
-                logger.info("version %d (%s): %s", following.number, change.label, tables)
-                return
-
-
-def _file_of(version: Version) -> str:
-    return f"{VERSIONS}/{version.number:012d}.json"
+                yield change
+                note = json.dumps(change.outgoing).encode()
+                self.folder.write_bytes(f"{change.staging}/{DRAFT}", note)
+                self.folder.move(f"{change.staging}/{DRAFT}", f"{change.staging}/{TAKING_OUT}")
+            finally:
+                self._swap(change.staging)
+
+    def write_once(
+        self, label: str, batch: Batch | None, write: Callable[[Change], object]
+    ) -> bool:
+        """Make a change and record ``batch`` with it. If that is recorded already, return False."""
+        with self.exclusive():
+            if self.holds(batch):
+                return False
+            with self.change(label) as change:
+                write(change)
+                if batch:
+                    change.finish(batch)
+        return True
+
+    def _swap(self, staging: str) -> None:
+        """Carry a staged change on from where it stands. One without a note is given up."""
+        folder, attic = self.folder, f"{RETIRED}/{uuid.uuid4().hex}"
+
+        def take_out(path: str) -> None:
+            if not folder.remove_own(path) and folder.exists(path):
+                folder.move(path, f"{attic}/{path}")
+
+        with self._swapping:
+            if folder.exists(f"{staging}/{TAKING_OUT}"):
+                for path in json.loads(folder.read_bytes(f"{staging}/{TAKING_OUT}")):
+                    take_out(path)
+                folder.move(f"{staging}/{TAKING_OUT}", f"{staging}/{MOVING_IN}")
+            if folder.exists(f"{staging}/{MOVING_IN}"):
+                for write in folder.names(staging):
+                    for name in folder.names(f"{staging}/{write}", hidden=True):
+                        folder.merge(f"{staging}/{write}/{name}", name, folder.is_own(staging))
+        take_out(staging)
+
+    def _load(self, table: Table, schema: StructType) -> DataFrame:
+        if not self.has(table):
+            return _no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(f"{self.folder.path}/{table.name}")
+
+
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
 def create_store(spark: SparkSession, root: str) -> Store:
@@ -247,7 +331,8 @@ def create_store(spark: SparkSession, root: str) -> Store:
     store = Store(spark, root)
     with store.change("create") as change:
         for table in CORE_TABLES:
-            change.declare(table)
+            if not store.has(table):
+                change.declare(table)
     return store
 
 

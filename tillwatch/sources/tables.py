@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import dataclass, field
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillwatch import schemas
 from tillwatch.functions.clock import floor_date, utc_day
 
 PARTITION_GRAINS = ("day", "month")
+RETENTION_DAYS = 90
+
+# Parquet readers take a folder's columns from a file of this name, also while it has no data.
+SUMMARY_FILE = "_common_metadata"
+SETTINGS_KEY = b"tillwatch.table"
 
 
 @dataclass(frozen=True)
@@ -22,6 +31,8 @@ class Table:
     Rows are ordered by ``sort_by`` within each file, so that Parquet's statistics skip most of a
     file for a filter on the leading column. ``write_shards`` lets that many tasks share one
     partition's rows before they fill a file, which trades smaller files for a quicker write.
+    ``retention_days`` is how long rows are kept, None for good. ``rollup`` is the definition of a
+    table that a user has the ingest feed.
     """
 
     name: str
@@ -30,12 +41,16 @@ class Table:
     grain: str = "month"
     sort_by: tuple[str, ...] = ()
     write_shards: int = 1
+    retention_days: int | None = None
+    rollup: dict | None = field(default=None, hash=False)
 
     def __post_init__(self) -> None:
         if not self.name.isidentifier() or self.name.startswith("_"):
             raise ValueError(f"{self.name!r} is not a valid table name")
         if self.grain not in PARTITION_GRAINS:
             raise ValueError(f"partitions are one of {PARTITION_GRAINS}, not {self.grain!r}")
+        if self.retention_days is not None and self.retention_days < 1:
+            raise ValueError("retention must be at least one day")
         unknown = {self.time_column, *self.sort_by} - {None, *self.schema.names}
         if unknown:
             raise ValueError(f"{self.name} has no column {', '.join(sorted(unknown))}")
@@ -58,23 +73,41 @@ class Table:
         """The first day of the partition that holds ``day``."""
         return day if self.grain == "day" else day.replace(day=1)
 
-    def to_json(self) -> dict:
-        """Describe the table with plain values."""
-        return {**vars(self), "schema": self.schema.jsonValue()}
+    def folder_of(self, start: date) -> str:
+        """The folder of the partition that begins on ``start``, below the store's."""
+        return f"{self.name}/{self.grain}={start}"
+
+    def summary(self) -> bytes:
+        """A Parquet file without rows that has the table's columns, and its settings beside."""
+        settings = json.dumps({**vars(self), "schema": self.schema.jsonValue()})
+        columns = to_arrow_schema(self.schema).with_metadata({SETTINGS_KEY: settings})
+        file = pa.BufferOutputStream()
+        pq.ParquetWriter(file, columns).close()
+        return file.getvalue().to_pybytes()
 
     @classmethod
-    def from_json(cls, saved: dict) -> Table:
-        """The inverse of ``to_json``."""
+    def from_summary(cls, summary: bytes) -> Table:
+        """The inverse of ``summary``."""
+        saved = json.loads(pq.read_metadata(pa.BufferReader(summary)).metadata[SETTINGS_KEY])
         schema = StructType.fromJson(saved["schema"])
         return cls(**{**saved, "schema": schema, "sort_by": tuple(saved["sort_by"])})
 
 
 MERCHANTS = Table("merchants", schemas.MERCHANTS, sort_by=("merchant_id",))
 EVENTS = Table(
-    "events", schemas.EVENTS, "event_time", sort_by=("merchant_id", "event_time"), write_shards=8
+    "events",
+    schemas.EVENTS,
+    "event_time",
+    sort_by=("merchant_id", "event_time"),
+    write_shards=8,
+    retention_days=RETENTION_DAYS,
 )
 MINUTE_STATS = Table(
-    "minute_stats", schemas.MINUTE_STATS, "minute_start", sort_by=("minute_start",)
+    "minute_stats",
+    schemas.MINUTE_STATS,
+    "minute_start",
+    sort_by=("minute_start",),
+    retention_days=RETENTION_DAYS,
 )
 DAILY_STATS = Table(
     "daily_stats", schemas.DAILY_STATS, "txn_day", sort_by=("merchant_id", "txn_day")

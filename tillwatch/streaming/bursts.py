@@ -3,75 +3,62 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.functions.measures import is_failed
+from tillwatch.functions.clock import MINUTE
 from tillwatch.operators.anomalies import BurstRule
-from tillwatch.operators.ticks import TICK_SECONDS, first_tick, tick_time, ticks_in
-from tillwatch.schemas import COUNT, INSTANT, REAL, TEXT, columns
+from tillwatch.operators.frames import stacked
+from tillwatch.operators.joins import narrowing
+from tillwatch.operators.ticks import sliding_totals, tick_totals
+from tillwatch.schemas import COUNT, INSTANT, REAL, TEXT, columns, extended
+from tillwatch.session import pinned
 from tillwatch.sources.store import Change, Store
 from tillwatch.sources.tables import Table
-from tillwatch.streaming.sink import DEFAULT_INTERVAL, write_batches
+from tillwatch.streaming.sink import DEFAULT_INTERVAL, compacting, write_batches
+from tillwatch.streaming.spans import Spans
 
+# Ordered by time, so that Parquet skips the times that a batch does not touch.
+TICK_TOTALS = Table(
+    "tick_totals",
+    columns(tick=INSTANT, merchant_id=TEXT, txns=COUNT, failed=COUNT),
+    "tick",
+    sort_by=("tick", "merchant_id"),
+)
 BURSTS = Table(
     "failure_bursts",
-    columns(tick=INSTANT, merchant_id=TEXT, txns=COUNT, failed=COUNT, failure_rate=REAL),
+    extended(TICK_TOTALS.schema, failure_rate=REAL),
     "tick",
+    grain="day",
     sort_by=("merchant_id", "tick"),
 )
 
 
-def _busy_windows(events: DataFrame, rule: BurstRule) -> DataFrame:
-    """The running totals of every tick's window that has enough events to be a burst.
-
-    A plain sliding window would put each event into 20 state rows. Here a state row spans two
-    windows and has a pair of counters for each tick of its second half, so an event goes into two.
-    """
-    minutes, width = rule.window_minutes, ticks_in(rule.window_minutes)
-    spans = events.withColumn(
-        "span", F.window("event_time", f"{2 * minutes} minutes", f"{minutes} minutes")
-    )
-    start = F.expr(f"unix_seconds(span.start) div {TICK_SECONDS}")
-    placed = spans.withColumns({"place": first_tick() - start, "is_failed": is_failed()})
-    seen_at = [f"place > {step} AND place <= {step + width}" for step in range(width)]
-    counters = placed.groupBy("merchant_id", "span").agg(
-        F.array(*(F.count_if(F.expr(seen)) for seen in seen_at)).alias("txns"),
-        F.array(*(F.count_if(F.expr(f"is_failed AND {seen}")) for seen in seen_at)).alias("failed"),
-    )
-    busy = counters.where(F.array_max("txns") >= rule.min_txns)
-    ticks = busy.select("*", F.posexplode(F.arrays_zip("txns", "failed")).alias("step", "counts"))
-    tick = tick_time(start + width + F.col("step")).alias("tick")
-    return ticks.select(tick, "merchant_id", "counts.*").where(F.col("txns") >= rule.min_txns)
-
-
 def stream_failure_bursts(
     events: DataFrame,
     store: Store,
     checkpoint: str,
     rule: BurstRule = BurstRule(),
-    lateness: str | None = None,
     every: str | None = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """Keep in ``failure_bursts`` every tick and merchant that is a burst on all events so far.
 
-    A batch touches only the state of its own events. Counts never fall, so a burst that late
-    successes dilute is among the busy windows that it updates, and is withdrawn. By default no
-    event is too late and the state is kept for good; ``lateness`` bounds both.
+    The stream holds no state, and no event is too late. Each batch adds its counts to
+    ``tick_totals``. Then its merchants are judged again at the ticks that can see its events, so a
+    burst that late successes dilute is withdrawn. Only days with such a burst are rewritten.
     """
-    if lateness:
-        events = events.withWatermark("event_time", lateness)
+    window = rule.window_minutes * MINUTE
+
+    def write(change: Change, batch: DataFrame) -> None:
+        added = change.append(TICK_TOTALS, tick_totals(batch)).read()
+        of_batch = narrowing(added.select("merchant_id"))
+        affected = Spans.around(added, "tick").widened(0, window)
 
-    def write(change: Change, updated: DataFrame) -> None:
-        updated.persist()
-        try:
-            if updated.count():
-                outdated = change.base.folders_touched_by(BURSTS, updated)
-                stored = change.base.read(BURSTS, outdated)
-                standing = stored.join(updated, ["tick", "merchant_id"], "left_anti")
-                change.replace(BURSTS, standing.unionByName(rule.select(updated)), outdated)
-        finally:
-            updated.unpersist()
+        earlier = of_batch(affected.widened(window, 0).read(store, TICK_TOTALS))
+        counts = sliding_totals(stacked(earlier, added), rule.window_minutes, rule.min_txns)
+        found = pinned(rule.select(counts.where(affected.hold("tick"))))
+        outdated = of_batch(affected.read(store, BURSTS))
+        if days := store.partitions_of(BURSTS, stacked(found, outdated)):
+            standing = store.read(BURSTS, days).join(outdated, ["tick", "merchant_id"], "left_anti")
+            change.replace(BURSTS, stacked(standing, found), days)
 
-    windows = _busy_windows(events, rule)
-    return write_batches(windows, store, checkpoint, write, every, output_mode="update")
+    return write_batches(events, store, checkpoint, write, every, [compacting(store, TICK_TOTALS)])

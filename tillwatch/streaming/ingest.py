@@ -10,13 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.clock import instant
-from tillwatch.operators.health import RETENTION_DAYS
-from tillwatch.plans.dashboards import refresh_monitoring, refresh_operations
 from tillwatch.plans.ingest import add_feed
 from tillwatch.plans.retention import apply_retention
-from tillwatch.session import together
 from tillwatch.sources.store import Store
-from tillwatch.sources.tables import DAILY_STATS, EVENTS, MINUTE_STATS, REJECTED_EVENTS
 from tillwatch.streaming.sink import (
     COMPACT_EVERY,
     DEFAULT_INTERVAL,
@@ -27,7 +23,6 @@ from tillwatch.streaming.sink import (
 )
 
 EXPIRY_INTERVAL = timedelta(hours=4)
-DASHBOARD_INTERVAL = timedelta(seconds=30)
 
 
 def stream_ingest(
@@ -45,24 +40,10 @@ def stream_ingest(
     minute and day. Refused rows go to the quarantine, or with ``strict`` stop the stream. Between
     batches it folds small files together and runs any further ``upkeep``.
     """
-    tables = (EVENTS, MINUTE_STATS, DAILY_STATS, REJECTED_EVENTS)
-    steps = [compacting(store, *tables, every=compact_every), *upkeep]
+    steps = [compacting(store, every=compact_every), *upkeep]
     return write_batches(feed, store, checkpoint, partial(add_feed, strict=strict), every, steps)
 
 
-def expiring(
-    store: Store, days: int = RETENTION_DAYS, clock: Callable[[], datetime] = instant
-) -> Upkeep:
-    """An upkeep step that applies the retention every four hours."""
-    expire = partial(apply_retention, store, days=days, grace=store.grace)
-    return periodically(expire, EXPIRY_INTERVAL, clock)
-
-
-def refreshing_dashboards(store: Store, clock: Callable[[], datetime] = instant) -> Upkeep:
-    """An upkeep step that publishes the two live dashboards every 30 seconds."""
-
-    def refresh(now: datetime) -> None:
-        jobs = (partial(job, store, now) for job in (refresh_operations, refresh_monitoring))
-        together(store.spark, *jobs)
-
-    return periodically(refresh, DASHBOARD_INTERVAL, clock)
+def expiring(store: Store, clock: Callable[[], datetime] = instant) -> Upkeep:
+    """An upkeep step that applies the tables' own retention every four hours."""
+    return periodically(partial(apply_retention, store), EXPIRY_INTERVAL, clock)

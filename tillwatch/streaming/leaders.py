@@ -8,16 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.operators.frames import stacked
 from tillwatch.operators.history import top_merchants_per_day
+from tillwatch.operators.joins import narrowing
 from tillwatch.operators.rollups import daily_rollup
 from tillwatch.schemas import COUNT, DATE, REAL, TEXT, TOTAL, columns
 from tillwatch.sources.store import Change, Store
 from tillwatch.sources.tables import DAILY_STATS, Table
-from tillwatch.sources.versions import partition_start
 from tillwatch.streaming.sink import DEFAULT_INTERVAL, compacting, write_batches
 
-# Ordered by day, so that Parquet skips the days that a batch does not touch.
-LEADER_TOTALS = replace(DAILY_STATS, name="leader_totals", sort_by=("txn_day",))
+KEY = ("txn_day", "merchant_id")
+
+# Ordered so that Parquet skips the days and merchants that a batch does not touch.
+LEADER_TOTALS = replace(DAILY_STATS, name="leader_totals", sort_by=KEY)
 DAILY_LEADERS = Table(
     "daily_leaders",
     columns(
@@ -43,20 +46,23 @@ def stream_top_merchants(
 ) -> StreamingQuery:
     """Keep each day's ``k`` merchants with the most successful volume in ``daily_leaders``.
 
-    Each batch adds its subtotals to ``leader_totals``, and the days that it touches are ranked
-    again from there. That stays right when a negative amount lowers a leader's volume.
+    Each batch adds its subtotals to ``leader_totals``. On the days that it touches, only its own
+    merchants can overtake the stored leaders, so only these two groups are ranked. A whole day is
+    ranked again only if a negative amount lowers a leader's volume. Keep ``k`` across restarts.
     """
 
     def write(change: Change, batch: DataFrame) -> None:
-        edit = change.append(LEADER_TOTALS, daily_rollup(batch))
-        version, starts = change.outcome(), [partition_start(folder) for folder in edit.added]
-        touched = _on_days_of(change.read_back(edit))
-
-        totals = version.read(LEADER_TOTALS, version.folders(LEADER_TOTALS, days=starts))
-        ranked = top_merchants_per_day(totals.where(touched), k)
-        outdated = version.folders(DAILY_LEADERS, days=starts)
-        standing = version.read(DAILY_LEADERS, outdated).where(~touched)
-        change.replace(DAILY_LEADERS, standing.unionByName(ranked), outdated)
+        added = change.append(LEADER_TOTALS, daily_rollup(batch)).read()
+        touched, months = _on_days_of(added), store.partitions_of(DAILY_LEADERS, added)
+        published = store.read(DAILY_LEADERS, months)
+        leaders = published.where(touched).select(*KEY)
+        upset = _on_days_of(added.where("success_amount < 0").join(leaders, list(KEY), "left_semi"))
+
+        earlier = store.read(LEADER_TOTALS, store.partitions(LEADER_TOTALS, months))
+        contending = narrowing(added.select(*KEY).union(leaders))
+        totals = stacked(added, earlier.where(upset), contending(earlier.where(touched & ~upset)))
+        ranked = top_merchants_per_day(totals, k)
+        change.replace(DAILY_LEADERS, published.where(~touched).unionByName(ranked), months)
 
     upkeep = [compacting(store, LEADER_TOTALS)]
     return write_batches(events, store, checkpoint, write, every, upkeep)

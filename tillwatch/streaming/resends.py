@@ -2,53 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import replace
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.session import pinned
 from tillwatch.sources.store import Change, Store
 from tillwatch.sources.tables import EVENTS
 from tillwatch.streaming.sink import DEFAULT_INTERVAL, compacting, write_batches
+from tillwatch.streaming.spans import Spans
 
-UNIQUE_EVENTS = replace(EVENTS, name="unique_events")
-
-
-def _without_nearby_copies(events: DataFrame) -> DataFrame:
-    """Drop the copies within each Arrow batch, before any shuffle.
-
-    On a stream ``dropDuplicates`` does not combine on the map side, so a storm of retries of one
-    row would otherwise all land in one task.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grouped = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from grouped.aggregate([]).to_batches()
-
-    return events.mapInArrow(distinct, events.schema)
+# Ordered by time, so that Parquet skips the times that a batch does not touch.
+UNIQUE_EVENTS = replace(EVENTS, name="unique_events", sort_by=("event_time",), retention_days=None)
 
 
 def stream_drop_resends(
-    events: DataFrame,
-    store: Store,
-    checkpoint: str,
-    lateness: str | None = None,
-    every: str | None = DEFAULT_INTERVAL,
+    events: DataFrame, store: Store, checkpoint: str, every: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Append to ``unique_events`` each row that has not been seen before in all seven columns.
 
-    The rows seen are checkpointed state, so copies are recognised across batches and restarts. By
-    default that is however late they come; ``lateness`` bounds the state and drops older events.
+    The output is its own memory, so the stream holds no state and no copy is too late. A copy has
+    the time of its original, so a batch is compared with the stored rows around its times only.
     """
-    events = _without_nearby_copies(events.select(*EVENTS.schema.names))
-    if lateness:
-        events = events.withWatermark("event_time", lateness)
 
     def write(change: Change, batch: DataFrame) -> None:
-        change.append(UNIQUE_EVENTS, batch)
+        arrived = pinned(batch.select(*EVENTS.schema.names).distinct())
+        seen = Spans.around(arrived, "event_time").read(store, UNIQUE_EVENTS)
+        same = [arrived[name].eqNullSafe(seen[name]) for name in arrived.columns]
+        change.append(UNIQUE_EVENTS, arrived.join(seen, same, "left_anti"))
 
     upkeep = [compacting(store, UNIQUE_EVENTS)]
-    return write_batches(events.dropDuplicates(), store, checkpoint, write, every, upkeep)
+    return write_batches(events, store, checkpoint, write, every, upkeep)

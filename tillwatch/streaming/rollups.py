@@ -7,17 +7,25 @@ late, memory does not grow, and no earlier event is read again.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch import schemas
+from tillwatch.functions.clock import instant
+from tillwatch.operators.frames import stacked
 from tillwatch.operators.rollups import daily_rollup, minute_rollup
+from tillwatch.session import pinned
 from tillwatch.sources.store import Change, Store
 from tillwatch.sources.tables import DAILY_STATS, MINUTE_STATS, Table
 from tillwatch.streaming.sink import DEFAULT_INTERVAL, compacting, write_batches
 
 CLOSED_MINUTES = Table("closed_minutes", schemas.MINUTE_STATS, "minute_start")
+FUTURE_EVENTS = Table("future_events", schemas.EVENTS, "event_time")
+
+MAX_CLOCK_LEAD = timedelta(minutes=2)
 
 
 def stream_minute_rollup(
@@ -48,19 +56,28 @@ def stream_closed_minutes(
     checkpoint: str,
     lateness: str = "10 minutes",
     every: str | None = DEFAULT_INTERVAL,
+    as_of: datetime | None = None,
+    max_lead: timedelta = MAX_CLOCK_LEAD,
 ) -> StreamingQuery:
     """Write each minute to ``closed_minutes`` once, for readers that cannot take corrections.
 
     A minute closes when an event more than ``lateness`` after its end has been seen, and events
     that come for it afterwards are dropped. The state is one row for each minute still open.
-    A fast clock closes minutes early, so ``lateness`` must also cover the senders' clock error.
+
+    One fast clock would close everyone's minutes early. So an event stamped more than ``max_lead``
+    after the present goes to ``future_events`` instead, and moves nothing; keep that below
+    ``lateness``. The present is the time of each batch, or ``as_of`` for a replay.
     """
-    watermarked = events.withWatermark("event_time", lateness)
-    closed = minute_rollup(watermarked, by=[F.window("event_time", "1 minute")])
+    now = F.current_timestamp() if as_of is None else F.lit(instant(as_of))
+    ahead = F.col("event_time") > now + max_lead
+    watermarked = events.where(~ahead).withWatermark("event_time", lateness)
+    closed = minute_rollup(watermarked, by=[F.window("event_time", "1 minute")]).drop("window")
 
     def write(change: Change, batch: DataFrame) -> None:
-        change.append(CLOSED_MINUTES, batch)
+        rows = pinned(batch)
+        change.append(CLOSED_MINUTES, rows.where("minute_start IS NOT NULL"))
+        change.append(FUTURE_EVENTS, rows.where("minute_start IS NULL"))
 
-    return write_batches(
-        closed, store, checkpoint, write, every, [compacting(store, CLOSED_MINUTES)]
-    )
+    both = stacked(closed, events.where(ahead))
+    upkeep = [compacting(store, CLOSED_MINUTES, FUTURE_EVENTS)]
+    return write_batches(both, store, checkpoint, write, every, upkeep)

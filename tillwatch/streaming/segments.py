@@ -40,7 +40,7 @@ def stream_segment_failure_rates(
     totalled per merchant before it meets them, so a busy merchant is one row in that join.
     """
     with store.change("load") as change:
-        if FIXED_SEGMENTS.name not in change.base.tables:
+        if not store.has(FIXED_SEGMENTS):
             change.replace(FIXED_SEGMENTS, segments)
 
     def write(change: Change, batch: DataFrame) -> None:
@@ -50,7 +50,7 @@ def stream_segment_failure_rates(
             failure_count().alias("failed"),
             money_total(success_amount()).alias("volume"),
         )
-        labelled = hours.join(change.base.read(FIXED_SEGMENTS), "merchant_id")
+        labelled = hours.join(store.read(FIXED_SEGMENTS), "merchant_id")
         change.append(SEGMENT_HOURS, _per_segment_hour(labelled))
 
     return write_batches(

@@ -10,9 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.clock import instant
 from tillwatch.plans.compaction import compact_small_files
-from tillwatch.sources.store import Change, Store
+from tillwatch.sources.store import Batch, Change, Store
 from tillwatch.sources.tables import Table
-from tillwatch.sources.versions import Batch
 
 # Where Spark tells a batch the id that its stream keeps in the checkpoint.
 QUERY_ID = "sql.streaming.queryId"
@@ -30,11 +29,10 @@ def write_batches(
     write: Callable[[Change, DataFrame], object],
     every: str | None,
     upkeep: Sequence[Upkeep] = (),
-    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start a stream that hands each batch to ``write`` and publishes what that wrote.
+    """Start a stream that hands each batch to ``write`` and swaps in what that wrote.
 
-    Spark repeats the last batch after a stop. Its number is published with its rows, so a batch
+    Spark repeats the last batch after a stop. Its number is recorded with its rows, so a batch
     that was finished is skipped, whatever has been compacted since, and one that was half written
     is written anew. ``every`` is the time between batches; None works off what is there and
     stops. Each ``upkeep`` step is called between batches, with the number of the finished one.
@@ -42,23 +40,21 @@ def write_batches(
 
     def on_batch(rows: DataFrame, number: int) -> None:
         batch = Batch(store.spark.sparkContext.getLocalProperty(QUERY_ID), number)
-        version = store.version()
-        if version.holds(batch):
-            # Stateful operators save their state only if all of their output is consumed.
-            rows.write.format("noop").mode("append").save()
-        elif version.holds(batch._replace(number=number - 1)):
-            with store.change("stream", batch) as change:
-                write(change, _in_session(store.spark, rows))
-        else:
-            raise RuntimeError(
-                f"the checkpoint is at batch {number}, but the store lacks batch {number - 1};"
-                " start a new checkpoint on the input that the store is missing"
-            )
+        rows = _in_session(store.spark, rows)
+        with store.exclusive():
+            if not store.holds(batch._replace(number=number - 1)):
+                raise RuntimeError(
+                    f"the checkpoint is at batch {number}, but the store lacks batch {number - 1};"
+                    " start a new checkpoint on the input that the store is missing"
+                )
+            if not store.write_once("stream", batch, lambda change: write(change, rows)):
+                # Stateful operators save their state only if all of their output is consumed.
+                rows.write.format("noop").mode("append").save()
         for step in upkeep:
             step(number)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
     return writer.option("checkpointLocation", str(checkpoint)).start()
 
 
@@ -72,7 +68,7 @@ def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
 
 
 def compacting(store: Store, *tables: Table, every: int | None = COMPACT_EVERY) -> Upkeep:
-    """An upkeep step that folds the small files of ``tables`` after ``every`` batches."""
+    """An upkeep step that folds small files of ``tables``, or of all, after ``every`` batches."""
 
     def compact(number: int) -> None:
         if every and (number + 1) % every == 0:

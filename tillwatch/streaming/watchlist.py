@@ -6,70 +6,29 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.clock import instant
-from tillwatch.functions.measures import row_count
 from tillwatch.operators.anomalies import Detector
+from tillwatch.plans.dashboards import refresh_watchlist
 from tillwatch.plans.ingest import add_events
-from tillwatch.plans.serving import stored_anomalies
-from tillwatch.schemas import COUNT, INSTANT, REAL, TEXT, columns
-from tillwatch.sources.store import Change, Store
-from tillwatch.sources.tables import DAILY_STATS, EVENTS, MINUTE_STATS, Table
+from tillwatch.sources.store import Store
+from tillwatch.streaming.refresh import REFRESH_INTERVAL
 from tillwatch.streaming.sink import compacting, write_batches
 
-WATCHLIST = Table(
-    "watchlist",
-    columns(
-        merchant_id=TEXT,
-        industry=TEXT,
-        txns_15m=COUNT,
-        failed_15m=COUNT,
-        failure_rate_15m=REAL,
-        baseline_rate=REAL,
-        baseline_source=TEXT,
-        z_score=REAL,
-        as_of=INSTANT,
-    ),
-)
-
-# One row per refresh, so that an empty watchlist can be told from a stale one.
-REFRESHES = Table("watchlist_refreshes", columns(as_of=INSTANT, listed=COUNT), "as_of")
-
-
-def _write_watchlist(change: Change, as_of: datetime, detector: Detector) -> None:
-    stamp = F.lit(as_of).alias("as_of")
-    anomalies = stored_anomalies(change.outcome(), as_of, detector)
-    listed = change.read_back(change.replace(WATCHLIST, anomalies.select("*", stamp)))
-    change.append(REFRESHES, listed.agg(stamp, row_count().alias("listed")))
-
-
-def refresh_watchlist(
-    store: Store, as_of: datetime | None = None, detector: Detector = Detector()
-) -> None:
-    """Publish the watchlist once, for a store that another job fills or whose stream is idle."""
-    with store.change("publish") as change:
-        _write_watchlist(change, instant(as_of), detector)
-
 
 def stream_watchlist(
     events: DataFrame,
     store: Store,
     checkpoint: str,
-    every: str | None = "30 seconds",
+    every: str | None = REFRESH_INTERVAL,
     clock: Callable[[], datetime] = instant,
     detector: Detector = Detector(),
 ) -> StreamingQuery:
-    """Store each batch of checked events, and with it publish the watchlist as of ``clock``.
+    """Store each batch of checked events, and after it publish the watchlist as of ``clock``.
 
     A refresh reads one day of events and a week of the daily rollup, however long the stream runs.
-    Where the ingest stores the events already, give it ``refresh_watchlist`` as upkeep instead.
+    ``stream_refreshes`` also keeps the watchlist current while no events come.
     """
-
-    def write(change: Change, batch: DataFrame) -> None:
-        add_events(change, batch)
-        _write_watchlist(change, instant(clock()), detector)
-
-    upkeep = [compacting(store, EVENTS, MINUTE_STATS, DAILY_STATS, REFRESHES)]
-    return write_batches(events, store, checkpoint, write, every, upkeep)
+    upkeep = [lambda _: refresh_watchlist(store, clock(), detector), compacting(store)]
+    return write_batches(events, store, checkpoint, add_events, every, upkeep)
