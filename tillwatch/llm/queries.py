@@ -19,7 +19,7 @@ from tillwatch.llm.rows import in_fold
 from tillwatch.llm.token_store import write_token_store
 from tillwatch.llm.tokens import Tokenization
 from tillwatch.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
-from tillwatch.llm.urls import ALLOW, BLOCK, Rule, apply_rules, fit_url_model, judge_urls
+from tillwatch.llm.urls import ALLOW, BLOCK, Rule, fit_url_model, judge_urls, label_by_words
 from tillwatch.sources.scratch import scratch_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -89,9 +89,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page. The URLs that the rules decide are the labels for all others."""
+    """Allow or block each page. Where no rule fits, a model of spam hosts decides."""
     pages = read_table(spark, data_dir, "pages")
-    return judge_urls(pages, URL_RULES, fit_url_model(apply_rules(pages, URL_RULES)))
+    return judge_urls(pages, URL_RULES, fit_url_model(label_by_words(pages)))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

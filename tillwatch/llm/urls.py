@@ -20,6 +20,11 @@ ALLOW, BLOCK = "allow", "block"
 MAX_EXAMPLES = 100_000
 FOLDS = 5
 
+# Words that mark the hosts of gambling, pharmacy, adult, piracy and advertising sites.
+SPAM_WORDS = (
+    "ads", "bets", "betting", "casino", "pills", "poker", "porn", "slots", "viagra", "warez", "xxx",
+)
+
 # Lexical features as SQL over ``url, host, path, query``.
 MEASURES = {
     "url_length": "length(url)",
@@ -122,6 +127,15 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return decided.select("page_id", "url", "host", "path", "decision.*")
 
 
+def label_by_words(pages: DataFrame, words: Sequence[str] = SPAM_WORDS) -> DataFrame:
+    """Give ``url, verdict`` to learn from where no reviewed labels exist yet.
+
+    A URL is blocked if a run of letters in its host is one of ``words``.
+    """
+    named = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(words)))
+    return _parsed(pages).select("url", F.when(named, BLOCK).otherwise(ALLOW).alias("verdict"))
+
+
 def fit_url_model(
     labelled: DataFrame, max_examples: int = MAX_EXAMPLES, boosting: Boosting = Boosting(depth=4)
 ) -> UrlModel:
@@ -131,9 +145,14 @@ def fit_url_model(
     as blocked. An example's suffix statistics leave out its own fold, so that the trees cannot
     read its label from them. Without examples, everything is allowed.
     """
-    judged = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).groupBy("url")
-    verdicts = judged.agg(F.max(F.col("verdict") == BLOCK).cast("int").alias("blocked"))
-    sample = verdicts.withColumn("draw", F.xxhash64("url")).orderBy("draw").limit(max_examples)
+    judged = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).selectExpr(
+        "url", "verdict", "xxhash64(url) AS draw"
+    )
+    # Only about twice the sample is shuffled, however many URLs there are.
+    share = 2 * max_examples / max(judged.agg(F.approx_count_distinct("draw")).first()[0], 1)
+    drawn = judged.where(F.col("draw") / 2.0**64 + 0.5 <= share).groupBy("url", "draw")
+    verdicts = drawn.agg(F.max(F.col("verdict") == BLOCK).cast("int").alias("blocked"))
+    sample = verdicts.orderBy("draw").limit(max_examples)
     described = map_partitions(
         _measured(sample, "blocked", "draw"), _describe, f"blocked int, draw long, {DESCRIPTION}"
     )
