@@ -129,7 +129,9 @@ def score_texts(
     text is the end token alone. Repeated rows and null ids are scored like any other. An empty
     table gives an empty result.
     """
-    commonest = _commonest(model.counts, shipped_words).toArrow()
+    # No more than a hundred times the wanted words are this common, which bounds their sort.
+    common = model.counts.where(F.col("count") >= model.tokens / (100 * shipped_words))
+    commonest = _commonest(common, shipped_words).toArrow()
     shipped = documents.sparkSession.sparkContext.broadcast(commonest)
     score = partial(_score, model.symbols, model.masses, model.network)
     schema = "doc_id long, n_tokens long, log_symbols double, log_counts double, rare array<string>"
