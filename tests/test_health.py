@@ -56,7 +56,7 @@ def test_the_watchlist_may_hold_three(spark):
 
 def test_real_files_are_counted(spark, store):
     append_events(store, events_at(spark, NOW, ago(days=40)))
-    files = store.version().files(EVENTS)
+    files = store.files(EVENTS)
     assert len(data_files(f"{store.folder.path}/events")) == 2
     assert rows_of(health.check_file_count(files, limit=3)) == [(2, True)]
     assert rows_of(health.check_file_count(files, limit=2)) == [(2, False)]

@@ -222,9 +222,9 @@ def merchant_anomalies(
 ) -> DataFrame:
     """The watchlist at ``as_of``, most significant first."""
     listed = alerts(window_and_baseline(events, daily, as_of, detector), merchants, detector)
-    return listed.select("merchant_id", "industry", *VERDICT).orderBy(
-        F.desc("z_score"), "merchant_id"
-    )
+    # Only alerts get this far, too few to be worth a job that samples ranges for their sort.
+    gathered = listed.select("merchant_id", "industry", *VERDICT).repartition(1)
+    return gathered.sortWithinPartitions(F.desc("z_score"), "merchant_id")
 
 
 def anomalies_sql(
