@@ -1,26 +1,31 @@
 """Packing tokenised documents into training sequences, by best fit in decreasing order.
 
 A document is cut only where it is longer than a sequence: into full windows and one remainder.
-The pieces are dealt into blocks of fixed size, and each block is packed on its own, so padding
-does not depend on the size of the corpus and no task sees more than one block's lengths.
+Pieces are then packed where they lie, in blocks of some thousands. A block wastes about one
+sequence, so padding does not depend on the size of the corpus, and no token is shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import binaries, offsets_of, ranges
-from tillwatch.llm.rows import in_blocks, numbered, stowed, texts_of, unstowed
-from tillwatch.llm.tasks import Columns, column, map_groups, map_texts
+from tillwatch.llm.rows import stowed, texts_of, unstowed
+from tillwatch.llm.tasks import Columns, column, map_partitions, map_texts
 from tillwatch.llm.tokens import TOKEN_ID, Tokenization
+from tillwatch.session import pinned
 
 CAPACITY = 4096
-BLOCK_PIECES = 50_000
+
+# The ids of a block take 80 MB at most at that capacity.
+BLOCK_PIECES = 5000
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 PLACE = ("sequence_id", "offset")
@@ -64,22 +69,17 @@ def cut_pieces(
 def place_pieces(
     pieces: DataFrame, capacity: int = CAPACITY, block_pieces: int = BLOCK_PIECES
 ) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces that have ``doc_id, start, length``.
+    """Add ``sequence_id`` and ``offset`` to pieces that have a ``length``.
 
     A sequence's pieces lie without gaps from offset 0. Sequence ids are unique but not consecutive.
-    Equal lengths are taken in order of id and start, so the layout does not depend on how the
-    input is partitioned.
+    The pieces are pinned first, so a task that is run again packs the same pieces the same way.
+    Partitions too small to fill a block are joined.
     """
-    rows = numbered(pieces.select("doc_id", "start", "length", *stowed(pieces.columns)))
-    outlines = rows.select("row", "doc_id", "start", "length")
-    shuffled = [F.xxhash64("doc_id", "start"), "length", "row"]
-    places = map_groups(
-        in_blocks(outlines, shuffled, block_pieces),
-        ["block"],
-        partial(_pack_block, capacity, block_pieces),
-        "row long, sequence_id long, offset long",
-    )
-    return rows.join(places, "row").select(*unstowed(pieces.columns, PLACE), *PLACE)
+    rows = pinned(pieces.select("length", *stowed(pieces.columns)))
+    full_blocks = rows.coalesce(max(rows.count() // block_pieces, 1))
+    schema = f"{rows.schema.toDDL()}, sequence_id long, offset long"
+    placed = map_partitions(full_blocks, partial(_pack_partition, capacity, block_pieces), schema)
+    return placed.select(*unstowed(pieces.columns, PLACE), *PLACE)
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
@@ -161,9 +161,26 @@ def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
     return sequences, offsets
 
 
-def _pack_block(capacity: int, block_pieces: int, block: pa.RecordBatch) -> Columns:
-    order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
-    pieces = block.sort_by(order)
-    sequences, offsets = best_fit(column(pieces, "length").tolist(), capacity)
-    ids = column(pieces, "block") * block_pieces + sequences
-    return {"row": pieces["row"], "sequence_id": ids, "offset": offsets}
+def _pack_partition(
+    capacity: int, block_pieces: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    first_id = TaskContext.get().partitionId() << 32
+    for block in _blocks(batches, block_pieces):
+        pieces = block.sort_by([("length", "descending")])
+        sequences, offsets = best_fit(column(pieces, "length").tolist(), capacity)
+        placed = pieces.append_column("sequence_id", pa.array(first_id + np.array(sequences)))
+        for batch in placed.append_column("offset", pa.array(offsets)).to_batches(1024):
+            yield dict(zip(batch.schema.names, batch.columns))
+        first_id += max(sequences) + 1
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Cut rows into blocks of ``size``. A rest of under half that goes into the last one."""
+    waiting = None
+    for batch in batches:
+        waiting = pa.concat_tables([waiting, pa.table(batch)]) if waiting else pa.table(batch)
+        while len(waiting) > size * 3 // 2:
+            yield waiting.slice(0, size)
+            waiting = waiting.slice(size)
+    if waiting:
+        yield waiting
