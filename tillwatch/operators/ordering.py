@@ -7,7 +7,7 @@ operators get the same answers from a distributed sort or from bounded blocks.
 from __future__ import annotations
 
 import warnings
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,21 +37,18 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
         return rows.orderBy(*order).pandas_api().to_spark(index_col=name)
 
 
-def _tile(place: str, tiles: int) -> str:
-    """SQL for the ``ntile`` of the row at ``place``, from 0, of ``_size``: larger tiles first."""
-    small, spare = f"(_size div {tiles})", f"(_size % {tiles})"
-    among_large = f"({place}) div ({small} + 1)"
-    among_small = f"({place} - {spare}) div {small}"
-    return f"(1 + if({among_large} < {spare}, {among_large}, {among_small}))"
+def _tile_starts(tiles: int) -> list[str]:
+    """SQL for the places, from 0 of ``_size``, at which the later tiles begin: larger first."""
+    return [f"{n} * (_size div {tiles}) + least({n}, _size % {tiles})" for n in range(1, tiles)]
 
 
-def _each_order(orders: Orders) -> str:
-    return f"posexplode(array({', '.join(orders.values())})) AS (_order, _key)"
+def _tile(value: str, starts: Iterable[str]) -> str:
+    """SQL for one more than the number of ``starts`` that a value has reached."""
+    return " + ".join(["1L", *(f"if({value} >= {start}, 1, 0)" for start in starts)])
 
 
-def _starts_a_tile(first: str, last: str, tiles: int) -> str:
-    """SQL for whether a tile other than the first begins at a place from ``first`` to ``last``."""
-    return f"{_tile(f'greatest({first} - 1, 0)', tiles)} < {_tile(last, tiles)}"
+def _each_order(orders: Orders) -> str:
+    return f"posexplode(array({', '.join(orders.values())})) AS (_order, _key)"
 
 
 def _collected(orders: Orders) -> str:
@@ -63,16 +60,31 @@ def _collected(orders: Orders) -> str:
 
 
 def _scores(orders: Orders, tiles: int) -> list[str]:
-    """SQL for a row's tile in each order: one more than the boundaries that it has reached."""
+    """SQL for a row's tile in each order, from ``_boundaries``."""
+    return [
+        f"{_tile(key, (f'get(_boundaries.{name}, {n})' for n in range(tiles - 1)))} AS {name}"
+        for name, key in orders.items()
+    ]
 
-    def reached(name: str, number: int) -> str:
-        return f" + if({orders[name]} >= get(_boundaries.{name}, {number}), 1, 0)"
 
-    return [f"1L{''.join(reached(name, n) for n in range(tiles - 1))} AS {name}" for name in orders]
+def with_tiles(rows: DataFrame, orders: Orders, tiles: int) -> DataFrame:
+    """Add one exact ``ntile`` column for each of ``orders``, in the fewest steps.
+
+    One copy of the rows for each order is sorted end to end, then each row's copies are rejoined.
+    ``tiles_from_boundaries`` moves far less data, and is the better choice for a very large table.
+    """
+    copies = rows.selectExpr("*", _each_order(orders))
+    # Spark compares a leading number much faster than a struct.
+    coarse = F.expr("_order * 1e12 + coalesce(_key.cell, -1e11)")
+    ranked = with_position(copies, [coarse, "_key"], "_position")
+    sized = ranked.withColumn("_size", rows.selectExpr("count(*)").scalar())
+    tiled = sized.selectExpr("*", f"{_tile('_position % _size', _tile_starts(tiles))} AS _tile")
+    picks = (f"max(if(_order = {index}, _tile, 0)) AS {name}" for index, name in enumerate(orders))
+    return tiled.groupBy(*rows.columns).agg(*map(F.expr, picks))
 
 
 def tiles_sql(rows: str, orders: Orders, tiles: int) -> str:
-    """A statement that adds one exact ``ntile`` column for each of ``orders`` to a named table.
+    """``with_tiles`` as a statement over a named table, for a view.
 
     Only the keys are sorted, by ranges of the whole key, so that a large tie is split as well. The
     sizes of the ranges, one row for each, tell which keys begin a tile. The rows themselves stay
@@ -87,23 +99,20 @@ def tiles_sql(rows: str, orders: Orders, tiles: int) -> str:
             SELECT /*+ COALESCE(1) */ _order, _range, min(_id) AS _first, count(*) AS _rows
             FROM _sorted GROUP BY _order, _range),
         _placed AS (
-            SELECT _order, _range, sum(_rows) OVER (PARTITION BY _order) AS _size,
-                   sum(_rows) OVER (PARTITION BY _order ORDER BY _range) - _rows - _first AS _shift
-            FROM _ranges)
-        SELECT /*+ BROADCAST(_placed) */ {_collected(orders)}
-        FROM _sorted JOIN _placed USING (_order, _range)
-        WHERE {_starts_a_tile("_id + _shift", "_id + _shift", tiles)}"""
+            SELECT _first, _rows, sum(_rows) OVER (PARTITION BY _order) AS _size,
+                   sum(_rows) OVER (PARTITION BY _order ORDER BY _range) - _rows AS _before
+            FROM _ranges),
+        _starts AS (
+            SELECT _first + _place - _before AS _id
+            FROM _placed LATERAL VIEW explode(array({", ".join(_tile_starts(tiles))})) AS _place
+            WHERE _place >= _before AND _place < _before + _rows)
+        SELECT /*+ BROADCAST(_starts) */ {_collected(orders)}
+        FROM _sorted JOIN _starts USING (_id)"""
     return f"""
         SELECT * EXCEPT (_boundaries), {", ".join(_scores(orders, tiles))}
         FROM (SELECT *, ({boundaries}) AS _boundaries FROM {rows})"""
 
 
-def with_tiles(rows: DataFrame, orders: Orders, tiles: int) -> DataFrame:
-    """Add one exact ``ntile`` column for each of ``orders``, lazily; see ``tiles_sql``."""
-    # Spark registers and drops a view of the argument, which would uncache the caller's own frame.
-    return rows.sparkSession.sql(tiles_sql("{rows}", orders, tiles), rows=rows.select("*"))
-
-
 def _tile_boundaries(
     rows: DataFrame, orders: Orders, tiles: int, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -125,11 +134,13 @@ def _tile_boundaries(
 
     # At most ``tiles - 1`` cells for each order and group. ``_shift`` turns a position among the
     # rows of these cells back into a place among all rows of the group.
-    cut = placed.where(_starts_a_tile("_first", "_first + _rows - 1", tiles)).selectExpr(
-        *cell, "_size", f"_first + _rows - sum(_rows) OVER (ORDER BY {', '.join(cell)}) AS _shift"
-    )
-    ranked = with_position(keys.join(F.broadcast(cut), cell), [*by, "_order", "_key"], "_position")
-    firsts = ranked.where(_starts_a_tile("_position + _shift", "_position + _shift", tiles))
+    starts = ", ".join(_tile_starts(tiles))
+    inside = f"filter(array({starts}), _at -> _at >= _first AND _at < _first + _rows)"
+    shift = f"_first + _rows - sum(_rows) OVER (ORDER BY {', '.join(cell)}) AS _shift"
+    cut = placed.withColumn("_starts", F.expr(inside)).where("size(_starts) > 0")
+    wanted = keys.join(F.broadcast(cut.selectExpr(*cell, "_starts", shift)), cell)
+    ranked = with_position(wanted, [*by, "_order", "_key"], "_position")
+    firsts = ranked.where("array_contains(_starts, _position + _shift)")
     return firsts.groupBy(*by).agg(F.expr(_collected(orders)))
 
 
