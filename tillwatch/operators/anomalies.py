@@ -98,9 +98,12 @@ class Detector:
             name: round_half_even(result[name], places) for name, places in SHOWN_DECIMALS.items()
         }
 
-    def lists(self, prior: str = "prior") -> str:
-        """The condition for a row to alert: significant, and large enough to be worth a page."""
-        shown = self.shown(prior)
+    def lists(self, prior: str | None = "prior") -> str:
+        """The condition for a row to alert: significant, and large enough to be worth a page.
+
+        Without a ``prior``, it is for rows that have the columns of ``shown`` already.
+        """
+        shown = self.shown(prior) if prior else {name: name for name in SHOWN_DECIMALS}
         lift = f"{shown['failure_rate_15m']} >= {shown['baseline_rate']} + {self.min_lift}D"
         return f"{shown['z_score']} >= {self.min_z}D AND {lift}"
 
@@ -210,7 +213,7 @@ def anomaly_scores(
 def alerts(counts: DataFrame, merchants: DataFrame, detector: Detector) -> DataFrame:
     """Keep the rows of ``COUNTS`` that alert, adding the merchant's profile and the ``VERDICT``."""
     judged = with_profile(counts.where(detector.eligible()), merchants)
-    return _with_sql(judged.where(detector.lists()), detector.shown())
+    return _with_sql(judged, detector.shown()).where(detector.lists(prior=None))
 
 
 def merchant_anomalies(

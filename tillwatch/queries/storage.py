@@ -201,7 +201,6 @@ def table_retention_policy(
 
     store = Store(spark, configured.folder.path)
     tables = [store.table(table.name) for table in (EVENTS, MINUTE_STATS, DAILY_STATS)]
-    stream_ingest(data.stream("event_feed"), store, checkpoint, every=None).awaitTermination()
 
     def before(table: Table) -> DataFrame:
         days, months = table.retention_days, _payments_per_month(store, table, "txns_before")
@@ -214,9 +213,14 @@ def table_retention_policy(
         files = inventory.files_per_month(store, table).withColumn("table_name", F.lit(table.name))
         return stacked(_payments_per_month(store, table, "txns_after"), files)
 
-    earlier = pinned(stacked(*map(before, tables)))
-    expiring(store, lambda: as_of)(0)
-    months = stacked(earlier, *map(after, tables)).groupBy("table_name", "month_start")
+    earlier = []
+    upkeep = [
+        lambda _: earlier.append(pinned(stacked(*map(before, tables)))),
+        expiring(store, lambda: as_of),
+    ]
+    as_one_batch = data.stream("event_feed", files_per_batch=2**31 - 1)
+    stream_ingest(as_one_batch, store, checkpoint, every=None, upkeep=upkeep).awaitTermination()
+    months = stacked(*earlier, *map(after, tables)).groupBy("table_name", "month_start")
     return months.agg(
         F.max("retention_days").alias("retention_days"),
         (F.count("overdue") > 0).alias("overdue"),

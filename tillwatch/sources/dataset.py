@@ -48,10 +48,11 @@ class Dataset:
         """Read a table by name."""
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def stream(self, name: str) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """Read a table as a stream."""
         # The file source refuses the path of a single file, but takes a pattern that matches it.
-        return stream_files(self.spark, f"{self.folder}/{{{name}}}.parquet", INPUT_SCHEMAS[name])
+        pattern = f"{self.folder}/{{{name}}}.parquet"
+        return stream_files(self.spark, pattern, INPUT_SCHEMAS[name], "parquet", files_per_batch)
 
     @cached_property
     def merchants(self) -> DataFrame:
