@@ -37,6 +37,13 @@ def test_links_and_components_equal_those_of_all_pairs(spark, window):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_a_tight_crowd_too_large_to_compare_pair_by_pair_is_counted(spark):
+    wobble = "transform(sequence(1, 8), n -> 1 + hash(id, n) / 2e10)"
+    rows = spark.range(60_000).selectExpr("id AS vec_id", f"{wobble} AS embedding")
+    found = embedding_duplicates(rows, Projections(miss_probability=0.5, window=256))
+    assert bag(found.select("n_links", "component_id").distinct()) == {(59_999, 0): 1}
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_are_copies(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [

@@ -6,7 +6,8 @@ of equal leading bits that a cut divides is also compared across the cut, one pa
 time. So a crowd larger than a window loses no links, and the chance of finding a pair is known.
 
 The links of all passes are united without being listed: a pair counts in the first pass that
-compares it, and a task returns only counts and a spanning forest.
+compares it, and a task returns only counts and a spanning forest. Vectors within half the linking
+angle of one centre are all linked to each other, so such a clique is counted, not compared.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ from tillwatch.session import pinned
 HASH_BITS = 48
 LEAST_RUN_BITS = 4
 
+# Centres are looked for among so many vectors, where so many lie together. They only save work.
+CENTRE_SAMPLE, LEAST_CROWD = 2048, 3
+NO_CLIQUE = -1
+
 USABLE = """
     coalesce(
         vec_id IS NOT NULL
@@ -39,6 +44,13 @@ USABLE = """
         false)
 """
 
+# The windows of its run that a vector must meet: all but those that its own clique fills.
+OPPOSITES = f"""
+    if(clique = {NO_CLIQUE},
+       sequence(first, last),
+       array_union(sequence(first, clique_first), sequence(clique_last, last)))
+"""
+
 
 @dataclass(frozen=True)
 class Projections:
@@ -106,12 +118,14 @@ def _compare_all(nodes: DataFrame, projections: Projections) -> DataFrame:
     def job(first: int) -> DataFrame:
         in_passes = placed.selectExpr(
             *nodes.columns,
+            "clique",
             "places.window AS windows",
             "places.run AS runs",
             f"inline(slice(places, {first + 1}, {projections.passes_per_job}))",
         )
-        seats = in_passes.withColumn("opposite", F.explode(F.sequence("first", "last"))).selectExpr(
+        seats = in_passes.withColumn("opposite", F.explode(F.expr(OPPOSITES))).selectExpr(
             *nodes.columns,
+            "clique",
             "windows",
             "runs",
             "pass",
@@ -122,47 +136,102 @@ def _compare_all(nodes: DataFrame, projections: Projections) -> DataFrame:
         return pinned(map_groups(seats, ["pass", "low", "high"], compare, schema))
 
     firsts = range(0, projections.passes(count), projections.passes_per_job)
-    return reduce(DataFrame.union, map(job, firsts))
+    return reduce(DataFrame.union, map(job, firsts), _clique_links(placed))
+
+
+def _clique_links(placed: DataFrame) -> DataFrame:
+    members = placed.where(f"clique != {NO_CLIQUE}")
+    cliques = members.groupBy("clique").agg(F.sum("copies"), F.min("id"))
+    sized = members.join(F.broadcast(cliques.toDF("clique", "size", "root")), "clique")
+    return sized.selectExpr("node", "id", "size - copies AS links", "root")
+
+
+@dataclass(frozen=True)
+class Centres:
+    """The directions, with their vectors' lengths, around which large crowds lie."""
+
+    directions: np.ndarray
+    lengths: np.ndarray
+    least_cosine: float
+
+    @classmethod
+    def find(cls, nodes: DataFrame, min_cosine: float) -> Centres:
+        """Take the mean of the densest neighbourhood of a sample, and so on among the rest."""
+        # The margin keeps rounding from linking a pair that is just below the threshold.
+        least_cosine = math.cos(math.acos(min_cosine) / 2) + 1e-9
+        drawn = nodes.select("node").orderBy(F.xxhash64("node")).limit(CENTRE_SAMPLE)
+        sample = nodes.join(F.broadcast(drawn), "node").toArrow()
+        matrix, lengths = _matrix(sample["embedding"].combine_chunks())
+        units = _units(matrix)
+        near = (units @ units.T >= min_cosine) & (lengths[:, None] == lengths)
+        crowds = []
+        for middle in np.argsort(-near.sum(axis=1)):
+            if len(crowd := np.flatnonzero(near[middle])) >= LEAST_CROWD:
+                crowds.append(crowd)
+                near[crowd] = near[:, crowd] = False
+        means = np.array([units[crowd].mean(axis=0) for crowd in crowds])
+        directions = _units(means.reshape(len(crowds), units.shape[1]))
+        return cls(directions, lengths[[crowd[0] for crowd in crowds]], least_cosine)
+
+    def cliques(self, matrix: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The number of a centre that each vector is close to, or ``NO_CLIQUE``."""
+        width = min(matrix.shape[1], self.directions.shape[1])
+        close = _units(matrix)[:, :width] @ self.directions[:, :width].T >= self.least_cosine
+        close &= lengths[:, None] == self.lengths
+        return np.where(close, np.arange(len(self.lengths)), NO_CLIQUE).max(1, initial=NO_CLIQUE)
 
 
 def _places(nodes: DataFrame, count: int, projections: Projections) -> DataFrame:
-    """For each node and pass: its window, its run, and the first and last window of that run."""
-    project = partial(_project, projections.passes(count), projections.seed)
-    schema = "pass int, bits long, id long, node long"
-    keys = pinned(map_partitions(nodes.select("node", "id", "embedding"), project, schema))
-    ranked = with_position(keys, ["pass", "bits", "id", "node"], "position").selectExpr(
-        "node",
-        "pass",
-        f"int(position % {max(count, 1)} div {projections.window}) AS window",
-        f"int(shiftright(bits, {HASH_BITS - projections.run_bits(count)})) AS run",
+    """Give each node its clique and, for each pass, its window, its run and where those reach."""
+    centres = Centres.find(nodes, projections.min_cosine)
+    project = partial(_project, projections.passes(count), projections.seed, centres)
+    schema = "pass int, bits long, clique int, id long, node long"
+    run = F.expr(f"int(shiftright(bits, {HASH_BITS - projections.run_bits(count)}))")
+    keys = pinned(map_partitions(nodes.drop("copies"), project, schema).withColumn("run", run))
+
+    ordered = with_position(keys, ["pass", "run", "clique", "bits", "id", "node"], "position")
+    window = f"int(position % {max(count, 1)} div {projections.window}) AS window"
+    ranked = pinned(ordered.selectExpr("node", "pass", "run", "clique", window))
+    of_clique = ranked.groupBy("pass", "run", "clique").agg(
+        F.min("window").alias("clique_first"), F.max("window").alias("clique_last")
     )
-    ranked = pinned(ranked)
-    spans = ranked.groupBy("pass", "run").agg(
-        F.min("window").alias("first"), F.max("window").alias("last")
+    reach = of_clique.selectExpr(
+        "*",
+        "min(clique_first) OVER (PARTITION BY pass, run) AS first",
+        "max(clique_last) OVER (PARTITION BY pass, run) AS last",
     )
-    places = F.array_sort(F.collect_list(F.struct("pass", "window", "run", "first", "last")))
-    return ranked.join(pinned(spans), ["pass", "run"]).groupBy("node").agg(places.alias("places"))
+    place = F.struct("pass", "window", "run", "first", "last", "clique_first", "clique_last")
+    by_node = ranked.join(pinned(reach), ["pass", "run", "clique"]).groupBy("node", "clique")
+    return by_node.agg(F.array_sort(F.collect_list(place)).alias("places"))
 
 
 def _matrix(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Vectors as rows, padded with zeros and scaled exactly to below 1, and their lengths."""
     lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max()))
+    matrix = np.zeros((len(vectors), lengths.max(initial=0)))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))
+    _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True, initial=0))
     return np.ldexp(matrix, -exponents), lengths
 
 
-def _project(passes: int, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _units(matrix: np.ndarray) -> np.ndarray:
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _project(
+    passes: int, seed: int, centres: Centres, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     place_values = 1 << np.arange(HASH_BITS)
     for batch in batches:
-        matrix, _ = _matrix(batch["embedding"])
+        matrix, lengths = _matrix(batch["embedding"])
+        cliques = centres.cliques(matrix, lengths)
         for number in range(passes):
             # Drawn row by row, so that a dimension's values do not depend on how many there are.
             planes = np.random.default_rng([seed, number]).normal(size=(matrix.shape[1], HASH_BITS))
             yield {
                 "pass": np.full(len(batch), number),
                 "bits": (matrix @ planes > 0) @ place_values,
+                "clique": cliques,
                 "id": batch["id"],
                 "node": batch["node"],
             }
@@ -183,7 +252,9 @@ def _compare_tile(min_cosine: float, tile: pa.RecordBatch) -> Columns:
     close = np.nonzero(cosines >= min_cosine)
 
     ones, others = left[close[0]], right[close[1]]
+    clique = column(tile, "clique")
     new = (lengths[ones] == lengths[others]) & ((ones < others) | (low < high))
+    new &= (clique[ones] != clique[others]) | (clique[ones] == NO_CLIQUE)
     ones, others = ones[new], others[new]
     for window, run in zip(windows[:number], runs[:number]):
         new = (window[ones] != window[others]) & (run[ones] != run[others])
