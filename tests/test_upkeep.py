@@ -207,7 +207,8 @@ def test_read_costs_show_what_partitions_and_rollups_save(filled):
     assert read["merchant_hourly_history"] == (6, 32)
     assert read["minute_counts_from_events"] == (2, 8)
     assert read["minute_counts_from_rollup"] == (2, 2)
-    assert len(measured) == 8 and all(row.bytes_read > 0 for row in measured[:-1])
+    taken = {row.query: row.bytes_read for row in measured}
+    assert len(taken) == 8 and taken["monthly_volume_and_amount"] > taken["daily_failures"] > 0
 
 
 def test_an_added_rollup_is_backfilled_fed_and_compacted(filled):
