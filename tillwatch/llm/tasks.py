@@ -17,6 +17,9 @@ from tillwatch.sources.shipping import ship_library
 # Working arrays take some twenty times the text that they describe.
 SLICE_BYTES = 4 << 20
 
+# Spark's own limit is 64 MB, and a batch in flight is held several times over outside the heap.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 
@@ -40,6 +43,7 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -75,5 +79,8 @@ def column(batch: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
 
 
 def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
-    ship_library(rows.sparkSession)
+    spark = rows.sparkSession
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
     return to_arrow_schema(StructType.fromDDL(schema))
