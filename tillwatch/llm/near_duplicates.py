@@ -58,11 +58,12 @@ def near_duplicates(
 
 def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows that ``near_duplicates`` keeps, with all their columns unchanged."""
-    dropped = _judged(documents, minhash, TILE_NODES).where("NOT kept")
-    rows = _keyed(texts_of(documents, *stowed(documents.columns)))
     key = ["doc_id", "text_hash"]
-    kept = rows.join(pinned(dropped.select(*key).distinct()), key, "left_anti")
-    return kept.select(*unstowed(documents.columns))
+    dropped = pinned(_judged(documents, minhash, TILE_NODES).where("NOT kept")[key].distinct())
+    texts = _keyed(texts_of(documents, *stowed(documents.columns)))
+    rows = KeyFilter(dropped).mark(texts, "suspect")
+    cleared = rows.where("suspect").join(dropped, key, "left_anti")
+    return rows.where("NOT suspect").unionByName(cleared).select(*unstowed(documents.columns))
 
 
 def _keyed(texts: DataFrame) -> DataFrame:
