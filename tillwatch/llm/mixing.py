@@ -28,7 +28,9 @@ MAX_SOURCES = 1_000_000
 
 MAX_NEWTON_STEPS = 60
 TOLERANCE = 1e-6
-BLOCK_DOCUMENTS = 50_000
+
+# Rates are rounded in blocks. This many documents already cancel the error down to a few words.
+BLOCK_DOCUMENTS = 1000
 
 RESULT = ("doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies")
 
