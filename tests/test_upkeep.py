@@ -26,6 +26,7 @@ from tillwatch.plans import backup, compaction, costs, custom_rollups, inventory
 from tillwatch.plans.ingest import append_events
 from tillwatch.plans.repair import repair_rollup_drift
 from tillwatch.plans.retention import apply_retention, set_retention, stored_retention
+from tillwatch.queries.storage import query_read_costs
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.store import Batch, Store
 from tillwatch.sources.tables import CORE_TABLES, DAILY_STATS, EVENTS, MINUTE_STATS
@@ -207,8 +208,12 @@ def test_read_costs_show_what_partitions_and_rollups_save(filled):
     assert read["merchant_hourly_history"] == (6, 32)
     assert read["minute_counts_from_events"] == (2, 8)
     assert read["minute_counts_from_rollup"] == (2, 2)
-    taken = {row.query: row.bytes_read for row in measured}
-    assert len(taken) == 8 and taken["monthly_volume_and_amount"] > taken["daily_failures"] > 0
+
+
+def test_bytes_read_grow_with_the_columns_that_a_query_needs(spark, sample_dir):
+    taken = dict(rows_of(query_read_costs(spark, sample_dir), "query", "bytes_read"))
+    assert len(taken) == 8 and min(taken.values()) > 0
+    assert taken["active_merchants_per_minute"] > taken["minute_counts_from_rollup"]
 
 
 def test_an_added_rollup_is_backfilled_fed_and_compacted(filled):
