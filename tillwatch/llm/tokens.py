@@ -79,6 +79,7 @@ class Encoder:
         if not self.by_word:
             ids, lengths = self._encode_each(texts.fill_null(""))
             return ids, offsets_of(lengths)
+        self._known = self._known.within(self._capacity)
         words = split_words(texts, lower=False)
         entries = self._learn(words.vocabulary)
         known = self._known
@@ -88,7 +89,7 @@ class Encoder:
 
     def _learn(self, vocabulary: pa.Array) -> np.ndarray:
         """Encode the words that are new, and return every word's place among the known ones."""
-        known = self._known.within(self._capacity)
+        known = self._known
         places = positions_in(known.words, vocabulary)
         seen = np.flatnonzero(places >= 0)
         known.uses[seen] += 1
@@ -140,9 +141,10 @@ class _KnownWords:
         lengths = np.diff(self.offsets)
         short = np.flatnonzero(lengths <= LONGEST_REMEMBERED)
         ranked = short[np.argsort(self.uses[short], kind="stable")[::-1]]
-        kept = np.sort(ranked[: len(self.words) * 2 // 3])
-        ids = self.ids[ranges(self.offsets[kept], lengths[kept])]
-        return _KnownWords(self.words.take(kept), ids, offsets_of(lengths[kept]), self.uses[kept])
+        kept = np.zeros(len(lengths), bool)
+        kept[ranked[: len(lengths) * 2 // 3]] = True
+        ids = self.ids[np.repeat(kept, lengths)]
+        return _KnownWords(self.words.filter(kept), ids, offsets_of(lengths[kept]), self.uses[kept])
 
 
 @lru_cache(maxsize=1)
