@@ -24,8 +24,8 @@ def scattered_vectors():
     return random.permutation(np.vstack((strangers, crowd, 7 * partners, *copies)))
 
 
-@pytest.mark.parametrize("window", [2048, 64])
-def test_links_and_components_equal_those_of_all_pairs(spark, window):
+@pytest.mark.parametrize("window, sketch_bytes", [(2048, 32), (64, 32), (256, 1)])
+def test_links_and_components_equal_those_of_all_pairs(spark, window, sketch_bytes):
     vectors = scattered_vectors()
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.9) & ~np.eye(len(units), dtype=bool)
@@ -33,8 +33,8 @@ def test_links_and_components_equal_those_of_all_pairs(spark, window):
     expected = [(one, linked[one].sum(), root, one == root) for one, root in roots.items()]
 
     rows = embeddings(spark, list(enumerate(vectors.tolist())))
-    found = embedding_duplicates(rows, Projections(window=window)).collect()
-    assert sorted(map(tuple, found)) == expected
+    found = embedding_duplicates(rows, Projections(window=window, sketch_bytes=sketch_bytes))
+    assert sorted(map(tuple, found.collect())) == expected
 
 
 def test_a_tight_crowd_too_large_to_compare_pair_by_pair_is_counted(spark):
@@ -60,6 +60,12 @@ def test_odd_vectors_link_with_nothing_and_repeated_rows_are_copies(spark):
     assert bag(embedding_duplicates(embeddings(spark, rows))) == alone | together
 
 
+def test_copies_that_differ_in_the_sign_of_a_zero_each_keep_their_row(spark):
+    rows = embeddings(spark, [(1, [1.0, 0.0]), (2, [1.0, -0.0]), (3, [0.0, 1.0])])
+    expected = {(1, 1, 1, True): 1, (2, 1, 1, False): 1, (3, 0, 3, True): 1}
+    assert bag(embedding_duplicates(rows)) == expected
+
+
 def test_no_vectors_give_no_rows(spark):
     assert embedding_duplicates(embeddings(spark, [])).collect() == []
 
@@ -70,3 +76,12 @@ def test_the_chance_of_a_miss_is_kept_at_any_size(vectors):
     same_run = (1 - math.acos(0.9) / math.pi) ** plan.run_bits(vectors)
     assert (1 - same_run) ** plan.passes(vectors) <= plan.miss_probability
     assert vectors / 2 ** plan.run_bits(vectors) <= plan.window / 2
+
+
+@pytest.mark.parametrize("cosine, survivors", [(0.9, 20_000), (0.0, 0)])
+def test_sketches_pass_pairs_at_the_threshold_and_stop_unrelated_ones(cosine, survivors):
+    plan = Projections()
+    frames, _ = np.linalg.qr(np.random.default_rng(0).normal(size=(20_000, 64, 2)))
+    ones, others = frames[..., 0], frames @ [cosine, math.sqrt(1 - cosine**2)]
+    equal_bits = np.bitwise_count(~(plan.sketches(ones) ^ plan.sketches(others))).sum(axis=1)
+    assert (equal_bits >= plan.least_equal_bits()).sum() == survivors

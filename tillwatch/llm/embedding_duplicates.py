@@ -1,9 +1,12 @@
 """Near-duplicate vectors, by passes over sorted random projections.
 
 Each pass gives a vector a string of random-hyperplane bits, sorts all vectors by that string, cuts
-the order into windows of fixed size, and compares the vectors of a window by exact cosine. A run
-of equal leading bits that a cut divides is also compared across the cut, one pair of windows at a
-time. So a crowd larger than a window loses no links, and the chance of finding a pair is known.
+the order into windows of fixed size, and compares the vectors of a window. A run of equal leading
+bits that a cut divides is also compared across the cut, one pair of windows, or tile, at a time.
+So a crowd larger than a window loses no links, and the chance of finding a pair is known.
+
+A tile first sees short sketches only. Vectors are sent just to the tiles in which their sketch has
+a plausible partner, where a link needs the exact cosine.
 
 The links of all passes are united without being listed: a pair counts in the first pass that
 compares it, and a task returns only counts and a spanning forest. Vectors within half the linking
@@ -13,7 +16,7 @@ angle of one centre are all linked to each other, so such a clique is counted, n
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -22,9 +25,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.llm.arrays import binaries, bytes_of, distinct
 from tillwatch.llm.components import connected_components, local_roots, relabelled
-from tillwatch.llm.minhash import bands_needed
-from tillwatch.llm.rows import numbered
+from tillwatch.llm.minhash import bands_needed, least_matches
+from tillwatch.llm.rows import KeyFilter, numbered
 from tillwatch.llm.tasks import Columns, column, map_groups, map_partitions
 from tillwatch.operators.ordering import with_position
 from tillwatch.session import pinned
@@ -32,6 +36,14 @@ from tillwatch.session import pinned
 HASH_BITS = 48
 LEAST_RUN_BITS = 4
 
+# The share of the allowed misses that sketches may cause. The passes have the rest.
+SKETCH_SHARE = 1e-3
+
+TILE = ("pass", "low", "high")
+
+# Two 64-bit hashes stand for a vector where it only has to be recognised.
+DIGEST = "struct(xxhash64(embedding), xxhash64(1, embedding)) AS digest"
+
 # Centres are looked for among so many vectors, where so many lie together. They only save work.
 CENTRE_SAMPLE, LEAST_CROWD = 2048, 3
 NO_CLIQUE = -1
@@ -57,8 +69,9 @@ class Projections:
     """What makes vectors near duplicates, and how surely such a pair must be found.
 
     There are so many passes that a pair right at ``min_cosine`` is overlooked with
-    ``miss_probability`` at most, however many vectors there are. Each pass shuffles the vectors,
-    so only ``passes_per_job`` of them are under way at once.
+    ``miss_probability`` at most, however many vectors there are. Each pass shuffles a sketch of
+    every vector, so only ``passes_per_job`` of them are under way at once. Longer sketches spare
+    more vectors the exact comparison, which pays where even unrelated ones are fairly close.
     """
 
     min_cosine: float = 0.9
@@ -66,10 +79,18 @@ class Projections:
     window: int = 2048
     passes_per_job: int = 8
     seed: int = 0
+    sketch_bytes: int = 32
 
     def __post_init__(self) -> None:
         if not (0 < self.min_cosine <= 1 and 0 < self.miss_probability < 1):
             raise ValueError("min_cosine must lie in (0, 1] and miss_probability in (0, 1)")
+        if min(self.window, self.passes_per_job, self.sketch_bytes) < 1:
+            raise ValueError("windows, jobs and sketches cannot be empty")
+
+    @property
+    def bit_agrees(self) -> float:
+        """The chance that a random hyperplane leaves a pair at ``min_cosine`` on one side."""
+        return 1 - math.acos(self.min_cosine) / math.pi
 
     def run_bits(self, vectors: int) -> int:
         """The number of leading bits at which a run of unrelated vectors fills half a window."""
@@ -77,8 +98,17 @@ class Projections:
 
     def passes(self, vectors: int) -> int:
         """The number of passes."""
-        bit_agrees = 1 - math.acos(self.min_cosine) / math.pi
-        return bands_needed(bit_agrees, self.run_bits(vectors), self.miss_probability)
+        misses = self.miss_probability * (1 - SKETCH_SHARE)
+        return bands_needed(self.bit_agrees, self.run_bits(vectors), misses)
+
+    def least_equal_bits(self) -> int:
+        """The bits that two sketches must share, from the binomial tail at ``min_cosine``."""
+        misses = self.miss_probability * SKETCH_SHARE
+        return least_matches(8 * self.sketch_bytes - 1, self.bit_agrees, misses)
+
+    def sketches(self, matrix: np.ndarray) -> np.ndarray:
+        """Each row's sides of random hyperplanes, eight to a byte."""
+        return np.packbits(_sides(matrix, 8 * self.sketch_bytes, [self.seed, 0, 1]), axis=1)
 
 
 def embedding_duplicates(
@@ -93,16 +123,17 @@ def embedding_duplicates(
     without an id. Vectors of different lengths never link. An empty table gives an empty result.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding")
-    copies = rows.where(USABLE).groupBy("embedding")
+    usable = rows.where(USABLE).selectExpr("*", DIGEST)
+    copies = usable.groupBy("digest", "embedding")
     nodes = numbered(copies.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "node")
-    found = _compare_all(nodes, projections)
+    found = _compare_all(nodes.drop("digest"), projections)
 
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     described = nodes.join(counts, "node", "left").selectExpr(
-        "embedding", "coalesce(links, 0) + copies - 1 AS n_links", "id AS component_id"
+        "digest", "coalesce(links, 0) + copies - 1 AS n_links", "id AS component_id"
     )
     components = connected_components(found.select("id", "root"))
-    linked = rows.where(USABLE).join(relabelled(described, "component_id", components), "embedding")
+    linked = usable.join(relabelled(described, "component_id", components), "digest").drop("digest")
     alone = rows.where(f"NOT {USABLE}").selectExpr("*", "0L AS n_links", "vec_id AS component_id")
     return linked.unionByName(alone).selectExpr(
         "vec_id", "n_links", "component_id", "vec_id <=> component_id AS kept"
@@ -112,31 +143,45 @@ def embedding_duplicates(
 def _compare_all(nodes: DataFrame, projections: Projections) -> DataFrame:
     """Run all passes and give ``node, id, links, root`` for each node and tile with a new link."""
     count = nodes.count()
-    placed = pinned(nodes.join(_places(nodes, count, projections), "node"))
-    compare = partial(_compare_tile, projections.min_cosine)
-
-    def job(first: int) -> DataFrame:
-        in_passes = placed.selectExpr(
-            *nodes.columns,
-            "clique",
-            "places.window AS windows",
-            "places.run AS runs",
-            f"inline(slice(places, {first + 1}, {projections.passes_per_job}))",
-        )
-        seats = in_passes.withColumn("opposite", F.explode(F.expr(OPPOSITES))).selectExpr(
-            *nodes.columns,
-            "clique",
-            "windows",
-            "runs",
-            "pass",
-            "least(window, opposite) AS low",
-            "greatest(window, opposite) AS high",
-        )
-        schema = "node long, id long, links long, root long"
-        return pinned(map_groups(seats, ["pass", "low", "high"], compare, schema))
-
+    schema = "node long, id long, copies long, sketch binary"
+    sketches = map_partitions(nodes, partial(_sketch, projections), schema)
+    placed = pinned(sketches.join(_places(nodes, count, projections), "node"))
     firsts = range(0, projections.passes(count), projections.passes_per_job)
-    return reduce(DataFrame.union, map(job, firsts), _clique_links(placed))
+    seats = reduce(DataFrame.union, (_plausible_seats(placed, n, projections) for n in firsts))
+
+    wanted = KeyFilter(seats.select("node"))
+    vectors = wanted.sift(placed).join(wanted.sift(nodes.select("node", "embedding")), "node")
+    earlier = "concat(slice(places.run, 1, pass), slice(places.window, 1, pass)) AS earlier"
+    seated = seats.join(vectors, "node").selectExpr(
+        *seats.columns, "id", "copies", "clique", "embedding", earlier
+    )
+    compare = partial(_compare_tile, projections.min_cosine)
+    found = map_groups(seated, TILE, compare, "node long, id long, links long, root long")
+    return pinned(found.union(_clique_links(placed)))
+
+
+def _plausible_seats(placed: DataFrame, first: int, projections: Projections) -> DataFrame:
+    """Run one job's passes on sketches, and pin the tiles in which each node may gain a link."""
+    in_passes = placed.selectExpr(
+        "node",
+        "clique",
+        "sketch",
+        "places.run AS runs",
+        f"inline(slice(places, {first + 1}, {projections.passes_per_job}))",
+    )
+    seats = in_passes.withColumn("opposite", F.explode(F.expr(OPPOSITES))).selectExpr(
+        "node",
+        "clique",
+        "sketch",
+        "slice(runs, 1, pass) AS earlier",
+        "window",
+        "pass",
+        "least(window, opposite) AS low",
+        "greatest(window, opposite) AS high",
+    )
+    screen = partial(_screen_tile, projections.least_equal_bits())
+    schema = "pass int, low int, high int, window int, node long"
+    return pinned(map_groups(seats, TILE, screen, schema))
 
 
 def _clique_links(placed: DataFrame) -> DataFrame:
@@ -218,6 +263,19 @@ def _units(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _sides(matrix: np.ndarray, planes: int, seed: list[int]) -> np.ndarray:
+    # Drawn row by row, so that a dimension's values do not depend on how many there are.
+    return matrix @ np.random.default_rng(seed).normal(size=(matrix.shape[1], planes)) > 0
+
+
+def _sketch(projections: Projections, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        sketches = projections.sketches(_matrix(batch["embedding"])[0])
+        offsets = np.arange(len(batch) + 1) * projections.sketch_bytes
+        passed_on = {name: batch[name] for name in ("node", "id", "copies")}
+        yield {**passed_on, "sketch": binaries(sketches.ravel(), offsets)}
+
+
 def _project(
     passes: int, seed: int, centres: Centres, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
@@ -226,40 +284,55 @@ def _project(
         matrix, lengths = _matrix(batch["embedding"])
         cliques = centres.cliques(matrix, lengths)
         for number in range(passes):
-            # Drawn row by row, so that a dimension's values do not depend on how many there are.
-            planes = np.random.default_rng([seed, number]).normal(size=(matrix.shape[1], HASH_BITS))
             yield {
                 "pass": np.full(len(batch), number),
-                "bits": (matrix @ planes > 0) @ place_values,
+                "bits": _sides(matrix, HASH_BITS, [seed, number]) @ place_values,
                 "clique": cliques,
                 "id": batch["id"],
                 "node": batch["node"],
             }
 
 
+def _new_pairs(
+    tile: pa.RecordBatch, close: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The close pairs of a tile's two windows that share no clique and no ``earlier`` place."""
+    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    window, clique = column(tile, "window"), column(tile, "clique")
+    left, right = np.flatnonzero(window == low), np.flatnonzero(window == high)
+    in_left, in_right = np.nonzero(close(left, right))
+
+    ones, others = left[in_left], right[in_right]
+    new = (ones < others) | (low < high)
+    new &= (clique[ones] != clique[others]) | (clique[ones] == NO_CLIQUE)
+    ones, others = ones[new], others[new]
+    for place in tile["earlier"].flatten().to_numpy().reshape(len(tile), -1).T:
+        new = place[ones] != place[others]
+        ones, others = ones[new], others[new]
+    return ones, others
+
+
+def _screen_tile(least_equal_bits: int, tile: pa.RecordBatch) -> Columns:
+    """Keep the seats whose sketch is close to that of a node which no earlier run has shown it."""
+    bits = np.unpackbits(bytes_of(tile["sketch"])[0]).reshape(len(tile), -1)
+    signs, least_product = 2 * bits.astype(np.float32) - 1, 2 * least_equal_bits - bits.shape[1]
+    pairs = _new_pairs(tile, lambda left, right: signs[left] @ signs[right].T >= least_product)
+    staying = distinct(np.concatenate(pairs))
+    return {name: tile[name].take(staying) for name in (*TILE, "window", "node")}
+
+
 def _compare_tile(min_cosine: float, tile: pa.RecordBatch) -> Columns:
     """Compare a window with itself, or the parts of a run that lie in two windows."""
     tile = tile.sort_by("id")
-    number, low, high = (tile[name][0].as_py() for name in ("pass", "low", "high"))
-    windows, runs = (
-        tile[name].flatten().to_numpy().reshape(len(tile), -1).T for name in ("windows", "runs")
-    )
     matrix, lengths = _matrix(tile["embedding"])
     norms = np.sqrt((matrix * matrix).sum(axis=1))
-    left, right = np.flatnonzero(windows[number] == low), np.flatnonzero(windows[number] == high)
-    cosines = matrix[left] @ matrix[right].T
-    cosines /= np.outer(norms[left], norms[right])
-    close = np.nonzero(cosines >= min_cosine)
-
-    ones, others = left[close[0]], right[close[1]]
-    clique = column(tile, "clique")
-    new = (lengths[ones] == lengths[others]) & ((ones < others) | (low < high))
-    new &= (clique[ones] != clique[others]) | (clique[ones] == NO_CLIQUE)
-    ones, others = ones[new], others[new]
-    for window, run in zip(windows[:number], runs[:number]):
-        new = (window[ones] != window[others]) & (run[ones] != run[others])
-        ones, others = ones[new], others[new]
 
+    def close(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        cosines = matrix[left] @ matrix[right].T
+        cosines /= np.outer(norms[left], norms[right])
+        return (cosines >= min_cosine) & (lengths[left, None] == lengths[right])
+
+    ones, others = _new_pairs(tile, close)
     copies, ids = column(tile, "copies"), column(tile, "id")
     links = np.bincount(ones, copies[others], len(tile))
     links += np.bincount(others, copies[ones], len(tile))
