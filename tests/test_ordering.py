@@ -42,7 +42,7 @@ def expected_tiles(rows, tiles=5):
 @pytest.mark.parametrize("size, tiles", [(0, 5), (1, 5), (3, 5), (7, 5), (1004, 5), (100, 7)])
 def test_tiles_are_even_and_larger_first(spark, size, tiles):
     rows = half_tied(size)
-    tiled = ordering.with_tiles(frame(spark, ROWS, rows), ORDERS, tiles)
+    tiled = ordering.with_tiles(frame(spark, ROWS, rows), "id", ORDERS, tiles)
     assert sorted(rows_of(tiled)) == expected_tiles(rows, tiles)
 
 

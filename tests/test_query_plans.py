@@ -82,6 +82,11 @@ def test_segments_come_from_one_range_sort_of_keys_and_one_pass_over_the_rollup(
     assert sum("FileScan" in node and "txn_day" in node for node in executed) == 1
 
 
+def test_counting_segments_reads_only_what_ranks_a_merchant(spark, edge_dir):
+    schemas = scans(merchants.merchants_per_segment(spark, edge_dir), "ReadSchema")
+    assert schemas and not any("industry" in schema for schema in schemas)
+
+
 def test_a_filter_on_the_labelled_rollup_reaches_its_scan(spark, edge_dir):
     reports.register_views(spark, edge_dir)
     view = spark.table("rollup_with_segments")

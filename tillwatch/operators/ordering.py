@@ -67,23 +67,26 @@ def _scores(orders: Orders, tiles: int) -> list[str]:
     ]
 
 
-def with_tiles(rows: DataFrame, orders: Orders, tiles: int) -> DataFrame:
+def with_tiles(rows: DataFrame, identity: str, orders: Orders, tiles: int) -> DataFrame:
     """Add one exact ``ntile`` column for each of ``orders``, in the fewest steps.
 
-    One copy of the rows for each order is sorted end to end, then each row's copies are rejoined.
+    The keys of all orders are sorted end to end, then rejoined by the unique column ``identity``.
+    A row travels with its first key only, and not at all if a reader wants just the tiles.
     ``tiles_from_boundaries`` moves far less data, and is the better choice for a very large table.
     """
-    copies = rows.selectExpr("*", _each_order(orders))
+    keyed = rows.selectExpr(identity, "struct(*) AS _row", _each_order(orders))
+    keys = keyed.withColumn("_row", F.expr("if(_order = 0, _row, NULL)"))
     # Spark compares a leading number much faster than a struct.
     coarse = F.expr("_order * 1e12 + coalesce(_key.cell, -1e11)")
-    ranked = with_position(copies, [coarse, "_key"], "_position")
+    ranked = with_position(keys, [coarse, "_key"], "_position")
     sizes = rows.selectExpr("count(*) AS _size").selectExpr(
         "_size", f"explode(sequence(0, {len(orders) - 1})) AS _order"
     )
     sized = ranked.join(F.broadcast(sizes), "_order")
     tiled = sized.selectExpr("*", f"{_tile('_position % _size', _tile_starts(tiles))} AS _tile")
     picks = (f"max(if(_order = {index}, _tile, 0)) AS {name}" for index, name in enumerate(orders))
-    return tiled.groupBy(*rows.columns).agg(*map(F.expr, picks))
+    whole = F.any_value("_row", True).alias("_row")
+    return tiled.groupBy(identity).agg(whole, *map(F.expr, picks)).select("_row.*", *orders)
 
 
 def tiles_sql(rows: str, orders: Orders, tiles: int) -> str:

@@ -96,7 +96,7 @@ def rfm_base(merchants: DataFrame, daily: DataFrame) -> DataFrame:
 
 def rfm_scores(base: DataFrame, buckets: int = SCORE_LEVELS) -> DataFrame:
     """Score each measure from 1 to ``buckets``, the best, in groups of equal size."""
-    return with_tiles(base, SCORE_ORDERS, buckets)
+    return with_tiles(base, "merchant_id", SCORE_ORDERS, buckets)
 
 
 def with_segment(scores: DataFrame) -> DataFrame:
