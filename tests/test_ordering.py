@@ -54,7 +54,8 @@ def test_boundaries_give_the_same_tiles_in_groups_of_any_size(spark):
 
 
 def test_a_large_tie_is_spread_over_the_tasks(spark):
-    tied = spark.range(40_000).selectExpr("0 AS value", "id")
+    # Not a constant, which Spark would fold away together with the sort.
+    tied = spark.range(40_000, numPartitions=2).selectExpr("id div 40000 AS value", "id")
     numbered = ordering.with_position(tied, ["value", "id"], "position")
     placed = numbered.selectExpr("id = position", "spark_partition_id()").collect()
     assert all(right for right, _ in placed)
