@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.support import as_on_a_cluster, bag, plan_of, settings
+from tillwatch.operators import rollups
 from tillwatch.operators.joins import narrowing
 from tillwatch.plans.costs import executed_steps
 from tillwatch.queries import detection, intake, merchants, quality, reports
@@ -20,6 +21,28 @@ def scans(result, field):
     return re.findall(rf"{field}: (\[.*?\]|struct<.*>)", plan_of(result))
 
 
+def subtotals(spark, rows, keys, tasks=1):
+    return spark.range(0, rows, numPartitions=tasks).selectExpr(
+        f"date_add(DATE '2026-03-01', int(id % {keys} % 20)) AS txn_day",
+        f"string(id % {keys} div 20) AS merchant_id",
+        "2L AS txn_count",
+        "1L AS failed_count",
+        "1.50 AS success_amount",
+    )
+
+
+def steps_named(collected, name):
+    return [step for step in executed_steps(collected) if step.nodeName() == name]
+
+
+def keys_per_task(collected):
+    """How many keys a task held on average, in the aggregation where that was most."""
+    return max(
+        step.metrics().apply("numOutputRows").value() / step.execute().getNumPartitions()
+        for step in steps_named(collected, "HashAggregate")
+    )
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -74,6 +97,27 @@ def test_rollups_aggregate_before_their_only_shuffle(spark, edge_dir, query):
     assert "partial_" in below
 
 
+def test_no_task_of_a_merge_holds_all_the_keys_that_one_task_read(spark):
+    merged = rollups.merge_daily_partials(subtotals(spark, 8000, keys=4000))
+    assert [row[2:] for row in merged.collect()] == [(4, 2, 3)] * 4000
+    assert keys_per_task(merged) <= 1000
+
+
+def test_the_subtotals_of_a_hot_key_are_summed_by_several_tasks(spark):
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        merged = rollups.merge_daily_partials(subtotals(spark, 80_000, keys=1, tasks=4))
+        assert [row[2:] for row in merged.collect()] == [(160_000, 80_000, 120_000)]
+    _, partial = steps_named(merged, "HashAggregate")
+    assert partial.metrics().apply("numOutputRows").value() == 4
+
+
+def test_payments_added_to_a_merge_are_combined_before_they_are_shuffled(spark):
+    merged = rollups.merge_daily_partials(subtotals(spark, 10, 10), subtotals(spark, 990, 10))
+    assert [row[2:] for row in merged.collect()] == [(200, 100, 150)] * 10
+    for shuffle in steps_named(merged, "Exchange"):
+        assert shuffle.metrics().apply("shuffleRecordsWritten").value() <= 20
+
+
 def test_segments_come_from_one_range_sort_of_keys_and_one_pass_over_the_rollup(spark, edge_dir):
     result = merchants.merchants_per_segment(spark, edge_dir)
     result.collect()
