@@ -1,6 +1,7 @@
 """The physical plans are those that hold at scale."""
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -118,6 +119,15 @@ def test_payments_added_to_a_merge_are_combined_before_they_are_shuffled(spark):
         assert shuffle.metrics().apply("shuffleRecordsWritten").value() <= 20
 
 
+def test_upsert_outcomes_need_no_sort_and_no_task_that_holds_all_keys(spark):
+    before, after = subtotals(spark, 3000, keys=3000), subtotals(spark, 4500, keys=4000)
+    marked = rollups.upsert_outcomes(before, after)
+    outcomes = Counter(row.outcome for row in marked.collect())
+    assert outcomes == {"updated": 500, "unchanged": 2500, "inserted": 1000}
+    assert keys_per_task(marked) <= 1000
+    assert not steps_named(marked, "Sort")
+
+
 def test_segments_come_from_one_range_sort_of_keys_and_one_pass_over_the_rollup(spark, edge_dir):
     result = merchants.merchants_per_segment(spark, edge_dir)
     result.collect()

@@ -9,7 +9,7 @@ from tests.support import NOW, TODAY, bag, event, frame, rows_of
 from tillwatch.operators import rollups
 from tillwatch.operators.frames import stacked
 from tillwatch.operators.history import rolling_active_merchants
-from tillwatch.schemas import EVENTS
+from tillwatch.schemas import DAILY_STATS, EVENTS
 from tillwatch.sources.dataset import Dataset
 
 
@@ -41,6 +41,20 @@ def test_merged_subtotals_equal_one_pass(spark, edge_dir):
     assert bag(merged) == bag(direct)
 
 
+def test_outcomes_cover_exactly_the_keys_stored_after_an_upsert(spark):
+    def rollup(*merchants):
+        rows = [(TODAY, merchant, 1, 0, Decimal("10.00")) for merchant in merchants]
+        return frame(spark, DAILY_STATS, rows)
+
+    before, after = rollup("A", "B", "gone", None), rollup("A", "B", "B", "C", None)
+    assert bag(rollups.upsert_outcomes(before, after)) == {
+        (TODAY, "A", 1, 0, 10, "unchanged"): 1,
+        (TODAY, "B", 2, 0, 20, "updated"): 1,
+        (TODAY, "C", 1, 0, 10, "inserted"): 1,
+        (TODAY, None, 1, 0, 10, "inserted"): 1,
+    }
+
+
 def test_an_empty_id_is_a_merchant(spark):
     minutes = rollups.minute_rollup(frame(spark, EVENTS, [event("")]))
     assert rollups.with_active_merchants(minutes).first().active_merchants == 1
