@@ -128,6 +128,20 @@ def test_upsert_outcomes_need_no_sort_and_no_task_that_holds_all_keys(spark):
     assert not steps_named(marked, "Sort")
 
 
+def test_no_task_holds_all_the_keys_of_a_history_file(spark):
+    history = subtotals(spark, 8000, keys=4000).selectExpr(
+        "'' AS transaction_id",
+        "merchant_id",
+        "string(txn_day) AS transaction_date",
+        "1.5D AS amount",
+        "'Success' AS status",
+    )
+    folded = rollups.history_rollup(history)
+    assert [row[2:] for row in folded.collect()] == [(2, 0, 3)] * 4000
+    assert keys_per_task(folded) <= 1000
+    assert "transaction_id" not in plan_of(folded)
+
+
 def test_segments_come_from_one_range_sort_of_keys_and_one_pass_over_the_rollup(spark, edge_dir):
     result = merchants.merchants_per_segment(spark, edge_dir)
     result.collect()
