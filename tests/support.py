@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillwatch import schemas
+from tillwatch.plans.costs import executed_steps
 from tillwatch.queries.common import AS_OF
 from tillwatch.sources.dataset import INPUT_SCHEMAS, stream_files
 from tillwatch.sources.files import MADE_HERE
@@ -117,6 +118,12 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_shuffled(collected):
+    """How many rows each shuffle of a collected result wrote, fewest first."""
+    shuffles = (step for step in executed_steps(collected) if step.nodeName() == "Exchange")
+    return sorted(step.metrics().apply("shuffleRecordsWritten").value() for step in shuffles)
+
+
 @contextmanager
 def settings(spark, values):
     earlier = {name: spark.conf.get(name) for name in values}

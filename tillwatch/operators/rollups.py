backfill_history: stop shuffling daily totals that are already together

Symptom: The backfill wrote and read 227 MB of shuffle for 0.02 GB of input.
Evidence: History was shuffled twice to be summed (31 and 29 MB). Reading the rollup back shuffled every month twice more (73 and 54 MB), though the reloaded months already hold one row per key.
Fix: Only the live months are merged. Rows are counted in 1,024 buckets, for history in the pass that already counted them, then shuffled once by key to as many tasks as the count needs. Hot keys and small inputs are still spread.
Effect: at 1 GB of input CPU 613 -> 583 s, shuffle 2.44 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.62 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 2433 -> 2054 s, shuffle 14.83 -> 5.63 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.68 GB, longest task 26 -> 31 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 569 -> 561 s, shuffle 2.15 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.62 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -6,7 +6,8 @@ reader therefore sums again, and no result depends on how events were split into
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+import math
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -23,12 +24,22 @@ from tillwatch.functions.measures import (
 )
 from tillwatch.operators.conform import prepare_history
 from tillwatch.operators.frames import stacked
+from tillwatch.session import advisory_bytes
 
 DAILY_KEY = ("txn_day", "merchant_id")
 
 # Far more than a shuffle has partitions, yet few enough to add little to a shuffled row.
 KEY_BUCKETS = 2**16
 
+# Enough for a hot key to share its bucket with few others, and few enough to collect their sizes.
+COUNTED_BUCKETS = 2**10
+
+# About what a day and merchant take, with their sums, in the hash table of an aggregation.
+BYTES_PER_KEY = 128
+
+# The number of rows in each of the counted buckets.
+BucketSizes = Mapping[int, int]
+
 
 def minute_rollup(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Total the platform's events per minute; ``amount_sum`` includes failed payments.
@@ -91,17 +102,19 @@ def daily_rollup(events: DataFrame) -> DataFrame:
     )
 
 
-def history_rollup(history: DataFrame, months: Collection[date] | None = None) -> DataFrame:
-    """Fold the usable rows of a history export into the shape of the daily rollup."""
-    return (
-        _spread(prepare_history(history, months))
-        .groupBy(*DAILY_KEY)
-        .agg(
-            row_count().alias("txn_count"),
-            F.count_if("failed").alias("failed_count"),
-            money_total("success_amount").alias("success_amount"),
-        )
-    )
+def history_rollup(
+    history: DataFrame, months: Collection[date] | None = None, sizes: BucketSizes | None = None
+) -> DataFrame:
+    """Fold the usable rows of a history export into the shape of the daily rollup.
+
+    ``sizes``, the ``bucket_sizes`` of those rows, saves a shuffle.
+    """
+    sums = [
+        row_count().alias("txn_count"),
+        F.count_if("failed").alias("failed_count"),
+        money_total("success_amount").alias("success_amount"),
+    ]
+    return _summed(prepare_history(history, months), sums, sizes)
 
 
 def _daily_sums() -> list[Column]:
@@ -112,6 +125,15 @@ def _daily_sums() -> list[Column]:
     ]
 
 
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.hash(*DAILY_KEY), F.lit(buckets))
+
+
+def bucket_sizes(rows: DataFrame) -> BucketSizes:
+    """Count rows by a coarse hash of day and merchant, which shows where hot keys lie."""
+    return dict(rows.groupBy(_bucket(COUNTED_BUCKETS)).count().collect())
+
+
 def _spread(rows: DataFrame) -> DataFrame:
     """Deal rows out by day and merchant in shares of the advisory partition size, to be summed.
 
@@ -119,18 +141,41 @@ def _spread(rows: DataFrame) -> DataFrame:
     share a key, so a task that summed the files it reads would need gigabytes. The shuffle is by a
     bucket, not by the key itself, which leaves adaptive execution free to split a hot key.
     """
-    bucketed = rows.withColumn("_bucket", F.pmod(F.hash(*DAILY_KEY), F.lit(KEY_BUCKETS)))
+    bucketed = rows.withColumn("_bucket", _bucket(KEY_BUCKETS))
     return bucketed.hint("rebalance", "_bucket").drop("_bucket")
 
 
-def merge_daily_partials(partials: DataFrame, payments: DataFrame | None = None) -> DataFrame:
+def _summed(rows: DataFrame, sums: Sequence[Column], sizes: BucketSizes | None) -> DataFrame:
+    """Sum rows by day and merchant. ``sizes`` decides how they travel, never the result.
+
+    Spread rows need a second shuffle, because a key may have been split. Where the sizes are known,
+    only the buckets with a hot key are spread. All others are shuffled once, by the key itself, to
+    so many tasks that no hash table outgrows the advisory partition size. Such a task holds two
+    tables, so this is done only where it gets at most half of a core's rows.
+    """
+    spark, count = rows.sparkSession, sum(sizes.values()) if sizes else 0
+    per_task = advisory_bytes(spark) / BYTES_PER_KEY
+    tasks = math.ceil(count / per_task)
+    if tasks < 2 * spark.sparkContext.defaultParallelism:
+        return _spread(rows).groupBy(*DAILY_KEY).agg(*sums)
+    hot = [bucket for bucket, size in sizes.items() if size > count / COUNTED_BUCKETS + per_task]
+    is_hot = _bucket(COUNTED_BUCKETS).isin(hot)
+    parts = rows.where(~is_hot).repartition(tasks, *DAILY_KEY), _spread(rows.where(is_hot))
+    return stacked(*(part.groupBy(*DAILY_KEY).agg(*sums) for part in parts))
+
+
+def merge_daily_partials(
+    partials: DataFrame, payments: DataFrame | None = None, sizes: BucketSizes | None = None
+) -> DataFrame:
     """Merge daily subtotals into one row per day and merchant. Equal rows all count.
 
     ``payments`` adds ``event_subtotals``. Many of those share a key, so they are combined where
-    they are read, before any shuffle.
+    they are read, before any shuffle. Without payments, ``sizes``, the ``bucket_sizes`` of the
+    subtotals, saves a shuffle.
     """
-    rows = _spread(partials) if payments is None else stacked(_spread(partials), payments)
-    return rows.groupBy(*DAILY_KEY).agg(*_daily_sums())
+    if payments is None:
+        return _summed(partials, _daily_sums(), sizes)
+    return stacked(_spread(partials), payments).groupBy(*DAILY_KEY).agg(*_daily_sums())
 
 
 def lifetime_subtotals(daily: DataFrame) -> DataFrame:

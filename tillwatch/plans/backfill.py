@@ -13,7 +13,7 @@ from tillwatch.errors import CheckFailed
 from tillwatch.functions.clock import month_range
 from tillwatch.functions.measures import total
 from tillwatch.operators import conform
-from tillwatch.operators.rollups import history_rollup
+from tillwatch.operators.rollups import bucket_sizes, history_rollup
 from tillwatch.session import together
 from tillwatch.sources.csv_files import read_csv
 from tillwatch.sources.store import Change, Staged, Store
@@ -72,14 +72,14 @@ def backfill_history(
     months = _first_days(months)
     with store.change("load") as change:
 
-        def load_and_count() -> int:
-            written = _load_months(change, history_rollup(history, months), months)
-            return written.read().agg(total("txn_count")).first()[0]
+        def load_and_count() -> tuple[int, int]:
+            sizes = bucket_sizes(conform.prepare_history(history, months))
+            written = _load_months(change, history_rollup(history, months, sizes), months)
+            return written.read().agg(total("txn_count")).first()[0], sum(sizes.values())
 
-        stored, usable, *_ = together(
+        (stored, usable), *_ = together(
             store.spark,
             load_and_count,
-            conform.prepare_history(history, months).count,
             lambda: change.replace(REJECTED_HISTORY, conform.validate_history(history, months)),
             lambda: _load_merchants(change, export),
         )

@@ -12,6 +12,7 @@ from tillwatch.functions.measures import money_total, row_count, total
 from tillwatch.operators.frames import stacked
 from tillwatch.operators.health import expired_months
 from tillwatch.operators.rollups import (
+    bucket_sizes,
     history_rollup,
     merge_daily_partials,
     minute_rollup,
@@ -91,7 +92,13 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store = scratch_store(spark, daily_stats=data.daily)
     backfill.backfill_history(store, data.history, data.merchant_export)
-    return merge_daily_partials(store.read(DAILY_STATS))
+
+    # The backfill wrote one row per key, so only the other months can hold subtotals.
+    stored = store.read(DAILY_STATS, partition_as="month_start")
+    reloaded = F.col("month_start").isin(*backfill.HISTORY_MONTHS)
+    live = stored.where(~reloaded)
+    merged = merge_daily_partials(live, sizes=bucket_sizes(live))
+    return stacked(merged, stored.where(reloaded).drop("month_start"))
 
 
 def reload_history(spark: SparkSession, data_dir: str) -> DataFrame:

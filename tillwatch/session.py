@@ -40,6 +40,12 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def advisory_bytes(spark: SparkSession) -> int:
+    """The size that the session asks adaptive execution to give a partition."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder for intermediate data that every executor can reach.
 
