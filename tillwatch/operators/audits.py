resent_event_audit: compare whole rows only where an id may be repeated

Symptom: The audit wrote and read 232 MB of shuffle for 0.06 GB of events.
Evidence: All 3 million events were shuffled whole (142 MB) and again by id (89 MB), and only then cut down to the 18,828 repeated ids.
Fix: Hashes of the ids are counted first, and only events with a repeated hash reach the exact comparison. Those hashes are broadcast only if there are at most a million; more are joined by a shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 488 -> 220 s, shuffle 2.35 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.83 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 570 -> 268 MB; at 6 GB of input CPU 1826 -> 953 s, shuffle 14.12 -> 10.85 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 4.97 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 839 -> 537 MB; with hot keys, at 1 GB of input CPU 356 -> 227 s, shuffle 2.34 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.82 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 604 -> 268 MB.

@@ -19,19 +19,36 @@ from tillwatch.functions.measures import (
     total,
 )
 from tillwatch.operators.frames import stacked
+from tillwatch.operators.joins import MAX_BROADCAST_KEYS
 from tillwatch.operators.rollups import event_subtotals
+from tillwatch.session import pinned
 
 DRIFT_DAYS = 90
 
 
-def resent_event_audit(events: DataFrame) -> DataFrame:
+def _possibly_resent(events: DataFrame, max_broadcast: int) -> DataFrame:
+    """Keep the events whose id shares its hash with another event's, as every repeated id does.
+
+    Only hashes are shuffled to find them. The repeated ones are counted, and broadcast only if they
+    are few; otherwise the join shuffles the events once, and adaptive execution splits a hot id.
+    """
+    id_hash = F.xxhash64("transaction_id")
+    counts = events.groupBy(id_hash.alias("_id_hash")).count()
+    repeated = pinned(counts.where("count > 1").select("_id_hash"))
+    if repeated.count() <= max_broadcast:
+        repeated = F.broadcast(repeated)
+    return events.join(repeated, id_hash == F.col("_id_hash"), "left_semi")
+
+
+def resent_event_audit(events: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """List the transactions stored more than once, and how much their copies inflate the volume.
 
-    ``versions`` counts the different rows of one id. Equal rows are counted before they are
-    shuffled, so a storm of retries does not land in one task.
+    ``versions`` counts the different rows of one id. Only events that may be repeats are compared,
+    whole and exactly. Equal rows are counted in each task first, so a storm of retries does not
+    land in one.
     """
-    copies = F.col("copies")
-    versions = events.groupBy(*schemas.EVENTS.names).agg(row_count().alias("copies"))
+    copies, suspects = F.col("copies"), _possibly_resent(events, max_broadcast)
+    versions = suspects.groupBy(*schemas.EVENTS.names).agg(row_count().alias("copies"))
     return (
         versions.groupBy("transaction_id")
         .agg(
