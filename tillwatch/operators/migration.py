segment_migration: keep the rows per merchant and month out of the shuffles

Symptom: The report wrote and read 92 MB of shuffle for 0.01 GB of input.
Evidence: Its 2 million merchant months were shuffled to accumulate totals (29 MB) and to find the previous segment (19 MB), and 1.9 million tied keys were sorted to find score boundaries (26 MB).
Fix: Merchants are shuffled first and get their months afterwards, in as many tasks as the book needs. Each row carries the previous month's measures and is scored in place. Merchants without a success are counted by ranges of ids, so only ranges with a boundary are sorted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 517 -> 446 s, shuffle 0.82 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.15 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 436 -> 268 MB; at 6 GB of input CPU 2084 -> 1833 s, shuffle 4.95 -> 2.20 GB, spill 0.46 -> 0.00 GB, read 1.46 -> 0.88 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 1242 -> 638 MB; with hot keys, at 1 GB of input CPU 547 -> 462 s, shuffle 0.81 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.14 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 470 -> 268 MB.

@@ -5,23 +5,48 @@ All months are segmented together. What is broadcast has one row per calendar mo
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import row_count
 from tillwatch.operators.frames import stacked
-from tillwatch.operators.ordering import tiles_from_boundaries
+from tillwatch.operators.ordering import pinned_boundaries, tiles_from_boundaries
 from tillwatch.operators.segments import (
     SCORE_LEVELS,
-    SCORE_ORDERS,
+    SPLIT_SCORE_ORDERS,
     merchant_lifetime,
     rfm_measures,
+    with_id_range,
     with_segment,
 )
-from tillwatch.session import pinned
+from tillwatch.session import advisory_bytes, pinned
 
 NO_SEGMENT = "None"
 
+# A generous size for one month of one merchant, as a compressed row of a shuffle.
+BYTES_PER_MONTH = 32
+
+
+def _timelines(members: DataFrame, totals: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Bring a merchant's monthly totals into one task with a row for each month since its signup.
+
+    Those rows are made after the shuffle, where adaptive execution cannot weigh them, so the number
+    of tasks is worked out here.
+    """
+    spark = members.sparkSession
+    size = members.count() * calendar.count() * BYTES_PER_MONTH
+    tasks = max(math.ceil(size / advisory_bytes(spark)), spark.sparkContext.defaultParallelism)
+    every_month = calendar.agg(F.collect_list("month_start")).scalar()
+    months = F.when(F.isnull("signup_date"), F.array("month_start")).otherwise(every_month)
+    return (
+        stacked(members, totals)
+        .repartition(tasks, "merchant_id")
+        .withColumn("month_start", F.explode(months))
+        .where("signup_date IS NULL OR signup_date <= last_day(month_start)")
+    )
+
 
 def monthly_rfm_base(merchants: DataFrame, daily: DataFrame) -> DataFrame:
     """Measure the merchants signed up by the end of each month of the rollup, as of that month.
@@ -30,12 +55,10 @@ def monthly_rfm_base(merchants: DataFrame, daily: DataFrame) -> DataFrame:
     """
     dated = daily.withColumn("month_start", F.trunc("txn_day", "month"))
     calendar = pinned(dated.groupBy("month_start").agg(F.max("txn_day").alias("latest_day")))
-    months = calendar.agg(F.collect_list("month_start")).scalar()
-    members = merchants.select(
-        "merchant_id", "signup_date", F.explode(months).alias("month_start")
-    ).where("signup_date <= last_day(month_start)")
+    members = with_id_range(merchants.select("merchant_id", "signup_date"))
+    totals = merchant_lifetime(dated, by=["month_start"])
     so_far = Window.partitionBy("merchant_id").orderBy("month_start")
-    lifetimes = stacked(members, merchant_lifetime(dated, by=["month_start"])).withColumns(
+    lifetimes = _timelines(members, totals, calendar).withColumns(
         {
             "last_success_day": F.max("last_success_day").over(so_far),
             "frequency": F.sum("frequency").over(so_far),
@@ -43,17 +66,40 @@ def monthly_rfm_base(merchants: DataFrame, daily: DataFrame) -> DataFrame:
         }
     )
     book = lifetimes.where("signup_date IS NOT NULL").join(F.broadcast(calendar), "month_start")
-    return rfm_measures(book, "month_start", "merchant_id")
+    return rfm_measures(book, "month_start", "merchant_id", "id_range")
 
 
 def segment_migration(merchants: DataFrame, daily: DataFrame) -> DataFrame:
-    """Count the merchants per month by their segment in the month before and in this one."""
-    base = pinned(monthly_rfm_base(merchants, daily))
-    scores = tiles_from_boundaries(base, SCORE_ORDERS, SCORE_LEVELS, by=["month_start"])
+    """Count the merchants per month by their segment in the month before and in this one.
+
+    A row takes the measures of the month before while a merchant's rows are still together. Both
+    months are then scored where the row lies, so that it is never shuffled.
+    """
     history = Window.partitionBy("merchant_id").orderBy("month_start")
-    moves = with_segment(scores).select(
-        "month_start",
-        F.lag("segment", default=NO_SEGMENT).over(history).alias("from_segment"),
-        F.col("segment").alias("to_segment"),
+    measures = F.struct("recency_days", "frequency", "monetary")
+    previous = {
+        "month_before": F.lag("month_start").over(history),
+        # If these could be null, Spark would cast every boundary to their type for every row.
+        "before": F.coalesce(F.lag(measures).over(history), measures),
+    }
+    base = pinned(monthly_rfm_base(merchants, daily).withColumns(previous))
+    orders, by = SPLIT_SCORE_ORDERS, ["month_start"]
+    boundaries = pinned_boundaries(base, orders, SCORE_LEVELS, by)
+
+    def segmented(rows: DataFrame) -> DataFrame:
+        return with_segment(tiles_from_boundaries(rows, orders, SCORE_LEVELS, by, boundaries))
+
+    earlier = segmented(base).selectExpr(
+        "month_start AS to_month",
+        "segment AS to_segment",
+        "month_before AS month_start",
+        "merchant_id",
+        "id_range",
+        "before.*",
+    )
+    moves = segmented(earlier).selectExpr(
+        "to_month AS month_start",
+        f"if(month_start IS NULL, '{NO_SEGMENT}', segment) AS from_segment",
+        "to_segment",
     )
     return moves.groupBy(*moves.columns).agg(row_count().alias("merchants"))

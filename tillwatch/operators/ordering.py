@@ -150,14 +150,26 @@ def _tile_boundaries(
     return firsts.groupBy(*by).agg(F.expr(_collected(orders)))
 
 
-def tiles_from_boundaries(
+def pinned_boundaries(
     rows: DataFrame, orders: Orders, tiles: int, by: Sequence[str] = ()
+) -> DataFrame:
+    """Find where the tiles of ``rows`` begin, for any number of ``tiles_from_boundaries``."""
+    return pinned(_tile_boundaries(rows, orders, tiles, by))
+
+
+def tiles_from_boundaries(
+    rows: DataFrame,
+    orders: Orders,
+    tiles: int,
+    by: Sequence[str] = (),
+    boundaries: DataFrame | None = None,
 ) -> DataFrame:
     """Add the exact tiles to ``rows``, which are read three times and should be pinned.
 
-    What is broadcast is one row per group.
+    What is broadcast is one row per group. Given ``boundaries`` are used in place of the rows' own.
     """
-    boundaries = pinned(_tile_boundaries(rows, orders, tiles, by))
+    if boundaries is None:
+        boundaries = pinned_boundaries(rows, orders, tiles, by)
     if by:
         bounded = rows.join(F.broadcast(boundaries), list(by), "left")
     else:

@@ -22,6 +22,9 @@ from tillwatch.session import pinned
 
 SCORE_LEVELS = 5
 
+# A tie of any size is cut into this many parts, of which at most four hold a score boundary.
+ID_RANGES = 64
+
 # The segments in order of precedence, each with the scores that qualify for it.
 SEGMENT_RULES = (
     ("Champions", "r_score >= 4 AND fm_score >= 4"),
@@ -61,6 +64,14 @@ def _order(cell: str, first: str = "0L") -> str:
     return f"struct({cell} AS cell, {first} AS first, monetary, frequency, merchant_id)"
 
 
+def _split_magnitude(value: str, tie_breaker: str) -> str:
+    """``_magnitude``, with a step for each ``id_range`` of the merchants that are 0 in both."""
+    return f"""{_magnitude(value)} + CASE
+        WHEN {value} > 0 OR ({value} = 0 AND {tie_breaker} > 0) THEN {ID_RANGES}
+        WHEN {value} = 0 AND {tie_breaker} = 0 THEN id_range
+        ELSE 0 END"""
+
+
 # The order behind each score, worst first. Most active merchants traded yesterday, so ties are the
 # rule: the busier merchant wins them, and the id makes every order total.
 SCORE_ORDERS = {
@@ -69,6 +80,24 @@ SCORE_ORDERS = {
     "m_score": _order(_magnitude("monetary")),
 }
 
+# The same orders, for rows ``with_id_range``. All merchants without a success tie but for their id,
+# and would be sorted as one cell whenever a boundary falls among them.
+SPLIT_SCORE_ORDERS = SCORE_ORDERS | {
+    "f_score": _order(_split_magnitude("frequency", "monetary"), "frequency"),
+    "m_score": _order(_split_magnitude("monetary", "frequency")),
+}
+
+
+def with_id_range(merchants: DataFrame) -> DataFrame:
+    """Add ``id_range``, a coarse form of the id that keeps its order.
+
+    Any ids would do as the starts of the ranges. Picking them by hash spaces them over the book.
+    """
+    picked = merchants.orderBy(F.xxhash64("merchant_id")).limit(ID_RANGES - 1)
+    ranged = merchants.withColumn("_starts", picked.agg(F.collect_list("merchant_id")).scalar())
+    reached = "size(filter(_starts, _start -> _start <= merchant_id)) AS id_range"
+    return ranged.selectExpr(*merchants.columns, reached)
+
 
 def merchant_lifetime(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Total each merchant's successful payments and find the last day that had one."""
